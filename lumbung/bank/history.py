@@ -11,6 +11,7 @@ from lumbung.operators.maintenance import conform
 from lumbung.session import in_parallel
 from lumbung.sources.catalog import analyze_table, database_for
 from lumbung.sources.files import Folder
+from lumbung.sources.inline import among
 from lumbung.sources.layout import PLAIN, Layout
 from lumbung.sources.schemas import RAW_SCHEMAS
 from lumbung.sources.scratch import materialize_counted, output_folder
@@ -52,7 +53,7 @@ class TransactionHistory:
         months, low, high = rows.agg(
             F.collect_set("bulan"), F.min("transaksi_id"), F.max("transaksi_id")
         ).first()
-        stored = self.read().where(F.col("bulan").isin(months)).select("transaksi_id")
+        stored = self.read().where(among("bulan", months)).select("transaksi_id")
         stored = stored.union(self.rejects().select("transaksi_id"))
         stored = stored.where(F.col("transaksi_id").between(low, high))
         new, count = materialize_counted(rows.distinct().join(stored, "transaksi_id", "left_anti"))

@@ -12,7 +12,7 @@ from lumbung.library.tables import read_copies, read_loans
 from lumbung.operators.joins import lookup
 from lumbung.operators.maintenance import delete_matching
 from lumbung.session import in_parallel
-from lumbung.sources.inline import inline_table
+from lumbung.sources.inline import among, inline_table
 from lumbung.sources.layout import Layout
 from lumbung.sources.scratch import materialize
 from lumbung.sources.warehouse import Release, Warehouse
@@ -43,12 +43,11 @@ def purge(warehouse: Warehouse, copies: DataFrame, branch_months: BranchMonths)
     """
     targets = sorted({(branch, day.replace(day=1)) for branch, day in branch_months})
     months = sorted({month for _, month in targets})
-    wanted = [(branch, month.isoformat()) for branch, month in targets]
-    wanted = inline_table(warehouse.spark, wanted, "cabang_id bigint, bulan date")
+    wanted = inline_table(warehouse.spark, targets, "cabang_id bigint, bulan date")
     copy_months = copies.join(F.broadcast(wanted), "cabang_id").select("eksemplar_id", "bulan")
 
     with warehouse.release() as release:
-        touched = {t: release.read(t).where(F.col("bulan").isin(months)) for t in (LOANS, FINES)}
+        touched = {t: release.read(t).where(among("bulan", months)) for t in (LOANS, FINES)}
         candidates = touched[LOANS].select("peminjaman_id", *copy_months.columns)
         doomed = materialize(lookup(candidates, copy_months, copy_months.columns, "left_semi"))
 

@@ -1,20 +1,29 @@
-"""Small constant tables, such as a list of rules."""
+"""Short lists of constants, such as rules or months, written as SQL literals."""
 
 from collections.abc import Iterable, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+Constant = str | int | date | None
 
-def sql_literal(value: str | int | None) -> str:
-    """Write text, an integer or null as a Spark SQL literal."""
+
+def sql_literal(value: Constant) -> str:
+    """Write a value as a Spark SQL literal."""
+    if isinstance(value, date):
+        return f"DATE '{value.isoformat()}'"
     if isinstance(value, str):
         return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
     return "NULL" if value is None else str(value)
 
 
-def inline_table(
-    spark: SparkSession, rows: Iterable[Sequence[str | int | None]], schema: str
-) -> DataFrame:
+def among(column: str, values: Sequence[Constant]) -> Column:
+    """Test for membership. Unlike with ``isin``, dates bypass the JVM's time zone and calendar."""
+    return F.expr(f"{column} IN ({', '.join(map(sql_literal, values))})" if values else "false")
+
+
+def inline_table(spark: SparkSession, rows: Iterable[Sequence[Constant]], schema: str) -> DataFrame:
     """Build a table from literals. Unlike ``createDataFrame`` it starts no Python worker."""
     structs = ", ".join(f"struct({', '.join(map(sql_literal, row))})" for row in rows)
     return spark.sql(f"SELECT inline(CAST(array({structs}) AS array<struct<{schema}>>))")

@@ -28,12 +28,12 @@ from lumbung.sources.layout import PLAIN, Layout
 from lumbung.sources.scratch import output_folder
 
 REJECT_REASON = "reject_reason"
-_LOAD = "load"
+_LOAD, _QUARANTINE = "load", "_rejects"
 
 
 def quarantine(table: str) -> str:
     """Name the table that holds another table's rejected rows."""
-    return f"{table}_rejects"
+    return table + _QUARANTINE
 
 
 class Release:
@@ -150,7 +150,7 @@ class Release:
                 folders = [folder] if names else []
             return dict(base=table, folders=folders, schema=columns, partition=layout.partition)
 
-        if REJECT_REASON not in schema:
+        if REJECT_REASON not in schema or table.endswith(_QUARANTINE):
             writer = layout.arrange(rows).write.partitionBy(*layout.folder_columns)
             writer.parquet(f"{base}/{_LOAD}=r{load}")
             return {table: entry(f"{_LOAD}=r{load}", schema)}

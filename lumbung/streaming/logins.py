@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lumbung.bank.tables import SUCCEEDED
 from lumbung.functions.temporal import month_start
 from lumbung.operators.joins import lookup
+from lumbung.sources.inline import among
 from lumbung.sources.warehouse import Release
 from lumbung.streaming.runner import Stream
 from lumbung.streaming.upsert import replacing, upsert
@@ -59,9 +60,9 @@ def _review(release: Release, batch: DataFrame, data_dir: str) -> None:
     # A login lies in windows that start on its day or the day before, and end by the day after.
     starts = sorted({day - timedelta(back) for day in days for back in (0, 1)})
     covered = sorted({start + timedelta(ahead) for start in starts for ahead in (0, 1)})
-    nearby = release.read(_EVIDENCE).where(F.col("day").isin(covered))
+    nearby = release.read(_EVIDENCE).where(among("day", covered))
     relevant = lookup(nearby, added.select("nasabah_id").distinct(), "nasabah_id", "left_semi")
-    recounted = _alerts(relevant).where(F.col("window_start").cast("date").isin(starts))
+    recounted = _alerts(relevant).where(among("date(window_start)", starts))
     # Counts only ever rise, so an alert never has to be withdrawn.
     upsert(release, _TABLE, recounted, "bulan", replacing(["nasabah_id", "window_start"]))
 

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lumbung.sources.inline import among
 from lumbung.sources.layout import Layout
 from lumbung.sources.warehouse import Release
 
@@ -25,7 +26,7 @@ def upsert(release: Release, table: str, changes: DataFrame, partition: str, mer
     changes = changes.persist()
     try:
         touched = changes.agg(F.collect_set(partition)).first()[0]
-        stored = release.read(table).where(F.col(partition).isin(touched))
+        stored = release.read(table).where(among(partition, touched))
         release.replace_partitions(table, merge(stored, changes), layout, touched)
     finally:
         changes.unpersist()

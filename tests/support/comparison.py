@@ -5,7 +5,10 @@ import re
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
+
+from lumbung.session import in_parallel
+from lumbung.sources.warehouse import Warehouse
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
@@ -30,6 +33,13 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return sorted(map(tuple, frame.collect()), key=_sort_key)
 
 
+def stored_tables(spark: SparkSession, out_dir: str) -> dict[str, list[Row]]:
+    """Fetch the sorted rows of every table that a small warehouse has published."""
+    release = Warehouse(spark, out_dir).current()
+    fetched = in_parallel(spark, lambda table: release.read(table).collect(), release.tables)
+    return {table: sorted(rows, key=_sort_key) for table, rows in zip(release.tables, fetched)}
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> int:
     """Demand the statement's column names, types and rows, and return the number of rows.
 
