@@ -62,8 +62,15 @@ def zero_if_null(value: Column | str) -> Column:
 
 
 def to_cents(amount: Column | str) -> Column:
-    """Turn a floating-point amount into a two-place decimal; null if it does not fit."""
-    return _column(amount).try_cast("decimal(18,2)")
+    """Round a floating-point amount, as it would be printed, to cents; null if it does not fit.
+
+    Spark's cast goes through text. Amounts that are whole cents already take a faster way.
+    """
+    amount, cents_type = _column(amount), "decimal(18,2)"
+    cents = F.rint(amount * 100)
+    is_whole_cents = (F.abs(amount) < 1e13) & (cents / 100 == amount)
+    directly = (cents.cast("bigint") * F.lit(Decimal("0.01"))).cast(cents_type)
+    return F.when(is_whole_cents, directly).otherwise(amount.try_cast(cents_type))
 
 
 def clamp(value: Column | str, low: int, high: int) -> Column:

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lumbung.operators.joins import lookup
+from lumbung.operators.joins import fits_broadcast, lookup
 from lumbung.sources.scratch import materialize, materialize_counted
 
 
@@ -100,13 +100,10 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
         edges, remaining = materialize_counted(_undirected(moved, "new_a", "new_b"))
         merges.append(merge)
 
-    # Undo the contraction from the smallest graph back to the original one.
-    labels = merges.pop() if merges else edges.toDF("node", "into")
-    for merge in reversed(merges):
-        traced = lookup(merge, labels.toDF("into", "label"), "into", "left")
-        labels = materialize(traced.select("node", F.coalesce("label", "into").alias("into")))
-
-    groups = labels.groupBy("into").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    labels = _final_nodes(merges) if merges else edges.toDF("node", "into")
+    groups = labels.groupBy("into").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
     return (
         lookup(labels, groups, "into")
         .join(degrees.withColumnRenamed("a", "node"), "node")
@@ -114,6 +111,24 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     )
 
 
+def _final_nodes(merges: list[DataFrame]) -> DataFrame:
+    """Trace each node of the first pass through all merges, working back from the smallest.
+
+    The merges of the last passes are small enough to be applied one after another in one stage.
+    """
+    later: list[DataFrame] = []
+    for merge in reversed(merges):
+        if merge is not merges[0] and fits_broadcast(merge):
+            later.insert(0, merge)
+            continue
+        traced = merge
+        for onward in later:
+            traced = lookup(traced, onward.toDF("into", "next"), "into", "left")
+            traced = traced.select("node", F.coalesce("next", "into").alias("into"))
+        later = [materialize(traced) if later else merge]
+    return later[0]
+
+
 def _undirected(links: DataFrame, one: str, other: str) -> DataFrame:
     proper = links.where(F.col(one) != F.col(other))
     return proper.select(F.least(one, other), F.greatest(one, other)).toDF("a", "b").distinct()

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from lumbung.sources.raw import read_table, table_path
+from lumbung.sources.raw import fingerprint, read_table, table_path
 from lumbung.sources.schemas import RAW_SCHEMAS
 from lumbung.sources.warehouse import Release, Warehouse
 
@@ -76,7 +76,7 @@ class Stream:
         stored, inbox = read_table(spark, data_dir, self.source), table_path(data_dir, self.source)
         files = stored.inputFiles()
         if len(files) == 1 and files[0].endswith(f"/{self.source}.parquet"):
-            stored, inbox = self._split_file(warehouse, stored, batches)
+            stored, inbox = self._split_file(warehouse, data_dir, batches)
             files = stored.inputFiles()
         per_batch = min(max(math.ceil(len(files) / batches), 1), MAX_FILES_PER_BATCH)
         self.start(warehouse, data_dir, inbox, files_per_batch=per_batch).awaitTermination()
@@ -87,14 +87,19 @@ class Stream:
         return warehouse.current().read(self.table)
 
     def _split_file(
-        self, warehouse: Warehouse, stored: DataFrame, batches: int
+        self, warehouse: Warehouse, data_dir: str, batches: int
     ) -> tuple[DataFrame, str]:
         """Cut a table that is a single file into a folder of files, which a stream needs.
 
         This happens once per warehouse, so that a restart sees the same files.
         """
-        name = f"{self.source}_inbox"
-        if name not in warehouse.current().tables:
-            warehouse.publish({name: stored.repartitionByRange(batches, stored.columns[0])})
-        release = warehouse.current()
+        name, release = f"{self.source}_inbox", warehouse.current()
+        state = fingerprint(warehouse.spark, data_dir, (self.source,))
+        if name not in release.tables:
+            stored = read_table(warehouse.spark, data_dir, self.source)
+            with warehouse.release() as release:
+                release.replace(name, stored.repartitionByRange(batches, stored.columns[0]))
+                release.notes[name] = state
+        if release.notes[name] != state:
+            raise ValueError(f"{self.source} has changed; a table that grows must be a folder")
         return release.read(name), release.location(name)
