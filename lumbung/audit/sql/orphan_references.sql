@@ -8,7 +8,8 @@ WITH children (rule, parent, id) AS (
     UNION ALL SELECT 'peminjaman.anggota_id', 'member', anggota_id FROM peminjaman
     UNION ALL SELECT 'peminjaman.eksemplar_id', 'copy', eksemplar_id FROM peminjaman
     UNION ALL SELECT 'transaksi.rekening_id', 'account', rekening_id FROM transaksi
-    UNION ALL SELECT 'transaksi.rekening_penerima_id', 'account', rekening_penerima_id FROM transaksi
+    UNION ALL SELECT 'transaksi.rekening_penerima_id', 'account', rekening_penerima_id
+              FROM transaksi
 ), parents (parent, id) AS (
     SELECT 'person', person_id FROM ride_person
     UNION ALL SELECT 'zone', zona_id FROM zona

@@ -32,7 +32,8 @@ class TransactionHistory:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = output_folder(spark, root)
-        self._path, self._rejects_path = f"{self.root}/{_TABLE}", f"{self.root}/{quarantine(_TABLE)}"
+        self._path = f"{self.root}/{_TABLE}"
+        self._rejects_path = f"{self.root}/{quarantine(_TABLE)}"
         for path in (self._path, self._rejects_path):
             Folder(spark, path).create()
 

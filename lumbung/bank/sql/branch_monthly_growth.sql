@@ -14,8 +14,9 @@ WITH totals AS (
     WINDOW months AS (PARTITION BY cabang_id ORDER BY bulan)
 )
 SELECT cabang_id, bulan, (now * 0.01)::DECIMAL(38, 2) AS total_jumlah,
-       (sign(now - was) * sign(was) * ((20000 * abs(now - was) + abs(was)) // nullif(2 * abs(was), 0))
-           * 0.01)::DECIMAL(38, 2) AS growth_pct,
+       (sign(now - was) * sign(was) * 0.01
+           * ((20000 * abs(now - was) + abs(was)) // nullif(2 * abs(was), 0)))
+           ::DECIMAL(38, 2) AS growth_pct,
        (sign(recent) * ((2 * abs(recent) + 3) // 6) * 0.01)::DECIMAL(38, 2) AS moving_avg
 FROM trend
 WHERE back < 12

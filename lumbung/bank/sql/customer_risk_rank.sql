@@ -19,8 +19,9 @@ WITH recent AS (
 ), signs AS (
     SELECT nasabah_id, home AS cabang_id, count(*) FILTER (unusual) AS anomalies,
            count(*) FILTER (devices >= 2) AS device_changes,
-           coalesce(sum(len([a FOR a IN fraud_alert IF a.tingkat_risiko IN ('TINGGI', 'KRITIS')])), 0)
-               ::BIGINT AS high_alerts
+           coalesce(
+               sum(len([a FOR a IN fraud_alert IF a.tingkat_risiko IN ('TINGGI', 'KRITIS')])), 0
+           )::BIGINT AS high_alerts
     FROM recent JOIN homes USING (nasabah_id) LEFT JOIN devices USING (transaksi_id)
     GROUP BY nasabah_id, home
     HAVING count(*) >= 30

@@ -1,56 +1,50 @@
 """The command line: ``python -m lumbung <command>``."""
 
-import argparse
 import inspect
 import sys
+from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import date
 from types import NoneType, UnionType
 from typing import get_args, get_origin
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from lumbung.jobs import JOBS, Job
+from lumbung.plans.database_import import DATABASES, import_database
 from lumbung.session import build_session
 from lumbung.sources.exports import export_names, export_path, read_export, write_csv
 from lumbung.sources.raw import register_views
 from lumbung.sources.warehouse import Warehouse
 from lumbung.streaming import STREAMS
 
+_DATA_HELP, _WAREHOUSE_HELP = "folder of raw tables", "warehouse folder"
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="lumbung", description="Run business data jobs on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True)
-
-    jobs = commands.add_parser("jobs", help="list the jobs, or describe one")
-    jobs.add_argument("job", nargs="?", choices=JOBS, metavar="JOB")
-
-    run = commands.add_parser("run", help="run a job and show its result")
-    run.add_argument("job", choices=JOBS, metavar="JOB")
-    run.add_argument("settings", nargs="*", metavar="NAME=VALUE", help="the job's parameters")
-    run.add_argument("--data", required=True, help="folder of raw tables")
-    run.add_argument("--out", help="warehouse folder for the job's tables, or for its result")
 
-    sql = commands.add_parser("sql", help="run Spark SQL on raw tables or on a warehouse")
-    sql.add_argument("statement")
-    tables = sql.add_mutually_exclusive_group(required=True)
-    tables.add_argument("--data", help="folder of raw tables")
-    tables.add_argument("--warehouse", help="warehouse folder")
-
-    for command in (run, sql):
-        command.add_argument("--csv", help="new folder to write the result to as CSV")
-        command.add_argument("--show", type=int, default=20, help="number of rows to print")
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command."""
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.handler is _run:
+        try:
+            args.settings = parse_settings(JOBS[args.job], args.settings)
+        except ValueError as error:
+            parser.error(str(error))
+    args.handler(args)
 
-    follow = commands.add_parser("follow", help="keep a table current as files arrive")
-    follow.add_argument("table", choices=STREAMS)
-    follow.add_argument("--data", required=True, help="folder of raw tables")
-    follow.add_argument("--out", required=True, help="warehouse folder")
-    follow.add_argument("--inbox", help="folder to watch, if not the raw table's own")
-    follow.add_argument("--every", help="such as '1 minute'; without it, catch up and stop")
 
-    where = commands.add_parser("where", help="list the folders that a warehouse now uses")
-    where.add_argument("warehouse")
-    return parser
+def parse_settings(job: Job, settings: Sequence[str]) -> dict[str, object]:
+    """Turn ``NAME=VALUE`` texts into a job's keyword arguments."""
+    known, parsed = _parameters(job), {}
+    for setting in settings:
+        name, _, text = setting.partition("=")
+        if name not in known:
+            raise ValueError(f"unknown parameter {name}; the job takes {list(known)}")
+        try:
+            parsed[name] = _parse_value(text, known[name].annotation)
+        except (ValueError, ArithmeticError) as error:
+            raise ValueError(f"cannot read {setting}") from error
+    return parsed
 
 
 def _parameters(job: Job) -> dict[str, inspect.Parameter]:
@@ -58,55 +52,95 @@ def _parameters(job: Job) -> dict[str, inspect.Parameter]:
     return {name: p for name, p in parameters.items() if p.kind is p.KEYWORD_ONLY}
 
 
-def parse_value(text: str, kind: type) -> object:
-    """Read a parameter by its annotation. Commas separate list items, colons the parts of a pair."""
+def _parse_value(text: str, kind: type) -> object:
+    """Read a value by its annotation. Commas separate list items, colons the parts of a pair."""
     origin, parts = get_origin(kind), [part for part in get_args(kind) if part is not NoneType]
     if origin is UnionType:
-        return parse_value(text, parts[0])
+        return _parse_value(text, parts[0])
     if origin is Sequence:
-        return [parse_value(item, parts[0]) for item in text.split(",")]
+        return [_parse_value(item, parts[0]) for item in text.split(",")]
     if origin is tuple:
-        return tuple(parse_value(*pair) for pair in zip(text.split(":"), parts, strict=True))
-    return date.fromisoformat(text) if kind is date else kind(text)
+        return tuple(_parse_value(*pair) for pair in zip(text.split(":"), parts, strict=True))
+    if kind is date:
+        return date.today() if text == "today" else date.fromisoformat(text)
+    return kind(text)
 
 
-def parse_settings(job: Job, settings: Sequence[str]) -> dict[str, object]:
-    """Turn ``NAME=VALUE`` texts into a job's keyword arguments."""
-    known, parsed = _parameters(job), {}
-    for setting in settings:
-        name, _, text = setting.partition("=")
-        if name not in known:
-            raise ValueError(f"unknown parameter {name}; the job takes: {', '.join(known) or 'none'}")
-        try:
-            parsed[name] = parse_value(text, known[name].annotation)
-        except (ValueError, ArithmeticError) as error:
-            raise ValueError(f"cannot read {setting}") from error
-    return parsed
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="lumbung", description="Run business data jobs on Spark.")
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def command(name: str, handler) -> ArgumentParser:
+        subparser = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
+        subparser.set_defaults(handler=handler)
+        return subparser
+
+    command("jobs", _describe).add_argument("job", nargs="?", choices=JOBS, metavar="JOB")
+
+    run = command("run", _run)
+    run.add_argument("job", choices=JOBS, metavar="JOB")
+    run.add_argument("settings", nargs="*", metavar="NAME=VALUE", help="the job's parameters")
+    run.add_argument("--data", required=True, help=_DATA_HELP)
+    run.add_argument("--out", help=f"{_WAREHOUSE_HELP} for the job's tables, or for its result")
+
+    sql = command("sql", _query)
+    sql.add_argument("statement")
+    tables = sql.add_mutually_exclusive_group(required=True)
+    tables.add_argument("--data", help=_DATA_HELP)
+    tables.add_argument("--warehouse", help=_WAREHOUSE_HELP)
+
+    for with_result in (run, sql):
+        with_result.add_argument("--csv", help="write the result to this new folder instead")
+        with_result.add_argument("--show", type=int, default=20, help="number of rows to print")
 
+    follow = command("follow", _follow)
+    follow.add_argument("table", choices=STREAMS)
+    follow.add_argument("--data", required=True, help=_DATA_HELP)
+    follow.add_argument("--out", required=True, help=_WAREHOUSE_HELP)
+    follow.add_argument("--inbox", help="folder to watch, if not the raw table's own")
+    follow.add_argument("--every", help="such as '1 minute'; without it, catch up and stop")
+
+    load = command("import", _import)
+    load.add_argument("database", choices=DATABASES)
+    load.add_argument("--csv", required=True, help="folder with one CSV export per table")
+    load.add_argument("--data", required=True, help=f"{_DATA_HELP} to write to")
+
+    command("where", _where).add_argument("warehouse", help=_WAREHOUSE_HELP)
+
+    compact = command("compact", _compact)
+    compact.add_argument("warehouse", help=_WAREHOUSE_HELP)
+    compact.add_argument("tables", nargs="+", metavar="TABLE")
+    return parser
 
-def _describe(name: str | None) -> None:
-    if name is None:
+
+def _describe(args: Namespace) -> None:
+    """List the jobs, or describe one."""
+    if args.job is None:
         for name, job in JOBS.items():
-            print(f"{name:42}{inspect.getdoc(job).splitlines()[0]}")
+            print(f"{name:40}{inspect.getdoc(job).splitlines()[0]}")
         return
-    print(inspect.getdoc(JOBS[name]))
-    for parameter in _parameters(JOBS[name]).values():
+    print(inspect.getdoc(JOBS[args.job]))
+    for parameter in _parameters(JOBS[args.job]).values():
         print(f"  {parameter.name} (default: {parameter.default})")
 
 
-def _run(spark: SparkSession, args: argparse.Namespace, settings: dict) -> DataFrame:
-    job = JOBS[args.job]
+def _run(args: Namespace) -> None:
+    """Run a job and show its result."""
+    spark, job = build_session(), JOBS[args.job]
     if "out_dir" in inspect.signature(job).parameters:
-        warehouse = Warehouse(spark, args.out)
-        print(f"Writing to {warehouse.root}", file=sys.stderr)
-        return job(spark, args.data, warehouse.root, **settings)
-    result = job(spark, args.data, **settings)
-    if args.out:
-        return Warehouse(spark, args.out).publish({job.__name__: result}).read(job.__name__)
-    return result
+        root = Warehouse(spark, args.out).root
+        print(f"Writing to {root}", file=sys.stderr)
+        result = job(spark, args.data, root, **args.settings)
+    else:
+        result = job(spark, args.data, **args.settings)
+        if args.out:
+            result = Warehouse(spark, args.out).publish({job.__name__: result}).read(job.__name__)
+    _deliver(result, args)
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _query(args: Namespace) -> None:
+    """Run Spark SQL on raw tables, or on a warehouse's tables and exports."""
+    spark = build_session()
     if args.data:
         register_views(spark, args.data)
     else:
@@ -115,40 +149,39 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
             release.read(table).createOrReplaceTempView(table)
         for name in export_names(release):
             read_export(release, name).createOrReplaceTempView(name)
-    return spark.sql(args.statement)
+    _deliver(spark.sql(args.statement), args)
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.csv:
+        write_csv(result, args.csv)
+    elif args.show:
+        result.show(args.show, truncate=40)
+
+
+def _follow(args: Namespace) -> None:
+    """Keep a table current as files arrive."""
+    warehouse = Warehouse(build_session(), args.out)
+    STREAMS[args.table].start(warehouse, args.data, args.inbox, every=args.every).awaitTermination()
+
+
+def _import(args: Namespace) -> None:
+    """Turn a database's CSV exports into raw tables."""
+    print(*import_database(build_session(), args.database, args.csv, args.data), sep="\n")
 
 
-def _list_folders(warehouse: Warehouse) -> None:
-    release = warehouse.current()
+def _where(args: Namespace) -> None:
+    """List the paths that a warehouse now uses."""
+    release = Warehouse(build_session(), args.warehouse).current()
     for table in sorted(release.tables):
-        for folder in release.folders(table):
-            print(f"{table}\t{folder}")
+        for path in release.paths(table):
+            print(f"{table}\t{path}")
     for name in export_names(release):
         print(f"{name}\t{export_path(release, name)}")
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command."""
-    parser = _parser()
-    args = parser.parse_args(argv)
-    if args.command == "jobs":
-        _describe(args.job)
-        return
-    try:
-        settings = parse_settings(JOBS[args.job], args.settings) if args.command == "run" else {}
-    except ValueError as error:
-        parser.error(str(error))
-
-    spark = build_session()
-    if args.command == "where":
-        _list_folders(Warehouse(spark, args.warehouse))
-    elif args.command == "follow":
-        warehouse = Warehouse(spark, args.out)
-        query = STREAMS[args.table].start(warehouse, args.data, args.inbox, every=args.every)
-        query.awaitTermination()
-    else:
-        result = _run(spark, args, settings) if args.command == "run" else _query(spark, args)
-        if args.csv:
-            write_csv(result, args.csv)
-        if args.show:
-            result.show(args.show, truncate=40)
+def _compact(args: Namespace) -> None:
+    """Rewrite tables that have grown in many small pieces."""
+    with Warehouse(build_session(), args.warehouse).release() as release:
+        for table in args.tables:
+            release.compact(table)

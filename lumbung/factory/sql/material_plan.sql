@@ -1,5 +1,6 @@
 WITH lines AS (
-    FROM (SELECT produksi_id, pabrik_id, target_jumlah, unnest(bom, recursive := true) FROM produksi)
+    FROM (SELECT produksi_id, pabrik_id, target_jumlah, unnest(bom, recursive := true)
+          FROM produksi)
     WHERE aktif AND target_jumlah > 0
     QUALIFY bom_id = min(bom_id) OVER (PARTITION BY produksi_id)
 )

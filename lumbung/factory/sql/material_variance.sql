@@ -19,6 +19,7 @@ WITH runs AS (
     GROUP BY pabrik_id, kode_bahan
 )
 SELECT * EXCLUDE (base, gap),
-       (sign(gap) * sign(base) * ((20000 * abs(gap) + abs(base)) // nullif(2 * abs(base), 0)) * 0.01)
+       (sign(gap) * sign(base) * 0.01
+           * ((20000 * abs(gap) + abs(base)) // nullif(2 * abs(base), 0)))
            ::DECIMAL(38, 2) AS variance_pct
 FROM totals

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,6 @@ from lumbung.functions.temporal import month_start
 from lumbung.library.tables import read_copies, read_loans
 from lumbung.operators.joins import lookup
 from lumbung.operators.maintenance import delete_matching
-from lumbung.session import in_parallel
 from lumbung.sources.inline import among, inline_table
 from lumbung.sources.layout import Layout
 from lumbung.sources.scratch import materialize
@@ -33,7 +32,7 @@ def store_loans(warehouse: Warehouse, loans: DataFrame) -> Release:
         LOANS: loans.drop("denda"),
         FINES: fines.select("peminjaman_id", "eksemplar_id", "anggota_id", "denda.*", "bulan"),
     }
-    return warehouse.publish(tables, dict.fromkeys(tables, _BY_LOAN_MONTH))
+    return warehouse.publish(tables, _BY_LOAN_MONTH)
 
 
 def purge(warehouse: Warehouse, copies: DataFrame, branch_months: BranchMonths) -> Release:
@@ -42,20 +41,18 @@ def purge(warehouse: Warehouse, copies: DataFrame, branch_months: BranchMonths)
     Both tables change in one release, so nobody ever sees a fine without its loan.
     """
     targets = sorted({(branch, day.replace(day=1)) for branch, day in branch_months})
-    months = sorted({month for _, month in targets})
     wanted = inline_table(warehouse.spark, targets, "cabang_id bigint, bulan date")
     copy_months = copies.join(F.broadcast(wanted), "cabang_id").select("eksemplar_id", "bulan")
 
-    with warehouse.release() as release:
-        touched = {t: release.read(t).where(among("bulan", months)) for t in (LOANS, FINES)}
-        candidates = touched[LOANS].select("peminjaman_id", *copy_months.columns)
-        doomed = materialize(lookup(candidates, copy_months, copy_months.columns, "left_semi"))
-
-        def rewrite(table: str) -> None:
-            kept = delete_matching(touched[table], doomed, ["peminjaman_id"])
-            release.replace_partitions(table, kept, _BY_LOAN_MONTH, months)
+    def in_those_months(rows: DataFrame) -> DataFrame:
+        return rows.where(among("bulan", [month for _, month in targets]))
 
-        in_parallel(warehouse.spark, rewrite, touched)
+    with warehouse.release() as release:
+        loans = in_those_months(release.read(LOANS)).select("peminjaman_id", *copy_months.columns)
+        doomed = materialize(lookup(loans, copy_months, copy_months.columns, "left_semi"))
+        delete = partial(delete_matching, doomed=doomed, key=["peminjaman_id"])
+        for table in (LOANS, FINES):
+            release.rewrite(table, in_those_months, delete, _BY_LOAN_MONTH)
     return release
 
 

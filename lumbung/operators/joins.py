@@ -39,7 +39,8 @@ def lookup(
     """Join ``rows``, whose keys may be very uneven, to a ``table`` with few rows per key.
 
     A table that passes the size check is broadcast. Otherwise the rows of each hot key are
-    salted over several tasks, and only the table's rows for those keys are replicated.
+    salted over several tasks, and only the table's rows for those keys are replicated. ``rows``
+    is then evaluated more than once, so materialize it first if it is random.
 
     Args:
         on: Key columns, named alike on both sides. No other names may be shared.
@@ -56,13 +57,19 @@ def lookup(
 
     hot = F.broadcast(_hot_keys(rows if skew_of is None else skew_of, keys))
     salts = F.col(_SALTS)
-    row_salt = F.when(salts.isNull(), 0).otherwise(F.pmod(F.hash(*rows.columns), salts))
+    row_salt = F.when(salts.isNull(), 0).otherwise(F.pmod(_row_hash(rows), salts).cast("int"))
     every_salt = F.explode(F.sequence(F.lit(0), F.coalesce(salts - 1, F.lit(0))))
     salted = _join(rows, hot, keys, "left", True).withColumn(_SALT, row_salt).drop(_SALTS)
     replicated = _join(table, hot, keys, "left", True).withColumn(_SALT, every_salt).drop(_SALTS)
     return _join(salted, replicated, [*keys, _SALT], how, match_nulls).drop(_SALT)
 
 
+def _row_hash(rows: DataFrame) -> Column:
+    """Hash a row without its maps, and without doubles, whose last bits may differ on a retry."""
+    stable = (c for c, t in rows.dtypes if t not in ("double", "float") and "map<" not in t)
+    return F.xxhash64(F.lit(0), *stable)
+
+
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """List the keys too large for one task, each with the number of salts it needs."""
     settings = rows.sparkSession.conf
@@ -70,7 +77,7 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     most_salts = 8 * int(settings.get("spark.sql.shuffle.partitions"))
     tasks = F.ceil(F.count("*") * (2**_ESTIMATE_BITS / rows_per_task))
     return (
-        rows.where(F.shiftrightunsigned(F.xxhash64(*rows.columns), 64 - _ESTIMATE_BITS) == 0)
+        rows.where(F.shiftrightunsigned(_row_hash(rows), 64 - _ESTIMATE_BITS) == 0)
         .groupBy(*keys)
         .agg(F.least(tasks, F.lit(most_salts)).cast("int").alias(_SALTS))
         .where(F.col(_SALTS) > 1)

@@ -11,7 +11,9 @@ from lumbung.operators.ordered import Order, number_rows
 from lumbung.sources.warehouse import REJECT_REASON
 
 
-def conform(rows: DataFrame, schema: str, defaults: Mapping[str, object] | None = None) -> DataFrame:
+def conform(
+    rows: DataFrame, schema: str, defaults: Mapping[str, object] | None = None
+) -> DataFrame:
     """Give rows the columns, order and types of a DDL ``schema``.
 
     A column that the rows lack altogether takes its default; an explicit null stays null.
@@ -35,7 +37,9 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     return first.select(*key, "_first.*").select(*rows.columns)
 
 
-def absent_rows(incoming: DataFrame, stored: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+def absent_rows(
+    incoming: DataFrame, stored: DataFrame, key: Sequence[str], order: str
+) -> DataFrame:
     """Pick what an insert that skips conflicts adds: stored rows win, then the first incoming."""
     first = first_per_key(incoming, key, order)
     return first.join(stored.select(*key), list(key), "left_anti").select(*incoming.columns)

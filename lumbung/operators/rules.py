@@ -146,6 +146,9 @@ def enforce(
         else:
             checks.append(rule)
             continue
-        judged = lookup(judged, known, rule.columns, "left", skew_of=rows)
+        if list(rule.columns) == list(key):
+            judged = judged.join(known, list(key), "left")
+        else:
+            judged = lookup(judged, known, rule.columns, "left", skew_of=rows)
     columns = [column for column in rows.columns if column != REJECT_REASON]
     return apply_checks(judged, checks).select(*columns, REJECT_REASON)

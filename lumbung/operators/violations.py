@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lumbung.operators.joins import lookup
 from lumbung.operators.rules import Check, ForeignKey, Rule, Unique
-from lumbung.sources.inline import inline_table
+from lumbung.sources.inline import among, inline_table
 
 Reader = Callable[[str], DataFrame]
 KeyRuleBook = Mapping[str, Sequence[Unique | ForeignKey]]
@@ -64,7 +64,8 @@ def rows_holding_keys(read: Reader, book: KeyRuleBook, keys: DataFrame) -> DataF
     def holding(table: str) -> DataFrame:
         rows, on = read(table), ["rule", "key_value"]
         held = F.inline(F.array(*(F.struct(*_labelled_key(table, rule)) for rule in book[table])))
-        marked = lookup(rows.select("*", held), keys.select(*on), on, "left_semi")
+        own = keys.where(among("rule", [rule_label(table, rule) for rule in book[table]]))
+        marked = lookup(rows.select("*", held), own.select(*on), on, "left_semi")
         return _as_violations(marked, table, rows.columns)
 
     return reduce(DataFrame.union, map(holding, book))

@@ -1,5 +1,6 @@
 SELECT driver_id,
-       ['SENIN', 'SELASA', 'RABU', 'KAMIS', 'JUMAT', 'SABTU', 'MINGGU'][isodow(waktu_order)] AS hari,
+       ['SENIN', 'SELASA', 'RABU', 'KAMIS', 'JUMAT', 'SABTU', 'MINGGU'][isodow(waktu_order)]
+           AS hari,
        (hour(waktu_order) // 4 * 14400)::INTEGER AS jam_mulai,
        ((hour(waktu_order) // 4 + 1) % 6 * 14400)::INTEGER AS jam_selesai,
        count(*) AS trips

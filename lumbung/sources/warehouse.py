@@ -2,20 +2,22 @@
 
 Parquet has no transaction across tables, and a table cannot be overwritten while it is read. So
 every write goes to a new folder, and a job ends by adding one small release file that names the
-folders now in use::
+paths now in use::
 
     <root>/<table>/load=<id>/[<partition>=<value>/]part-*.parquet
     <root>/_releases/00000001.json
 
 Readers see all of a release or none of it, and a job that stops midway changes nothing. Nothing
-is ever deleted; expiring unused folders is left to the storage's retention rules. A warehouse
-takes one writer at a time.
+is ever deleted; expiring unused files is left to whoever runs the storage. A warehouse takes one
+writer at a time.
 """
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,12 +32,25 @@ from lumbung.sources.scratch import output_folder
 REJECT_REASON = "reject_reason"
 _LOAD, _QUARANTINE = "load", "_rejects"
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 def quarantine(table: str) -> str:
     """Name the table that holds another table's rejected rows."""
     return table + _QUARANTINE
 
 
+@dataclass(frozen=True)
+class StoredTable:
+    """A table's column types, and its folders and files relative to ``<root>/<base>``."""
+
+    base: str
+    paths: list[str]
+    columns: dict[str, str]
+    partition: str | None
+
+
+@dataclass
 class Release:
     """A consistent set of tables, with notes in which jobs record how far they have come.
 
@@ -43,11 +58,10 @@ class Release:
     the table's quarantine instead, in the same pass.
     """
 
-    def __init__(self, spark: SparkSession, root: str, tables: dict, notes: dict):
-        self.spark = spark
-        self.root = root
-        self.tables = tables
-        self.notes = notes
+    spark: SparkSession
+    root: str
+    tables: dict[str, StoredTable] = field(default_factory=dict)
+    notes: dict = field(default_factory=dict)
 
     def read(self, table: str) -> DataFrame:
         """Read a table. The frame stays valid whatever is published later."""
@@ -67,102 +81,99 @@ class Release:
             for stored in (table, quarantine(table))
             if stored in self.tables
         ]
-        return (
-            reduce(DataFrame.union, marks)
-            .groupBy("objek")
-            .agg(
-                F.count_if("loaded").alias("jumlah"), F.count_if(~F.col("loaded")).alias("rejected")
-            )
-        )
-
-    def folders(self, table: str) -> list[str]:
-        """List the folders that hold a table's files."""
-        entry = self.tables[table]
-        return [f"{self.root}/{entry['base']}/{folder}" for folder in entry["folders"]]
+        loaded, rejected = F.count_if("loaded"), F.count_if(~F.col("loaded"))
+        rows = reduce(DataFrame.union, marks)
+        return rows.groupBy("objek").agg(loaded.alias("jumlah"), rejected.alias("rejected"))
+
+    def paths(self, table: str) -> list[str]:
+        """List the folders and files that make up a table."""
+        stored = self.tables[table]
+        return [f"{self.root}/{stored.base}/{path}" for path in stored.paths]
 
     def location(self, table: str) -> str:
         """Locate a table that was written in one piece, for tools that need a single folder."""
-        entry = self.tables[table]
-        loads = {folder.split("/")[0] for folder in entry["folders"]} or {f"{_LOAD}=none"}
-        if len(loads) > 1:
+        stored = self.tables[table]
+        loads = {path.split("/")[0] for path in stored.paths} or {f"{_LOAD}=none"}
+        if len(loads) > 1 or any(path.endswith(".parquet") for path in stored.paths):
             raise ValueError(f"{table} was written in several pieces; compact it first")
-        return f"{self.root}/{entry['base']}/{loads.pop()}"
+        return f"{self.root}/{stored.base}/{loads.pop()}"
 
     def replace(self, table: str, rows: DataFrame, layout: Layout = PLAIN) -> DataFrame:
         """Create or replace a table, and return it as written."""
         self.tables.update(self._write(table, rows, layout))
         return self.read(table)
 
-    def replace_all(
-        self, tables: Mapping[str, DataFrame], layouts: Mapping[str, Layout] | None = None
-    ) -> None:
+    def replace_all(self, tables: Mapping[str, DataFrame], layout: Layout = PLAIN) -> None:
         """Create or replace several tables side by side."""
-        layouts = layouts or {}
-        in_parallel(
-            self.spark,
-            lambda table: self.replace(table, tables[table], layouts.get(table, PLAIN)),
-            tables,
-        )
+        in_parallel(self.spark, lambda table: self.replace(table, tables[table], layout), tables)
 
     def append(self, table: str, rows: DataFrame, layout: Layout = PLAIN) -> DataFrame:
         """Add rows to a table, creating it if needed, and return the added rows as written."""
-        return self.replace_partitions(table, rows, layout, [])
-
-    def replace_partitions(
-        self, table: str, rows: DataFrame, layout: Layout, values: Sequence
-    ) -> DataFrame:
-        """Put ``rows`` in the place of the partitions with the given date or integer values."""
-        dropped = {
-            f"{layout.partition}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
-            for value in values
-        }
         written = self._write(table, rows, layout)
         for name, new in written.items():
-            old = self.tables.get(name, {**new, "folders": []})
-            if (old["schema"], old["partition"]) != (new["schema"], new["partition"]):
+            old = self.tables.get(name, replace(new, paths=[]))
+            if replace(new, paths=old.paths) != old:
                 raise ValueError(f"the new rows do not have the schema and layout of {name}")
-            kept = [folder for folder in old["folders"] if folder.split("/")[-1] not in dropped]
-            self.tables[name] = {**new, "folders": kept + new["folders"]}
+            self.tables[name] = replace(old, paths=old.paths + new.paths)
         return self._read(written[table])
 
+    def rewrite(self, table: str, affected: Transform, change: Transform, layout: Layout) -> None:
+        """Update or delete rows, rewriting only the files that hold any of them.
+
+        ``affected`` filters the table down to the rows in question. ``change`` gets all rows of
+        their files and returns the rows that take their place.
+        """
+        stored = self.tables[table]
+        depth = 3 if stored.partition else 2
+        file = f"substring_index(_metadata.file_path, '/', -{depth}) AS _file"
+        files = affected(self._read(stored, file)).select("_file").distinct()
+        stale = {unquote(row[0]) for row in files.collect()}
+
+        opened, kept = {path.rpartition("/")[0] for path in stale}, []
+        for path in stored.paths:
+            if path in opened:
+                names = Folder(self.spark, f"{self.root}/{stored.base}/{path}").names()
+                kept += [f"{path}/{name}" for name in names if name.endswith(".parquet")]
+            else:
+                kept.append(path)
+        self.tables[table] = replace(stored, paths=[path for path in kept if path not in stale])
+        self.append(table, change(self._read(replace(stored, paths=sorted(stale)))), layout)
+
     def compact(self, table: str) -> None:
         """Rewrite a table that has grown by many small appends into few, well-sized files."""
-        partition = self.tables[table]["partition"]
-        rows = self.read(table)
-        self.replace(table, rows if partition else rows.hint("rebalance"), Layout(partition))
-
-    def _read(self, entry: dict) -> DataFrame:
-        base = f"{self.root}/{entry['base']}"
-        reader = self.spark.read.schema(", ".join(f"`{c}` {t}" for c, t in entry["schema"].items()))
-        if entry["partition"]:
+        rows, partition = self.read(table), self.tables[table].partition
+        self.replace(table, rows, Layout(partition, order=(rows.columns[0],)))
+
+    def _read(self, stored: StoredTable, *more: str) -> DataFrame:
+        base = f"{self.root}/{stored.base}"
+        reader = self.spark.read.schema(", ".join(f"`{c}` {t}" for c, t in stored.columns.items()))
+        if stored.partition:
             reader = reader.option("basePath", base)
-        rows = reader.parquet(*(f"{base}/{folder}" for folder in entry["folders"]))
-        return rows.select(*entry["schema"]) if entry["partition"] else rows
+        rows = reader.parquet(*(f"{base}/{path}" for path in stored.paths))
+        return rows.selectExpr(*(f"`{column}`" for column in stored.columns), *more)
 
-    def _write(self, table: str, rows: DataFrame, layout: Layout) -> dict[str, dict]:
-        base, load, schema = f"{self.root}/{table}", uuid4().hex, dict(rows.dtypes)
+    def _write(self, table: str, rows: DataFrame, layout: Layout) -> dict[str, StoredTable]:
+        base, load, columns = table.removesuffix(_QUARANTINE), f"r{uuid4().hex}", dict(rows.dtypes)
 
-        def entry(folder: str, columns: dict[str, str]) -> dict:
-            names = Folder(self.spark, f"{base}/{folder}").names()
+        def stored(load: str, columns: dict[str, str]) -> StoredTable:
+            name = f"{_LOAD}={load}"
+            folder = Folder(self.spark, f"{self.root}/{base}/{name}")
             if layout.partition:
-                folders = [f"{folder}/{name}" for name in names if "=" in name]
+                paths = [f"{name}/{entry}" for entry in folder.names() if "=" in entry]
             else:
-                folders = [folder] if names else []
-            return dict(base=table, folders=folders, schema=columns, partition=layout.partition)
+                paths = [name] if folder.exists() else []
+            return StoredTable(base, paths, columns, layout.partition)
 
-        if REJECT_REASON not in schema or table.endswith(_QUARANTINE):
+        if REJECT_REASON not in columns or table != base:
             writer = layout.arrange(rows).write.partitionBy(*layout.folder_columns)
-            writer.parquet(f"{base}/{_LOAD}=r{load}")
-            return {table: entry(f"{_LOAD}=r{load}", schema)}
+            writer.parquet(f"{self.root}/{base}/{_LOAD}={load}")
+            return {table: stored(load, columns)}
 
-        outcome = F.when(F.col(REJECT_REASON).isNull(), f"r{load}").otherwise(f"r{load}-rejects")
+        outcome = F.when(F.col(REJECT_REASON).isNull(), load).otherwise(quarantine(load))
         writer = layout.arrange(rows.withColumn(_LOAD, outcome), _LOAD).write.mode("append")
-        writer.partitionBy(_LOAD, *layout.folder_columns).parquet(base)
-        loaded = {column: kind for column, kind in schema.items() if column != REJECT_REASON}
-        return {
-            table: entry(f"{_LOAD}=r{load}", loaded),
-            quarantine(table): entry(f"{_LOAD}=r{load}-rejects", schema),
-        }
+        writer.partitionBy(_LOAD, *layout.folder_columns).parquet(f"{self.root}/{base}")
+        loaded = {column: kind for column, kind in columns.items() if column != REJECT_REASON}
+        return {table: stored(load, loaded), quarantine(table): stored(quarantine(load), columns)}
 
 
 class Warehouse:
@@ -187,15 +198,14 @@ class Warehouse:
         number = self._latest()
         draft = self._open(number)
         yield draft
-        content = json.dumps({"tables": draft.tables, "notes": draft.notes}, indent=1)
-        self._releases.write_new_text(self._file(number + 1), content)
+        content = {"tables": draft.tables, "notes": draft.notes}
+        text = json.dumps(content, default=asdict, indent=1)
+        self._releases.write_new_text(self._file(number + 1), text)
 
-    def publish(
-        self, tables: Mapping[str, DataFrame], layouts: Mapping[str, Layout] | None = None
-    ) -> Release:
+    def publish(self, tables: Mapping[str, DataFrame], layout: Layout = PLAIN) -> Release:
         """Create or replace some tables in one release, and return that release."""
         with self.release() as release:
-            release.replace_all(tables, layouts)
+            release.replace_all(tables, layout)
         return release
 
     @staticmethod
@@ -203,18 +213,17 @@ class Warehouse:
         return f"{number:08d}.json"
 
     def _latest(self) -> int:
-        """Find the last of the consecutive release numbers without listing them all."""
-        stride = 1
-        while stride:
-            if self._releases.exists(self._file(self._number + stride)):
-                self._number += stride
-                stride *= 2
-            else:
-                stride //= 2
+        """Find the last release number. After the first call, only newer ones are looked for."""
+        if not self._number:
+            published = (name for name in self._releases.names() if name.endswith(".json"))
+            self._number = max((int(name.partition(".")[0]) for name in published), default=0)
+        while self._releases.exists(self._file(self._number + 1)):
+            self._number += 1
         return self._number
 
     def _open(self, number: int) -> Release:
         if not number:
-            return Release(self.spark, self.root, {}, {})
+            return Release(self.spark, self.root)
         content = json.loads(self._releases.read_text(self._file(number)))
-        return Release(self.spark, self.root, content["tables"], content["notes"])
+        tables = {name: StoredTable(**stored) for name, stored in content["tables"].items()}
+        return Release(self.spark, self.root, tables, content["notes"])

@@ -8,9 +8,10 @@ from lumbung.bank.tables import TRANSFER_IN, TRANSFER_OUT, has_type, read_accoun
 from lumbung.functions.numeric import money_sum, zero_if_null
 from lumbung.operators.joins import lookup
 from lumbung.operators.rules import apply_checks, require
+from lumbung.sources.inline import among
 from lumbung.sources.warehouse import REJECT_REASON, Release
 from lumbung.streaming.runner import Stream
-from lumbung.streaming.upsert import combining, key_bucket, upsert
+from lumbung.streaming.upsert import upsert
 
 _TABLE = "account_totals"
 _DETAILS = ("rekening_penerima_id", "tanggal_transaksi", "jumlah", "status")
@@ -34,13 +35,21 @@ def _needed_columns(requests: DataFrame) -> DataFrame:
 def _unseen(release: Release, batch: DataFrame) -> DataFrame:
     """Drop repeats. The ledger and its quarantine are the memory, so no state store grows.
 
-    Ids rise with arrival, so file statistics rule out most of both by the batch's range of ids.
+    Copies share their id and day. Ids rise with arrival, so file statistics rule out most stored
+    rows by the batch's range of ids; of the rest, only those of the batch's days are shuffled.
     """
     requests = batch.distinct()
     if posting.LEDGER not in release.tables:
         return requests
-    low, high = batch.agg(F.min("transaksi_id"), F.max("transaksi_id")).first()
-    seen = release.read_with_rejects(posting.LEDGER).where(F.col("transaksi_id").between(low, high))
+    day = "date(tanggal_transaksi)"
+    low, high, days = batch.agg(
+        F.min("transaksi_id"), F.max("transaksi_id"), F.collect_set(F.expr(day))
+    ).first()
+    seen = (
+        release.read_with_rejects(posting.LEDGER)
+        .where(F.col("transaksi_id").between(low, high))
+        .where(among(day, days) | F.col("tanggal_transaksi").isNull())
+    )
     return requests.join(seen.select("transaksi_id"), "transaksi_id", "left_anti")
 
 
@@ -75,15 +84,13 @@ def _post(release: Release, batch: DataFrame, data_dir: str) -> None:
         _total("KREDIT").alias("total_kredit"),
         F.max("tanggal_transaksi").alias("last_time"),
     )
-    add_up = combining(
-        ["bucket", "rekening_id"],
-        entries=F.sum("entries"),
-        total_debit=money_sum("total_debit"),
-        total_kredit=money_sum("total_kredit"),
-        last_time=F.max("last_time"),
-    )
-    changes = changes.withColumn("bucket", key_bucket(release, _TABLE, ["rekening_id"]))
-    upsert(release, _TABLE, changes, "bucket", add_up)
+    add_up = {
+        "entries": F.sum("entries"),
+        "total_debit": money_sum("total_debit"),
+        "total_kredit": money_sum("total_kredit"),
+        "last_time": F.max("last_time"),
+    }
+    upsert(release, _TABLE, changes, ["rekening_id"], add_up)
 
 
 ACCOUNT_TOTALS = Stream(_TABLE, "transaksi", _post, _needed_columns)
@@ -96,4 +103,4 @@ def bank_account_totals(
 
     A transfer debits its sender and credits its receiver. Other requests are quarantined.
     """
-    return ACCOUNT_TOTALS.catch_up(spark, data_dir, out_dir, batches).drop("bucket")
+    return ACCOUNT_TOTALS.catch_up(spark, data_dir, out_dir, batches)

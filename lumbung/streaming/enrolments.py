@@ -7,7 +7,7 @@ from lumbung.campus.enrolments import incomplete_rows
 from lumbung.campus.tables import ENROLMENT
 from lumbung.sources.warehouse import Release, quarantine
 from lumbung.streaming.runner import Stream
-from lumbung.streaming.upsert import combining, key_bucket, upsert
+from lumbung.streaming.upsert import upsert
 
 _TABLE = "enrolments"
 _WINNER = ("baris_id", "tanggal_ambil", "status")
@@ -24,10 +24,9 @@ def _merge(release: Release, batch: DataFrame, data_dir: str) -> None:
         batch.dropna(subset=ENROLMENT)
         .groupBy(*ENROLMENT)
         .agg(*(pick.alias(name) for name, pick in earliest.items()), F.count("*").alias("attempts"))
-        .withColumn("bucket", key_bucket(release, _TABLE, ENROLMENT))
     )
-    keep_earliest = combining(["bucket", *ENROLMENT], **earliest, attempts=F.sum("attempts"))
-    upsert(release, _TABLE, changes, "bucket", keep_earliest)
+    keep_earliest = {**earliest, "attempts": F.sum("attempts")}
+    upsert(release, _TABLE, changes, ["kelas_id", "mahasiswa_id"], keep_earliest)
 
 
 ENROLMENT_MERGE = Stream(_TABLE, "krs", _merge, _needed_columns)
@@ -40,4 +39,4 @@ def enrolment_merge(
 
     That row wins even if it is delivered late. Rows without a student or class are quarantined.
     """
-    return ENROLMENT_MERGE.catch_up(spark, data_dir, out_dir, batches).drop("bucket")
+    return ENROLMENT_MERGE.catch_up(spark, data_dir, out_dir, batches)

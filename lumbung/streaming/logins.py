@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumbung.bank.tables import SUCCEEDED
-from lumbung.functions.temporal import month_start
 from lumbung.operators.joins import lookup
 from lumbung.sources.inline import among
 from lumbung.sources.warehouse import Release
 from lumbung.streaming.runner import Stream
-from lumbung.streaming.upsert import replacing, upsert
+from lumbung.streaming.upsert import upsert
 
 # A window lasts a day and a new one starts every six hours.
 WINDOW, SLIDE = "24 hours", "6 hours"
@@ -49,7 +48,6 @@ def _alerts(evidence: DataFrame) -> DataFrame:
         .groupBy("nasabah_id", "window_start")
         .agg(F.count("device").alias("devices"), F.count("failure").alias("failures"))
         .where(F.greatest("devices", "failures") >= ALERT_THRESHOLD)
-        .withColumn("bulan", month_start("window_start"))
     )
 
 
@@ -64,7 +62,7 @@ def _review(release: Release, batch: DataFrame, data_dir: str) -> None:
     relevant = lookup(nearby, added.select("nasabah_id").distinct(), "nasabah_id", "left_semi")
     recounted = _alerts(relevant).where(among("date(window_start)", starts))
     # Counts only ever rise, so an alert never has to be withdrawn.
-    upsert(release, _TABLE, recounted, "bulan", replacing(["nasabah_id", "window_start"]))
+    upsert(release, _TABLE, recounted, ["window_start", "nasabah_id"])
 
 
 LOGIN_ALERTS = Stream(_TABLE, "aktivitas_login", _review, _evidence)
@@ -74,4 +72,4 @@ def login_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = 3
 ) -> DataFrame:
     """Raise an alert for each customer and day-long window with three devices or three failures."""
-    return LOGIN_ALERTS.catch_up(spark, data_dir, out_dir, batches).drop("bulan")
+    return LOGIN_ALERTS.catch_up(spark, data_dir, out_dir, batches)

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumbung.functions.temporal import month_start
 from lumbung.ride.kpis import outcome_measures
 from lumbung.sources.warehouse import Release
 from lumbung.streaming.runner import Stream
-from lumbung.streaming.upsert import replacing, upsert
+from lumbung.streaming.upsert import upsert
 
 _TABLE = "ride_daily_kpis"
 
@@ -22,8 +21,7 @@ def _daily_figures(orders: DataFrame) -> DataFrame:
 
 
 def _store(release: Release, changed: DataFrame, data_dir: str) -> None:
-    changed = changed.withColumn("bulan", month_start("tanggal"))
-    upsert(release, _TABLE, changed, "bulan", replacing(["tanggal", "zona_pickup_id"]))
+    upsert(release, _TABLE, changed, ["tanggal", "zona_pickup_id"])
 
 
 DAILY_KPIS = Stream(_TABLE, "ride_order", _store, _daily_figures)
@@ -33,4 +31,4 @@ def ride_daily_kpis(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = 3
 ) -> DataFrame:
     """Keep order counts and completed revenue per day and pickup zone current."""
-    return DAILY_KPIS.catch_up(spark, data_dir, out_dir, batches).drop("bulan")
+    return DAILY_KPIS.catch_up(spark, data_dir, out_dir, batches)

@@ -1,60 +1,52 @@
-"""Merging a batch into a partitioned table, rewriting only the partitions that it touches."""
+"""Merging a batch into a table, rewriting only the files that hold one of its keys."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lumbung.sources.inline import among
 from lumbung.sources.layout import Layout
 from lumbung.sources.warehouse import Release
 
-# Takes the stored rows and a batch's changes, and gives the rows that replace both.
-Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
-# Session setting: the number of key buckets that a new table without a date is divided into.
-BUCKETS = "spark.lumbung.stream.buckets"
-_DEFAULT_BUCKETS = 8
+def upsert(
+    release: Release,
+    table: str,
+    changes: DataFrame,
+    key: Sequence[str],
+    combine: Mapping[str, Column] | None = None,
+) -> None:
+    """Merge ``changes``, one row per key, into a table, creating it if needed.
+
+    A change replaces the stored row of its key, or, given an aggregate for every other column in
+    ``combine``, is combined with it. The first key column must not be null. Files are sorted by
+    the key, so choose that column to be one in which a batch's values lie close together.
+    """
+    layout = Layout(order=tuple(key))
+    changes = changes.persist()
+    changed_keys = changes.select(F.struct(*key).alias("_changed"))
+    is_changed = F.struct(*key) == F.col("_changed")
 
+    def affected(stored: DataFrame) -> DataFrame:
+        return stored.where(_in_range_of(changes, key[0])).join(changed_keys, is_changed, "semi")
+
+    def merged(stored: DataFrame) -> DataFrame:
+        if combine is None:
+            return stored.join(changed_keys, is_changed, "anti").unionByName(changes)
+        aggregates = (aggregate.alias(name) for name, aggregate in combine.items())
+        return stored.unionByName(changes).groupBy(*key).agg(*aggregates).select(*stored.columns)
 
-def upsert(release: Release, table: str, changes: DataFrame, partition: str, merge: Merge) -> None:
-    """Merge one row per changed key into a table. A key must always fall in the same partition."""
-    layout = Layout(partition)
-    if table not in release.tables:
-        release.replace(table, changes, layout)
-        return
-    changes = changes.persist()
     try:
-        touched = changes.agg(F.collect_set(partition)).first()[0]
-        stored = release.read(table).where(among(partition, touched))
-        release.replace_partitions(table, merge(stored, changes), layout, touched)
+        if table in release.tables:
+            release.rewrite(table, affected, merged, layout)
+        else:
+            release.replace(table, changes, layout)
     finally:
         changes.unpersist()
 
 
-def key_bucket(release: Release, table: str, key: Sequence[str]) -> Column:
-    """Spread a table's keys evenly over buckets, whose number is fixed by its first batch."""
-    configured = int(release.spark.conf.get(BUCKETS, str(_DEFAULT_BUCKETS)))
-    buckets = release.notes.setdefault(f"buckets {table}", configured)
-    return F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")
-
-
-def replacing(key: Sequence[str]) -> Merge:
-    """Let a changed row take the place of the stored one. A null key is a key like any other."""
-
-    def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        changed = changes.select(F.struct(*key).alias("changed"))
-        kept = stored.join(changed, F.struct(*key) == F.col("changed"), "left_anti")
-        return kept.unionByName(changes)
-
-    return merge
-
-
-def combining(key: Sequence[str], **aggregates: Column) -> Merge:
-    """Combine the stored and the changed row of a key, with one aggregate per other column."""
-
-    def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-        return stored.unionByName(changes).groupBy(*key).agg(*named).select(*stored.columns)
-
-    return merge
+def _in_range_of(rows: DataFrame, column: str) -> Column:
+    """Test a column against its range in ``rows``, as literals that file statistics can use."""
+    bounds = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    kind = rows.schema[column].dataType
+    return F.col(column).between(*(F.lit(bound).cast(kind) for bound in bounds))

@@ -24,7 +24,8 @@ def test_numbers_are_gapless_and_restart_per_group(frame):
 @pytest.mark.parametrize("size", [0, 1, 400])
 def test_running_totals_carry_across_slices(frame, size):
     steps = random.Random(3).choices([-2, 0, 1, 5, None], k=size)
-    totals = running_totals(frame("id int, step int", enumerate(steps)), ["id"], {"s": F.col("step")})
+    rows = frame("id int, step int", enumerate(steps))
+    totals = running_totals(rows, ["id"], {"total": F.col("step")})
     assert [row[2] for row in rows_of(totals)] == list(accumulate(step or 0 for step in steps))
 
 

@@ -4,6 +4,7 @@ Values come from small pools, so ties, collisions and boundary cases are frequen
 third of each foreign key column, and anything that may be null sometimes is.
 """
 
+import math
 import random
 from collections.abc import Callable
 from datetime import date, datetime, timedelta
@@ -91,7 +92,7 @@ POOLS = {
     "suku_bunga": [Decimal(n) for n in "0 0.06 0.1275 -0.06 1.5".split()],
 }
 _MOSTLY_UNIQUE = {"nomor_anggota", "email", "kode_eksemplar", "nomor_rekening"}
-_ODD_DOUBLES = [0.0, -0.0, -1.0, 0.004, 0.01, 0.999, 1e6, 1e9, 1e12, 1e300, float("inf"), float("nan")]
+_ODD_DOUBLES = [0.0, -0.0, -1.0, 0.004, 0.01, 0.999, 1e6, 1e9, 1e12, 1e300, math.inf, math.nan]
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:

@@ -6,7 +6,8 @@ from decimal import Decimal
 
 def account(number: int, **changes) -> dict:
     """An active account, owned by the customer with the same number."""
-    row = dict(rekening_id=number, nasabah_id=number, cabang_id=1, saldo=Decimal(50), status="AKTIF")
+    row = dict(rekening_id=number, nasabah_id=number, cabang_id=1)
+    row |= dict(saldo=Decimal(50), status="AKTIF")
     return row | changes
 
 

@@ -16,7 +16,8 @@ Rows = Iterable[Mapping | Sequence]
 def as_arrow(schema: str, rows: Rows) -> pa.Table:
     """Turn tuples or mappings into a table; columns that a mapping does not name are null."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    named = [row if isinstance(row, Mapping) else dict(zip(arrow_schema.names, row)) for row in rows]
+    names = arrow_schema.names
+    named = [row if isinstance(row, Mapping) else dict(zip(names, row)) for row in rows]
     return pa.Table.from_pylist(named, arrow_schema)
 
 

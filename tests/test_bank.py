@@ -11,7 +11,6 @@ from lumbung import bank
 from lumbung.bank import posting
 from lumbung.bank.history import TransactionHistory
 from lumbung.sources.raw import read_table
-from lumbung.sources.warehouse import Warehouse
 from tests.support import brute_force
 from tests.support.comparison import query, rows_of, stored_tables
 from tests.support.rows import account, request
@@ -19,7 +18,10 @@ from tests.support.rows import account, request
 
 def test_card_payments_link_to_the_ledger_and_a_rerun_doubles_nothing(spark, data_folder, out_dir):
     cards = [dict(kartu_id=n, status=s) for n, s in [(9, "AKTIF"), (7, "DIBLOKIR"), (8, "AKTIF")]]
-    accounts = [account(1, kartu=cards, saldo=Decimal(-5)), account(2, status="DITUTUP", kartu=cards)]
+    accounts = [
+        account(1, kartu=cards, saldo=Decimal(-5)),
+        account(2, kartu=cards, status="DITUTUP"),
+    ]
     payments = [request(n, kode_jenis=3, nasabah_id=n, merchant_id=4) for n in (1, 1, 2)]
     data = data_folder(rekening=accounts, transaksi=payments)
 
@@ -28,7 +30,8 @@ def test_card_payments_link_to_the_ledger_and_a_rerun_doubles_nothing(spark, dat
     (entry,), (card,), (reject,) = (
         tables[name] for name in ("buku_besar", "transaksi_kartu", "transaksi_kartu_rejects")
     )
-    assert (entry.kode_jenis, entry.kode_channel, entry.arah, entry.saldo_setelah) == (3, 5, "DEBIT", 0)
+    assert (entry.kode_jenis, entry.kode_channel, entry.arah) == (3, 5, "DEBIT")
+    assert entry.saldo_setelah == 0
     assert (card.entry_id, card.kartu_id) == (entry.entry_id, 8)
     assert (reject.transaksi_id, reject.reject_reason) == (2, "no_account")
 
@@ -69,7 +72,8 @@ def test_invalid_and_repeated_alerts_are_quarantined(spark, data_folder, out_dir
     (case,) = bank.alert_cases(spark, data, out_dir).collect()
     assert (case.risk_score, case.hasil) == (90, "TRANSAKSI_DIBLOKIR")
     rejects = stored_tables(spark, out_dir)["fraud_alert_rejects"]
-    assert {r.risk_score: r.reject_reason for r in rejects} == {101: "bad_score", 80: "repeated_level"}
+    reasons = {row.risk_score: row.reject_reason for row in rejects}
+    assert reasons == {101: "bad_score", 80: "repeated_level"}
 
 
 def test_history_takes_late_repeated_and_timeless_rows(spark, data_folder, out_dir):
@@ -147,10 +151,8 @@ def test_default_model_beats_the_credit_score_on_later_loans(spark, sample_data)
 @pytest.mark.parametrize("history", [["LUNAS", "MACET"] * 30, ["LUNAS"] * 3, []])
 def test_scores_exist_for_odd_loans_and_ignore_their_outcome(spark, data_folder, history):
     chance = random.Random(7)
-    old = [
-        dict(status=status, tanggal_pencairan=datetime(2020, 1, 1), skor_kredit=chance.randrange(999))
-        for status in history
-    ]
+    paid_out = dict(tanggal_pencairan=datetime(2020, 1, 1))
+    old = [dict(paid_out, status=status, skor_kredit=chance.randrange(999)) for status in history]
     odd = [{}, dict(skor_kredit=2**31 - 1, tenor=0, pendapatan_bulanan=Decimal(-1))]
     new = [
         dict(loan, status=status, tanggal_pencairan=datetime(2023, 1, 1))

@@ -68,7 +68,8 @@ def test_trailing_periods(frame):
     times = [(2024, 3, 7, 23, 59), (2024, 3, 8), (2024, 4, 1), (2025, 3, 31, 23), (2025, 4, 1)]
     rows, as_of = frame("t timestamp_ntz", [(datetime(*t),) for t in times]), date(2025, 3, 8)
     assert values(rows, temporal.since_months_before("t", as_of, 12)) == [False, *[True] * 4]
-    assert values(rows, temporal.in_last_months("t", as_of, 12)) == [False, False, True, True, False]
+    whole_months = temporal.in_last_months("t", as_of, 12)
+    assert values(rows, whole_months) == [False, False, True, True, False]
 
 
 def test_weeks_end_on_sunday_and_days_wrap_at_midnight(frame):

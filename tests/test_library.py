@@ -52,7 +52,7 @@ def test_a_purge_is_all_or_nothing_and_repeatable(spark, data_folder, out_dir, m
     warehouse, copies = Warehouse(spark, out_dir), read_copies(spark, data)
     targets = [(1, date(2024, 9, 15))]
     purge.store_loans(warehouse, read_loans(spark, data))
-    before, rewrite = stored_tables(spark, out_dir), Release.replace_partitions
+    before, rewrite = stored_tables(spark, out_dir), Release.rewrite
 
     def stop_at_fines(release, table, *args):
         if table == purge.FINES:
@@ -60,7 +60,7 @@ def test_a_purge_is_all_or_nothing_and_repeatable(spark, data_folder, out_dir, m
         return rewrite(release, table, *args)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Release, "replace_partitions", stop_at_fines)
+        patch.setattr(Release, "rewrite", stop_at_fines)
         purge.purge(warehouse, copies, targets)
     assert stored_tables(spark, out_dir) == before
 

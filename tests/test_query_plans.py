@@ -30,7 +30,9 @@ def test_short_lists_need_no_full_sort(plan, job):
     assert "rangepartitioning" not in plan(job)
 
 
-@pytest.mark.parametrize("job", [ride.kpi_summary, ride.active_users_approx, factory.material_usage])
+@pytest.mark.parametrize(
+    "job", [ride.kpi_summary, ride.active_users_approx, factory.material_usage]
+)
 def test_summaries_read_their_table_once(plan, job):
     assert plan(job).count("ReadSchema") == 1
 

@@ -43,21 +43,26 @@ def test_the_later_of_two_writers_is_refused(spark, out_dir):
     assert "t" in Warehouse(spark, out_dir).current().tables
 
 
-def test_only_the_named_partitions_are_rewritten(scattered, frame, out_dir):
-    schema, layout = "month date, id int", Layout("month", ("id",))
+@pytest.mark.parametrize("partition", ["month", None])
+def test_only_the_affected_files_are_rewritten(scattered, frame, out_dir, partition):
+    schema, layout = "id int, month date", Layout(partition, ("id",))
+    rows = [(n, [JANUARY, FEBRUARY, None][n % 3]) for n in range(40)]
     with Warehouse(scattered, out_dir).release() as release:
-        release.replace("t", frame(schema, [(JANUARY, 1), (FEBRUARY, 2), (None, 3)]), layout)
-        january = release.folders("t")[0]
-        release.replace_partitions("t", frame(schema, [(None, 4)]), layout, [FEBRUARY, None])
-        assert january in release.folders("t")
-        release.append("t", frame(schema, [(JANUARY, 5)]), layout)
+        files = set(release.replace("t", frame(schema, rows), layout).inputFiles())
+        release.rewrite("t", lambda t: t.where("id = 2"), lambda t: t.where("id != 2"), layout)
+        assert len(files) > 3 and len(files - set(release.read("t").inputFiles())) == 1
+        release.rewrite("t", lambda t: t.where("id > 37"), lambda t: t.where("id <= 37"), layout)
+        release.append("t", frame(schema, [(99, JANUARY)]), layout)
+    expected = [*rows[:2], *rows[3:38], (99, JANUARY)]
+
+    with Warehouse(scattered, out_dir).release() as release:
+        assert rows_of(release.read("t")) == expected
         with pytest.raises(ValueError, match="schema"):
-            release.append("t", frame("month date, id string", []), layout)
+            release.append("t", frame("id string, month date", []), layout)
         with pytest.raises(ValueError, match="compact"):
             release.location("t")
         release.compact("t")
-    assert rows_of(release.read("t")) == [(None, 4), (JANUARY, 1), (JANUARY, 5)]
-    assert scattered.read.parquet(release.location("t")).count() == 3
+    assert rows_of(scattered.read.parquet(release.location("t"))) == expected
 
 
 def test_rows_with_a_reason_go_to_quarantine(scattered, frame, out_dir):

@@ -50,7 +50,7 @@ def test_stops_lose_nothing_and_double_nothing(
         deliver_and_run(1, stream)
     deliver_and_run(2, stream)
 
-    result = Warehouse(spark, out_dir).current().read(stream.table).drop("bucket", "bulan")
+    result = Warehouse(spark, out_dir).current().read(stream.table)
     assert assert_matches_sql(result, data, definition_sql(job)) > 0
 
 

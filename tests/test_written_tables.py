@@ -42,7 +42,8 @@ def test_order_lines_and_payments_carry_their_orders_key(spark, data_folder, out
     assert order.pesanan_id == line.pesanan_id == payment.pesanan_id
     assert order.total == line.subtotal == payment.jumlah == Decimal("2.02")
     assert [row.reject_reason for row in tables["pesanan_rejects"]] == ["no_customer"]
-    assert [row.reject_reason for row in tables["detail_pesanan_rejects"]] == ["no_price", "no_order"]
+    reasons = [row.reject_reason for row in tables["detail_pesanan_rejects"]]
+    assert reasons == ["no_price", "no_order"]
 
 
 def test_runs_without_a_plan_are_quarantined_and_batches_inspected(spark, data_folder, out_dir):
