@@ -24,12 +24,14 @@ _DATA_HELP, _WAREHOUSE_HELP = "folder of raw tables", "warehouse folder"
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     parser = _parser()
-    args = parser.parse_args(argv)
+    args, extra = parser.parse_known_args(argv)
     if args.handler is _run:
         try:
-            args.settings = parse_settings(JOBS[args.job], args.settings)
+            args.settings = parse_settings(JOBS[args.job], [*args.settings, *extra])
         except ValueError as error:
             parser.error(str(error))
+    elif extra:
+        parser.error(f"unrecognized arguments: {' '.join(extra)}")
     args.handler(args)
 
 

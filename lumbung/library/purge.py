@@ -18,7 +18,7 @@ from lumbung.sources.warehouse import Release, Warehouse
 
 LOANS, FINES = "peminjaman", "pembayaran_denda"
 # Fines lie in the month of their loan, so a purge rewrites the same few folders of both tables.
-_BY_LOAN_MONTH = Layout("bulan")
+_BY_LOAN_MONTH = Layout("bulan", ("peminjaman_id",))
 
 BranchMonths = Sequence[tuple[int, date]]
 DEFAULT_BRANCH_MONTHS = ((8, date(2024, 9, 1)), (7, date(2024, 6, 1)))
@@ -26,13 +26,15 @@ DEFAULT_BRANCH_MONTHS = ((8, date(2024, 9, 1)), (7, date(2024, 6, 1)))
 
 def store_loans(warehouse: Warehouse, loans: DataFrame) -> Release:
     """Publish raw loans as a loan table and a fine table."""
-    loans = materialize(loans.withColumn("bulan", month_start("tanggal_pinjam")))
+    loans = loans.withColumn("bulan", month_start("tanggal_pinjam"))
+    loans = materialize(_BY_LOAN_MONTH.arrange(loans))
     fines = loans.where(F.col("denda").isNotNull())
     tables = {
         LOANS: loans.drop("denda"),
         FINES: fines.select("peminjaman_id", "eksemplar_id", "anggota_id", "denda.*", "bulan"),
     }
-    return warehouse.publish(tables, _BY_LOAN_MONTH)
+    # Both tables are cut from rows that are in order already.
+    return warehouse.publish(tables, Layout("bulan"))
 
 
 def purge(warehouse: Warehouse, copies: DataFrame, branch_months: BranchMonths) -> Release:

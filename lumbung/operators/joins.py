@@ -9,15 +9,12 @@ from pyspark.sql import functions as F
 
 # Session setting: a key is spread over one task for every so many of its rows.
 HOT_KEY_ROWS = "spark.lumbung.hotKeyRows"
-_DEFAULT_HOT_KEY_ROWS = 50_000
+_DEFAULT_HOT_KEY_ROWS = 20_000
 
 # Bounds the broadcast list of hot keys. Any other key holds under 1/10,000 of the rows and is
 # joined, just as completely, without a salt.
 _MAX_HOT_KEYS = 10_000
 
-# Key sizes are estimated from one row in 64, picked by hash so that a retry picks the same rows.
-_ESTIMATE_BITS = 6
-
 _SALT, _SALTS = "_salt", "_salts"
 
 
@@ -55,37 +52,42 @@ def lookup(
     if fits_broadcast(table):
         return _join(rows, F.broadcast(table), keys, how, match_nulls)
 
+    if how in ("inner", "left_semi") and not match_nulls:
+        rows = rows.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
     hot = F.broadcast(_hot_keys(rows if skew_of is None else skew_of, keys))
     salts = F.col(_SALTS)
-    row_salt = F.when(salts.isNull(), 0).otherwise(F.pmod(_row_hash(rows), salts).cast("int"))
+    row_salt = F.when(salts.isNull(), 0).otherwise(F.pmod(_scatter(rows), salts))
     every_salt = F.explode(F.sequence(F.lit(0), F.coalesce(salts - 1, F.lit(0))))
     salted = _join(rows, hot, keys, "left", True).withColumn(_SALT, row_salt).drop(_SALTS)
     replicated = _join(table, hot, keys, "left", True).withColumn(_SALT, every_salt).drop(_SALTS)
     return _join(salted, replicated, [*keys, _SALT], how, match_nulls).drop(_SALT)
 
 
-def _row_hash(rows: DataFrame) -> Column:
-    """Hash a row without its maps, and without doubles, whose last bits may differ on a retry."""
-    stable = (c for c, t in rows.dtypes if t not in ("double", "float") and "map<" not in t)
-    return F.xxhash64(F.lit(0), *stable)
-
-
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """List the keys too large for one task, each with the number of salts it needs."""
     settings = rows.sparkSession.conf
     rows_per_task = int(settings.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
     most_salts = 8 * int(settings.get("spark.sql.shuffle.partitions"))
-    tasks = F.ceil(F.count("*") * (2**_ESTIMATE_BITS / rows_per_task))
+    salts = F.least(F.ceil(F.count("*") / rows_per_task), F.lit(most_salts))
     return (
-        rows.where(F.shiftrightunsigned(_row_hash(rows), 64 - _ESTIMATE_BITS) == 0)
-        .groupBy(*keys)
-        .agg(F.least(tasks, F.lit(most_salts)).cast("int").alias(_SALTS))
+        rows.groupBy(*keys)
+        .agg(salts.cast("int").alias(_SALTS))
         .where(F.col(_SALTS) > 1)
         .orderBy(F.desc(_SALTS), *keys)
         .limit(_MAX_HOT_KEYS)
     )
 
 
+def _scatter(rows: DataFrame) -> Column:
+    """Hash a row with its partition, so that even a flood of identical rows is spread.
+
+    A retried task must send each row where it sent it before. That rules out random numbers, the
+    order of rows, and doubles, whose last bits may depend on that order.
+    """
+    stable = (c for c, t in rows.dtypes if t not in ("double", "float") and "map<" not in t)
+    return F.hash(F.spark_partition_id(), *stable)
+
+
 def _join(
     left: DataFrame, right: DataFrame, keys: list[str], how: str, match_nulls: bool
 ) -> DataFrame:

@@ -17,7 +17,7 @@ Order = Sequence[Column | str]
 
 # monotonically_increasing_id holds the partition above, and the row's index in, its low 33 bits.
 _INDEX_BITS = 33
-_PLACE = "_place"
+_PLACE, _SLICE = "_place", "_slice"
 
 # Pages that end within this many rows are cut from each partition's own first rows.
 _SHALLOW_PAGE_END = 10_000
@@ -30,21 +30,22 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> Dat
     With a unique order they are also the same on every run.
     """
     sliced = _slices(rows, order)
-    before = _totals_before(sliced, {name: F.count("*")})[name]
+    (before,) = _totals_before(sliced, [F.count("*")])
     index = F.col(_PLACE).bitwiseAND(2**_INDEX_BITS - 1)
-    return sliced.withColumn(name, before + index + start).drop(_PLACE)
+    return sliced.withColumn(name, _of_slice(before) + index + start).drop(_PLACE, _SLICE)
 
 
 def running_totals(rows: DataFrame, order: Order, steps: Mapping[str, Column]) -> DataFrame:
     """Add, for each named integer step, its sum over all rows up to and including this one."""
     sliced = _slices(rows, order)
-    before = _totals_before(sliced, {name: F.sum(step) for name, step in steps.items()})
-    so_far = Window.partitionBy(_slice()).orderBy(_PLACE).rowsBetween(Window.unboundedPreceding, 0)
+    befores = _totals_before(sliced, [F.sum(step) for step in steps.values()])
+    so_far = Window.partitionBy(_SLICE).orderBy(_PLACE).rowsBetween(Window.unboundedPreceding, 0)
     totals = {
-        name: before[name] + F.coalesce(F.sum(step).over(so_far), F.lit(0))
-        for name, step in steps.items()
+        name: _of_slice(before) + F.coalesce(F.sum(step).over(so_far), F.lit(0))
+        for (name, step), before in zip(steps.items(), befores)
     }
-    return sliced.withColumns(totals).drop(_PLACE)
+    one_per_task = sliced.repartitionById(len(befores[0]), _SLICE)
+    return one_per_task.withColumns(totals).drop(_PLACE, _SLICE)
 
 
 def restart_numbers(numbered: DataFrame, by: Sequence[str], number: str, name: str) -> DataFrame:
@@ -75,21 +76,19 @@ def page(rows: DataFrame, order: Order, offset: int, size: int, name: str) -> Da
 def _slices(rows: DataFrame, order: Order) -> DataFrame:
     # Range bounds come from a random sample, so they must be drawn once and then kept.
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(ordered.withColumn(_PLACE, F.monotonically_increasing_id()))
+    placed = materialize(ordered.withColumn(_PLACE, F.monotonically_increasing_id()))
+    return placed.withColumn(_SLICE, F.shiftright(_PLACE, _INDEX_BITS).cast("int"))
 
 
-def _slice() -> Column:
-    return F.shiftright(_PLACE, _INDEX_BITS).cast("int")
+def _totals_before(sliced: DataFrame, totals: Sequence[Column]) -> list[list[int]]:
+    """List, for each aggregate, its sum before each slice. Only one row per slice is fetched."""
+    own = dict(sliced.groupBy(_SLICE).agg(F.array(*totals)).collect())
+    slices = [own.get(index, [0] * len(totals)) for index in range(max(own, default=0))]
+    return [
+        list(accumulate((sums[which] or 0 for sums in slices), initial=0))
+        for which in range(len(totals))
+    ]
 
 
-def _totals_before(sliced: DataFrame, totals: Mapping[str, Column]) -> dict[str, Column]:
-    """Give each row the totals of all earlier slices. Only one row per slice is fetched."""
-    sums = [total.alias(name) for name, total in totals.items()]
-    per_slice = {row[0]: row for row in sliced.groupBy(_slice()).agg(*sums).collect()}
-    slices = range(max(per_slice, default=0))
-    before = {}
-    for name in totals:
-        sizes = ((per_slice[i][name] or 0) if i in per_slice else 0 for i in slices)
-        offsets = ", ".join(f"{offset}L" for offset in accumulate(sizes, initial=0))
-        before[name] = F.get(F.expr(f"array({offsets})"), _slice())
-    return before
+def _of_slice(offsets: list[int]) -> Column:
+    return F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})[{_SLICE}]")

@@ -24,6 +24,10 @@ class Folder:
         """Test for an entry, or for the folder itself."""
         return self._files.exists(self._at(name))
 
+    def is_file(self) -> bool:
+        """Test whether the path turns out to be a single file."""
+        return self._files.getFileStatus(self._at()).isFile()
+
     def names(self) -> list[str]:
         """List the entries in order; a missing folder has none."""
         if not self.exists():

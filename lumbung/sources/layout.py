@@ -23,13 +23,10 @@ class Layout:
 
     def arrange(self, rows: DataFrame, *outer_folders: str) -> DataFrame:
         """Distribute and sort rows for writing. A large partition is shared by many tasks."""
-        folders = [*outer_folders, *self.folder_columns]
-        if self.order:
-            keys = [*folders, *self.order]
-            return rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
-        if self.partition:
-            return rows.hint("rebalance", *folders)
-        return rows
+        if not self.order:
+            return rows
+        keys = [*outer_folders, *self.folder_columns, *self.order]
+        return rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
 
 
 PLAIN = Layout()

@@ -124,11 +124,7 @@ class Release:
         their files and returns the rows that take their place.
         """
         stored = self.tables[table]
-        depth = 3 if stored.partition else 2
-        file = f"substring_index(_metadata.file_path, '/', -{depth}) AS _file"
-        files = affected(self._read(stored, file)).select("_file").distinct()
-        stale = {unquote(row[0]) for row in files.collect()}
-
+        stale = self._files_holding(stored, affected)
         opened, kept = {path.rpartition("/")[0] for path in stale}, []
         for path in stored.paths:
             if path in opened:
@@ -146,12 +142,23 @@ class Release:
 
     def _read(self, stored: StoredTable, *more: str) -> DataFrame:
         base = f"{self.root}/{stored.base}"
-        reader = self.spark.read.schema(", ".join(f"`{c}` {t}" for c, t in stored.columns.items()))
+        schema = ", ".join(f"`{column}` {kind}" for column, kind in stored.columns.items())
+        if not stored.paths:
+            return inline_table(self.spark, [], schema)
+        reader = self.spark.read.schema(schema)
         if stored.partition:
             reader = reader.option("basePath", base)
         rows = reader.parquet(*(f"{base}/{path}" for path in stored.paths))
         return rows.selectExpr(*(f"`{column}`" for column in stored.columns), *more)
 
+    def _files_holding(self, stored: StoredTable, affected: Transform) -> set[str]:
+        if not stored.paths:
+            return set()
+        depth = 3 if stored.partition else 2
+        file = f"substring_index(_metadata.file_path, '/', -{depth}) AS _file"
+        files = affected(self._read(stored, file)).select("_file").distinct()
+        return {unquote(row[0]) for row in files.collect()}
+
     def _write(self, table: str, rows: DataFrame, layout: Layout) -> dict[str, StoredTable]:
         base, load, columns = table.removesuffix(_QUARANTINE), f"r{uuid4().hex}", dict(rows.dtypes)
 

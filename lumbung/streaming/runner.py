@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from lumbung.sources.files import Folder
 from lumbung.sources.raw import fingerprint, read_table, table_path
 from lumbung.sources.schemas import RAW_SCHEMAS
 from lumbung.sources.warehouse import Release, Warehouse
@@ -34,15 +35,21 @@ class Stream:
         data_dir: str,
         inbox: str | None = None,
         *,
-        files_per_batch: int = MAX_FILES_PER_BATCH,
+        batches: int | None = None,
         every: str | None = None,
     ) -> StreamingQuery:
-        """Follow the Parquet files in ``inbox``, by default the source table's own folder.
+        """Follow the Parquet files in ``inbox``, by default the source table's own.
 
         With ``every``, such as ``"1 minute"``, the query runs until it is stopped. Without, it
-        takes the files that are there and ends. Either way it resumes where it last was.
+        takes the files that are there, in about so many ``batches``, and ends. Either way it
+        resumes where it last was.
         """
         spark, note = warehouse.spark, f"stream {self.table}"
+        schema, per_batch = RAW_SCHEMAS[self.source], MAX_FILES_PER_BATCH
+        inbox = inbox or self._source_folder(warehouse, data_dir, batches or 1)
+        if batches:
+            waiting = len(spark.read.schema(schema).parquet(inbox).inputFiles())
+            per_batch = min(per_batch, math.ceil(waiting / batches) or 1)
 
         def handle(batch: DataFrame, number: int) -> None:
             query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
@@ -57,10 +64,9 @@ class Stream:
                 self.apply(release, batch, data_dir)
                 release.notes[note] = {"query": query, "batch": number}
 
-        reader = spark.readStream.schema(RAW_SCHEMAS[self.source])
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch)
         return (
-            self.transform(reader.parquet(inbox or table_path(data_dir, self.source)))
+            self.transform(reader.parquet(inbox))
             .writeStream.outputMode("update")
             .foreachBatch(handle)
             .option("checkpointLocation", f"{warehouse.root}/_streams/{self.table}")
@@ -73,33 +79,29 @@ class Stream:
     ) -> DataFrame:
         """Work through the stored source table in about so many batches, and return the result."""
         warehouse = Warehouse(spark, out_dir)
-        stored, inbox = read_table(spark, data_dir, self.source), table_path(data_dir, self.source)
-        files = stored.inputFiles()
-        if len(files) == 1 and files[0].endswith(f"/{self.source}.parquet"):
-            stored, inbox = self._split_file(warehouse, data_dir, batches)
-            files = stored.inputFiles()
-        per_batch = min(max(math.ceil(len(files) / batches), 1), MAX_FILES_PER_BATCH)
-        self.start(warehouse, data_dir, inbox, files_per_batch=per_batch).awaitTermination()
-
+        self.start(warehouse, data_dir, batches=batches).awaitTermination()
+        # A source without any file starts no batch, but should still give an empty table.
         if self.table not in warehouse.current().tables:
+            nothing = read_table(spark, data_dir, self.source).limit(0)
             with warehouse.release() as release:
-                self.apply(release, self.transform(stored.limit(0)), data_dir)
+                self.apply(release, self.transform(nothing), data_dir)
         return warehouse.current().read(self.table)
 
-    def _split_file(
-        self, warehouse: Warehouse, data_dir: str, batches: int
-    ) -> tuple[DataFrame, str]:
-        """Cut a table that is a single file into a folder of files, which a stream needs.
+    def _source_folder(self, warehouse: Warehouse, data_dir: str, files: int) -> str:
+        """Locate the source table as a folder, which a stream needs.
 
-        This happens once per warehouse, so that a restart sees the same files.
+        A table that is a single file is cut into ``files`` once, so that a restart sees the same.
         """
-        name, release = f"{self.source}_inbox", warehouse.current()
-        state = fingerprint(warehouse.spark, data_dir, (self.source,))
+        spark, name, release = warehouse.spark, f"{self.source}_inbox", warehouse.current()
+        path = table_path(data_dir, self.source)
+        if not Folder(spark, path).is_file():
+            return path
+        state = fingerprint(spark, data_dir, (self.source,))
         if name not in release.tables:
-            stored = read_table(warehouse.spark, data_dir, self.source)
+            stored = read_table(spark, data_dir, self.source)
             with warehouse.release() as release:
-                release.replace(name, stored.repartitionByRange(batches, stored.columns[0]))
+                release.replace(name, stored.repartitionByRange(files, stored.columns[0]))
                 release.notes[name] = state
         if release.notes[name] != state:
             raise ValueError(f"{self.source} has changed; a table that grows must be a folder")
-        return release.read(name), release.location(name)
+        return release.location(name)

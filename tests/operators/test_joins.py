@@ -23,16 +23,17 @@ def test_salting_changes_no_result(frame, how, match_nulls):
     assert rows_of(lookup(rows, table, "key", how, match_nulls=match_nulls)) == expected
 
 
-@pytest.mark.parametrize("hot_key", [5, None])
-def test_a_key_with_a_third_of_the_rows_is_spread(spark, hot_key):
+@pytest.mark.parametrize("hot_row", ["id, 5", "id, NULL", "1, 5"], ids=["key", "null", "copies"])
+def test_a_key_with_a_third_of_the_rows_is_spread(spark, hot_row):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "30")
     session.conf.set(HOT_KEY_ROWS, "1000")
-    key = F.when(F.col("id") < 30_000, hot_key).otherwise(F.col("id"))
-    rows, table = session.range(90_000).withColumn("key", key), session.range(90_000).toDF("key")
-    sizes = lookup(rows, table, "key", "left").groupBy(F.spark_partition_id()).count().collect()
+    hot = session.range(30_000, numPartitions=50).selectExpr(*hot_row.split(","))
+    rows = session.range(60_000).selectExpr("id", "id AS key").union(hot)
+    joined = lookup(rows, session.range(90_000).toDF("key"), "key", "left")
+    sizes = joined.groupBy(F.spark_partition_id()).count().collect()
     assert sum(size for _, size in sizes) == 90_000
     assert max(size for _, size in sizes) < 9_000
 

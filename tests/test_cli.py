@@ -7,7 +7,6 @@ from lumbung import library, ride, shop
 from lumbung.cli import main, parse_settings
 from lumbung.jobs import JOBS
 from tests.support.rows import copy, enrolment, loan
-from tests.support.tables import write_rows
 
 
 def test_settings_follow_the_jobs_annotations():
@@ -36,12 +35,12 @@ def test_jobs_are_listed_and_described(capsys):
 
 
 def test_results_can_be_saved_found_and_queried(data_folder, tmp_path, out_dir, capsys):
-    data = data_folder(eksemplar=[copy(1)], peminjaman=[loan(1)])
-    write_rows(tmp_path / "inbox/1.parquet", "krs", [enrolment(41)])
+    data = data_folder(eksemplar=[copy(1)], peminjaman=[loan(1)], krs=[enrolment(1)])
     places = ["--data", data, "--out", out_dir]
-    main(["run", "library.top_books", "ranks=1", *places])
+    main(["run", "library.top_books", "ranks=1", *places, "months=24"])
     main(["run", "library.copy_numbering", *places, "--csv", str(tmp_path / "csv")])
-    main(["follow", "enrolments", *places, "--inbox", str(tmp_path / "inbox")])
+    main(["follow", "enrolments", *places])
+    main(["compact", out_dir, "enrolments"])
     assert "EKS-001-1-1" in "".join(file.read_text() for file in tmp_path.glob("csv/*.csv"))
     capsys.readouterr()
 
