@@ -1,5 +1,6 @@
 """The transaction history: a plain, month-partitioned Parquet table that only ever grows."""
 
+import secrets
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +15,17 @@ from lumbung.sources.files import Folder
 from lumbung.sources.inline import among
 from lumbung.sources.layout import PLAIN, Layout
 from lumbung.sources.schemas import RAW_SCHEMAS
-from lumbung.sources.scratch import materialize_counted, output_folder
+from lumbung.sources.scratch import output_folder
 from lumbung.sources.warehouse import REJECT_REASON, quarantine
 
 _TABLE = "riwayat_transaksi"
 _SCHEMA = RAW_SCHEMAS["transaksi"]
 _LAYOUT = Layout("bulan", ("rekening_id", "tanggal_transaksi", "transaksi_id"))
 
+# Hadoop commits all finished task output that it finds under the current attempt id. A new id for
+# each write keeps what a killed application left behind from being committed along with its retry.
+_ATTEMPT_ID = "mapreduce.job.application.attempt.id"
+
 
 class TransactionHistory:
     """Transactions in one folder per month, each delivery's files ordered by account and time.
@@ -47,26 +52,28 @@ class TransactionHistory:
         reader = self.spark.read.schema(f"{_SCHEMA}, {REJECT_REASON} string")
         return reader.parquet(self._rejects_path)
 
-    def append(self, delivery: DataFrame) -> int:
-        """Store or quarantine a delivery's new rows, however late, and return their number."""
+    def append(self, delivery: DataFrame) -> None:
+        """Store a delivery's new rows, however late, and quarantine those without a time."""
         rows = conform(delivery, _SCHEMA).withColumn("bulan", month_start("tanggal_transaksi"))
         # Copies of a row share its month and id, so only those months and ids need searching.
         months, low, high = rows.agg(
             F.collect_set("bulan"), F.min("transaksi_id"), F.max("transaksi_id")
         ).first()
-        stored = self.read().where(among("bulan", months)).select("transaksi_id")
-        stored = stored.union(self.rejects().select("transaksi_id"))
-        stored = stored.where(F.col("transaksi_id").between(low, high))
-        new, count = materialize_counted(rows.distinct().join(stored, "transaksi_id", "left_anti"))
 
-        timeless = new.where("bulan IS NULL").drop("bulan")
+        def add(candidates: DataFrame, stored: DataFrame, layout: Layout, path: str) -> None:
+            known = stored.where(F.col("transaksi_id").between(low, high))
+            new = layout.arrange(candidates.distinct().join(known, "transaksi_id", "left_anti"))
+            writer = new.write.mode("append").option(_ATTEMPT_ID, secrets.randbits(31))
+            writer.partitionBy(*layout.folder_columns).parquet(path)
+
+        dated, stored = rows.where("bulan IS NOT NULL"), self.read().where(among("bulan", months))
+        timeless = rows.where("tanggal_transaksi IS NULL").drop("bulan")
+        timeless = timeless.withColumn(REJECT_REASON, F.lit("no_time"))
         writes = [
-            (new.where("bulan IS NOT NULL"), _LAYOUT, self._path),
-            (timeless.withColumn(REJECT_REASON, F.lit("no_time")), PLAIN, self._rejects_path),
+            (dated, stored, _LAYOUT, self._path),
+            (timeless, self.rejects(), PLAIN, self._rejects_path),
         ]
-        if count:
-            in_parallel(self.spark, lambda write: self._add(*write), writes)
-        return count
+        in_parallel(self.spark, lambda write: add(*write), writes)
 
     def analyze(self) -> str:
         """Register the history in the catalog with fresh statistics, and return its name there."""
@@ -76,14 +83,11 @@ class TransactionHistory:
 
     def monthly_summary(self) -> DataFrame:
         """Sum up each stored month: entries, distinct accounts, total, first and last time."""
-        return self.read().groupBy("bulan").agg(
+        months = self.read().groupBy("bulan")
+        return months.agg(
             F.count("*").alias("entries"),
             F.count_distinct("rekening_id").alias("accounts"),
             money_sum("jumlah").alias("total_jumlah"),
             F.min("tanggal_transaksi").alias("first_time"),
             F.max("tanggal_transaksi").alias("last_time"),
         )
-
-    @staticmethod
-    def _add(rows: DataFrame, layout: Layout, path: str) -> None:
-        layout.arrange(rows).write.mode("append").partitionBy(*layout.folder_columns).parquet(path)

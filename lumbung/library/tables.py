@@ -1,4 +1,4 @@
-"""The library tables, and the two reductions that most reports start with.
+"""The library tables, and the reductions that most reports start with.
 
 Loans are reduced to one row per copy before they meet the copies. That join is then one to one,
 so a bestseller cannot unbalance it.
@@ -7,7 +7,9 @@ so a bestseller cannot unbalance it.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lumbung.operators.joins import lookup
 from lumbung.sources.raw import read_once, read_table
+from lumbung.sources.scratch import materialize
 
 
 def read_loans(
@@ -33,10 +35,19 @@ def loans_per_copy(loans: DataFrame, *also_by: Column) -> DataFrame:
 
 
 def book_totals(copies: DataFrame, per_copy: DataFrame, **measures: Column) -> DataFrame:
-    """Roll figures per copy up to every book. Its ``title`` is the least that its copies bear."""
+    """Roll figures per copy up to every book, also those whose copies have none."""
     named = (measure.alias(name) for name, measure in measures.items())
-    return (
-        copies.join(per_copy, "eksemplar_id", "left")
-        .groupBy("buku_id")
-        .agg(F.min("judul").alias("title"), *named)
-    )
+    return copies.join(per_copy, "eksemplar_id", "left").groupBy("buku_id").agg(*named)
+
+
+def title() -> Column:
+    """Aggregate a book's title: the least that its copies bear."""
+    return F.min("judul").alias("title")
+
+
+def with_titles(books: DataFrame, copies: DataFrame) -> DataFrame:
+    """Put the title after the id of some chosen books, so that no other title is shuffled."""
+    columns, after_id = books.columns, books.columns.index("buku_id") + 1
+    titled = lookup(copies.select("buku_id", "judul"), materialize(books), "buku_id")
+    titled = titled.groupBy(*columns).agg(title())
+    return titled.select(*columns[:after_id], "title", *columns[after_id:])

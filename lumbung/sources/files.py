@@ -34,12 +34,6 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._at()))
 
-    def state(self, name: str) -> str:
-        """Sum up an entry by its file count, size and modification time."""
-        content = self._files.getContentSummary(self._at(name))
-        modified = self._files.getFileStatus(self._at(name)).getModificationTime()
-        return f"{content.getFileCount()}:{content.getLength()}:{modified}"
-
     def create(self) -> None:
         """Create the folder if it is missing."""
         self._files.mkdirs(self._at())

@@ -1,6 +1,7 @@
 """Readers for a data folder, which holds one ``<table>.parquet`` file or folder per table."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lumbung.sources.files import Folder
 from lumbung.sources.schemas import RAW_SCHEMAS, REDELIVERED_IDS
@@ -49,7 +50,8 @@ def register_views(spark: SparkSession, data_dir: str) -> None:
 
 
 def fingerprint(spark: SparkSession, data_dir: str, tables: tuple[str, ...]) -> str:
-    """Describe the present state of some raw tables; it changes when one of them does."""
-    folder = Folder(spark, data_dir)
-    states = (f"{table}@{folder.state(f'{table}.parquet')}" for table in tables)
-    return " ".join([folder.path, *states])
+    """Digest the names, sizes and times of some raw tables' files, without opening them."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = files.load([table_path(data_dir, table) for table in tables])
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return files.agg(F.hex(digest)).first()[0] or "no files"

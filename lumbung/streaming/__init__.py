@@ -1,7 +1,8 @@
 """Tables that are kept current as rows arrive.
 
-No stream uses a watermark: a row counts however late it comes. Results do not depend on batch
-boundaries, arrival order or restarts.
+A row counts however late it comes, which rules out watermarks. So what a stream must remember
+lies in Parquet tables, not in a state store that could never be trimmed. Results do not depend on
+batch boundaries, arrival order or restarts.
 """
 
 from lumbung.streaming.accounts import ACCOUNT_TOTALS, bank_account_totals

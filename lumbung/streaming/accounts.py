@@ -93,7 +93,7 @@ def _post(release: Release, batch: DataFrame, data_dir: str) -> None:
     upsert(release, _TABLE, changes, ["rekening_id"], add_up)
 
 
-ACCOUNT_TOTALS = Stream(_TABLE, "transaksi", _post, _needed_columns)
+ACCOUNT_TOTALS = Stream(_TABLE, "transaksi", _needed_columns, _post)
 
 
 def bank_account_totals(

@@ -29,7 +29,7 @@ def _merge(release: Release, batch: DataFrame, data_dir: str) -> None:
     upsert(release, _TABLE, changes, ["kelas_id", "mahasiswa_id"], keep_earliest)
 
 
-ENROLMENT_MERGE = Stream(_TABLE, "krs", _merge, _needed_columns)
+ENROLMENT_MERGE = Stream(_TABLE, "krs", _needed_columns, _merge)
 
 
 def enrolment_merge(

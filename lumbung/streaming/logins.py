@@ -65,7 +65,7 @@ def _review(release: Release, batch: DataFrame, data_dir: str) -> None:
     upsert(release, _TABLE, recounted, ["window_start", "nasabah_id"])
 
 
-LOGIN_ALERTS = Stream(_TABLE, "aktivitas_login", _review, _evidence)
+LOGIN_ALERTS = Stream(_TABLE, "aktivitas_login", _evidence, _review)
 
 
 def login_alerts(

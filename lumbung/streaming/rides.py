@@ -9,22 +9,22 @@ from lumbung.streaming.runner import Stream
 from lumbung.streaming.upsert import upsert
 
 _TABLE = "ride_daily_kpis"
+_KEY = ["tanggal", "zona_pickup_id"]
 
 
-def _daily_figures(orders: DataFrame) -> DataFrame:
-    """Aggregate in Spark's state store, which grows with days and zones but not with orders."""
-    return (
-        orders.where(F.col("waktu_order").isNotNull())
-        .groupBy(F.col("waktu_order").cast("date").alias("tanggal"), "zona_pickup_id")
-        .agg(*outcome_measures())
-    )
+def _dated(orders: DataFrame) -> DataFrame:
+    day = F.col("waktu_order").cast("date").alias("tanggal")
+    timed = orders.where(F.col("waktu_order").isNotNull())
+    return timed.select(day, "zona_pickup_id", "status", "tarif_final")
 
 
-def _store(release: Release, changed: DataFrame, data_dir: str) -> None:
-    upsert(release, _TABLE, changed, ["tanggal", "zona_pickup_id"])
+def _add_up(release: Release, batch: DataFrame, data_dir: str) -> None:
+    changes = batch.groupBy(*_KEY).agg(*outcome_measures())
+    sums = {column: F.sum(column) for column in changes.columns if column not in _KEY}
+    upsert(release, _TABLE, changes, _KEY, sums)
 
 
-DAILY_KPIS = Stream(_TABLE, "ride_order", _store, _daily_figures)
+DAILY_KPIS = Stream(_TABLE, "ride_order", _dated, _add_up)
 
 
 def ride_daily_kpis(

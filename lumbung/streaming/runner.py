@@ -19,15 +19,15 @@ MAX_FILES_PER_BATCH = 10_000
 class Stream:
     """A result ``table`` that follows the raw table ``source``.
 
-    ``transform`` shapes the stream and may keep state. ``apply`` gets a draft release, one batch
-    and the data folder with the fixed tables. The batch's number is published in the same release
-    as its changes, so a batch that is retried after a stop is recognised and skipped.
+    ``prepare`` filters and projects the stream. ``apply`` gets a draft release, one batch and the
+    data folder with the fixed tables. The batch's number is published in the same release as its
+    changes, so a batch that is retried after a stop is recognised and skipped.
     """
 
     table: str
     source: str
+    prepare: Callable[[DataFrame], DataFrame]
     apply: Callable[[Release, DataFrame, str], None]
-    transform: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     def start(
         self,
@@ -57,8 +57,6 @@ class Stream:
             if last["query"] != query:
                 raise RuntimeError(f"{self.table} was filled from another stream checkpoint")
             if number <= last["batch"]:
-                # Stateful steps must still see a repeated batch, to commit their own state.
-                batch.write.format("noop").mode("append").save()
                 return
             with warehouse.release() as release:
                 self.apply(release, batch, data_dir)
@@ -66,7 +64,7 @@ class Stream:
 
         reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch)
         return (
-            self.transform(reader.parquet(inbox))
+            self.prepare(reader.parquet(inbox))
             .writeStream.outputMode("update")
             .foreachBatch(handle)
             .option("checkpointLocation", f"{warehouse.root}/_streams/{self.table}")
@@ -84,7 +82,7 @@ class Stream:
         if self.table not in warehouse.current().tables:
             nothing = read_table(spark, data_dir, self.source).limit(0)
             with warehouse.release() as release:
-                self.apply(release, self.transform(nothing), data_dir)
+                self.apply(release, self.prepare(nothing), data_dir)
         return warehouse.current().read(self.table)
 
     def _source_folder(self, warehouse: Warehouse, data_dir: str, files: int) -> str:

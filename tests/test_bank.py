@@ -14,6 +14,7 @@ from lumbung.sources.raw import read_table
 from tests.support import brute_force
 from tests.support.comparison import query, rows_of, stored_tables
 from tests.support.rows import account, request
+from tests.support.tables import write_rows
 
 
 def test_card_payments_link_to_the_ledger_and_a_rerun_doubles_nothing(spark, data_folder, out_dir):
@@ -83,10 +84,11 @@ def test_history_takes_late_repeated_and_timeless_rows(spark, data_folder, out_d
 
     january, february = datetime(2024, 1, 31, 23), datetime(2024, 2, 1)
     history = TransactionHistory(spark, out_dir)
-    assert history.append(delivery()) == 0
-    assert history.append(delivery((1, january), (2, february), (3, february), (4, None))) == 4
+    first = delivery((1, january), (2, february), (3, february), (4, None))
     overlapping = delivery((2, february), (4, None), (5, january), (5, january))
-    assert [history.append(overlapping), history.append(overlapping)] == [1, 0]
+    for rows, stored in [(delivery(), 0), (first, 3), (overlapping, 4), (overlapping, 4)]:
+        history.append(rows)
+        assert history.read().count() == stored
     assert rows_of(history.rejects().select("transaksi_id", "reject_reason")) == [(4, "no_time")]
     assert "4 rows" in str(spark.sql(f"DESCRIBE EXTENDED {history.analyze()}").collect())
 
@@ -97,6 +99,15 @@ def test_history_takes_late_repeated_and_timeless_rows(spark, data_folder, out_d
     assert rows_of(history.read(date(2024, 1, 15)).select("transaksi_id")) == [(1,), (5,)]
 
 
+def test_history_ignores_what_a_killed_append_left_behind(spark, data_folder, out_dir):
+    history, rows = TransactionHistory(spark, out_dir), [request(1)]
+    # A task's output, as it lies there when the application dies before the job commits.
+    task = "riwayat_transaksi/_temporary/0/task_1_0001_m_000000/bulan=2025-01-01/part-0.parquet"
+    write_rows(Path(out_dir) / task, "transaksi", rows)
+    history.append(read_table(spark, data_folder(transaksi=rows), "transaksi"))
+    assert history.read().count() == 1
+
+
 def test_weights_change_the_risk_score(spark, sample_data):
     weights = dict(anomaly_weight=5, device_weight=0, alert_weight=2)
     customers = bank.customer_risk_rank(spark, sample_data(), **weights).collect()
