@@ -61,16 +61,22 @@ def zero_if_null(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0).cast("tinyint"))
 
 
-def to_cents(amount: Column | str) -> Column:
-    """Round a floating-point amount, as it would be printed, to cents; null if it does not fit.
+def cent_count(amount: Column | str) -> Column:
+    """Round a floating-point amount, as it would be printed, to a whole number of cents.
 
-    Spark's cast goes through text. Amounts that are whole cents already take a faster way.
+    It is null beyond 18 digits. Spark's cast to decimal goes through text, so amounts that are
+    whole cents already take a faster way.
     """
-    amount, cents_type = _column(amount), "decimal(18,2)"
+    amount = _column(amount)
     cents = F.rint(amount * 100)
-    is_whole_cents = (F.abs(amount) < 1e13) & (cents / 100 == amount)
-    directly = (cents.cast("bigint") * F.lit(Decimal("0.01"))).cast(cents_type)
-    return F.when(is_whole_cents, directly).otherwise(amount.try_cast(cents_type))
+    is_whole = (F.abs(amount) < 1e13) & (cents / 100 == amount)
+    rounded = amount.try_cast("decimal(18,2)") * 100
+    return F.when(is_whole, cents.cast("bigint")).otherwise(rounded.cast("bigint"))
+
+
+def to_cents(amount: Column | str) -> Column:
+    """Turn a floating-point amount into a two-place decimal, rounded as by ``cent_count``."""
+    return (cent_count(amount) * F.lit(Decimal("0.01"))).cast("decimal(18,2)")
 
 
 def clamp(value: Column | str, low: int, high: int) -> Column:

@@ -47,6 +47,12 @@ def test_equal_ratios_give_equal_doubles(frame):
     assert values(rows, numeric.ratio("a", "b", scale=1)) == [3.0, 3.0, None]
 
 
+def test_doubles_are_rounded_to_cents_as_they_are_printed(frame):
+    amounts = [0.29, 1.005, -2.675, 0.004, 1e15, 1e16, float("nan"), float("-inf"), None]
+    cents = values(frame("x double", [(x,) for x in amounts]), numeric.to_cents("x"))
+    assert cents == [*map(Decimal, ["0.29", "1.01", "-2.68", "0", "1e15"]), *[None] * 4]
+
+
 def test_clamp_and_band_keep_null(frame):
     rows = frame("x int", [(-5,), (50,), (49,), (120,), (None,)])
     assert values(rows, numeric.clamp("x", 0, 100)) == [0, 50, 49, 100, None]
