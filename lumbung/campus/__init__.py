@@ -9,9 +9,15 @@ from lumbung.campus.courses import (
     tuition_by_course,
 )
 from lumbung.campus.enrolments import enrolment_load, grade_load, valid_enrolments
-from lumbung.campus.progress import cohort_pass_rate, term_continuation, term_growth
+from lumbung.campus.progress import (
+    active_student_share,
+    cohort_pass_rate,
+    term_continuation,
+    term_growth,
+)
 
 __all__ = [
+    "active_student_share",
     "best_course_untouched",
     "cohort_pass_rate",
     "courses_above_percentile",

@@ -27,6 +27,12 @@ def is_approved() -> Column:
     return F.col("status") == APPROVED
 
 
+def current_term(rows: DataFrame) -> Column:
+    """Give the latest term in which a student has an approved enrolment, as a subquery."""
+    enrolled = rows.where(is_approved() & F.col("mahasiswa_id").isNotNull())
+    return enrolled.agg(F.max("periode")).scalar()
+
+
 def tuition_payments(rows: DataFrame) -> DataFrame:
     """Give each student's one successful payment per term, which all the term's rows repeat.
 

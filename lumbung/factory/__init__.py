@@ -1,4 +1,4 @@
-"""Jobs of a manufacturer: material planning and use, output, quality and suppliers."""
+"""Jobs of a manufacturer: material planning and use, output, quality and purchasing."""
 
 from lumbung.factory.materials import (
     consistent_overuse,
@@ -7,6 +7,7 @@ from lumbung.factory.materials import (
     material_variance,
 )
 from lumbung.factory.output import plant_monthly_growth, top_products
+from lumbung.factory.purchasing import purchase_load
 from lumbung.factory.quality import batch_inspection, defect_spikes
 from lumbung.factory.suppliers import supplier_scorecard
 
@@ -18,6 +19,7 @@ __all__ = [
     "material_usage",
     "material_variance",
     "plant_monthly_growth",
+    "purchase_load",
     "supplier_scorecard",
     "top_products",
 ]

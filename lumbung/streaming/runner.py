@@ -65,8 +65,7 @@ class Stream:
         reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch)
         return (
             self.prepare(reader.parquet(inbox))
-            .writeStream.outputMode("update")
-            .foreachBatch(handle)
+            .writeStream.foreachBatch(handle)
             .option("checkpointLocation", f"{warehouse.root}/_streams/{self.table}")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .start()

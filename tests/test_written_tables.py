@@ -46,6 +46,21 @@ def test_order_lines_and_payments_carry_their_orders_key(spark, data_folder, out
     assert reasons == ["no_price", "no_order"]
 
 
+def test_purchase_lines_and_receipts_carry_their_orders_key(spark, data_folder, out_dir):
+    line = dict(l_orderkey=1, l_partkey=1, l_suppkey=8, l_quantity=2.0, l_extendedprice=10.0)
+    arrived = dict(l_linestatus="F", l_returnflag="R", l_shipdate=datetime(2025, 3, 8))
+    lines = [line, line | arrived, line | dict(l_suppkey=9), line | dict(l_quantity=0.0)]
+    data = data_folder(orders=[(1, 1, "O", 0.0, datetime(2025, 3, 1))], lineitem=lines)
+    factory.purchase_load(spark, data, out_dir)
+    tables = stored_tables(spark, out_dir)
+    orders = [(order.po_id, order.status, order.total) for order in tables["purchase_order"]]
+    assert orders == [(1, "DITERIMA_SEBAGIAN", 20), (2, "DIKIRIM", 10)]
+    assert sorted(row.po_id for row in tables["detail_purchase_order"]) == [1, 1, 2]
+    assert tables["penerimaan_bahan"] == [(1, "GRN-20250308-0000001", datetime(2025, 3, 8), 2, 2)]
+    (reject,) = tables["detail_purchase_order_rejects"]
+    assert reject.reject_reason == "bad_quantity"
+
+
 def test_runs_without_a_plan_are_quarantined_and_batches_inspected(spark, data_folder, out_dir):
     line = dict(bom_id=1, aktif=True, kode_bahan="B1", jumlah=Decimal("0.0005"))
     output = dict(status="SELESAI", jumlah_baik=Decimal(90), jumlah_cacat=Decimal(10))
