@@ -1,6 +1,7 @@
 """The transaction history: a plain, month-partitioned Parquet table that only ever grows."""
 
 import secrets
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from lumbung.operators.maintenance import conform
 from lumbung.session import in_parallel
 from lumbung.sources.catalog import analyze_table, database_for
 from lumbung.sources.files import Folder
-from lumbung.sources.inline import among
+from lumbung.sources.inline import inline_table
 from lumbung.sources.layout import PLAIN, Layout
 from lumbung.sources.schemas import RAW_SCHEMAS
 from lumbung.sources.scratch import output_folder
@@ -42,10 +43,17 @@ class TransactionHistory:
         for path in (self._path, self._rejects_path):
             Folder(spark, path).create()
 
-    def read(self, month: date | None = None) -> DataFrame:
-        """Read the history, or one month of it without opening any other month's files."""
-        rows = self.spark.read.schema(f"{_SCHEMA}, bulan date").parquet(self._path)
-        return rows.where(F.col("bulan") == month.replace(day=1)) if month else rows
+    def read(self, months: Iterable[date] | None = None) -> DataFrame:
+        """Read the history, or some months of it without so much as listing the others' files."""
+        schema = f"{_SCHEMA}, bulan date"
+        reader = self.spark.read.schema(schema).option("basePath", self._path)
+        if months is None:
+            return reader.parquet(self._path)
+        wanted = {f"bulan={month.replace(day=1)}" for month in months}
+        stored = wanted.intersection(Folder(self.spark, self._path).names())
+        if not stored:
+            return inline_table(self.spark, [], schema)
+        return reader.parquet(*(f"{self._path}/{folder}" for folder in sorted(stored)))
 
     def rejects(self) -> DataFrame:
         """Read the rows that have no time and so belong to no month."""
@@ -62,15 +70,13 @@ class TransactionHistory:
 
         def add(candidates: DataFrame, stored: DataFrame, layout: Layout, path: str) -> None:
             known = stored.where(F.col("transaksi_id").between(low, high))
-            new = layout.arrange(candidates.distinct().join(known, "transaksi_id", "left_anti"))
-            writer = new.write.mode("append").option(_ATTEMPT_ID, secrets.randbits(31))
-            writer.partitionBy(*layout.folder_columns).parquet(path)
+            writer = layout.writer(candidates.distinct().join(known, "transaksi_id", "left_anti"))
+            writer.mode("append").option(_ATTEMPT_ID, secrets.randbits(31)).parquet(path)
 
-        dated, stored = rows.where("bulan IS NOT NULL"), self.read().where(among("bulan", months))
         timeless = rows.where("tanggal_transaksi IS NULL").drop("bulan")
         timeless = timeless.withColumn(REJECT_REASON, F.lit("no_time"))
         writes = [
-            (dated, stored, _LAYOUT, self._path),
+            (rows.where("bulan IS NOT NULL"), self.read(months), _LAYOUT, self._path),
             (timeless, self.rejects(), PLAIN, self._rejects_path),
         ]
         in_parallel(self.spark, lambda write: add(*write), writes)

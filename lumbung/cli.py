@@ -1,13 +1,14 @@
 """The command line: ``python -m lumbung <command>``."""
 
 import inspect
-import sys
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import date
 from types import NoneType, UnionType
 from typing import get_args, get_origin
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from lumbung.jobs import JOBS, Job
@@ -18,6 +19,8 @@ from lumbung.sources.raw import register_views
 from lumbung.sources.warehouse import Warehouse
 from lumbung.streaming import STREAMS
 
+_log = logging.getLogger("lumbung")
+
 _DATA_HELP, _WAREHOUSE_HELP = "folder of raw tables", "warehouse folder"
 
 
@@ -32,7 +35,13 @@ def main(argv: Sequence[str] | None = None) -> None:
             parser.error(str(error))
     elif extra:
         parser.error(f"unrecognized arguments: {' '.join(extra)}")
-    args.handler(args)
+
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    _log.setLevel(logging.INFO)
+    try:
+        args.handler(args)
+    except (AnalysisException, ValueError) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
 
 
 def parse_settings(job: Job, settings: Sequence[str]) -> dict[str, object]:
@@ -131,7 +140,7 @@ def _run(args: Namespace) -> None:
     spark, job = build_session(), JOBS[args.job]
     if "out_dir" in inspect.signature(job).parameters:
         root = Warehouse(spark, args.out).root
-        print(f"Writing to {root}", file=sys.stderr)
+        _log.info("writing to %s", root)
         result = job(spark, args.data, root, **args.settings)
     else:
         result = job(spark, args.data, **args.settings)
@@ -186,4 +195,6 @@ def _compact(args: Namespace) -> None:
     """Rewrite tables that have grown in many small pieces."""
     with Warehouse(build_session(), args.warehouse).release() as release:
         for table in args.tables:
+            if table not in release.tables:
+                raise ValueError(f"{args.warehouse} has no table {table}")
             release.compact(table)

@@ -45,6 +45,8 @@ def in_last_months(time: str, as_of: Column | date, months: int) -> Column:
 
 def last_months(as_of: Column | date, months: int) -> Column:
     """List the first days of the ``months`` calendar months that end with a day's month."""
+    if months < 1:
+        raise ValueError(f"months must be at least 1, not {months}")
     last = month_start(F.lit(as_of))
     return F.array(*(F.add_months(last, offset) for offset in range(1 - months, 1)))
 

@@ -11,6 +11,7 @@ from lumbung.functions.temporal import month_start
 from lumbung.library.tables import read_copies, read_loans
 from lumbung.operators.joins import lookup
 from lumbung.operators.maintenance import delete_matching
+from lumbung.session import in_parallel
 from lumbung.sources.inline import among, inline_table
 from lumbung.sources.layout import Layout
 from lumbung.sources.scratch import materialize
@@ -20,6 +21,7 @@ LOANS, FINES = "peminjaman", "pembayaran_denda"
 # Fines lie in the month of their loan, so a purge rewrites the same few folders of both tables.
 _BY_LOAN_MONTH = Layout("bulan", ("peminjaman_id",))
 
+# Pairs of a branch and any day of a month.
 BranchMonths = Sequence[tuple[int, date]]
 DEFAULT_BRANCH_MONTHS = ((8, date(2024, 9, 1)), (7, date(2024, 6, 1)))
 
@@ -53,8 +55,11 @@ def purge(warehouse: Warehouse, copies: DataFrame, branch_months: BranchMonths)
         loans = in_those_months(release.read(LOANS)).select("peminjaman_id", *copy_months.columns)
         doomed = materialize(lookup(loans, copy_months, copy_months.columns, "left_semi"))
         delete = partial(delete_matching, doomed=doomed, key=["peminjaman_id"])
-        for table in (LOANS, FINES):
-            release.rewrite(table, in_those_months, delete, _BY_LOAN_MONTH)
+        in_parallel(
+            warehouse.spark,
+            lambda table: release.rewrite(table, in_those_months, delete, _BY_LOAN_MONTH),
+            (LOANS, FINES),
+        )
     return release
 
 
@@ -93,7 +98,8 @@ def branch_month_purge(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    branch_months: BranchMonths = DEFAULT_BRANCH_MONTHS,
+    branch_months: # Pairs of a branch and any day of a month.
+BranchMonths = DEFAULT_BRANCH_MONTHS,
 ) -> DataFrame:
     """Store the loans and fines, purge some branch-months, and report what went and what stayed.
 

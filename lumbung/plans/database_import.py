@@ -39,7 +39,10 @@ def _fold_library(read: Reader) -> dict[str, DataFrame]:
 
 
 def _fold_ride(read: Reader) -> dict[str, DataFrame]:
-    """Riders and drivers keep their ids, which the reports only ever compare within a role."""
+    """Put riders, drivers and incentives into one table, told apart by ``peran``.
+
+    Riders and drivers keep their own ids, which the reports only ever compare within a role.
+    """
     regions = read("wilayah").select("wilayah_id", "nama_wilayah", "provinsi")
     vehicles = read("tipe_kendaraan").selectExpr("tipe_id AS tipe_kendaraan_id", "nama_tipe")
     drivers = lookup(read("driver"), vehicles, "tipe_kendaraan_id", "left")

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 
 @dataclass(frozen=True)
@@ -11,22 +11,27 @@ class Layout:
 
     A filter on the partition column skips folders; one on the leading order column skips files
     and row groups. End ``order`` with a unique column so that a hot value can span many files.
+    ``rows_per_file`` starts a new file after so many rows; zero never does.
     """
 
     partition: str | None = None
     order: tuple[str, ...] = ()
-
-    @property
-    def folder_columns(self) -> list[str]:
-        """The columns to give to ``partitionBy``."""
-        return [self.partition] if self.partition else []
+    rows_per_file: int = 0
 
     def arrange(self, rows: DataFrame, *outer_folders: str) -> DataFrame:
-        """Distribute and sort rows for writing. A large partition is shared by many tasks."""
+        """Distribute and sort rows. A large partition is shared by many tasks."""
         if not self.order:
             return rows
-        keys = [*outer_folders, *self.folder_columns, *self.order]
+        keys = [*self._folders(outer_folders), *self.order]
         return rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
 
+    def writer(self, rows: DataFrame, *outer_folders: str) -> DataFrameWriter:
+        """Prepare to write rows in this layout, below one folder level per ``outer_folders``."""
+        writer = self.arrange(rows, *outer_folders).write.partitionBy(self._folders(outer_folders))
+        return writer.option("maxRecordsPerFile", self.rows_per_file)
+
+    def _folders(self, outer: tuple[str, ...]) -> list[str]:
+        return [*outer, self.partition] if self.partition else list(outer)
+
 
 PLAIN = Layout()

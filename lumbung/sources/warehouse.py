@@ -138,7 +138,7 @@ class Release:
     def compact(self, table: str) -> None:
         """Rewrite a table that has grown by many small appends into few, well-sized files."""
         rows, partition = self.read(table), self.tables[table].partition
-        self.replace(table, rows, Layout(partition, order=(rows.columns[0],)))
+        self.replace(table, rows, Layout(partition, order=tuple(rows.columns[:2])))
 
     def _read(self, stored: StoredTable, *more: str) -> DataFrame:
         base = f"{self.root}/{stored.base}"
@@ -172,13 +172,12 @@ class Release:
             return StoredTable(base, paths, columns, layout.partition)
 
         if REJECT_REASON not in columns or table != base:
-            writer = layout.arrange(rows).write.partitionBy(*layout.folder_columns)
-            writer.parquet(f"{self.root}/{base}/{_LOAD}={load}")
+            layout.writer(rows).parquet(f"{self.root}/{base}/{_LOAD}={load}")
             return {table: stored(load, columns)}
 
         outcome = F.when(F.col(REJECT_REASON).isNull(), load).otherwise(quarantine(load))
-        writer = layout.arrange(rows.withColumn(_LOAD, outcome), _LOAD).write.mode("append")
-        writer.partitionBy(_LOAD, *layout.folder_columns).parquet(f"{self.root}/{base}")
+        writer = layout.writer(rows.withColumn(_LOAD, outcome), _LOAD)
+        writer.mode("append").parquet(f"{self.root}/{base}")
         loaded = {column: kind for column, kind in columns.items() if column != REJECT_REASON}
         return {table: stored(load, loaded), quarantine(table): stored(quarantine(load), columns)}
 

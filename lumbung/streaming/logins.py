@@ -1,7 +1,5 @@
 """Alerts on customers who change devices quickly or keep failing to log in."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +30,7 @@ def _evidence(logins: DataFrame) -> DataFrame:
         .select(
             "nasabah_id",
             "waktu_login",
-            F.col("waktu_login").cast("date").alias("day"),
+            F.unix_date(F.col("waktu_login").cast("date")).alias("day"),
             F.when(status == SUCCEEDED, F.col("perangkat_id")).alias("device"),
             F.when(status.isin(*FAILED_STATUSES), F.col("aktivitas_id")).alias("failure"),
         )
@@ -56,11 +54,11 @@ def _review(release: Release, batch: DataFrame, data_dir: str) -> None:
     added = release.append(_EVIDENCE, batch.sortWithinPartitions("day"))
     days = added.agg(F.collect_set("day")).first()[0]
     # A login lies in windows that start on its day or the day before, and end by the day after.
-    starts = sorted({day - timedelta(back) for day in days for back in (0, 1)})
-    covered = sorted({start + timedelta(ahead) for start in starts for ahead in (0, 1)})
+    starts = sorted({day - back for day in days for back in (0, 1)})
+    covered = sorted({start + ahead for start in starts for ahead in (0, 1)})
     nearby = release.read(_EVIDENCE).where(among("day", covered))
     relevant = lookup(nearby, added.select("nasabah_id").distinct(), "nasabah_id", "left_semi")
-    recounted = _alerts(relevant).where(among("date(window_start)", starts))
+    recounted = _alerts(relevant).where(among("unix_date(date(window_start))", starts))
     # Counts only ever rise, so an alert never has to be withdrawn.
     upsert(release, _TABLE, recounted, ["window_start", "nasabah_id"])
 

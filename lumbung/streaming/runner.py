@@ -1,5 +1,6 @@
 """Running a file stream into a warehouse, applying each batch exactly once."""
 
+import logging
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -8,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lumbung.sources.files import Folder
+from lumbung.sources.layout import Layout
 from lumbung.sources.raw import fingerprint, read_table, table_path
 from lumbung.sources.schemas import RAW_SCHEMAS
 from lumbung.sources.warehouse import Release, Warehouse
 
+_log = logging.getLogger(__name__)
+
 MAX_FILES_PER_BATCH = 10_000
 
 
@@ -57,7 +61,9 @@ class Stream:
             if last["query"] != query:
                 raise RuntimeError(f"{self.table} was filled from another stream checkpoint")
             if number <= last["batch"]:
+                _log.info("%s: batch %d is published already", self.table, number)
                 return
+            _log.info("%s: applying batch %d", self.table, number)
             with warehouse.release() as release:
                 self.apply(release, batch, data_dir)
                 release.notes[note] = {"query": query, "batch": number}
@@ -96,8 +102,9 @@ class Stream:
         state = fingerprint(spark, data_dir, (self.source,))
         if name not in release.tables:
             stored = read_table(spark, data_dir, self.source)
+            pieces = Layout(rows_per_file=math.ceil(stored.count() / files))
             with warehouse.release() as release:
-                release.replace(name, stored.repartitionByRange(files, stored.columns[0]))
+                release.replace(name, stored, pieces)
                 release.notes[name] = state
         if release.notes[name] != state:
             raise ValueError(f"{self.source} has changed; a table that grows must be a folder")

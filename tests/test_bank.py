@@ -96,7 +96,7 @@ def test_history_takes_late_repeated_and_timeless_rows(spark, data_folder, out_d
     (file,) = Path(out_dir).glob("riwayat_transaksi/bulan=2024-02-01/*.parquet")
     assert pq.read_table(file)["rekening_id"].to_pylist() == [-3, -2]
     file.write_bytes(b"corrupted on purpose for this test")
-    assert rows_of(history.read(date(2024, 1, 15)).select("transaksi_id")) == [(1,), (5,)]
+    assert rows_of(history.read([date(2024, 1, 15)]).select("transaksi_id")) == [(1,), (5,)]
 
 
 def test_history_ignores_what_a_killed_append_left_behind(spark, data_folder, out_dir):

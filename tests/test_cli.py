@@ -27,6 +27,12 @@ def test_bad_settings_end_in_a_usage_error(capsys, setting):
     assert setting.partition("=")[0] in capsys.readouterr().err
 
 
+def test_a_missing_table_ends_in_a_short_message(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        main(["run", "ride.kpi_summary", "--data", str(tmp_path)])
+    assert "ride_order.parquet" in capsys.readouterr().err
+
+
 def test_jobs_are_listed_and_described(capsys):
     main(["jobs"])
     assert len(capsys.readouterr().out.splitlines()) == len(JOBS)

@@ -1,6 +1,7 @@
 """Streams give the same result whatever the batches, their order, and the stops between them."""
 
 from dataclasses import replace
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -65,6 +66,27 @@ def test_a_request_is_entered_or_set_aside_once(spark, tmp_path, out_dir):
     assert [row.reject_reason for row in tables["buku_besar_rejects"]] == ["not_succeeded"]
 
 
+def test_logins_on_the_last_day_of_the_calendar_raise_alerts(spark, data_folder):
+    failure = dict(nasabah_id=1, waktu_login=datetime.max, status_login="GAGAL")
+    data = data_folder(aktivitas_login=[dict(failure, aktivitas_id=n) for n in (1, 2, 3)])
+    assert streaming.login_alerts(spark, data).count() == 4
+
+
+def test_a_single_file_that_changes_is_refused(spark, data_folder, out_dir):
+    data = data_folder(krs=[enrolment(1)])
+    streaming.enrolment_merge(spark, data, out_dir)
+    write_rows(Path(data) / "krs.parquet", "krs", [enrolment(1), enrolment(2)])
+    with pytest.raises(ValueError, match="must be a folder"):
+        streaming.enrolment_merge(spark, data, out_dir)
+
+
+@pytest.mark.parametrize(("stream", "job"), CASES, ids=[stream.table for stream, _ in CASES])
+def test_a_folder_without_files_gives_an_empty_table(spark, tmp_path, stream, job):
+    write_rows(tmp_path / "rekening.parquet", "rekening", [])
+    (tmp_path / f"{stream.source}.parquet").mkdir()
+    assert job(spark, str(tmp_path)).count() == 0
+
+
 def test_a_warehouse_refuses_a_foreign_checkpoint(spark, data_folder, tmp_path, out_dir):
     data = data_folder(krs=[enrolment(1), enrolment(2, mahasiswa_id=None)])
     streaming.enrolment_merge(spark, data, out_dir, batches=1)
