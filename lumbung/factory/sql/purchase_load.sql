@@ -2,24 +2,16 @@ WITH lines AS (
     SELECT o_orderkey, l_suppkey AS supplier_id, o_orderdate AS tanggal_po, l_shipdate,
            try_cast(l_quantity::VARCHAR AS DECIMAL(18, 2)) AS quantity,
            try_cast(l_extendedprice::VARCHAR AS DECIMAL(18, 2)) AS price,
-           (l_linestatus = 'F') IS TRUE AS received, l_returnflag = 'R' AS returned
+           (l_linestatus = 'F') IS TRUE AS received
     FROM lineitem JOIN orders ON o_orderkey = l_orderkey
     WHERE o_orderdate IS NOT NULL AND l_suppkey IS NOT NULL AND l_partkey IS NOT NULL
-), totals AS (
-    SELECT row_number() OVER (ORDER BY tanggal_po, o_orderkey, supplier_id) AS po_id,
-           o_orderkey, supplier_id, tanggal_po,
-           CASE count(*) FILTER (received)
-               WHEN 0 THEN 'DIKIRIM' WHEN count(*) THEN 'SELESAI' ELSE 'DITERIMA_SEBAGIAN'
-           END AS status,
-           sum(price) AS total, max(l_shipdate) FILTER (received) AS arrived,
-           sum(quantity) FILTER (received) AS got,
-           sum(if(returned, quantity, 0)) FILTER (received) AS damaged
-    FROM lines
-    WHERE quantity > 0 AND price > 0 AND (l_shipdate IS NOT NULL OR NOT received)
-    GROUP BY o_orderkey, supplier_id, tanggal_po
 )
-SELECT * EXCLUDE (arrived, got, damaged),
-       format('GRN-{}-{:07d}', strftime(arrived, '%Y%m%d'), po_id) AS nomor_dokumen,
-       arrived AS tanggal_terima, got::DECIMAL(28, 2) AS jumlah_diterima,
-       damaged::DECIMAL(28, 2) AS jumlah_rusak
-FROM totals
+SELECT row_number() OVER (ORDER BY tanggal_po, o_orderkey, supplier_id) AS po_id,
+       o_orderkey, supplier_id, tanggal_po,
+       CASE count(*) FILTER (received)
+           WHEN 0 THEN 'DIKIRIM' WHEN count(*) THEN 'SELESAI' ELSE 'DITERIMA_SEBAGIAN'
+       END AS status,
+       sum(price) AS total
+FROM lines
+WHERE quantity > 0 AND price > 0 AND (l_shipdate IS NOT NULL OR NOT received)
+GROUP BY o_orderkey, supplier_id, tanggal_po

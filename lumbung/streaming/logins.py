@@ -59,8 +59,9 @@ def _review(release: Release, batch: DataFrame, data_dir: str) -> None:
     nearby = release.read(_EVIDENCE).where(among("day", covered))
     relevant = lookup(nearby, added.select("nasabah_id").distinct(), "nasabah_id", "left_semi")
     recounted = _alerts(relevant).where(among("unix_date(date(window_start))", starts))
-    # Counts only ever rise, so an alert never has to be withdrawn.
-    upsert(release, _TABLE, recounted, ["window_start", "nasabah_id"])
+    # Counts only ever rise, so the greater is the newer and no alert is ever withdrawn.
+    newest = {count: F.max(count) for count in ("devices", "failures")}
+    upsert(release, _TABLE, recounted, ["window_start", "nasabah_id"], newest)
 
 
 LOGIN_ALERTS = Stream(_TABLE, "aktivitas_login", _evidence, _review)

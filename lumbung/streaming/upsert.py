@@ -14,25 +14,23 @@ def upsert(
     table: str,
     changes: DataFrame,
     key: Sequence[str],
-    combine: Mapping[str, Column] | None = None,
+    combine: Mapping[str, Column],
 ) -> None:
     """Merge ``changes``, one row per key, into a table, creating it if needed.
 
-    A change replaces the stored row of its key, or, given an aggregate for every other column in
-    ``combine``, is combined with it. The first key column must not be null. Files are sorted by
-    the key, so choose that column to be one in which a batch's values lie close together.
+    ``combine`` has an aggregate for every other column, which merges a stored row with its
+    change. The first key column must not be null. Files are sorted by the key, so choose that
+    column to be one in which a batch's values lie close together.
     """
     layout = Layout(order=tuple(key))
     changes = changes.persist()
-    changed_keys = changes.select(F.struct(*key).alias("_changed"))
-    is_changed = F.struct(*key) == F.col("_changed")
 
     def affected(stored: DataFrame) -> DataFrame:
-        return stored.where(_in_range_of(changes, key[0])).join(changed_keys, is_changed, "semi")
+        changed = changes.select(F.struct(*key).alias("_changed"))
+        nearby = stored.where(_in_range_of(changes, key[0]))
+        return nearby.join(changed, F.struct(*key) == F.col("_changed"), "left_semi")
 
     def merged(stored: DataFrame) -> DataFrame:
-        if combine is None:
-            return stored.join(changed_keys, is_changed, "anti").unionByName(changes)
         aggregates = (aggregate.alias(name) for name, aggregate in combine.items())
         return stored.unionByName(changes).groupBy(*key).agg(*aggregates).select(*stored.columns)
 
