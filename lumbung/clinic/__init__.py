@@ -6,12 +6,16 @@ from lumbung.clinic.activity import (
     branch_monthly_growth,
     first_visit_retention,
 )
+from lumbung.clinic.doctors import best_doctor_unavailable, consistently_busy_doctors, top_doctors
 from lumbung.clinic.visits import visit_load
 
 __all__ = [
+    "best_doctor_unavailable",
     "best_drug_untouched",
     "branch_completion_rank",
     "branch_monthly_growth",
+    "consistently_busy_doctors",
     "first_visit_retention",
+    "top_doctors",
     "visit_load",
 ]

@@ -19,7 +19,7 @@ DAILY_RATE = Decimal("1.75")
 def assess_returns(
     loans: DataFrame, copies: DataFrame, term_days: int, daily_rate: Decimal
 ) -> DataFrame:
-    """Judge returned loans of known copies by their dates alone.
+    """Assess returned loans of known copies by their dates alone.
 
     Lateness is counted in calendar days, so returning a book later on its due day is on time. A
     fine is the daily rate for each day plus the copy's surcharge, payable a day after the return.

@@ -69,6 +69,7 @@ def page(rows: DataFrame, order: Order, offset: int, size: int, name: str) -> Da
         numbered = number_rows(rows, order, name)
         return numbered.where(F.col(name).between(offset + 1, offset + size)).orderBy(name)
     shown = rows.orderBy(*order).offset(offset).limit(size)
+    # This window holds only the page.
     place = F.row_number().over(Window.orderBy(*order)).cast("bigint") + offset
     return shown.withColumn(name, place).orderBy(name)
 
@@ -91,4 +92,6 @@ def _totals_before(sliced: DataFrame, totals: Sequence[Column]) -> list[list[int
 
 
 def _of_slice(offsets: list[int]) -> Column:
-    return F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})[{_SLICE}]")
+    # One text literal keeps the plan small however many slices there are; Spark folds it once.
+    listed = F.split(F.lit(",".join(map(str, offsets))), ",").cast("array<bigint>")
+    return listed[F.col(_SLICE)]

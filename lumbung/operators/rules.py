@@ -121,7 +121,7 @@ def enforce(
     rules: Sequence[Rule],
     read_parent: Callable[[str], DataFrame] | None = None,
 ) -> DataFrame:
-    """Judge rows, which ``key`` tells apart, by rules of all kinds.
+    """Test rows, which ``key`` tells apart, against rules of all kinds.
 
     Of the rows that collide under a ``Unique`` rule, the one with the least key holds the value,
     whether or not it passes the other rules, so no verdict depends on another.
@@ -146,6 +146,7 @@ def enforce(
         else:
             checks.append(rule)
             continue
+        # The table's own key cannot be hot, so it needs no search for hot keys.
         if list(rule.columns) == list(key):
             judged = judged.join(known, list(key), "left")
         else:

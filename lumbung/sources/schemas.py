@@ -81,13 +81,14 @@ RAW_SCHEMAS = {
         c_custkey bigint, c_name string, c_nationkey int, c_acctbal double, c_mktsegment string""",
     "supplier": "s_suppkey bigint, s_name string, s_nationkey int, s_acctbal double",
     "nation": "n_nationkey int, n_name string, n_regionkey int",
-    # Clinic: patients, desk staff, drugs, and one wide record per visit.
+    # Clinic: patients, staff, doctors with their branches, drugs, and one wide record per visit.
     "pasien": "pasien_id bigint, nama string",
     "petugas": "petugas_id bigint, nama string, cabang_id bigint",
+    "dokter": "dokter_id bigint, nama string, spesialisasi string, cabang_praktik array<bigint>",
     "obat": "obat_id bigint, nama_obat string, kategori string, harga decimal(18,2)",
     "catatan_kunjungan": """
         catatan_id bigint, pasien_id bigint, cabang_id bigint, tanggal_kunjungan timestamp_ntz,
-        status string, obat_id bigint, jumlah_bayar decimal(18,2)""",
+        status string, dokter_id bigint, obat_id bigint, jumlah_bayar decimal(18,2)""",
 }
 
 # Tables whose rows may be delivered more than once, and the id that the copies share.

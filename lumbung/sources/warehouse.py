@@ -42,12 +42,17 @@ def quarantine(table: str) -> str:
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table's column types, and its folders and files relative to ``<root>/<base>``."""
+    """A table's folders and files relative to ``<root>/<base>``, its column types and layout."""
 
     base: str
     paths: list[str]
     columns: dict[str, str]
     partition: str | None
+    order: Sequence[str]
+
+    def at(self, paths: list[str]) -> "StoredTable":
+        """Describe the same kind of table at other paths."""
+        return replace(self, paths=paths)
 
 
 @dataclass
@@ -111,10 +116,10 @@ class Release:
         """Add rows to a table, creating it if needed, and return the added rows as written."""
         written = self._write(table, rows, layout)
         for name, new in written.items():
-            old = self.tables.get(name, replace(new, paths=[]))
-            if replace(new, paths=old.paths) != old:
+            old = self.tables.get(name, new.at([]))
+            if (new.columns, new.partition) != (old.columns, old.partition):
                 raise ValueError(f"the new rows do not have the schema and layout of {name}")
-            self.tables[name] = replace(old, paths=old.paths + new.paths)
+            self.tables[name] = old.at(old.paths + new.paths)
         return self._read(written[table])
 
     def rewrite(self, table: str, affected: Transform, change: Transform, layout: Layout) -> None:
@@ -132,13 +137,14 @@ class Release:
                 kept += [f"{path}/{name}" for name in names if name.endswith(".parquet")]
             else:
                 kept.append(path)
-        self.tables[table] = replace(stored, paths=[path for path in kept if path not in stale])
-        self.append(table, change(self._read(replace(stored, paths=sorted(stale)))), layout)
+        self.tables[table] = stored.at([path for path in kept if path not in stale])
+        self.append(table, change(self._read(stored.at(sorted(stale)))), layout)
 
     def compact(self, table: str) -> None:
         """Rewrite a table that has grown by many small appends into few, well-sized files."""
-        rows, partition = self.read(table), self.tables[table].partition
-        self.replace(table, rows, Layout(partition, order=tuple(rows.columns[:2])))
+        stored = self.tables[table]
+        order = tuple(stored.order) or tuple(stored.columns)[:2]
+        self.replace(table, self.read(table), Layout(stored.partition, order))
 
     def _read(self, stored: StoredTable, *more: str) -> DataFrame:
         base = f"{self.root}/{stored.base}"
@@ -160,7 +166,9 @@ class Release:
         return {unquote(row[0]) for row in files.collect()}
 
     def _write(self, table: str, rows: DataFrame, layout: Layout) -> dict[str, StoredTable]:
-        base, load, columns = table.removesuffix(_QUARANTINE), f"r{uuid4().hex}", dict(rows.dtypes)
+        base, columns = table.removesuffix(_QUARANTINE), dict(rows.dtypes)
+        # The letter keeps Spark's partition discovery from reading an id as a number.
+        load = f"r{uuid4().hex}"
 
         def stored(load: str, columns: dict[str, str]) -> StoredTable:
             name = f"{_LOAD}={load}"
@@ -169,7 +177,7 @@ class Release:
                 paths = [f"{name}/{entry}" for entry in folder.names() if "=" in entry]
             else:
                 paths = [name] if folder.exists() else []
-            return StoredTable(base, paths, columns, layout.partition)
+            return StoredTable(base, paths, columns, layout.partition, layout.order)
 
         if REJECT_REASON not in columns or table != base:
             layout.writer(rows).parquet(f"{self.root}/{base}/{_LOAD}={load}")

@@ -28,9 +28,9 @@ def _evidence(logins: DataFrame) -> DataFrame:
     return (
         logins.dropna(subset=["nasabah_id", "waktu_login"])
         .select(
-            "nasabah_id",
-            "waktu_login",
             F.unix_date(F.col("waktu_login").cast("date")).alias("day"),
+            "waktu_login",
+            "nasabah_id",
             F.when(status == SUCCEEDED, F.col("perangkat_id")).alias("device"),
             F.when(status.isin(*FAILED_STATUSES), F.col("aktivitas_id")).alias("failure"),
         )

@@ -41,7 +41,7 @@ ROW_COUNTS = {
     **dict(zona=8, promo=12, ride_person=90, ride_order=700, anggota=700, eksemplar=300),
     **dict(peminjaman=900, rekening=200, transaksi=4000, aktivitas_login=2500, krs=2500),
     **dict(produksi=1500, orders=700, lineitem=2000, part=150, customer=60, supplier=40, nation=4),
-    **dict(pasien=40, petugas=12, obat=20, catatan_kunjungan=500),
+    **dict(pasien=40, petugas=12, dokter=10, obat=20, catatan_kunjungan=500),
 }
 KEY_RANGES = {
     **dict(user_id=95, driver_id=95, atasan_id=95, anggota_id=400, eksemplar_id=310, buku_id=120),

@@ -7,7 +7,13 @@ from lumbung.session import build_session
 
 def local_session() -> SparkSession:
     """Start a small, quiet session on this machine."""
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+    settings = {
+        "spark.driver.memory": "6g",
+        "spark.sql.shuffle.partitions": "8",
+        # On tiny tables, compiling and describing plans takes longer than running them.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.ui.explainMode": "simple",
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
