@@ -66,6 +66,20 @@ def test_an_unbalanced_ledger_is_not_published(spark, data_folder, out_dir, monk
     assert stored_tables(spark, out_dir) == {}
 
 
+def test_counter_requests_fall_back_to_the_branchs_nth_account(spark, data_folder):
+    customers = {0: 2, 81: None, -78: 9, 3: 9}
+    at_counter = dict(rekening_id=None, kode_channel=4, cabang_id=1)
+    requests = [request(n, nasabah_id=customer, **at_counter) for n, customer in customers.items()]
+    accounts = [account(1, status="DITUTUP"), account(2), account(3), account(4)]
+    data = data_folder(rekening=[*accounts, account(9, cabang_id=2)], transaksi=requests)
+    assert rows_of(bank.counter_resolution(spark, data)) == [
+        (-78, 4, "fallback"),
+        (0, 2, "owner"),
+        (3, None, "none"),
+        (81, 3, "fallback"),
+    ]
+
+
 def test_invalid_and_repeated_alerts_are_quarantined(spark, data_folder, out_dir):
     raised = dict(tingkat_risiko="KRITIS", tanggal_alert=datetime(2025, 1, 1))
     alerts = [dict(raised, risk_score=Decimal(score)) for score in (101, 90, 80)]

@@ -20,6 +20,33 @@ def test_setting_aside_loans_differs_from_ruling_out_books(spark, data_folder):
     assert rows_of(library.best_book_untouched(spark, data, top_members=1)) == [(2, "Book 2", 1, 5)]
 
 
+def test_a_fine_without_an_amount_is_zero_and_one_without_a_member_is_ignored(spark, data_folder):
+    loans = [
+        loan(1, fine=99, anggota_id=None),
+        loan(2, eksemplar_id=2, denda=dict(metode="tunai")),
+        loan(3, eksemplar_id=3, fine=-1),
+    ]
+    data = data_folder(eksemplar=[copy(n) for n in (1, 2, 3, 4)], peminjaman=loans)
+    assert rows_of(library.top_fine_book(spark, data, top_members=0)) == [(2, "Book 2", 0)]
+
+
+def test_a_copy_that_was_never_lent_still_counts_as_held(spark, data_folder):
+    copies = [copy(1), copy(2), copy(3, buku_id=2, cabang_id=2), copy(4, cabang_id=None)]
+    data = data_folder(eksemplar=copies, peminjaman=[loan(1), loan(2), loan(3, eksemplar_id=3)])
+    assert rows_of(library.best_book_unavailable(spark, data, top_branches=1)) == [(4, "Book 4", 0)]
+
+
+@pytest.mark.parametrize(
+    ("branches", "winners"),
+    [([(60, 0)], []), ([(49, 49), (200, 199), (201, 200), (100, 99)], [1, 2])],
+    ids=["nobody active", "equal after rounding"],
+)
+def test_most_active_branch(spark, data_folder, branches, winners):
+    flags = [(b, n < active) for b, (size, active) in enumerate(branches) for n in range(size)]
+    data = data_folder(anggota=[member(n, cabang_id=b, aktif=a) for n, (b, a) in enumerate(flags)])
+    assert [row[0] for row in rows_of(library.most_active_branch(spark, data))] == winners
+
+
 def test_lateness_is_counted_in_calendar_days(spark, data_folder, out_dir):
     due = datetime(2025, 3, 1, 23)
     returns = {1: datetime(2025, 3, 2, 1), 2: datetime(2025, 3, 1, 23, 59)}
