@@ -21,9 +21,11 @@ def upsert(
     ``combine`` has an aggregate for every other column, which merges a stored row with its
     change. The first key column must not be null. Files are sorted by the key, so choose that
     column to be one in which a batch's values lie close together.
+
+    The changes are needed several times, so they are first written as ``<table>_changes``.
     """
     layout = Layout(order=tuple(key))
-    changes = changes.persist()
+    changes = release.replace(f"{table}_changes", changes)
 
     def affected(stored: DataFrame) -> DataFrame:
         changed = changes.select(F.struct(*key).alias("_changed"))
@@ -34,13 +36,10 @@ def upsert(
         aggregates = (aggregate.alias(name) for name, aggregate in combine.items())
         return stored.unionByName(changes).groupBy(*key).agg(*aggregates).select(*stored.columns)
 
-    try:
-        if table in release.tables:
-            release.rewrite(table, affected, merged, layout)
-        else:
-            release.replace(table, changes, layout)
-    finally:
-        changes.unpersist()
+    if table in release.tables:
+        release.rewrite(table, affected, merged, layout)
+    else:
+        release.replace(table, changes, layout)
 
 
 def _in_range_of(rows: DataFrame, column: str) -> Column:
