@@ -66,6 +66,24 @@ def test_a_request_is_entered_or_set_aside_once(spark, tmp_path, out_dir):
     assert [row.reject_reason for row in tables["buku_besar_rejects"]] == ["not_succeeded"]
 
 
+def test_a_running_stream_keeps_its_table_current(spark, tmp_path, out_dir):
+    inbox, warehouse = tmp_path / "krs.parquet", Warehouse(spark, out_dir)
+    inbox.mkdir()
+    running = streaming.ENROLMENT_MERGE.start(warehouse, str(tmp_path), every="1 second")
+    try:
+        for attempts, row in enumerate((9, 4), 1):
+            # A stream must only ever see whole files.
+            write_rows(tmp_path / "next.parquet", "krs", [enrolment(row)])
+            (tmp_path / "next.parquet").rename(inbox / f"{row}.parquet")
+            # The first wait may end with a look at the folder that came just too early.
+            for _ in range(2):
+                running.processAllAvailable()
+            (merged,) = stored_tables(spark, out_dir)["enrolments"]
+            assert (merged.baris_id, merged.attempts) == (row, attempts)
+    finally:
+        running.stop()
+
+
 def test_logins_on_the_last_day_of_the_calendar_raise_alerts(spark, data_folder):
     failure = dict(nasabah_id=1, waktu_login=datetime.max, status_login="GAGAL")
     data = data_folder(aktivitas_login=[dict(failure, aktivitas_id=n) for n in (1, 2, 3)])
