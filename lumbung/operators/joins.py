@@ -7,6 +7,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lumbung.sources.scratch import materialize_counted
+
 # Session setting: a key is spread over one task for every so many of its rows.
 HOT_KEY_ROWS = "spark.lumbung.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 20_000
@@ -15,6 +17,9 @@ _DEFAULT_HOT_KEY_ROWS = 20_000
 # joined, just as completely, without a salt.
 _MAX_HOT_KEYS = 10_000
 
+# Hot keys are found in a sample that holds about this many rows for each task's worth.
+_SAMPLED_PER_TASK = 25
+
 _SALT, _SALTS = "_salt", "_salts"
 
 
@@ -36,8 +41,9 @@ def lookup(
     """Join ``rows``, whose keys may be very uneven, to a ``table`` with few rows per key.
 
     A table that passes the size check is broadcast. Otherwise the rows of each hot key are
-    salted over several tasks, and only the table's rows for those keys are replicated. ``rows``
-    is then evaluated more than once, so materialize it first if it is random.
+    salted over several tasks, and only the table's rows for those keys are replicated. Hot keys
+    come from a thin sample of the key columns, which decides where rows meet but never whether
+    they do. Without any, the join is a plain one.
 
     Args:
         on: Key columns, named alike on both sides. No other names may be shared.
@@ -54,7 +60,11 @@ def lookup(
 
     if how in ("inner", "left_semi") and not match_nulls:
         rows = rows.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
-    hot = F.broadcast(_hot_keys(rows if skew_of is None else skew_of, keys))
+    hot, any_hot = materialize_counted(_hot_keys(rows if skew_of is None else skew_of, keys))
+    if not any_hot:
+        return _join(rows, table, keys, how, match_nulls)
+
+    hot = F.broadcast(hot)
     salts = F.col(_SALTS)
     row_salt = F.when(salts.isNull(), 0).otherwise(F.pmod(_scatter(rows), salts))
     every_salt = F.explode(F.sequence(F.lit(0), F.coalesce(salts - 1, F.lit(0))))
@@ -68,9 +78,12 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     settings = rows.sparkSession.conf
     rows_per_task = int(settings.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
     most_salts = 8 * int(settings.get("spark.sql.shuffle.partitions"))
-    salts = F.least(F.ceil(F.count("*") / rows_per_task), F.lit(most_salts))
+    share = min(1.0, _SAMPLED_PER_TASK / rows_per_task)
+    salts = F.least(F.ceil(F.count("*") / (share * rows_per_task)), F.lit(most_salts))
     return (
-        rows.groupBy(*keys)
+        rows.select(*keys)
+        .sample(share, seed=0)
+        .groupBy(*keys)
         .agg(salts.cast("int").alias(_SALTS))
         .where(F.col(_SALTS) > 1)
         .orderBy(F.desc(_SALTS), *keys)

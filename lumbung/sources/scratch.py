@@ -1,6 +1,8 @@
 """Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -11,6 +13,8 @@ from lumbung.sources.files import Folder
 # One scratch folder per application id.
 _scratch_folders: dict[str, str] = {}
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Locate the folder that all executors can reach.
@@ -34,6 +38,29 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return f"{shared_folder(spark)}/lumbung-output-{uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """Locate the application's own part of the shared folder, which goes when it ends."""
+    application = spark.sparkContext.applicationId
+    if application not in _scratch_folders:
+        shared = Folder(spark, shared_folder(spark))
+        _scratch_folders[application] = shared.create_temporary("lumbung-scratch")
+    return _scratch_folders[application]
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each action's shuffle files as soon as the action ends.
+
+    A job of several large steps then needs the disk of its largest step, not of their sum.
+    """
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute a frame once into a scratch table and return that table.
 
@@ -42,11 +69,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     tables last until the application ends.
     """
     spark = rows.sparkSession
-    application = spark.sparkContext.applicationId
-    if application not in _scratch_folders:
-        shared = Folder(spark, shared_folder(spark))
-        _scratch_folders[application] = shared.create_temporary("lumbung-scratch")
-    path = f"{_scratch_folders[application]}/{uuid4().hex}"
+    path = f"{scratch_folder(spark)}/{uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
