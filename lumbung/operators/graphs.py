@@ -33,16 +33,17 @@ def follow_chains(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     # Each pass appends to every open walk the walk of the node it has reached, doubling its length.
     # If a pass ends no walk, none of the rest can ever end.
     walks, still_open = materialize_counted(walks, "outcome IS NULL")
-    open_before = None
+    open_before, finished = None, []
     while still_open not in (0, open_before):
-        onward = walks.toDF("at", "next_at", "next_depth", "next_outcome")
-        doubled = lookup(walks.where("outcome IS NULL"), onward, "at").select(
-            "node", "next_at", F.col("depth") + F.col("next_depth"), "next_outcome"
+        onward = reduce(DataFrame.union, finished, walks)
+        onward = onward.toDF("at", "next_at", "next_depth", "next_outcome")
+        doubled = lookup(walks.where("outcome IS NULL"), onward, "at").selectExpr(
+            "node", "next_at AS at", "depth + next_depth AS depth", "next_outcome AS outcome"
         )
         open_before = still_open
-        walks, still_open = materialize_counted(
-            walks.where("outcome IS NOT NULL").union(doubled), "outcome IS NULL"
-        )
+        finished.append(walks.where("outcome IS NOT NULL"))
+        walks, still_open = materialize_counted(doubled, "outcome IS NULL")
+    walks = reduce(DataFrame.union, finished, walks)
 
     ended = F.col("outcome").isNotNull()
     return walks.select(

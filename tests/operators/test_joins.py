@@ -46,3 +46,10 @@ def test_only_small_tables_are_broadcast(spark):
 def test_joins_that_replication_would_spoil_are_refused(spark):
     with pytest.raises(ValueError, match="right"):
         lookup(spark.range(1), spark.range(1), "id", "right")
+
+
+def test_even_keys_cost_no_salt_and_no_full_count(scattered, capsys):
+    rows = scattered.range(5_000).toDF("key")
+    lookup(rows, scattered.range(9).toDF("key"), "key").explain()
+    plan = capsys.readouterr().out
+    assert "_salt" not in plan and "Aggregate" not in plan
