@@ -160,6 +160,9 @@ def _query(args: Namespace) -> None:
             release.read(table).createOrReplaceTempView(table)
         for name in export_names(release):
             read_export(release, name).createOrReplaceTempView(name)
+        for name, stream in STREAMS.items():
+            if stream.has_run(release):
+                stream.read(release).createOrReplaceTempView(name)
     _deliver(spark.sql(args.statement), args)
 
 

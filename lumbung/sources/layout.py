@@ -11,19 +11,22 @@ class Layout:
 
     A filter on the partition column skips folders; one on the leading order column skips files
     and row groups. End ``order`` with a unique column so that a hot value can span many files.
-    ``rows_per_file`` starts a new file after so many rows; zero never does.
+    ``rows_per_file`` starts a new file after so many rows; zero never does. ``tasks`` fixes the
+    number of writing tasks; with zero it follows the amount of data.
     """
 
     partition: str | None = None
     order: tuple[str, ...] = ()
     rows_per_file: int = 0
+    tasks: int = 0
 
     def arrange(self, rows: DataFrame, *outer_folders: str) -> DataFrame:
         """Distribute and sort rows. A large partition is shared by many tasks."""
         if not self.order:
             return rows
         keys = [*self._folders(outer_folders), *self.order]
-        return rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+        tasks = [self.tasks] if self.tasks else []
+        return rows.repartitionByRange(*tasks, *keys).sortWithinPartitions(*keys)
 
     def writer(self, rows: DataFrame, *outer_folders: str) -> DataFrameWriter:
         """Prepare to write rows in this layout, below one folder level per ``outer_folders``."""

@@ -13,7 +13,7 @@ writer at a time.
 """
 
 import json
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
@@ -31,6 +31,7 @@ from lumbung.sources.scratch import output_folder
 
 REJECT_REASON = "reject_reason"
 _LOAD, _QUARANTINE = "load", "_rejects"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -68,13 +69,22 @@ class Release:
     tables: dict[str, StoredTable] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
 
-    def read(self, table: str) -> DataFrame:
-        """Read a table. The frame stays valid whatever is published later."""
-        return self._read(self.tables[table])
+    def read(self, table: str, partitions: Collection | None = None) -> DataFrame:
+        """Read a table. The frame stays valid whatever is published later.
 
-    def read_with_rejects(self, table: str) -> DataFrame:
+        Given ``partitions`` (numbers, dates or None), no other partition's folder is even listed.
+        """
+        stored = self.tables[table]
+        if partitions is not None:
+            values = {_NULL_PARTITION if value is None else str(value) for value in partitions}
+            folders = {f"{stored.partition}={value}" for value in values}
+            stored = stored.at([path for path in stored.paths if path.split("/")[1] in folders])
+        return self._read(stored)
+
+    def read_with_rejects(self, table: str, partitions: Collection | None = None) -> DataFrame:
         """Read a table and its quarantine as one frame; loaded rows have a null reason."""
-        return self.read(table).unionByName(self.read(quarantine(table)), allowMissingColumns=True)
+        loaded, rejects = (self.read(name, partitions) for name in (table, quarantine(table)))
+        return loaded.unionByName(rejects, allowMissingColumns=True)
 
     def row_counts(self, tables: Sequence[str]) -> DataFrame:
         """Count each table's (``objek``) written rows (``jumlah``) and ``rejected`` rows."""
@@ -83,7 +93,7 @@ class Release:
         marks += [
             self.read(stored).select(F.lit(table), F.lit(stored == table))
             for table in tables
-            for stored in (table, quarantine(table))
+            for stored in (table, quarantine(table), quarantine(f"{table}_requests"))
             if stored in self.tables
         ]
         loaded, rejected = F.count_if("loaded"), F.count_if(~F.col("loaded"))

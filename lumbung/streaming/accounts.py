@@ -7,13 +7,22 @@ from lumbung.bank import posting
 from lumbung.bank.tables import TRANSFER_IN, TRANSFER_OUT, has_type, read_accounts
 from lumbung.functions.numeric import money_sum, zero_if_null
 from lumbung.operators.joins import lookup
-from lumbung.operators.rules import apply_checks, require
-from lumbung.sources.inline import among
+from lumbung.operators.rules import accepted, apply_checks, require
+from lumbung.sources.scratch import materialize
 from lumbung.sources.warehouse import REJECT_REASON, Release
-from lumbung.streaming.runner import Stream
-from lumbung.streaming.upsert import upsert
-
-_TABLE = "account_totals"
+from lumbung.streaming.runner import Stream, by_day
+from lumbung.streaming.upsert import RunningTotals
+
+_TOTALS = RunningTotals(
+    "account_totals",
+    "rekening_id",
+    {
+        "entries": "sum(entries)",
+        "total_debit": "sum(total_debit)",
+        "total_kredit": "sum(total_kredit)",
+        "last_time": "max(last_time)",
+    },
+)
 _DETAILS = ("rekening_penerima_id", "tanggal_transaksi", "jumlah", "status")
 _CHECKS = (
     posting.HAS_SUCCEEDED,
@@ -29,27 +38,20 @@ _CHECKS = (
 
 
 def _needed_columns(requests: DataFrame) -> DataFrame:
-    return requests.select("transaksi_id", "rekening_id", "kode_jenis", *_DETAILS)
+    day = F.unix_date(F.col("tanggal_transaksi").cast("date")).alias("day")
+    return requests.select("transaksi_id", "rekening_id", "kode_jenis", *_DETAILS, day)
 
 
-def _unseen(release: Release, batch: DataFrame) -> DataFrame:
+def _unseen(release: Release, batch: DataFrame, days: list, in_range: Column) -> DataFrame:
     """Drop repeats. The ledger and its quarantine are the memory, so no state store grows.
 
-    Copies share their id and day. Ids rise with arrival, so file statistics rule out most stored
-    rows by the batch's range of ids; of the rest, only those of the batch's days are shuffled.
+    Copies share their id and day, so only the folders of the batch's days are opened, and only
+    its range of ids is read from them.
     """
     requests = batch.distinct()
     if posting.LEDGER not in release.tables:
         return requests
-    day = "date(tanggal_transaksi)"
-    low, high, days = batch.agg(
-        F.min("transaksi_id"), F.max("transaksi_id"), F.collect_set(F.expr(day))
-    ).first()
-    seen = (
-        release.read_with_rejects(posting.LEDGER)
-        .where(F.col("transaksi_id").between(low, high))
-        .where(among(day, days) | F.col("tanggal_transaksi").isNull())
-    )
+    seen = release.read_with_rejects(posting.LEDGER, days).where(in_range)
     return requests.join(seen.select("transaksi_id"), "transaksi_id", "left_anti")
 
 
@@ -66,7 +68,7 @@ def _entries(requests: DataFrame, accounts: DataFrame, batch: DataFrame) -> Data
     legs = F.when(is_posted_transfer, F.array(own, received)).otherwise(F.array(own))
     return (
         apply_checks(requests, _CHECKS)
-        .select("transaksi_id", F.inline(legs), *_DETAILS, REJECT_REASON)
+        .select("transaksi_id", F.inline(legs), *_DETAILS, "day", REJECT_REASON)
         .withColumn("arah", F.when(F.col(REJECT_REASON).isNull(), posting.direction()))
     )
 
@@ -77,23 +79,23 @@ def _total(direction: str) -> Column:
 
 def _post(release: Release, batch: DataFrame, data_dir: str) -> None:
     accounts = read_accounts(release.spark, data_dir)
-    posted = release.append(posting.LEDGER, _entries(_unseen(release, batch), accounts, batch))
-    changes = posted.groupBy("rekening_id").agg(
+    low, high, days, any_undated = batch.selectExpr(
+        "min(transaksi_id)", "max(transaksi_id)", "collect_set(day)", "bool_or(day IS NULL)"
+    ).first()
+    days = [*days, None] if any_undated else days
+    unseen = _unseen(release, batch, days, F.col("transaksi_id").between(low, high))
+    entries = materialize(_entries(unseen, accounts, batch))
+    release.append(posting.LEDGER, entries, by_day(release.spark, days, "transaksi_id"))
+    changes = accepted(entries).groupBy("rekening_id").agg(
         F.count("*").alias("entries"),
         _total("DEBIT").alias("total_debit"),
         _total("KREDIT").alias("total_kredit"),
         F.max("tanggal_transaksi").alias("last_time"),
     )
-    add_up = {
-        "entries": F.sum("entries"),
-        "total_debit": money_sum("total_debit"),
-        "total_kredit": money_sum("total_kredit"),
-        "last_time": F.max("last_time"),
-    }
-    upsert(release, _TABLE, changes, ["rekening_id"], add_up)
+    _TOTALS.add(release, changes)
 
 
-ACCOUNT_TOTALS = Stream(_TABLE, "transaksi", _needed_columns, _post)
+ACCOUNT_TOTALS = Stream(_TOTALS.name, "transaksi", _needed_columns, _post, _TOTALS.read)
 
 
 def bank_account_totals(

@@ -7,7 +7,7 @@ from lumbung.bank.tables import SUCCEEDED
 from lumbung.operators.joins import lookup
 from lumbung.sources.inline import among
 from lumbung.sources.warehouse import Release
-from lumbung.streaming.runner import Stream
+from lumbung.streaming.runner import Stream, by_day
 from lumbung.streaming.upsert import upsert
 
 # A window lasts a day and a new one starts every six hours.
@@ -51,13 +51,13 @@ def _alerts(evidence: DataFrame) -> DataFrame:
 
 def _review(release: Release, batch: DataFrame, data_dir: str) -> None:
     """Store the batch's evidence, then recount its customers' windows around its days."""
-    added = release.append(_EVIDENCE, batch.sortWithinPartitions("day"))
-    days = added.agg(F.collect_set("day")).first()[0]
+    days = batch.agg(F.collect_set("day")).first()[0]
+    release.append(_EVIDENCE, batch, by_day(release.spark, days, "nasabah_id", "waktu_login"))
     # A login lies in windows that start on its day or the day before, and end by the day after.
     starts = sorted({day - back for day in days for back in (0, 1)})
     covered = sorted({start + ahead for start in starts for ahead in (0, 1)})
-    nearby = release.read(_EVIDENCE).where(among("day", covered))
-    relevant = lookup(nearby, added.select("nasabah_id").distinct(), "nasabah_id", "left_semi")
+    nearby = release.read(_EVIDENCE, covered)
+    relevant = lookup(nearby, batch.select("nasabah_id").distinct(), "nasabah_id", "left_semi")
     recounted = _alerts(relevant).where(among("unix_date(date(window_start))", starts))
     # Counts only ever rise, so the greater is the newer and no alert is ever withdrawn.
     newest = {count: F.max(count) for count in ("devices", "failures")}

@@ -2,7 +2,7 @@
 
 import logging
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sized
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,19 +19,38 @@ _log = logging.getLogger(__name__)
 MAX_FILES_PER_BATCH = 10_000
 
 
+def by_day(spark: SparkSession, days: Sized, *order: str) -> Layout:
+    """Lay a batch out with one folder per ``day``.
+
+    A backlog has many days but may have few bytes, so its folders are shared among all cores.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return Layout("day", order, tasks=cores if len(days) > cores else 0)
+
+
 @dataclass(frozen=True)
 class Stream:
     """A result ``table`` that follows the raw table ``source``.
 
     ``prepare`` filters and projects the stream. ``apply`` gets a draft release, one batch and the
     data folder with the fixed tables. The batch's number is published in the same release as its
-    changes, so a batch that is retried after a stop is recognised and skipped.
+    changes, so a batch that is retried after a stop is recognised and skipped. ``view`` derives
+    the result from a release, if it is not simply stored under its name.
     """
 
     table: str
     source: str
     prepare: Callable[[DataFrame], DataFrame]
     apply: Callable[[Release, DataFrame, str], None]
+    view: Callable[[Release], DataFrame] | None = None
+
+    def has_run(self, release: Release) -> bool:
+        """Tell whether any batch has been applied."""
+        return f"stream {self.table}" in release.notes
+
+    def read(self, release: Release) -> DataFrame:
+        """Read the result as of a release."""
+        return self.view(release) if self.view else release.read(self.table)
 
     def start(
         self,
@@ -84,11 +103,11 @@ class Stream:
         warehouse = Warehouse(spark, out_dir)
         self.start(warehouse, data_dir, batches=batches).awaitTermination()
         # A source without any file starts no batch, but should still give an empty table.
-        if self.table not in warehouse.current().tables:
+        if not self.has_run(warehouse.current()):
             nothing = read_table(spark, data_dir, self.source).limit(0)
             with warehouse.release() as release:
                 self.apply(release, self.prepare(nothing), data_dir)
-        return warehouse.current().read(self.table)
+        return self.read(warehouse.current())
 
     def _source_folder(self, warehouse: Warehouse, data_dir: str, files: int) -> str:
         """Locate the source table as a folder, which a stream needs.

@@ -1,13 +1,17 @@
-"""Merging a batch into a table, rewriting only the files that hold one of its keys."""
+"""Merging a batch into a table at a cost that follows the batch, not the table."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lumbung.sources.layout import Layout
 from lumbung.sources.warehouse import Release
 
+# Pending changes are merged with each other once they lie in more than so many pieces.
+_MAX_PENDING_PIECES = 32
+
 
 def upsert(
     release: Release,
@@ -24,12 +28,15 @@ def upsert(
 
     The changes are needed several times, so they are first written as ``<table>_changes``.
     """
-    layout = Layout(order=tuple(key))
-    changes = release.replace(f"{table}_changes", changes)
+    layout, seen, first = Layout(order=tuple(key)), Observation(), key[0]
+    bounds = (F.min(first).cast("string").alias("low"), F.max(first).cast("string").alias("high"))
+    changes = release.replace(f"{table}_changes", changes.observe(seen, *bounds))
 
     def affected(stored: DataFrame) -> DataFrame:
+        # As literals, the bounds let file statistics rule out most of the table.
+        low, high = (F.lit(seen.get[b]).cast(stored.schema[first].dataType) for b in ("low", "high"))
         changed = changes.select(F.struct(*key).alias("_changed"))
-        nearby = stored.where(_in_range_of(changes, key[0]))
+        nearby = stored.where(F.col(first).between(low, high))
         return nearby.join(changed, F.struct(*key) == F.col("_changed"), "left_semi")
 
     def merged(stored: DataFrame) -> DataFrame:
@@ -42,8 +49,39 @@ def upsert(
         release.replace(table, changes, layout)
 
 
-def _in_range_of(rows: DataFrame, column: str) -> Column:
-    """Test a column against its range in ``rows``, as literals that file statistics can use."""
-    bounds = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    kind = rows.schema[column].dataType
-    return F.col(column).between(*(F.lit(bound).cast(kind) for bound in bounds))
+@dataclass(frozen=True)
+class RunningTotals:
+    """Totals whose keys are scattered, so that even a small batch would touch every file.
+
+    A batch only appends its changed keys to ``<name>_pending``, and readers add those to
+    ``<name>_folded``. Pending rows are folded in once they are half as many as the folded ones,
+    so all rewriting together stays proportional to the changes. ``combine`` holds, for every
+    column but the key, the SQL aggregate that merges its values.
+    """
+
+    name: str
+    key: str
+    combine: Mapping[str, str]
+
+    def add(self, release: Release, changes: DataFrame) -> None:
+        """Merge in ``changes``, one row per key."""
+        pending, folded = f"{self.name}_pending", f"{self.name}_folded"
+        rows = release.notes.setdefault(f"rows {self.name}", {pending: 0, folded: 0})
+        rows[pending] += release.append(pending, changes).count()
+        if 2 * rows[pending] >= rows[folded]:
+            totals = release.replace(folded, self.read(release), Layout(order=(self.key,)))
+            rows.update({pending: 0, folded: totals.count()})
+            release.tables[pending] = release.tables[pending].at([])
+        elif len(release.paths(pending)) > _MAX_PENDING_PIECES:
+            rows[pending] = release.replace(pending, self._merged(release.read(pending))).count()
+
+    def read(self, release: Release) -> DataFrame:
+        """Give the current totals, one row per key."""
+        rows = release.read(f"{self.name}_pending")
+        if f"{self.name}_folded" in release.tables:
+            rows = rows.union(release.read(f"{self.name}_folded"))
+        return self._merged(rows)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        aggregates = (F.expr(sql).alias(column) for column, sql in self.combine.items())
+        return rows.groupBy(self.key).agg(*aggregates)

@@ -1,4 +1,4 @@
-from datetime import date
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -57,3 +57,12 @@ def test_results_can_be_saved_found_and_queried(data_folder, tmp_path, out_dir,
     shown = capsys.readouterr().out
     assert "Book 1|EKS-001-1-1" in shown and "BOOK 1" in shown
     assert f"enrolments\t{out_dir}/enrolments/" in shown
+
+
+def test_today_ends_a_trailing_period(spark, data_folder, capsys):
+    lent = [datetime.now() - timedelta(days) for days in (1, 400, 400)]
+    loans = [loan(n, eksemplar_id=min(n, 2), tanggal_pinjam=at) for n, at in enumerate(lent, 1)]
+    data = data_folder(eksemplar=[copy(1), copy(2)], peminjaman=loans)
+    main(["run", "library.top_books", "as_of=today", "--data", data])
+    shown = capsys.readouterr().out
+    assert "Book 1" in shown and "Book 2" not in shown

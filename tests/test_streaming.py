@@ -11,8 +11,9 @@ from lumbung import streaming
 from lumbung.jobs import definition_sql
 from lumbung.sources.files import Folder
 from lumbung.sources.warehouse import Warehouse
+from lumbung.streaming.upsert import RunningTotals
 from tests.support.awkward import awkward_tables
-from tests.support.comparison import assert_matches_sql, stored_tables
+from tests.support.comparison import assert_matches_sql, rows_of, stored_tables
 from tests.support.rows import account, enrolment, request
 from tests.support.tables import write_rows
 
@@ -51,7 +52,7 @@ def test_stops_lose_nothing_and_double_nothing(
         deliver_and_run(1, stream)
     deliver_and_run(2, stream)
 
-    result = Warehouse(spark, out_dir).current().read(stream.table)
+    result = stream.read(Warehouse(spark, out_dir).current())
     assert assert_matches_sql(result, data, definition_sql(job)) > 0
 
 
@@ -115,3 +116,50 @@ def test_a_warehouse_refuses_a_foreign_checkpoint(spark, data_folder, tmp_path,
     write_rows(Path(release.location("krs_inbox")) / "more.parquet", "krs", [enrolment(3)])
     with pytest.raises(StreamingQueryException, match="another stream checkpoint"):
         streaming.enrolment_merge(spark, data, out_dir)
+
+
+def spoil_first_day(release, table):
+    """Fill the files of a table's earliest day with made-up bytes, so that opening them fails."""
+    for file in Path(min(release.paths(table))).glob("*.parquet"):
+        file.write_bytes(b"not parquet")
+
+
+def test_a_small_batch_opens_only_its_days_and_rewrites_no_totals(spark, tmp_path, out_dir):
+    def deliver(name, requests):
+        write_rows(tmp_path / f"transaksi.parquet/{name}.parquet", "transaksi", requests)
+        totals = streaming.bank_account_totals(spark, str(tmp_path), out_dir)
+        return Warehouse(spark, out_dir).current(), rows_of(totals.select("rekening_id", "entries"))
+
+    second_day = dict(tanggal_transaksi=datetime(2025, 1, 2))
+    write_rows(tmp_path / "rekening.parquet", "rekening", map(account, range(1, 21)))
+    earlier = [request(n, rekening_id=n) for n in range(2, 21)]
+    before, _ = deliver("a", [*earlier, request(1, **second_day)])
+    spoil_first_day(before, "buku_besar")
+
+    after, totals = deliver("b", [request(1, **second_day), request(99, **second_day)])
+    assert totals == [(1, 2), *((n, 1) for n in range(2, 21))]
+    assert after.paths("account_totals_folded") == before.paths("account_totals_folded")
+    assert after.read("account_totals_pending").count() == 1
+
+
+def test_a_batch_of_logins_opens_only_the_days_around_it(spark, tmp_path, out_dir):
+    def deliver(name, days):
+        failure = dict(nasabah_id=1, status_login="GAGAL")
+        rows = [dict(failure, aktivitas_id=n, waktu_login=datetime(2025, 1, d)) for n, d in days]
+        write_rows(tmp_path / f"aktivitas_login.parquet/{name}.parquet", "aktivitas_login", rows)
+        return streaming.login_alerts(spark, str(tmp_path), out_dir).count()
+
+    assert deliver("a", [(1, 1), (2, 9), (3, 9)]) == 0
+    spoil_first_day(Warehouse(spark, out_dir).current(), "login_evidence")
+    assert deliver("b", [(4, 9)]) == 4
+
+
+def test_pending_totals_are_merged_and_folded_in_time(spark, out_dir, monkeypatch):
+    monkeypatch.setattr("lumbung.streaming.upsert._MAX_PENDING_PIECES", 2)
+    totals, pieces = RunningTotals("totals", "id", {"n": "sum(n)"}), []
+    for keys in (10, 1, 1, 1, 4):
+        with Warehouse(spark, out_dir).release() as release:
+            totals.add(release, spark.range(keys).selectExpr("id", "1L AS n"))
+        pieces.append(len(release.paths("totals_pending")))
+    assert pieces == [0, 1, 2, 1, 0]
+    assert [n for _, n in rows_of(totals.read(release))] == [5, 2, 2, 2, 1, 1, 1, 1, 1, 1]
