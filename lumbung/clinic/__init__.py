@@ -1,12 +1,14 @@
 """Jobs of a hospital group: visits, medical records, prescriptions and payments."""
 
-from lumbung.clinic.activity import (
+from lumbung.clinic.reports import (
+    best_doctor_unavailable,
     best_drug_untouched,
     branch_completion_rank,
     branch_monthly_growth,
+    consistently_busy_doctors,
     first_visit_retention,
+    top_doctors,
 )
-from lumbung.clinic.doctors import best_doctor_unavailable, consistently_busy_doctors, top_doctors
 from lumbung.clinic.visits import visit_load
 
 __all__ = [
