@@ -10,11 +10,13 @@ from lumbung.shop.sales import (
     top_products,
     warehouse_monthly_growth,
 )
+from lumbung.shop.stock import low_stock_share
 
 __all__ = [
     "best_product_unavailable",
     "best_product_untouched",
     "first_order_retention",
+    "low_stock_share",
     "order_load",
     "product_pairs",
     "products_above_percentile",

@@ -4,8 +4,7 @@ WITH totals AS (
     FROM lineitem
     JOIN orders ON o_orderkey = l_orderkey
     JOIN part ON p_partkey = l_partkey
-    WHERE o_orderstatus = 'F' AND l_extendedprice BETWEEN 0 AND 1e12
-      AND date_diff('month', o_orderdate, (SELECT max(o_orderdate) FROM orders)) < 12
+    WHERE o_orderstatus = 'F' AND l_extendedprice BETWEEN 0 AND 1e12 AND o_orderdate IS NOT NULL
     GROUP BY ALL
 ), cuts AS (
     SELECT category, bulan, list(revenue ORDER BY revenue) AS sorted, 9 * (count(*) - 1) AS tenths,

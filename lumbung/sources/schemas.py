@@ -1,7 +1,7 @@
 """Declared schemas of the raw tables.
 
-The first column of a table identifies its rows, except in ``lineitem``. Nothing else is taken on
-trust: any other value may be null, and any key may point nowhere.
+The first column of a table identifies its rows, except in ``lineitem`` and ``pengajuan_pinjaman``.
+Nothing else is taken on trust: any other value may be null, and any key may point nowhere.
 """
 
 RAW_SCHEMAS = {
@@ -89,6 +89,16 @@ RAW_SCHEMAS = {
     "catatan_kunjungan": """
         catatan_id bigint, pasien_id bigint, cabang_id bigint, tanggal_kunjungan timestamp_ntz,
         status string, dokter_id bigint, obat_id bigint, jumlah_bayar decimal(18,2)""",
+    # Bank: loan applications with their product, documents and collateral.
+    "pengajuan_pinjaman": """
+        pengajuan_id bigint, pinjaman_id bigint, produk_pinjaman_id bigint, nama_produk string,
+        status string,
+        dokumen array<struct<nama_dokumen string, nomor_dokumen string, status_verifikasi string>>,
+        jaminan array<struct<nama_jenis string, nilai_taksiran decimal(20,2), status string>>""",
+    # Shop: stock counts per product and warehouse.
+    "stok": """
+        stok_id bigint, produk_id bigint, gudang_id bigint, jumlah int, stok_minimum int,
+        last_update timestamp_ntz""",
 }
 
 # Tables whose rows may be delivered more than once, and the id that the copies share.

@@ -42,15 +42,19 @@ ROW_COUNTS = {
     **dict(peminjaman=900, rekening=200, transaksi=4000, aktivitas_login=2500, krs=2500),
     **dict(produksi=1500, orders=700, lineitem=2000, part=150, customer=60, supplier=40, nation=4),
     **dict(pasien=40, petugas=12, dokter=10, obat=20, catatan_kunjungan=500),
+    **dict(pengajuan_pinjaman=1200, stok=300),
 }
 KEY_RANGES = {
     **dict(user_id=95, driver_id=95, atasan_id=95, anggota_id=400, eksemplar_id=310, buku_id=120),
     **dict(nasabah_id=30, rekening_id=210, rekening_penerima_id=210, merchant_id=60, promo_id=14),
     **dict(mahasiswa_id=150, kelas_id=20, krs_id=3000, produk_id=9, bom_id=3, pabrik_id=4),
     **dict(o_custkey=62, l_orderkey=710, l_partkey=155, l_suppkey=42, kartu_id=900),
-    **dict(pinjaman_id=900, pasien_id=42, obat_id=22, perangkat_id=5),
+    **dict(pinjaman_id=900, pasien_id=42, obat_id=22, perangkat_id=5, produk_pinjaman_id=300),
+    **dict(pengajuan_id=5000),
 }
-NEVER_NULL = {"peran", "buku_id", "judul", "produk_id", "l_orderkey", "rekening.nasabah_id"}
+NEVER_NULL = {"peran", "buku_id", "judul", "l_orderkey", "pengajuan_id"}
+NEVER_NULL |= {"produksi.produk_id", "rekening.nasabah_id"}
+WITHOUT_IDS = ("lineitem", "pengajuan_pinjaman")
 
 _OUTCOMES = ["BERHASIL"] * 8 + ["GAGAL", "MENUNGGU", "berhasil", "BERHASIL "]
 POOLS = {
@@ -63,6 +67,8 @@ POOLS = {
     "rekening.status": ["AKTIF"] * 6 + ["DITUTUP", "aktif"],
     "kartu.status": ["AKTIF", "AKTIF", "DIBLOKIR", "AKTIF "],
     "pinjaman.status": ["AKTIF", "LUNAS", "LUNAS", "MACET", "DIBATALKAN"],
+    "pengajuan_pinjaman.status": ["DISETUJUI"] * 6 + ["DITOLAK", "disetujui"],
+    "nama_dokumen": ["KTP", "KTP", "ktp", "NPWP"],
     "transaksi.status": _OUTCOMES,
     "ukt_status": _OUTCOMES,
     "status_login": ["BERHASIL"] * 4 + ["GAGAL", "DITOLAK", "gagal"],
@@ -104,11 +110,11 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
 def _rows(chance: random.Random, table: str) -> list[dict]:
     schema = T.StructType.fromDDL(RAW_SCHEMAS[table])
     rows = [_record(chance, table, schema) for _ in range(ROW_COUNTS[table])]
-    if table != "lineitem":
+    if table not in WITHOUT_IDS:
         extremes = [LARGEST_ID, LARGEST_ID - 1, -7] if schema[0].dataType == T.LongType() else []
         for row, row_id in zip(rows, [*extremes, *range(1, len(rows) + 1)]):
             row[schema[0].name] = row_id
-    if table in REDELIVERED_IDS or table == "lineitem":
+    if table in REDELIVERED_IDS or table in WITHOUT_IDS:
         rows += chance.choices(rows, k=len(rows) // 10) + [rows[5]] * 50
     chance.shuffle(rows)
     return rows

@@ -1,10 +1,13 @@
-"""What the campus, shop, factory, staff and audit jobs leave in their warehouse."""
+"""What the campus, shop, factory, ride, staff and audit jobs leave in their warehouse."""
 
 import json
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 
-from lumbung import audit, campus, factory, shop, staff
+import pyarrow.parquet as pq
+
+from lumbung import audit, campus, factory, ride, shop, staff
 from lumbung.campus.enrolments import merge_requests
 from lumbung.campus.tables import read_rows
 from lumbung.sources.raw import read_table
@@ -113,3 +116,13 @@ def test_audits_write_violating_rows_and_a_count_for_every_rule(spark, data_fold
         assert len(rows) == sum(broken.values())
     assert json.loads(tables["bad_value_rows"][0].row)["nomor_anggota"] == "M2"
     assert [row.ip_address for row in tables["login_addresses_rejects"]] == ["not an address"]
+
+
+def test_both_promo_listings_are_stored_in_order(scattered, data_folder, out_dir):
+    orders = [dict(order_id=37 * n % 100, promo_id=n % 2 or None) for n in range(100)]
+    ride.orders_by_promo_use(scattered, data_folder(ride_order=orders), out_dir)
+    release = Warehouse(scattered, out_dir).current()
+    for first, table in enumerate(("without_promo", "with_promo")):
+        files = sorted(Path(release.location(table)).glob("*.parquet"))
+        ids = [number for file in files for number in pq.read_table(file)["order_id"].to_pylist()]
+        assert len(files) > 1 and ids == list(range(first, 100, 2))
