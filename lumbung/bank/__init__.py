@@ -2,6 +2,7 @@
 
 from lumbung.bank.alerts import alert_cases
 from lumbung.bank.credit_scoring import loan_default_scores
+from lumbung.bank.lending import best_loan_product_untouched, loan_origination
 from lumbung.bank.loans import instalment_schedule
 from lumbung.bank.performance import (
     amount_percentiles_approx,
@@ -29,6 +30,7 @@ __all__ = [
     "amount_anomalies",
     "amount_percentiles_approx",
     "best_active_share",
+    "best_loan_product_untouched",
     "best_merchant_untouched",
     "branch_monthly_growth",
     "card_posting",
@@ -38,6 +40,7 @@ __all__ = [
     "instalment_schedule",
     "ledger_posting",
     "loan_default_scores",
+    "loan_origination",
     "merchants_above_percentile",
     "top_accounts_per_branch",
     "transfer_networks",

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lumbung.operators.joins import lookup
+from lumbung.sources.scratch import materialize_counted
 from lumbung.sources.warehouse import REJECT_REASON
 
 
@@ -115,18 +116,30 @@ def apply_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     return rows.withColumn(REJECT_REASON, F.coalesce(reason, *reasons))
 
 
+def mark_shared_keys(rows: DataFrame, key: Sequence[str], mark: str) -> DataFrame:
+    """Add ``mark``, which is true where several rows not yet rejected hold the same whole key."""
+    holders = accepted(rows) if REJECT_REASON in rows.columns else rows
+    counts = holders.select(*key).dropna().groupBy(*key).agg((F.count("*") > 1).alias(mark))
+    shared, any_shared = materialize_counted(counts.where(mark))
+    if not any_shared:
+        return rows.withColumn(mark, F.lit(False))
+    return lookup(rows, shared, key, "left").fillna({mark: False})
+
+
 def enforce(
     rows: DataFrame,
     key: Sequence[str],
     rules: Sequence[Rule],
     read_parent: Callable[[str], DataFrame] | None = None,
 ) -> DataFrame:
-    """Test rows, which ``key`` tells apart, against rules of all kinds.
+    """Test rows against their primary ``key`` and against rules of all kinds.
 
-    Of the rows that collide under a ``Unique`` rule, the one with the least key holds the value,
-    whether or not it passes the other rules, so no verdict depends on another.
+    A key with a null in it is rejected, and so are all rows that share a key, since nothing tells
+    which of them is right. Of the rows that collide under a ``Unique`` rule, the one with the least
+    key holds the value, whether or not it passes the other rules, so no verdict depends on another.
     """
-    judged, checks = rows, []
+    judged = mark_shared_keys(rows, key, "_shared_key")
+    checks = [*not_null(*key), Check("duplicate_key", "NOT _shared_key")]
     for position, rule in enumerate(rules):
         mark = f"_rule_{position}"
         if isinstance(rule, Unique):
@@ -142,14 +155,11 @@ def enforce(
         elif isinstance(rule, ForeignKey):
             parent_key = F.col(rule.parent_key).alias(rule.column)
             known = read_parent(rule.parent).select(parent_key, F.lit(True).alias(mark))
+            known = known.distinct()
             checks.append(require(rule.name, f"{rule.column} IS NULL OR {mark}"))
         else:
             checks.append(rule)
             continue
-        # The table's own key cannot be hot, so it needs no search for hot keys.
-        if list(rule.columns) == list(key):
-            judged = judged.join(known, list(key), "left")
-        else:
-            judged = lookup(judged, known, rule.columns, "left", skew_of=rows)
+        judged = lookup(judged, known, rule.columns, "left", skew_of=rows)
     columns = [column for column in rows.columns if column != REJECT_REASON]
     return apply_checks(judged, checks).select(*columns, REJECT_REASON)

@@ -64,3 +64,11 @@ def test_stored_rows_win_and_then_the_first_incoming(frame):
     stored = frame("key int", [(1,), (1,)])
     assert rows_of(absent_rows(incoming, stored, ["key"], "arrival")) == [(2, 2, None)]
     assert rows_of(delete_matching(incoming, stored, ["key"])) == [(2, 2, None), (3, 2, "y")]
+
+
+def test_primary_keys_are_enforced_and_parents_multiply_nothing(frame):
+    rows = frame("id int, parent int", [(1, 1), (2, 1), (2, None), (None, 1)])
+    parents = {"p": frame("id int", [(1,), (1,)])}.get
+    judged = rules.enforce(rows, ["id"], [rules.refers_to("parent", "p", "id")], parents)
+    reasons = [reason for *_, reason in rows_of(judged)]
+    assert reasons == ["missing_id", None, "duplicate_key", "duplicate_key"]
