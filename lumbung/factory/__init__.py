@@ -9,10 +9,11 @@ from lumbung.factory.materials import (
 from lumbung.factory.output import plant_monthly_growth, top_products
 from lumbung.factory.purchasing import purchase_load
 from lumbung.factory.quality import batch_inspection, defect_spikes
-from lumbung.factory.suppliers import supplier_scorecard
+from lumbung.factory.suppliers import best_material_unavailable, supplier_scorecard
 
 __all__ = [
     "batch_inspection",
+    "best_material_unavailable",
     "consistent_overuse",
     "defect_spikes",
     "material_plan",
