@@ -20,7 +20,8 @@ def append_members(warehouse: Warehouse, delivery: DataFrame, number: int) -> Da
     ``delivery`` number, the end of its membership, and a digest of its email for matching against
     other systems. The digest is a join key, not a way to anonymise.
     """
-    members = conform(delivery, RAW_SCHEMAS["anggota"], MEMBER_DEFAULTS).withColumns(
+    members = conform(delivery, RAW_SCHEMAS["anggota"], MEMBER_DEFAULTS)
+    members = members.dropDuplicates(["anggota_id"]).withColumns(
         {
             "delivery": F.lit(number),
             "email_hash": F.md5("email"),

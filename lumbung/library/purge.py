@@ -1,4 +1,4 @@
-"""Removing a branch's loans of a month, together with their fines."""
+"""The stored loans and fines: adding deliveries, and removing a branch's loans of a month."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from lumbung.functions.temporal import month_start
 from lumbung.library.tables import read_copies, read_loans
 from lumbung.operators.joins import lookup
-from lumbung.operators.maintenance import delete_matching
+from lumbung.operators.maintenance import conform, delete_matching
+from lumbung.operators.rules import accepted, apply_checks, rejected, require
 from lumbung.session import in_parallel
 from lumbung.sources.inline import among, inline_table
 from lumbung.sources.layout import Layout
+from lumbung.sources.schemas import RAW_SCHEMAS
 from lumbung.sources.scratch import materialize
-from lumbung.sources.warehouse import Release, Warehouse
+from lumbung.sources.warehouse import Release, Warehouse, quarantine
 
 LOANS, FINES = "peminjaman", "pembayaran_denda"
 # Fines lie in the month of their loan, so a purge rewrites the same few folders of both tables.
@@ -26,17 +28,48 @@ BranchMonths = Sequence[tuple[int, date]]
 DEFAULT_BRANCH_MONTHS = ((8, date(2024, 9, 1)), (7, date(2024, 6, 1)))
 
 
-def store_loans(warehouse: Warehouse, loans: DataFrame) -> Release:
-    """Publish raw loans as a loan table and a fine table."""
-    loans = loans.withColumn("bulan", month_start("tanggal_pinjam"))
-    loans = materialize(_BY_LOAN_MONTH.arrange(loans))
+def _with_month(loans: DataFrame) -> DataFrame:
+    return loans.withColumn("bulan", month_start("tanggal_pinjam"))
+
+
+def _split(loans: DataFrame) -> dict[str, DataFrame]:
+    """Cut loans that are in order already into the two tables, which need no further sort."""
     fines = loans.where(F.col("denda").isNotNull())
-    tables = {
+    return {
         LOANS: loans.drop("denda"),
         FINES: fines.select("peminjaman_id", "eksemplar_id", "anggota_id", "denda.*", "bulan"),
     }
-    # Both tables are cut from rows that are in order already.
-    return warehouse.publish(tables, Layout("bulan"))
+
+
+def store_loans(warehouse: Warehouse, loans: DataFrame) -> Release:
+    """Publish raw loans as a loan table and a fine table."""
+    loans = materialize(_BY_LOAN_MONTH.arrange(_with_month(loans)))
+    return warehouse.publish(_split(loans), Layout("bulan"))
+
+
+def append_loans(warehouse: Warehouse, delivery: DataFrame) -> Release:
+    """Add the delivered loans that are not stored yet, with their fines, in one release.
+
+    Loans without a time are quarantined, each once. Copies of a loan share its month and id, so
+    only the delivery's months and range of ids are searched.
+    """
+    loans = _with_month(conform(delivery, RAW_SCHEMAS["peminjaman"]))
+    months, low, high = loans.agg(
+        F.collect_set("bulan").cast("array<string>"), F.min("peminjaman_id"), F.max("peminjaman_id")
+    ).first()
+    with warehouse.release() as release:
+        new = loans.dropDuplicates(["peminjaman_id"])
+        for table, partitions in ((LOANS, months), (quarantine(LOANS), None)):
+            if table in release.tables:
+                known = release.read(table, partitions).select("peminjaman_id")
+                known = known.where(F.col("peminjaman_id").between(low, high))
+                new = new.join(known, "peminjaman_id", "left_anti")
+        new = apply_checks(new, [require("no_time", "tanggal_pinjam IS NOT NULL")])
+        new = materialize(_BY_LOAN_MONTH.arrange(new))
+        writes = [(*table, Layout("bulan")) for table in _split(accepted(new)).items()]
+        writes.append((quarantine(LOANS), rejected(new).drop("bulan")))
+        in_parallel(warehouse.spark, lambda write: release.append(*write), writes)
+    return release
 
 
 def purge(warehouse: Warehouse, copies: DataFrame, branch_months: BranchMonths) -> Release:
@@ -98,14 +131,16 @@ def branch_month_purge(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    branch_months: # Pairs of a branch and any day of a month.
-BranchMonths = DEFAULT_BRANCH_MONTHS,
+    branch_months: BranchMonths = DEFAULT_BRANCH_MONTHS,
 ) -> DataFrame:
-    """Store the loans and fines, purge some branch-months, and report what went and what stayed.
+    """Purge some branch-months from the stored loans, and report what went and what stayed.
 
-    Loans whose branch or month is unknown are never purged.
+    The first run stores the raw loans and fines. Later runs work on what is stored, so purged
+    rows stay away. Loans whose branch or month is unknown are never purged.
     """
     warehouse, copies = Warehouse(spark, out_dir), read_copies(spark, data_dir)
-    before = store_loans(warehouse, read_loans(spark, data_dir))
+    before = warehouse.current()
+    if LOANS not in before.tables:
+        before = store_loans(warehouse, read_loans(spark, data_dir))
     after = purge(warehouse, copies, branch_months)
     return purge_summary(before, after, copies)
