@@ -21,16 +21,16 @@ class LineBlocks:
 
     Attributes:
         window: The number of lines whose lengths are added up.
-        surge_share: The part of the page's greatest rise that another must reach, in height and
-            in volume, to count as a surge. Being relative, it suits short articles too.
+        surge: The sum at which running text begins. On a page that never reaches it, the
+            greatest sum does.
     """
 
     window: int = 3
-    surge_share: float = 0.5
+    surge: int = 80
 
     def __post_init__(self):
-        if self.window < 1 or not 0 < self.surge_share <= 1:
-            raise ValueError("window must be positive, and surge_share above 0 and at most 1")
+        if self.window < 1 or self.surge < 1:
+            raise ValueError("window and surge must be positive")
 
     def main_text(self, html: str) -> str:
         """Give the article's blocks in page order, one per line."""
@@ -41,8 +41,9 @@ class LineBlocks:
     def locate(self, lines: list[Line]) -> tuple[int, int]:
         """Find the line at which the article surges and the one at which it dives.
 
-        A *rise* is a stretch of windows whose sums are above zero. A rise with a headline and
-        text under it always surges, and what comes before it is not the article.
+        A *rise* is a stretch of windows whose sums are above zero. Of the rises that surge, the
+        article is the greatest that has a headline and text under it, or else the greatest of
+        all. A title block right before a far greater rise is joined to it.
         """
         lengths = np.array([line.length for line in lines], np.int64)
         if not lengths.any():
@@ -50,21 +51,22 @@ class LineBlocks:
         sums = np.convolve(lengths, np.ones(self.window, np.int64))
         turns = np.flatnonzero(np.diff(sums > 0, prepend=False, append=False))
         starts, ends = turns[::2], turns[1::2] - self.window + 1
-        heights, volumes = np.maximum.reduceat(sums, starts), np.add.reduceat(sums, starts)
-
-        greatest = volumes.argmax()
-        surges = np.flatnonzero(
-            (heights >= self.surge_share * heights[greatest])
-            & (volumes >= self.surge_share * volumes[greatest])
-        )
-        first, last = surges[0], surges[-1]
-        headed = np.logical_or.reduceat([line.headline for line in lines], starts)
-        titled = np.flatnonzero((headed & (ends - starts > 1))[: last + 1])
-        if len(titled):
-            first = titled[volumes[titled].argmax()]
-        elif first and headed[first - 1]:
-            first -= 1
-        return starts[first], ends[last]
+        volumes = np.add.reduceat(lengths, starts)
+        surges = np.maximum.reduceat(sums, starts) >= min(self.surge, sums.max())
+
+        headlines = np.array([line.level == 1 for line in lines])
+        headed = np.logical_or.reduceat(headlines, starts)
+        titled = surges & headed & (ends - starts > 1)
+        greatest = (volumes * surges).argmax()
+        first = last = (volumes * titled).argmax() if titled.any() else greatest
+
+        title = greatest - 1
+        if title >= 0 and headed[title] and not headed[greatest]:
+            adjoins = starts[greatest] - ends[title] == self.window
+            is_brief = ends[title] - starts[title] <= min(self.window, ends[greatest] - starts[greatest])
+            if adjoins and is_brief and 2 * volumes[title] < volumes[greatest]:
+                first, last = title, greatest
+        return starts[first] + headlines[starts[first] : ends[first]].argmax(), ends[last]
 
 
 def extract_main_text(

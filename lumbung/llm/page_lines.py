@@ -7,9 +7,10 @@ reader is forgiving: end tags may be missing or stray, and the page may break of
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 from html import unescape
-from itertools import accumulate
+from itertools import accumulate, groupby
 from typing import NamedTuple
 
 # Comments, elements whose content is not page text, declarations, and tags.
@@ -35,6 +36,9 @@ _BLOCK_TAGS = _LAYOUT_TAGS | frozenset(
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
+# Elements whose class, id or role is taken to say what they are.
+_NAMED_TAGS = _BLOCK_TAGS - {"body", "main"} | {"ins"}
+
 # Elements that end where the next of their kind begins.
 _SELF_ENDING_TAGS = frozenset("a dd dt li option p td th tr".split())
 
@@ -51,28 +55,43 @@ _FURNITURE_WORDS = frozenset(
     "toolbar topbar widget".split()
 )
 
+# Words in a class, id or role that mark a container as one piece of content.
+_CONTENT_WORDS = frozenset("article entry post story".split())
+
 # Class names that begin so describe an element's state or topic, not what it is.
 _QUALIFIERS = frozenset("category has is no tag with without".split())
 
+# Headings that open the readers' comments, in English, German, French and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"(\d+ )?((reader|user)s?'? )?(comments?|replies|responses|kommentare|commentaires|comentarios)"
+    r"( ?\(\d+\))?:?|leave a (comment|reply)",
+    re.IGNORECASE,
+)
+
 
 class Line(NamedTuple):
-    """A block's text, how many of its characters are not links, and whether it is a headline."""
+    """A block's text, how many of its characters are not links, and its level if it is a heading."""
 
     text: str
     length: int
-    headline: bool = False
+    level: int = 0
 
 
 BLANK = Line("", 0)
 
 
-@dataclass
+@dataclass(eq=False)
 class _Element:
-    """An element with its place among the text fragments, and running totals at its start."""
+    """An element, the layout element around it, and the range of text fragments that it holds.
+
+    ``piece`` is the outermost element around or at it that claims to be one piece of content.
+    The three counts are the page's running totals while it is open, and its own once it ends.
+    """
 
     tag: str
     furniture: bool
-    article: bool
+    part: "_Element | None"
+    piece: "_Element | None"
     first: int
     lines: int
     characters: int
@@ -84,67 +103,90 @@ class _Fragment(NamedTuple):
     text: str
     line: int
     linked: bool
-    headline: bool
+    level: int
+    part: _Element
 
 
 def page_lines(html: str, gap: int) -> list[Line]:
-    """Give a page's lines, with ``gap`` blank ones at each edge of a part of its layout.
-
-    Furniture is stripped with the markup. An element that holds the headline or the main part,
-    and most of the text as well, is a wrapper and no furniture, whatever its name. If the page
-    marks its articles, what lies outside them is blank, and there are no gaps inside them.
+    """Give a page's lines, with ``gap`` blank ones wherever the text moves to another part of
+    the layout. An inset, after which the text goes on where it was, causes no gap.
     """
-    page = _Outline(html)
-    furniture = [
-        element
-        for element in page.closed
-        if element.furniture
-        and not (element.landmarks and 2 * element.characters > page.characters)
-    ]
-    stripped = page.within(furniture)
-    articles = [element for element in page.closed if element.article]
-    inside = page.within(articles)
-    shown = [(i, fragment) for i, fragment in enumerate(page.fragments) if not stripped[i]]
-    prose = [(i, len(f.text.strip()), f.headline) for i, f in shown if not f.linked]
-    marked = sum(size for i, size, _ in prose if inside[i])
-    titled = any(headline and inside[i] for i, _, headline in prose)
-    if titled or 2 * marked > sum(size for _, size, _ in prose):
-        shown = [(i, fragment) for i, fragment in shown if inside[i]]
-
-    parts = [e for e in page.closed if e.tag in _LAYOUT_TAGS and e.lines > 1 or e.article]
-    part_of = page.innermost(parts, articles)
-    blocks: dict[int, list[_Fragment]] = {}
-    homes = {}
-    for i, fragment in shown:
-        blocks.setdefault(fragment.line, []).append(fragment)
-        homes[fragment.line] = part_of[i]
-
-    lines, home = [], None
-    for number, fragments in blocks.items():
+    lines, homes = [], []
+    for _, block in groupby(_Outline(html).shown(), lambda fragment: fragment.line):
+        fragments = list(block)
         if (line := _line(fragments)).text:
-            lines += [BLANK] * gap * (homes[number] != home) + [line]
-            home = homes[number]
-    return lines
+            lines.append(line)
+            homes.append(_home(fragments[0].part))
+    _set_comments_apart(lines, homes)
+
+    spaced = []
+    for line, is_continued in zip(lines, _continuations(lines, homes)):
+        spaced += [line] if is_continued else [BLANK] * gap + [line]
+    return spaced
 
 
 def _line(fragments: list[_Fragment]) -> Line:
     text = " ".join("".join(fragment.text for fragment in fragments).split())
-    headline = any(fragment.headline for fragment in fragments)
-    if headline or not any(fragment.linked for fragment in fragments):
-        return Line(text, len(text), headline)
+    level = fragments[0].level
+    if level == 1 or not any(fragment.linked for fragment in fragments):
+        return Line(text, len(text), level)
     unlinked = "".join(fragment.text for fragment in fragments if not fragment.linked)
-    return Line(text, sum(map(str.isalnum, unlinked)))
+    return Line(text, sum(map(str.isalnum, unlinked)), level)
+
+
+def _home(part: _Element) -> tuple:
+    """Name the run of text that a layout element's lines belong to.
+
+    Elements of a single line are taken as the paragraphs of the element around them.
+    """
+    if part.piece:
+        return part.piece, "all"
+    return (part.part, "wrapped") if part.lines == 1 else (part, "direct")
+
+
+def _set_comments_apart(lines: list[Line], homes: list[tuple]) -> None:
+    """Blank a heading that announces comments, and what follows it in the same run of text."""
+    closed = set()
+    for i, (line, home) in enumerate(zip(lines, homes)):
+        if line.level > 1 and _COMMENTS_HEADING.fullmatch(line.text):
+            closed.add(home)
+        if home in closed:
+            lines[i] = BLANK
+
+
+def _continuations(lines: list[Line], homes: list[tuple]) -> list[bool]:
+    """Tell for each line whether it goes on from the one before it.
+
+    A run of text bridges whatever lies between its first and last line, if that is less text
+    than its own and has no headline.
+    """
+    lengths = [0, *accumulate(line.length for line in lines)]
+    headlines = [0, *accumulate(line.level == 1 for line in lines)]
+    members: dict[tuple, list[int]] = {}
+    for i, home in enumerate(homes):
+        members.setdefault(home, []).append(i)
+
+    bridges = [0] * (len(lines) + 1)
+    for own in members.values():
+        first, end = own[0], own[-1] + 1
+        is_most = 2 * sum(lines[i].length for i in own) >= lengths[end] - lengths[first]
+        if is_most and headlines[end] - headlines[first] == sum(lines[i].level == 1 for i in own):
+            bridges[first + 1] += 1
+            bridges[end] -= 1
+    earlier = [None, *homes]
+    return [bool(n) or home == before for n, home, before in zip(accumulate(bridges), homes, earlier)]
 
 
 class _Outline:
-    """A page's text fragments, and its elements in the order in which they end."""
+    """A page's text fragments and elements."""
 
     def __init__(self, html: str):
-        self.fragments: list[_Fragment] = []
-        self.closed: list[_Element] = []
-        self.lines = self.characters = self.landmarks = 0
-        self._open: list[_Element] = []
-        self._depth: Counter[str] = Counter()
+        self._fragments: list[_Fragment] = []
+        self._closed: list[_Element] = []
+        self._open = [_Element("", False, None, None, 0, 0, 0, 0)]
+        self._parts = self._open[:]
+        self._depth = Counter([""])
+        self._lines = self._characters = self._landmarks = self._level = 0
         self._line_begun = False
 
         position = 0
@@ -156,86 +198,94 @@ class _Outline:
                 continue
             if (tag := name.lower()) in _BLOCK_TAGS:
                 self._line_begun = False
+                self._level = int(tag[1]) if tag[1:].isdigit() and not slash else 0
             if slash:
                 self._end(tag)
             elif tag not in _VOID_TAGS and (tag == "a" or not attributes.endswith("/")):
                 self._begin(tag, attributes)
         self._add_text(html[position:])
-        while self._open:
-            self._end(self._open[-1].tag)
+        self._end("")
+
+    def shown(self) -> list[_Fragment]:
+        """List the fragments outside furniture; if the page marks its articles, only theirs.
 
-    def within(self, elements: list[_Element]) -> list[int]:
+        An element that holds the headline or the main part, and most of the text as well, is a
+        wrapper and no furniture, whatever its name.
+        """
+
+        def is_wrapper(element: _Element) -> bool:
+            return element.landmarks > 0 and 2 * element.characters > self._characters
+
+        stripped = self._within(e for e in self._closed if e.furniture and not is_wrapper(e))
+        inside = self._within(e for e in self._closed if e.tag == "article")
+        shown = [fragment for fragment, gone in zip(self._fragments, stripped) if not gone]
+        marked = [f for f, gone, held in zip(self._fragments, stripped, inside) if held and not gone]
+        prose, marked_prose = (sum(len(f.text) for f in s if not f.linked) for s in (shown, marked))
+        is_titled = any(fragment.level == 1 for fragment in marked)
+        return marked if is_titled or 2 * marked_prose > prose else shown
+
+    def _within(self, elements: Iterable[_Element]) -> list[int]:
         """Count for each fragment how many of the elements hold it."""
-        steps = [0] * (len(self.fragments) + 1)
+        steps = [0] * (len(self._fragments) + 1)
         for element in elements:
             steps[element.first] += 1
             steps[element.end] -= 1
         return list(accumulate(steps))
 
-    def innermost(self, parts: list[_Element], whole: list[_Element]) -> list[int]:
-        """Number each fragment by the smallest part that holds it; ``whole`` ones have no parts."""
-        undivided = {id(element) for element in whole}
-        waiting = sorted(parts, key=lambda part: (-part.first, part.end))
-        entered: list[_Element] = []
-        numbers = []
-        for i in range(len(self.fragments)):
-            while entered and entered[-1].end <= i:
-                entered.pop()
-            while waiting and waiting[-1].first <= i:
-                part = waiting.pop()
-                if part.end > i and not (entered and id(entered[-1]) in undivided):
-                    entered.append(part)
-            numbers.append(id(entered[-1]) if entered else 0)
-        return numbers
-
     def _add_text(self, raw: str) -> None:
         if not raw or not self._line_begun and raw.isspace():
             return
-        self.lines += not self._line_begun
+        self._lines += not self._line_begun
         self._line_begun = True
-        linked, headline = self._depth["a"] > 0, self._depth["h1"] > 0
-        self.fragments.append(_Fragment(_decoded(raw), self.lines, linked, headline))
-        self.characters += len(raw.strip())
+        self._characters += len(raw.strip())
+        place = self._lines, self._depth["a"] > 0, self._level, self._parts[-1]
+        self._fragments.append(_Fragment(_decoded(raw), *place))
 
     def _begin(self, tag: str, source: str) -> None:
         if tag in _BLOCK_TAGS:
             self._end("p")
-        if tag in _SELF_ENDING_TAGS and self._open and self._open[-1].tag == tag:
+        if tag in _SELF_ENDING_TAGS and self._open[-1].tag == tag:
             self._end(tag)
         attributes = {name.lower(): v.strip("\"'") for name, v in _ATTRIBUTE.findall(source)}
-        page_header = tag == "header" and not (self._depth["article"] or self._depth["main"])
-        furniture = page_header or _is_furniture(tag, attributes)
-        article = tag == "article" or attributes.get("role") == "article"
-        totals = self.lines, self.characters, self.landmarks
-        self._open.append(_Element(tag, furniture, article, len(self.fragments), *totals))
+        words = _naming_words(attributes) if source and tag in _NAMED_TAGS else set()
+        furniture = (
+            tag in _FURNITURE_TAGS
+            or (tag == "header" and not (self._parts[-1].piece or self._depth["main"]))
+            or not words.isdisjoint(_FURNITURE_WORDS)
+            or "hidden" in attributes
+            or bool(_INVISIBLE.search(attributes.get("style", "")))
+        )
+        part, totals = self._parts[-1], (self._lines, self._characters, self._landmarks)
+        element = _Element(tag, furniture, part, part.piece, len(self._fragments), *totals)
+        self._open.append(element)
         self._depth[tag] += 1
-        self.landmarks += tag in ("h1", "main")
+        self._landmarks += tag in ("h1", "main")
+        # The sections of the main part are chapters of one text, not parts of the layout.
+        if tag in _LAYOUT_TAGS and (tag, part.tag) != ("section", "main"):
+            self._parts.append(element)
+            if tag == "article" or not words.isdisjoint(_CONTENT_WORDS):
+                element.piece = part.piece or element
 
     def _end(self, tag: str) -> None:
-        """End the innermost open element of a kind and all within it; totals become its own."""
+        """End the innermost open element of a kind, and all that are open within it."""
         remaining = self._depth[tag] - 1
         while self._depth[tag] > remaining >= 0:
             element = self._open.pop()
+            if element is self._parts[-1]:
+                self._parts.pop()
             self._depth[element.tag] -= 1
-            element.end = len(self.fragments)
-            element.lines = self.lines - element.lines
-            element.characters = self.characters - element.characters
-            element.landmarks = self.landmarks - element.landmarks
-            self.closed.append(element)
-
-
-def _is_furniture(tag: str, attributes: dict[str, str]) -> bool:
-    if tag in _FURNITURE_TAGS:
-        return True
-    if not attributes or tag in ("html", "body", "main"):
-        return False
-    if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
-        return True
+            element.end = len(self._fragments)
+            element.lines = self._lines - element.lines
+            element.characters = self._characters - element.characters
+            element.landmarks = self._landmarks - element.landmarks
+            self._closed.append(element)
+
+
+def _naming_words(attributes: dict[str, str]) -> set[str]:
+    """Split an element's classes, id and role into the words that say what it is."""
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
-    words = ([part.lower() for part in _NAME_PARTS.findall(name)] for name in names)
-    return (tag in _BLOCK_TAGS or tag == "ins") and any(
-        not _FURNITURE_WORDS.isdisjoint(parts) and parts[0] not in _QUALIFIERS for parts in words
-    )
+    split = ([word.lower() for word in _NAME_PARTS.findall(name)] for name in names)
+    return {word for words in split for word in words if words[0] not in _QUALIFIERS}
 
 
 def _decoded(raw: str) -> str:
