@@ -26,30 +26,35 @@ _CHUNKS = "digest array<bigint>, start array<int>, end array<int>, again array<b
 
 @dataclass(frozen=True)
 class Chunker:
-    """The least, usual and greatest length of a chunk, in bytes."""
+    """Where chunks end. With the defaults they have about 30 bytes.
 
-    shortest: int = 16
-    usual: int = 32
+    Attributes:
+        spacing: The hash proposes an end once in so many bytes.
+        shortest: A proposal is passed over if the one before is fewer bytes away. That it was
+            accepted is not required, so nothing further back can influence the choice.
+        longest: A chunk without a proposal is ended after so many bytes.
+    """
+
+    spacing: int = 12
+    shortest: int = 12
     longest: int = 96
 
     def __post_init__(self):
-        if not 4 <= self.shortest < self.usual <= self.longest:
-            raise ValueError("chunk lengths must satisfy 4 <= shortest < usual <= longest")
+        if self.spacing < 1 or self.longest < max(4, self.shortest):
+            raise ValueError("spacing must be positive, and longest at least 4 and shortest")
 
     def edges(self, data: bytes) -> list[int]:
         """List where chunks begin and end, from 0 to the length. No character is cut in two."""
         symbols = np.frombuffer(data, np.uint8)
         inside_character = symbols & 0xC0 == 0x80
-        chosen = gear_hashes(symbols)[:-1] <= 0xFFFF // (self.usual - self.shortest)
-        edges, last = [0], 0
-        for end in [*(np.flatnonzero(chosen & ~inside_character[1:]) + 1).tolist(), len(data)]:
-            while end - last > self.longest:
-                last += self.longest
-                last -= int(np.argmin(inside_character[last - 3 : last + 1][::-1]))
-                edges.append(last)
-            if end - last >= self.shortest:
-                edges.append(last := end)
-        return edges if last == len(data) else [*edges, len(data)]
+        proposed = (gear_hashes(symbols)[:-1] <= 0xFFFF // self.spacing) & ~inside_character[1:]
+        ends = np.flatnonzero(proposed) + 1
+        edges = [0]
+        for end in [*ends[np.diff(ends, prepend=0) >= self.shortest].tolist(), len(data)]:
+            while (limit := edges[-1] + self.longest) < end:
+                edges.append(limit - int(np.argmin(inside_character[limit - 3 : limit + 1][::-1])))
+            edges.append(end)
+        return edges if data else [0]
 
     def chunks(self, data: bytes) -> list[np.ndarray]:
         """Give the chunks' digests, starts and ends, and whether the text had each before."""
@@ -73,7 +78,7 @@ def remove_repeated_chunks(
     documents: DataFrame,
     chunker: Chunker = Chunker(),
     *,
-    min_run_bytes: int = 128,
+    min_run_bytes: int = 112,
     keep: Keep = ID_ONLY,
 ) -> DataFrame:
     """Remove runs of chunks that came before, in a document with a lower id or in the same one.

@@ -23,7 +23,7 @@ def deduplicated(rows):
                 marked.append((chunk in earlier or chunk in own, chunk))
                 own.add(chunk)
             runs = [(k, b"".join(c for _, c in run)) for k, run in groupby(marked, lambda m: m[0])]
-            yield doc_id, b"".join(run for seen, run in runs if not seen or len(run) < 128).decode()
+            yield doc_id, b"".join(run for seen, run in runs if not seen or len(run) < 112).decode()
             added |= own
         earlier |= added
 
@@ -39,7 +39,9 @@ def test_chunks_keep_their_bounds_and_whole_characters():
     for text in (prose(1, 2_000), "a" * 1_000, "x" + "😀" * 500, "é", ""):
         chunks = chunks_of(text)
         assert "".join(chunk.decode() for chunk in chunks) == text
-        assert all(16 <= len(chunk) <= 96 for chunk in chunks[:-1])
+        assert all(0 < len(chunk) <= 96 for chunk in chunks)
+        # Only the last chunk, and the rest after one that had to be cut off, may be short.
+        assert all(len(own) >= 12 or len(before) > 92 for before, own in pairwise(chunks[:-1]))
 
 
 def test_an_insertion_changes_only_the_chunks_around_it():
