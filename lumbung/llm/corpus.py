@@ -7,12 +7,6 @@ from pyspark.sql import functions as F
 
 from lumbung.sources.raw import table_path
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "pages": "page_id bigint, url string, html string",
-    "benchmark": "item_id bigint, text string",
-}
-
 # Input columns that an operator copies to its result, ahead of its own.
 Keep = Sequence[Column | str]
 ID_ONLY: Keep = ("doc_id",)
@@ -22,7 +16,11 @@ _SMALL_BYTES_PER_CORE = 4 << 20
 
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
-    """Read a corpus table, which has at least the columns listed in ``SCHEMAS``."""
+    """Read a corpus table with all its columns.
+
+    ``documents`` has at least ``doc_id``, ``text`` and ``source``; ``pages`` has ``page_id``,
+    ``url`` and ``html``; ``benchmark`` has ``item_id`` and ``text``.
+    """
     return spark.read.parquet(table_path(data_dir, table))
 
 

@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lumbung.llm.arrays import bind, covered, merge_spans, span
+from lumbung.functions.lists import bind
+from lumbung.llm.arrays import covered, merge_spans, span
 from lumbung.llm.corpus import ID_ONLY, Keep, carried, spread, whole_text
 from lumbung.operators.joins import lookup
 from lumbung.sources.scratch import materialize

@@ -22,6 +22,19 @@ from lumbung.llm.sentence_pieces import encode_documents
 from lumbung.llm.simhash import group_near_duplicates
 from lumbung.llm.suffix_dedup import remove_repeats
 
+__all__ = [
+    "benchmark_overlap",
+    "chunk_dedup",
+    "html_extraction",
+    "license_scan",
+    "lm_scores",
+    "piece_encoding",
+    "quality_rules",
+    "secret_scan",
+    "simhash_groups",
+    "suffix_dedup",
+]
+
 _BASE_SECRETS = ("assign", "access", "hex")
 _BASE_RULES = ["too_short", "repeated_words"]
 

@@ -15,7 +15,8 @@ from hashlib import sha256
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lumbung.llm.arrays import bind, gaps, merge_spans, or_empty, running_sums
+from lumbung.functions.lists import bind
+from lumbung.llm.arrays import gaps, merge_spans, or_empty, running_sums
 from lumbung.llm.corpus import ID_ONLY, Keep, carried, whole_text
 from lumbung.operators.joins import fits_broadcast, lookup
 from lumbung.sources.scratch import freeing_shuffles, materialize, materialize_counted

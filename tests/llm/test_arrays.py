@@ -3,7 +3,7 @@ from itertools import accumulate, groupby
 
 from pyspark.sql import functions as F
 
-from lumbung.llm.arrays import SPANS, covered, cut_out, merge_spans, running_sums
+from lumbung.llm.arrays import covered, cut_out, merge_spans, running_sums
 
 
 def test_running_sums_of_every_length(frame):
@@ -16,7 +16,8 @@ def test_spans_merge_and_cut_like_sets_of_positions(frame):
     chance, data = random.Random(1), "aé😀".encode() * 10
     starts = [chance.choices(range(60), k=count % 12) for count in range(100)]
     given = [[(start, start + chance.randint(1, 9)) for start in some] for some in starts]
-    rows = frame(f"spans {SPANS}", zip(given)).select(merge_spans(F.col("spans")).alias("spans"))
+    rows = frame("spans array<struct<start: int, end: int>>", zip(given))
+    rows = rows.select(merge_spans(F.col("spans")).alias("spans"))
     rows = rows.select("spans", covered("spans"), cut_out(F.lit(data), F.col("spans")))
     for spans, (merged, total, rest) in zip(given, rows.collect(), strict=True):
         hit = {at for start, end in spans for at in range(start, end)}

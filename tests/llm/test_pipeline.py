@@ -5,21 +5,13 @@ from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from lumbung.llm import queries
+from lumbung.llm.__main__ import main
 from lumbung.llm.corpus import read_corpus
 from lumbung.sources.scratch import materialize
 from tests.llm.samples import odd_rows, prose
 
 NATIVE = [queries.license_scan, queries.quality_rules, queries.secret_scan]
-OTHERS = [
-    queries.benchmark_overlap,
-    queries.chunk_dedup,
-    queries.html_extraction,
-    queries.lm_scores,
-    queries.piece_encoding,
-    queries.simhash_groups,
-    queries.suffix_dedup,
-    corpus_pipeline.run,
-]
+EVERY = [*(getattr(queries, name) for name in queries.__all__), corpus_pipeline.run]
 
 
 def test_each_stage_acts_on_what_the_last_one_kept(scattered, corpus_folder):
@@ -56,7 +48,7 @@ def test_sample(spark, sample_data, sample_rows):
     assert all(row.lossless and row.n_tokens == len(row.ids) for row in result)
 
 
-@pytest.mark.parametrize("query", NATIVE + OTHERS)
+@pytest.mark.parametrize("query", EVERY)
 def test_empty_tables_give_no_rows(spark, corpus_folder, query):
     assert query(spark, corpus_folder()).collect() == []
 
@@ -65,3 +57,8 @@ def test_empty_tables_give_no_rows(spark, corpus_folder, query):
 def test_rule_based_scans_start_no_python_worker(spark, corpus_folder, capsys, query):
     query(spark, corpus_folder(odd_rows(100))).explain()
     assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
+
+
+def test_the_command_line_writes_a_result(spark, corpus_folder, out_dir):
+    main(["html_extraction", "--data", corpus_folder(pages=[(1, "u", "<p>Hi")]), "--out", out_dir])
+    assert spark.read.parquet(out_dir).collect() == [(1, "u", "Hi", 2)]
