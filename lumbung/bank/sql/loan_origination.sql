@@ -24,7 +24,8 @@ WITH sole AS (
     LEFT JOIN approved ON approved.pinjaman_id = loan.pinjaman_id
 )
 SELECT rekening_id, loan_pos, judged.pinjaman_id, pengajuan_id, documents, collateral,
-       if(paid, row_number() OVER (PARTITION BY paid ORDER BY judged.pinjaman_id), NULL) AS entry_id,
+       if(paid, row_number() OVER (PARTITION BY paid ORDER BY judged.pinjaman_id), NULL)
+           AS entry_id,
        reject_reason
 FROM (SELECT *, reject_reason IS NULL AND status != 'DIBATALKAN' AS paid FROM judged) judged
 LEFT JOIN approved ON approved.pinjaman_id = if(reject_reason IS NULL, judged.pinjaman_id, NULL)

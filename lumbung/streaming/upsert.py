@@ -34,7 +34,8 @@ def upsert(
 
     def affected(stored: DataFrame) -> DataFrame:
         # As literals, the bounds let file statistics rule out most of the table.
-        low, high = (F.lit(seen.get[b]).cast(stored.schema[first].dataType) for b in ("low", "high"))
+        kind = stored.schema[first].dataType
+        low, high = (F.lit(seen.get[bound]).cast(kind) for bound in ("low", "high"))
         changed = changes.select(F.struct(*key).alias("_changed"))
         nearby = stored.where(F.col(first).between(low, high))
         return nearby.join(changed, F.struct(*key) == F.col("_changed"), "left_semi")

@@ -47,8 +47,9 @@ def test_deliveries_and_purges_in_turn(spark, data_folder, out_dir):
     purged = purge_loans(spark, data, out_dir, branch_months=[(1, SEPTEMBER)])
     assert counts(purged) == [(0, 0, 1), (0, 1, 0), (0, 1, 1), (0, 0, 1)]
 
-    main(["run", "plans.append_delivery", "--data", data, "--out", out_dir])
-    main(["run", "plans.purge_loans", "branch_months=1:2024-10-01", "--data", data, "--out", out_dir])
+    places = ["--data", data, "--out", out_dir]
+    main(["run", "plans.append_delivery", *places])
+    main(["run", "plans.purge_loans", "branch_months=1:2024-10-01", *places])
     tables = stored_tables(spark, out_dir)
     names = ("peminjaman", "pembayaran_denda", "peminjaman_rejects")
     assert [[row.peminjaman_id for row in tables[name]] for name in names] == [[1], [1], [3]]
