@@ -98,7 +98,8 @@ def find_contamination(
         words = split_words(text)
         return len(words), method.fingerprints(words, [min(len(words), method.window)])
 
-    items = map_rows(benchmark.select("item_id", text_bytes().alias("text")), of_item, _FINGERPRINTS)
+    items = benchmark.select("item_id", text_bytes().alias("text"))
+    items = map_rows(items, of_item, _FINGERPRINTS)
     needed = F.least("n_words", F.lit(method.window)).alias("needed")
     tests = materialize(items.select("item_id", needed, F.inline("prints")).drop("at"))
     count, lengths = tests.agg(F.count("*"), F.collect_set("needed")).first()
@@ -138,7 +139,7 @@ def _sieve(tests: DataFrame, count: int) -> np.ndarray:
 
 
 def _extended_hits(training: DataFrame, tests: DataFrame) -> DataFrame:
-    """Join the fingerprints, extend each hit, and gather per document those that are long enough."""
+    """Join the fingerprints, extend each hit, and gather the long enough ones per document."""
 
     def agreeing(side: str) -> Column:
         same = F.zip_with(side, f"item_{side}", lambda ours, theirs: ours.eqNullSafe(theirs))

@@ -51,19 +51,19 @@ class LineBlocks:
         sums = np.convolve(lengths, np.ones(self.window, np.int64))
         turns = np.flatnonzero(np.diff(sums > 0, prepend=False, append=False))
         starts, ends = turns[::2], turns[1::2] - self.window + 1
-        volumes = np.add.reduceat(lengths, starts)
+        sizes, volumes = ends - starts, np.add.reduceat(lengths, starts)
         surges = np.maximum.reduceat(sums, starts) >= min(self.surge, sums.max())
 
         headlines = np.array([line.level == 1 for line in lines])
         headed = np.logical_or.reduceat(headlines, starts)
-        titled = surges & headed & (ends - starts > 1)
+        titled = surges & headed & (sizes > 1)
         greatest = (volumes * surges).argmax()
         first = last = (volumes * titled).argmax() if titled.any() else greatest
 
         title = greatest - 1
         if title >= 0 and headed[title] and not headed[greatest]:
             adjoins = starts[greatest] - ends[title] == self.window
-            is_brief = ends[title] - starts[title] <= min(self.window, ends[greatest] - starts[greatest])
+            is_brief = sizes[title] <= min(self.window, sizes[greatest])
             if adjoins and is_brief and 2 * volumes[title] < volumes[greatest]:
                 first, last = title, greatest
         return starts[first] + headlines[starts[first] : ends[first]].argmax(), ends[last]

@@ -161,11 +161,12 @@ def _answers(requests: pa.Table) -> pa.Table:
     def lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
         return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
 
+    for_tuning = lists(fitted[ngrams[asked_as == TUNE]], sizes * (roles == TUNE))
     n_distinct = np.zeros(len(requests), np.int64)
     n_distinct[0] = np.count_nonzero(learned)
     return (
         requests.select(["order", "shard", "block", "role"])
         .append_column("counts", lists(learned[ngrams], sizes))
-        .append_column("fit_counts", lists(fitted[ngrams[asked_as == TUNE]], sizes * (roles == TUNE)))
+        .append_column("fit_counts", for_tuning)
         .append_column("n_distinct", pa.array(n_distinct))
     )

@@ -70,7 +70,7 @@ _COMMENTS_HEADING = re.compile(
 
 
 class Line(NamedTuple):
-    """A block's text, how many of its characters are not links, and its level if it is a heading."""
+    """A block's text, how many of its characters are not links, and its level as a heading."""
 
     text: str
     length: int
@@ -173,8 +173,8 @@ def _continuations(lines: list[Line], homes: list[tuple]) -> list[bool]:
         if is_most and headlines[end] - headlines[first] == sum(lines[i].level == 1 for i in own):
             bridges[first + 1] += 1
             bridges[end] -= 1
-    earlier = [None, *homes]
-    return [bool(n) or home == before for n, home, before in zip(accumulate(bridges), homes, earlier)]
+    neighbours = zip(accumulate(bridges), homes, [None, *homes])
+    return [bridged > 0 or home == before for bridged, home, before in neighbours]
 
 
 class _Outline:
@@ -218,8 +218,9 @@ class _Outline:
 
         stripped = self._within(e for e in self._closed if e.furniture and not is_wrapper(e))
         inside = self._within(e for e in self._closed if e.tag == "article")
-        shown = [fragment for fragment, gone in zip(self._fragments, stripped) if not gone]
-        marked = [f for f, gone, held in zip(self._fragments, stripped, inside) if held and not gone]
+        places = [i for i in range(len(self._fragments)) if not stripped[i]]
+        shown = [self._fragments[i] for i in places]
+        marked = [self._fragments[i] for i in places if inside[i]]
         prose, marked_prose = (sum(len(f.text) for f in s if not f.linked) for s in (shown, marked))
         is_titled = any(fragment.level == 1 for fragment in marked)
         return marked if is_titled or 2 * marked_prose > prose else shown

@@ -57,7 +57,8 @@ def test_weights_and_scores_equal_a_token_by_token_model(documents, order):
     training = [row[1] or "" for row in rows if (row[0] or 0) > 9]
     hashes = np.array([xxh64_intdigest(t.encode(), 42) for t in training], np.uint64)
     deleted = hashes.view(np.int64) % 100 < 30
-    full, fit = Counts(training, order), Counts([t for t, d in zip(training, deleted) if not d], order)
+    full = Counts(training, order)
+    fit = Counts([t for t, d in zip(training, deleted) if not d], order)
     tuning = [event for t, d in zip(training, deleted) if d for event in events(t, order)]
     weights = np.full((order, 64), 0.5) * (np.arange(64) > 0)
     for _ in range(3):
@@ -96,7 +97,7 @@ def test_unseen_text_scores_by_how_much_it_resembles_the_corpus(documents):
     random.Random(0).shuffle(shuffled)
     rows = [(-1, chatter(1_000)), (-2, " ".join(shuffled)), (-3, prose(1, len(shuffled)))]
     rows += [(n, chatter(n)) for n in range(100)]
-    scores, weights = score_documents(documents(rows), F.col("doc_id") >= 0, Interpolation(passes=1))
+    scores, weights = score_documents(documents(rows), F.col("doc_id") >= 0)
     by_id = dict(scores.select("doc_id", "score").collect())
     assert by_id[-1] > max(by_id[-2], by_id[-3]) / 2
     assert weights[2, 5] > 0.6

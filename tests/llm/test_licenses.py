@@ -34,11 +34,17 @@ CASES = {
     MIT: (["MIT"], "permissive"),
     GPL: (["GPL-3.0-or-later"], "copyleft"),
     f"{GPL}\n\n{MIT}\n{MIT}": (["GPL-3.0-or-later", "MIT"], "copyleft"),
-    "Distributed under the GNU Lesser General Public Licence v2.1.": (["LGPL-2.1-only"], "weak_copyleft"),
+    "Distributed under the GNU Lesser General Public Licence v2.1.": (
+        ["LGPL-2.1-only"],
+        "weak_copyleft",
+    ),
     "Released under the GPLv2": (["GPL-2.0-only"], "copyleft"),
     "// SPDX-License-Identifier: AGPL-3.0-or-later\nint x;": (["AGPL-3.0-or-later"], "copyleft"),
     "# SPDX-License-Identifier: MIT\nimport os": (["MIT"], "permissive"),
-    "It is subject to the terms of the Mozilla Public License, v. 2.0.": (["MPL-2.0"], "weak_copyleft"),
+    "It is subject to the terms of the Mozilla Public License, v. 2.0.": (
+        ["MPL-2.0"],
+        "weak_copyleft",
+    ),
     "Licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 License.": (
         ["CC-BY-NC-SA-4.0"],
         "noncommercial",

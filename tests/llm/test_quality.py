@@ -70,8 +70,8 @@ def test_a_bad_host_goes_whole_but_a_small_or_copied_one_does_not(documents):
     rows = [(-1, prose(-1), "spam.example"), (-2, prose(-2), None)]
     rows += [(-3, "copied junk", "good0.example")] * 500 + [(-4, f"x{n}", None) for n in range(50)]
     for host, (good, bad) in hosts.items():
-        first = len(rows)
-        rows += [(first + n, prose(first + n, 60 if n < good else 5), host) for n in range(good + bad)]
+        lengths = enumerate([60] * good + [5] * bad, len(rows))
+        rows += [(n, prose(n, words), host) for n, words in lengths]
     given = documents(rows)
     kept = drop_low_quality(given)
     assert kept.dtypes == given.dtypes
