@@ -9,7 +9,7 @@ fit. The sentencepiece library only reads the model file.
 import os
 import re
 from array import array
-from collections.abc import Callable, Hashable, Sequence
+from collections.abc import Callable, Collection, Hashable, Sequence
 from itertools import groupby, pairwise
 from math import inf
 
@@ -21,11 +21,10 @@ from sentencepiece import SentencePieceProcessor
 
 from lumbung.llm.arrays import or_empty
 from lumbung.llm.corpus import ID_ONLY, Keep, carried, spread, text_bytes
-from lumbung.llm.tasks import map_rows, to_text
+from lumbung.llm.tasks import map_rows, share, to_text
 
-# The mark that stands for a space. No piece has it after another character.
+# The mark that stands for a space.
 _MARK = "▁"
-_WORDS = re.compile(f"{_MARK}*[^{_MARK}]+|{_MARK}+")
 
 # Made-up text on which any normalisation, or other handling of spaces, shows.
 _PROBE = "  Ｆull-width ﬁne\tprint,\u00a0 12 × 3\n\x00\U00013000 "
@@ -46,11 +45,11 @@ def encode_documents(
     A null or empty text has only the start and end ids asked for. Every row gets a result,
     whether it is repeated or its id is null. An empty input gives no rows.
     """
-    model = PieceModel(model_path)
+    model = share(documents.sparkSession, PieceModel(model_path))
 
     def encode(text: bytes) -> list:
-        ids = model.encode(to_text(text), add_start, add_end)
-        return [ids, model.decode(ids.tolist())] if decode else [ids]
+        ids = model.value.encode(to_text(text), add_start, add_end)
+        return [ids, model.value.decode(ids.tolist())] if decode else [ids]
 
     texts = spread(documents).select(carried(keep), text_bytes().alias("text"))
     encoded = map_rows(texts, encode, "ids array<int>" + (", decoded string" if decode else ""))
@@ -62,12 +61,21 @@ def decode_documents(encoded: DataFrame, model_path: str, *, keep: Keep = ID_ONL
 
     Null lists and null ids stand for nothing. An id that the model lacks is an error.
     """
-    model = PieceModel(model_path)
+    model = share(encoded.sparkSession, PieceModel(model_path))
     ids = encoded.select(carried(keep), F.array_compact(or_empty("ids")).alias("ids"))
-    texts = map_rows(ids, lambda row: [model.decode(row)], "text string")
+    texts = map_rows(ids, lambda row: [model.value.decode(row)], "text string")
     return texts.select("carried.*", "text")
 
 
+def _word_pattern(pieces: Collection[str]) -> re.Pattern | None:
+    """Find a way to cut texts that cuts no piece: also between letters and other characters if
+    the pieces allow it, which leaves fewer distinct words, and otherwise only before spaces."""
+    letters = "".join(sorted({c for piece in pieces for c in piece if c.isalpha()} | {"a"}))
+    words = (f"[{letters}]+|[^{letters}{_MARK}]+", f"[^{_MARK}]+")
+    patterns = (re.compile(f"{_MARK}*(?:{word})|{_MARK}+") for word in words)
+    return next((pattern for pattern in patterns if all(map(pattern.fullmatch, pieces))), None)
+
+
 class _Memo(dict):
     """Results of a function by argument, forgotten when the arguments' lengths fill ``room``."""
 
@@ -111,16 +119,17 @@ class PieceModel:
             prefixes = (piece[:length] for length in range(len(piece) - 1, 0, -1))
             self.shorter[piece] = next(filter(self.ids.__contains__, prefixes), "")
         self.automaton.make_automaton()
-        self.word_ids = _Memo(self._encode_word, room=6_000_000)
+        self.word_ids = _Memo(self._encode_word, room=10_000_000)
         self.compatible = _Memo(self._stay_apart, room=1_000_000)
 
-        plain = all(_WORDS.fullmatch(p) and self.ids.keys() >= set(p) for p in self.ids)
-        if not (plain and self.byte_ids and self.encode(_PROBE).tolist() == library.encode(_PROBE)):
+        self.words = _word_pattern(self.ids)
+        plain = self.words and self.byte_ids and self.ids.keys() >= set("".join(self.ids))
+        if not plain or self.encode(_PROBE).tolist() != library.encode(_PROBE):
             raise ValueError(f"{path} is not a plain merge-type model with byte fallback")
 
     def encode(self, text: str, add_start: bool = False, add_end: bool = False) -> np.ndarray:
         """Give a text's ids. No piece spans two words, so each distinct word is encoded once."""
-        words = _WORDS.findall(_MARK + text.replace(" ", _MARK)) if text else []
+        words = self.words.findall(_MARK + text.replace(" ", _MARK)) if text else []
         start = array("i", [self.start_id] if add_start else [])
         end = array("i", [self.end_id] if add_end else [])
         packed = b"".join([start, *map(self.word_ids.__getitem__, words), end])

@@ -1,11 +1,13 @@
 """Running Python on each row of a task, and the hashing that such code shares."""
 
+import pickle
 from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
@@ -34,6 +36,19 @@ def map_rows(rows: DataFrame, function: Callable[[Any], Sequence], schema: str)
     return rows.mapInArrow(run, result)
 
 
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of bounded size together with its code.
+
+    Each Python worker unpacks it once and keeps it, with whatever it caches, from task to task.
+    """
+
+    class Parcel:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(Parcel())
+
+
 def to_text(data: bytes) -> str:
     """Decode UTF-8, with one replacement character for each byte that does not belong."""
     try:
