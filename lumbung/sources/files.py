@@ -45,6 +45,10 @@ class Folder:
         self._files.deleteOnExit(self._at(name))
         return f"{self.path}/{name}"
 
+    def remove(self, name: str) -> None:
+        """Remove an entry that this run has made, with all it holds."""
+        self._files.delete(self._at(name), True)
+
     def read_text(self, name: str) -> str:
         """Read a small UTF-8 file."""
         stream = self._files.open(self._at(name))

@@ -1,8 +1,9 @@
 """Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -13,6 +14,9 @@ from lumbung.sources.files import Folder
 # One scratch folder per application id.
 _scratch_folders: dict[str, str] = {}
 
+# The names of the scratch tables made so far in the innermost ``temporary_tables`` block.
+_made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
+
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -61,15 +65,29 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_FREE_SHUFFLES, before)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the scratch tables that this thread makes within it."""
+    names: list[str] = []
+    outer = _made_in_block.set(names)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer)
+        for name in names:
+            Folder(spark, scratch_folder(spark)).remove(name)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute a frame once into a scratch table and return that table.
 
     The result has no lineage, survives the loss of any executor and has a known size. Unlike a
     checkpoint it is columnar, so each later reader pays only for the columns it uses. Scratch
-    tables last until the application ends.
+    tables last until the application, or the ``temporary_tables`` block around them, ends.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/{uuid4().hex}"
+    spark, name = rows.sparkSession, uuid4().hex
+    path = f"{scratch_folder(spark)}/{name}"
+    _made_in_block.get([]).append(name)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -79,3 +97,12 @@ def materialize_counted(rows: DataFrame, where: str = "true") -> tuple[DataFrame
     seen = Observation()
     table = materialize(rows.observe(seen, F.count_if(F.expr(where)).alias("rows")))
     return table, seen.get["rows"]
+
+
+def materialize_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and free the scratch tables and shuffles on the way."""
+    with freeing_shuffles(spark), temporary_tables(spark):
+        table = materialize(build())
+        name = _made_in_block.get().pop()
+    _made_in_block.get([]).append(name)
+    return table

@@ -10,7 +10,7 @@ from lumbung.sources.catalog import analyze_table, database_for
 from lumbung.sources.exports import export_path, read_export, save_report
 from lumbung.sources.inline import inline_table
 from lumbung.sources.layout import Layout
-from lumbung.sources.scratch import materialize, shared_folder
+from lumbung.sources.scratch import materialize, materialize_only, scratch_folder, shared_folder
 from lumbung.sources.warehouse import Warehouse
 from tests.support.awkward import TEXTS
 from tests.support.comparison import rows_of
@@ -118,3 +118,14 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_only_the_last_table_of_a_step_is_kept(spark):
+    def step():
+        inner = materialize_only(spark, lambda: materialize(earlier).where("id > 0"))
+        return inner.where("id < 3")
+
+    earlier, folder = materialize(spark.range(5)), Path(scratch_folder(spark).removeprefix("file:"))
+    before = set(folder.iterdir())
+    assert rows_of(materialize_only(spark, step)) == [(1,), (2,)]
+    assert len(set(folder.iterdir()) - before) == 1 and earlier.count() == 5
