@@ -15,7 +15,7 @@ from lumbung.llm.queries import piece_model_path
 from lumbung.llm.secret_scan import redact_secrets
 from lumbung.llm.sentence_pieces import encode_documents
 from lumbung.llm.simhash import drop_near_duplicates
-from lumbung.sources.scratch import freeing_shuffles, materialize
+from lumbung.sources.scratch import materialize_only
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,9 +59,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents; each result is written as Parquet and reread."""
-    docs = read_corpus(spark, sf_dir)
-    with freeing_shuffles(spark):
-        for _, stage in STAGES:
-            docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the folder's documents.
+
+    Each result is written as Parquet, reread by the next stage, and removed when that is done.
+    """
+
+    def after(stages: list) -> DataFrame:
+        if not stages:
+            return read_corpus(spark, sf_dir)
+        *earlier, (_, stage) = stages
+        return materialize_only(spark, lambda: stage(spark, after(earlier), sf_dir))
+
+    return after(STAGES)
