@@ -4,11 +4,13 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
+from lumbung.jobs import definition_sql
 from lumbung.llm import queries
 from lumbung.llm.__main__ import main
 from lumbung.llm.corpus import read_corpus
 from lumbung.sources.scratch import materialize
 from tests.llm.samples import odd_rows, prose
+from tests.support.comparison import assert_matches_sql
 
 NATIVE = [queries.license_scan, queries.quality_rules, queries.secret_scan]
 EVERY = [*(getattr(queries, name) for name in queries.__all__), corpus_pipeline.run]
@@ -53,6 +55,12 @@ def test_empty_tables_give_no_rows(spark, corpus_folder, query):
     assert query(spark, corpus_folder()).collect() == []
 
 
+@pytest.mark.parametrize("query", list(filter(definition_sql, EVERY)))
+def test_query_matches_its_definition(spark, sample_data, query):
+    data = sample_data("sf0.001")
+    assert assert_matches_sql(query(spark, data), data, definition_sql(query)) > 0
+
+
 @pytest.mark.parametrize("query", NATIVE)
 def test_rule_based_scans_start_no_python_worker(spark, corpus_folder, capsys, query):
     query(spark, corpus_folder(odd_rows(100))).explain()
