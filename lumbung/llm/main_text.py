@@ -56,8 +56,9 @@ class LineBlocks:
 
         headlines = np.array([line.level == 1 for line in lines])
         headed = np.logical_or.reduceat(headlines, starts)
-        titled = surges & headed & (sizes > 1)
         greatest = (volumes * surges).argmax()
+        more_than_a_motto = volumes >= min(self.window * self.surge, volumes[greatest] / 4)
+        titled = surges & headed & (sizes > 1) & more_than_a_motto
         first = last = (volumes * titled).argmax() if titled.any() else greatest
 
         title = greatest - 1

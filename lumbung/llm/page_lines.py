@@ -37,7 +37,7 @@ _BLOCK_TAGS = _LAYOUT_TAGS | frozenset(
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 # Elements whose class, id or role is taken to say what they are.
-_NAMED_TAGS = _BLOCK_TAGS - {"body", "main"} | {"ins"}
+_NAMED_TAGS = _BLOCK_TAGS - set("body main h1 h2 h3 h4 h5 h6".split()) | {"ins"}
 
 # Elements that end where the next of their kind begins.
 _SELF_ENDING_TAGS = frozenset("a dd dt li option p td th tr".split())
@@ -111,12 +111,18 @@ def page_lines(html: str, gap: int) -> list[Line]:
     """Give a page's lines, with ``gap`` blank ones wherever the text moves to another part of
     the layout. An inset, after which the text goes on where it was, causes no gap.
     """
-    lines, homes = [], []
-    for _, block in groupby(_Outline(html).shown(), lambda fragment: fragment.line):
+    page, lines, homes = _Outline(html), [], []
+    for _, block in groupby(page.shown(), lambda fragment: fragment.line):
         fragments = list(block)
         if (line := _line(fragments)).text:
             lines.append(line)
-            homes.append(_home(fragments[0].part))
+            homes.append(_home(fragments[0].part, page.lines))
+
+    # Links that share a part with running text belong to it, and must not make it dive.
+    running = {home for home, line in zip(homes, lines) if line.length and home[1] == "part"}
+    for i, home in enumerate(homes):
+        if home in running and not lines[i].length:
+            lines[i] = lines[i]._replace(length=1)
     _set_comments_apart(lines, homes)
 
     spaced = []
@@ -134,14 +140,18 @@ def _line(fragments: list[_Fragment]) -> Line:
     return Line(text, sum(map(str.isalnum, unlinked)), level)
 
 
-def _home(part: _Element) -> tuple:
+def _home(part: _Element, page_lines: int) -> tuple:
     """Name the run of text that a layout element's lines belong to.
 
-    Elements of a single line are taken as the paragraphs of the element around them.
+    An element of a single line is a paragraph of the part around it. If that part is the whole
+    page, such boxed lines are kept apart from the loose ones.
     """
     if part.piece:
-        return part.piece, "all"
-    return (part.part, "wrapped") if part.lines == 1 else (part, "direct")
+        return part.piece, "part"
+    own = part
+    while part.lines == 1 and part.part:
+        part = part.part
+    return part, "part" if part.lines < page_lines else "loose" if part is own else "boxed"
 
 
 def _set_comments_apart(lines: list[Line], homes: list[tuple]) -> None:
@@ -186,7 +196,7 @@ class _Outline:
         self._open = [_Element("", False, None, None, 0, 0, 0, 0)]
         self._parts = self._open[:]
         self._depth = Counter([""])
-        self._lines = self._characters = self._landmarks = self._level = 0
+        self.lines = self._characters = self._landmarks = self._level = 0
         self._line_begun = False
 
         position = 0
@@ -236,10 +246,10 @@ class _Outline:
     def _add_text(self, raw: str) -> None:
         if not raw or not self._line_begun and raw.isspace():
             return
-        self._lines += not self._line_begun
+        self.lines += not self._line_begun
         self._line_begun = True
         self._characters += len(raw.strip())
-        place = self._lines, self._depth["a"] > 0, self._level, self._parts[-1]
+        place = self.lines, self._depth["a"] > 0, self._level, self._parts[-1]
         self._fragments.append(_Fragment(_decoded(raw), *place))
 
     def _begin(self, tag: str, source: str) -> None:
@@ -249,14 +259,16 @@ class _Outline:
             self._end(tag)
         attributes = {name.lower(): v.strip("\"'") for name, v in _ATTRIBUTE.findall(source)}
         words = _naming_words(attributes) if source and tag in _NAMED_TAGS else set()
+        is_content = tag == "article" or not words.isdisjoint(_CONTENT_WORDS)
+        in_content = is_content or self._parts[-1].piece or self._depth["main"]
         furniture = (
             tag in _FURNITURE_TAGS
-            or (tag == "header" and not (self._parts[-1].piece or self._depth["main"]))
+            or ("header" in (tag, *words) and not in_content)
             or not words.isdisjoint(_FURNITURE_WORDS)
             or "hidden" in attributes
             or bool(_INVISIBLE.search(attributes.get("style", "")))
         )
-        part, totals = self._parts[-1], (self._lines, self._characters, self._landmarks)
+        part, totals = self._parts[-1], (self.lines, self._characters, self._landmarks)
         element = _Element(tag, furniture, part, part.piece, len(self._fragments), *totals)
         self._open.append(element)
         self._depth[tag] += 1
@@ -264,7 +276,7 @@ class _Outline:
         # The sections of the main part are chapters of one text, not parts of the layout.
         if tag in _LAYOUT_TAGS and (tag, part.tag) != ("section", "main"):
             self._parts.append(element)
-            if tag == "article" or not words.isdisjoint(_CONTENT_WORDS):
+            if is_content:
                 element.piece = part.piece or element
 
     def _end(self, tag: str) -> None:
@@ -276,7 +288,7 @@ class _Outline:
                 self._parts.pop()
             self._depth[element.tag] -= 1
             element.end = len(self._fragments)
-            element.lines = self._lines - element.lines
+            element.lines = self.lines - element.lines
             element.characters = self._characters - element.characters
             element.landmarks = self._landmarks - element.landmarks
             self._closed.append(element)
