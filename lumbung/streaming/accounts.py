@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lumbung.bank import posting
 from lumbung.bank.tables import TRANSFER_IN, TRANSFER_OUT, has_type, read_accounts
 from lumbung.functions.numeric import money_sum, zero_if_null
-from lumbung.operators.joins import lookup
+from lumbung.operators.joins import fits_broadcast, lookup
 from lumbung.operators.rules import accepted, apply_checks, require
 from lumbung.sources.scratch import materialize
 from lumbung.sources.warehouse import REJECT_REASON, Release
@@ -55,6 +55,16 @@ def _unseen(release: Release, batch: DataFrame, days: list, in_range: Column) ->
     return requests.join(seen.select("transaksi_id"), "transaksi_id", "left_anti")
 
 
+def _named_accounts(accounts: DataFrame, batch: DataFrame) -> DataFrame:
+    """Narrow the account ids to those that a batch names, so that the others are not shuffled."""
+    accounts = accounts.select("rekening_id")
+    if fits_broadcast(accounts):
+        return accounts
+    named = batch.select(F.explode(F.array("rekening_id", "rekening_penerima_id"))).distinct()
+    named = materialize(named.toDF("rekening_id"))
+    return materialize(lookup(accounts, named, "rekening_id", "left_semi"))
+
+
 def _entries(requests: DataFrame, accounts: DataFrame, batch: DataFrame) -> DataFrame:
     """Give two entries per posted transfer, and one row per other request, posted or not."""
     known = accounts.select("rekening_id", F.lit(True))
@@ -78,7 +88,7 @@ def _total(direction: str) -> Column:
 
 
 def _post(release: Release, batch: DataFrame, data_dir: str) -> None:
-    accounts = read_accounts(release.spark, data_dir)
+    accounts = _named_accounts(read_accounts(release.spark, data_dir), batch)
     low, high, days, any_undated = batch.selectExpr(
         "min(transaksi_id)", "max(transaksi_id)", "collect_set(day)", "bool_or(day IS NULL)"
     ).first()
