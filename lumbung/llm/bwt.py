@@ -3,26 +3,35 @@
 The strings are read from their ends, and each pass inserts one more suffix of every string (Bauer,
 Cox, Rosone and Sciortino, "Lightweight LCP construction for next-generation sequencing datasets",
 2012). Between passes only one position per string stays in memory. The transform and the prefix
-lengths lie in two files, which a pass reads and rewrites from front to back.
+lengths lie in files, which a pass reads and rewrites from front to back.
 
 Every string ends in a marker of its own that sorts before all bytes, so a common prefix never
 runs from one string into another.
+
+A symbol is a byte together with its *phase*, its column modulo some number. With one phase this is
+the usual transform. Callers who know that matches keep their phase can ask for more: the transform
+then falls into one segment per phase, and a pass only reads one segment and rewrites the next.
 """
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from io import BytesIO
 from tempfile import TemporaryFile
 from typing import BinaryIO, NamedTuple
 
 import numpy as np
 
+# The symbols of one phase: the end marker, and then the 256 bytes.
+_ALPHABET = 257
+
 
 class Transform(NamedTuple):
     """A collection's suffixes, empty ones included, in sorted order.
 
     Attributes:
-        symbols: The byte before each suffix; arbitrary where the suffix is a whole string.
-        prefixes: How many bytes each suffix shares with the one before it, up to a limit.
+        symbols: What precedes each suffix, as ``257 * phase + 1 + byte``. A whole string is
+            preceded by its end marker, ``257 * phase``.
+        prefixes: How many symbols each suffix shares with the one before it, up to a limit.
         wholes: For each string, the position of the suffix that is all of it.
     """
 
@@ -31,62 +40,80 @@ class Transform(NamedTuple):
     wholes: np.ndarray
 
 
-def build_transform(strings: Sequence[bytes], limit: int, folder: str | None = None) -> Transform:
+class _Segment:
+    """The sorted suffixes of one phase: a file of the bytes before them, then of their prefixes."""
+
+    def __init__(self, file: BinaryIO, counter: np.dtype):
+        self._file, self._counter = file, counter
+        self.size = self.empty_suffixes = 0
+
+    def read(self) -> tuple[np.ndarray, np.ndarray]:
+        self._file.seek(0)
+        before = np.frombuffer(self._file.read(self.size), np.uint8)
+        return before, np.frombuffer(self._file.read(), self._counter)
+
+    def insert(
+        self, places: np.ndarray, before: np.ndarray, above: np.ndarray, below: np.ndarray
+    ) -> None:
+        """Merge in suffixes that are to end up at ``places``. Those that are not empty come
+        first, with the prefixes they share with their neighbours."""
+        stored = self.read()
+        self.size += len(places)
+        old = np.ones(self.size, bool)
+        old[places] = False
+        merged, prefixes = np.empty(self.size, np.uint8), np.zeros(self.size + 1, self._counter)
+        merged[old], prefixes[:-1][old] = stored
+        merged[places] = before
+        prefixes[places[: len(below)] + 1] = below
+        prefixes[places[: len(above)]] = above
+        self._file.seek(0)
+        self._file.write(merged.tobytes() + prefixes[:-1].tobytes())
+
+
+def build_transform(
+    strings: Sequence[bytes], limit: int, folder: str | None = None, phases: int = 1
+) -> Transform:
     """Transform strings that come longest first, counting common prefixes up to ``limit``.
 
-    The two files are nameless, lie in ``folder`` and vanish with the call. Without a folder they
-    are streams in memory.
+    The files are nameless, lie in ``folder`` and vanish with the call. Without a folder they are
+    streams in memory.
     """
     lengths = np.array([len(string) for string in strings])
     padded = b"".join(string.ljust(lengths[0] + 1) for string in strings)
     columns = np.frombuffer(padded, np.uint8).reshape(len(strings), -1).T.copy()
-    counter = np.min_scalar_type(limit + 1)
-
-    def new_file() -> BinaryIO:
-        return TemporaryFile(dir=folder) if folder else BytesIO()
 
-    with new_file() as symbol_file, new_file() as prefix_file:
+    with ExitStack() as stack:
+        files = (TemporaryFile(dir=folder) if folder else BytesIO() for _ in range(phases))
+        segments = [_Segment(stack.enter_context(f), np.min_scalar_type(limit + 1)) for f in files]
         newest = np.empty(0, np.intp)
         for column in range(lengths[0], -1, -1):
-            symbols, prefixes = _read(symbol_file, np.uint8), _read(prefix_file, counter)
-            places, above, below = _extend(symbols, prefixes, newest, limit)
+            source, target = segments[(column + 1) % phases], segments[column % phases]
+            places, above, below = _extend(*source.read(), newest, limit)
 
             # A shorter string joins in at the column where it ends, with its empty suffix.
-            begun = np.count_nonzero(lengths >= column)
-            places += begun
-            newest = np.concatenate([places, np.arange(len(newest), begun)])
-
-            old = np.ones(len(symbols) + begun, bool)
-            old[newest] = False
-            merged_symbols = np.empty(len(old), np.uint8)
-            merged_symbols[old] = symbols
-            merged_symbols[newest] = columns[column - 1, :begun]
-            merged_prefixes = np.zeros(len(old) + 1, counter)
-            merged_prefixes[:-1][old] = prefixes
-            merged_prefixes[places + 1] = below
-            merged_prefixes[places] = above
-            _write(symbol_file, merged_symbols)
-            _write(prefix_file, merged_prefixes[:-1])
-        return Transform(_read(symbol_file, np.uint8), _read(prefix_file, counter), newest)
-
-
-def repeated_starts(transform: Transform, length: int, offsets: int) -> np.ndarray:
-    """Tell, by string and for its first ``offsets`` positions, whether the ``length`` bytes that
-    start there also start somewhere else in the collection."""
-    symbols, prefixes, wholes = transform
-    repeated = prefixes >= length
-    repeated[:-1] |= repeated[1:]
-
-    # Sorting the transform maps each suffix to the next shorter one. Empty suffixes stay put.
-    keys = symbols.astype(np.int16)
-    keys[wholes] = -1
-    shorter = np.argsort(keys, kind="stable")
-    shorter[: len(wholes)] = np.arange(len(wholes))
-
-    found, at = np.empty((len(wholes), offsets), bool), wholes
-    for offset in range(offsets):
-        found[:, offset], at = repeated[at], shorter[at]
-    return found
+            joining = target.empty_suffixes + np.arange(np.count_nonzero(lengths == column))
+            target.empty_suffixes += len(joining)
+            newest = np.concatenate([places + target.empty_suffixes, joining])
+            target.insert(newest, columns[column - 1, : len(newest)], above, below)
+        before, prefixes = map(np.concatenate, zip(*(segment.read() for segment in segments)))
+
+    earlier_phase = np.repeat(np.roll(np.arange(phases), 1), [segment.size for segment in segments])
+    symbols = _ALPHABET * earlier_phase + 1 + before
+    symbols[newest] = _ALPHABET * (lengths % phases)
+    return Transform(symbols.astype(np.min_scalar_type(_ALPHABET * phases)), prefixes, newest)
+
+
+def prefix_classes(transform: Transform, length: int, columns: int) -> np.ndarray:
+    """Number the suffixes in the first ``columns`` of each string, so that two get the same
+    number exactly if they agree on ``length`` symbols. Past a string's end numbers are arbitrary.
+    """
+    classes = np.cumsum(transform.prefixes < length, dtype=np.int32)
+    # Sorting the transform maps each suffix to the next shorter one.
+    shorter = np.argsort(transform.symbols, kind="stable")
+    numbers, at = np.empty((columns, len(transform.wholes)), np.int32), transform.wholes
+    for column in range(columns):
+        numbers[column], at = classes[at], shorter[at]
+    return numbers.T
 
 
 def _extend(
@@ -99,30 +126,20 @@ def _extend(
     and shares one byte more than the least common prefix on the way there.
     """
     if not len(newest):
-        return newest.copy(), newest, newest
+        return newest, newest, newest
     origins = np.argsort(symbols, kind="stable")
-    is_newest = np.zeros(len(symbols), bool)
-    is_newest[newest] = True
-    places = np.flatnonzero(is_newest.take(origins))
+    ranks = np.empty(len(symbols), np.int32)
+    ranks[origins] = np.arange(len(symbols), dtype=np.int32)
 
     # From last to first, so that ``reduceat`` has nothing to scan between two suffixes' ranges.
-    places = places[np.argsort(-origins[places])]
-    around = origins.take(places[:, None] + (-1, 0, 1), mode="clip")
-    least = np.minimum.reduceat(np.pad(prefixes, (0, 1)), around.ravel() + 1).reshape(-1, 3)
-    own, neighbours = around[:, 1:2], around[:, ::2]
-    related = (symbols[neighbours] == symbols[own]) & (neighbours != own)
-    shared = np.minimum(least[:, :2] + 1, limit) * related
-
-    by_string = np.empty(len(newest), np.intp)
-    by_string[np.argsort(-newest)] = np.arange(len(newest))
-    return places[by_string], shared[by_string, 0], shared[by_string, 1]
-
-
-def _read(file: BinaryIO, dtype: np.dtype) -> np.ndarray:
-    file.seek(0)
-    return np.frombuffer(file.read(), dtype)
-
-
-def _write(file: BinaryIO, values: np.ndarray) -> None:
-    file.seek(0)
-    file.write(values.data)
+    order = np.argsort(-newest)
+    own = newest[order]
+    above, below = (origins.take(ranks[own] + step, mode="clip") for step in (-1, 1))
+    bounds = np.stack([above, own, below], axis=1).ravel() + 1
+    least = np.minimum.reduceat(np.append(prefixes, prefixes[:1]), bounds)
+
+    shared = np.empty((2, len(own)), prefixes.dtype)
+    for side, neighbour in enumerate((above, below)):
+        related = (symbols[neighbour] == symbols[own]) & (neighbour != own)
+        shared[side][order] = np.minimum(least[side::3] + 1, limit) * related
+    return ranks[newest], *shared

@@ -6,7 +6,8 @@ first cut into short *pieces* and dealt to collections by content.
 
 Each window of ``min_bytes`` has an *anchor*: its substring of a fixed length with the least hash.
 A piece is a run of windows with the same anchor. Equal windows have equal anchors, so pieces
-dealt out by anchor lose no repeat, and a piece whose anchor is unique cannot hold one.
+dealt out by anchor lose no repeat, and a piece whose anchor is unique cannot hold one. Equal
+windows also start equally far before their anchors, so the transform can keep phases apart.
 """
 
 from collections.abc import Sequence
@@ -19,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumbung.llm.arrays import bind, covered, cut_out, merge_spans, or_empty, span
-from lumbung.llm.bwt import build_transform, repeated_starts
+from lumbung.functions.lists import bind
+from lumbung.llm.arrays import covered, cut_out, merge_spans, or_empty, span
+from lumbung.llm.bwt import build_transform, prefix_classes
 from lumbung.llm.corpus import ID_ONLY, Keep, carried, row_key, spread, text_bytes
 from lumbung.llm.tasks import chain, digests, map_rows, sliding
 from lumbung.operators.joins import lookup
@@ -34,7 +36,11 @@ from lumbung.sources.scratch import (
 
 # Two 64-bit hashes that together name a piece's content.
 _PIECE = ["anchor", "digest"]
-_CUTS = "anchor array<bigint>, digest array<bigint>, at array<int>, length array<int>"
+# Where a piece lies in its text, and its anchor in the piece.
+_PLACE = ["at", "length", "lead"]
+_CUTS = ", ".join([*(f"{c} array<bigint>" for c in _PIECE), *(f"{c} array<int>" for c in _PLACE)])
+
+_PHASES = 16
 
 # A long text is hashed so many windows at a time; positions in such a slab fit in the low bits.
 _SLAB, _POSITION_BITS = 1 << 16, np.uint64((1 << 20) - 1)
@@ -44,7 +50,7 @@ def remove_repeats(
     documents: DataFrame,
     *,
     min_bytes: int = 200,
-    collection_pieces: int = 1_000,
+    collection_pieces: int = 2_000,
     keep: Keep = ID_ONLY,
 ) -> DataFrame:
     """Remove each byte inside ``min_bytes`` that also start elsewhere, in any text or its own.
@@ -82,11 +88,11 @@ def remove_repeats(
 
 
 def cut_pieces(data: bytes, window: int, anchor_length: int) -> list[np.ndarray]:
-    """Give the anchors, digests, positions and lengths of a text's pieces.
+    """Give the anchors, digests, positions, lengths and leads of a text's pieces.
 
     Every window lies in exactly one of them; of equal candidates, the leftmost is its anchor.
     """
-    slabs = [(np.empty(0, np.int64),) * 3]
+    slabs = [(np.empty(0, np.int64),) * 4]
     for offset in range(0, len(data) - window + 1, _SLAB):
         slab = np.frombuffer(data, np.uint8)[offset : offset + _SLAB + window - 1]
         hashes = sliding(slab.astype(np.uint64), anchor_length, chain)
@@ -94,11 +100,12 @@ def cut_pieces(data: bytes, window: int, anchor_length: int) -> list[np.ndarray]
         least = sliding(ranked, window - anchor_length + 1, np.minimum)
         changes = np.flatnonzero(least[1:] != least[:-1]) + 1
         edges = np.concatenate([[0], changes, [len(least)]])
-        anchors = hashes[least[edges[:-1]] & _POSITION_BITS].view(np.int64)
-        slabs.append((anchors, edges[:-1] + offset, edges[1:] + (offset + window - 1)))
-    anchors, starts, ends = map(np.concatenate, zip(*slabs))
+        chosen = (least[edges[:-1]] & _POSITION_BITS).view(np.int64)
+        bounds = edges[:-1] + offset, edges[1:] + (offset + window - 1)
+        slabs.append((hashes[chosen].view(np.int64), *bounds, chosen - edges[:-1]))
+    anchors, starts, ends, leads = map(np.concatenate, zip(*slabs))
     contents = digests([data[start:end] for start, end in zip(starts.tolist(), ends.tolist())])
-    return [anchors, contents.view(np.int64), np.int32(starts), np.int32(ends - starts)]
+    return [anchors, contents.view(np.int64), *map(np.int32, (starts, ends - starts, leads))]
 
 
 @dataclass(frozen=True)
@@ -119,11 +126,11 @@ class _Search:
         """
         anchor_length, *longer = anchor_lengths
         occurrences = self._shared_pieces(texts, anchor_length)
-        sample = F.min(F.struct("row", "at", "length")).alias("sample")
+        sample = F.min(F.struct("row", *_PLACE)).alias("sample")
         distinct = occurrences.groupBy(*_PIECE).agg(F.sum("copies").alias("copies"), sample)
         distinct = materialize(distinct.select(*_PIECE, "copies", "sample.*"))
 
-        is_crowded = f"variants > {self.collection_pieces}" if longer else "false"
+        is_crowded = f"variants > {self.collection_pieces // 2}" if longer else "false"
         variants = distinct.groupBy("anchor").agg(F.count("*").alias("variants"))
         varied, any_crowded = materialize_counted(variants.where("variants > 1"), is_crowded)
         pieces = _with_data(lookup(distinct, varied, "anchor"), texts)
@@ -143,7 +150,7 @@ class _Search:
         """Locate, without their bytes, the pieces whose anchor occurs more than once."""
         window = self.window
         cuts = map_rows(texts, lambda data: cut_pieces(data, window, anchor_length), _CUTS)
-        each = F.inline(F.arrays_zip(*_PIECE, "at", "length"))
+        each = F.inline(F.arrays_zip(*_PIECE, *_PLACE))
         pieces = materialize(cuts).select("row", "copies", each)
         counts = pieces.groupBy("anchor").agg(F.sum("copies").alias("total"))
         shared = materialize(counts.where("total > 1").select("anchor"))
@@ -155,7 +162,7 @@ class _Search:
         collections = F.lit(max(1, ceil(count / self.collection_pieces)))
         home = F.pmod(F.xxhash64("anchor"), collections).alias("collection")
         return (
-            pieces.select(home, *_PIECE, "copies", "data")
+            pieces.select(home, *_PIECE, "copies", "lead", "data")
             .groupBy("collection")
             .applyInArrow(
                 lambda collection: _collection_repeats(collection, window, folder),
@@ -180,17 +187,26 @@ def _with_data(pieces: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _collection_repeats(pieces: pa.Table, window: int, folder: str | None) -> pa.Table:
-    """List the byte spans of each piece that its repeated windows cover."""
-    lengths = np.array([len(data) for data in pieces["data"].to_pylist()])
+    """List the byte spans of each piece that its repeated windows cover.
+
+    Pieces are padded in front, so that all anchors have the same phase.
+    """
+    pads = -pieces["lead"].to_numpy() % _PHASES
+    strings = [bytes(pad) + data for pad, data in zip(pads.tolist(), pieces["data"].to_pylist())]
+    lengths = np.array([len(string) for string in strings])
     order = np.argsort(-lengths)
-    pieces, windows = pieces.take(order), lengths[order] - window + 1
+    pieces, pads, lasts = pieces.take(order), pads[order], lengths[order] - window
 
-    transform = build_transform(pieces["data"].to_pylist(), window, folder)
-    repeated = repeated_starts(transform, window, windows[0])
-    copied = np.where(pieces["copies"].to_numpy() > 1, windows, 0)
-    repeated |= np.arange(windows[0]) < copied[:, None]
+    transform = build_transform([strings[i] for i in order], window, folder, _PHASES)
+    columns = np.arange(lasts[0] + 1)
+    is_window = (pads[:, None] <= columns) & (columns <= lasts[:, None])
+    classes = prefix_classes(transform, window, len(columns))[is_window]
+    occurrences = np.bincount(classes, np.repeat(pieces["copies"].to_numpy(), lasts - pads + 1))
+    repeated = is_window.copy()
+    repeated[is_window] = occurrences[classes] > 1
 
     owners, edges = np.nonzero(np.diff(repeated, axis=1, prepend=False, append=False))
+    edges -= pads[owners]
     spans = pieces.select(_PIECE).take(owners[::2])
     spans = spans.append_column("start", pa.array(edges[::2], pa.int32()))
     return spans.append_column("end", pa.array(edges[1::2] + window - 1, pa.int32()))
@@ -199,8 +215,8 @@ def _collection_repeats(pieces: pa.Table, window: int, folder: str | None) -> pa
 def _mounted_scratch(spark: SparkSession) -> str | None:
     """Give the shared scratch folder's path, if it is on a mounted file system.
 
-    HDFS and object stores cannot rewrite a file hundreds of times a second. With those, a
-    collection's two streams, of about 300 bytes per piece each, stay in the task's memory.
+    HDFS and object stores cannot rewrite a file thousands of times a second. With those, a
+    collection's segments, about 600 bytes per piece in all, stay in the task's memory.
     """
     address = urlsplit(Folder(spark, scratch_folder(spark)).uri())
     return address.path if address.scheme == "file" else None

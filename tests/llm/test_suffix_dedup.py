@@ -1,5 +1,5 @@
 from collections import Counter
-from itertools import groupby
+from itertools import groupby, pairwise
 from os.path import commonprefix
 
 import pytest
@@ -26,15 +26,20 @@ def deduplicated(rows, window=200):
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.lists(st.sampled_from(b"\0ab\xff")).map(bytes), min_size=1), st.integers(1, 300))
-def test_the_transform_equals_sorting_all_suffixes(strings, limit):
+@given(
+    st.lists(st.lists(st.sampled_from(b"\0ab\xff")).map(bytes), min_size=1),
+    st.integers(1, 300),
+    st.sampled_from([1, 1, 2, 16]),
+)
+def test_the_transform_equals_sorting_all_suffixes(strings, limit, phases):
     strings.sort(key=len, reverse=True)
-    suffixes = sorted((s[i:], n, i) for n, s in enumerate(strings) for i in range(len(s) + 1))
-    symbols, prefixes, wholes = build_transform(strings, limit)
-    shared = [len(commonprefix([a[0], b[0]])) for a, b in zip(suffixes, suffixes[1:])]
+    spelled = [[257 * (i % phases) + 1 + b for i, b in enumerate([*s, -1])] for s in strings]
+    suffixes = sorted((s[i:], n, i) for n, s in enumerate(spelled) for i in range(len(s)))
+    symbols, prefixes, wholes = build_transform(strings, limit, phases=phases)
+    shared = [len(commonprefix([a[0][:-1], b[0][:-1]])) for a, b in pairwise(suffixes)]
     assert prefixes.tolist() == [0, *(min(length, limit) for length in shared)]
     assert [suffixes[at][1:] for at in wholes] == [(n, 0) for n in range(len(strings))]
-    assert all(symbol == strings[n][i - 1] for symbol, (_, n, i) in zip(symbols, suffixes) if i)
+    assert symbols.tolist() == [spelled[n][i - 1] for _, n, i in suffixes]
 
 
 def test_the_transform_leaves_no_files(tmp_path):
@@ -44,7 +49,7 @@ def test_the_transform_leaves_no_files(tmp_path):
 
 
 def test_odd_rows_and_the_limit(scattered, corpus_folder):
-    exact, short = (prose(n).encode("ascii", "ignore").decode()[:k] for n, k in ((1, 200), (2, 199)))
+    exact, short = (prose(n).encode("ascii", "ignore").decode()[:n] for n in (200, 199))
     texts = [f"1{exact}2", f"3{exact}4", f"1{short}2", f"3{short}4", exact[:100], exact[100:]]
     texts += ["x" * 200, "y" * 201, "ab" * 3_000, f"{prose(3)} | {prose(3)}"]
     texts += [f"{prose(4)}é", f"{prose(4)}è", prose(911, 30_000)[60_000:70_000]]
