@@ -12,6 +12,7 @@ from lumbung.sources.files import Folder
 from lumbung.sources.layout import Layout
 from lumbung.sources.raw import fingerprint, read_table, table_path
 from lumbung.sources.schemas import RAW_SCHEMAS
+from lumbung.sources.scratch import temporary_tables
 from lumbung.sources.warehouse import Release, Warehouse
 
 _log = logging.getLogger(__name__)
@@ -83,7 +84,7 @@ class Stream:
                 _log.info("%s: batch %d is published already", self.table, number)
                 return
             _log.info("%s: applying batch %d", self.table, number)
-            with warehouse.release() as release:
+            with temporary_tables(spark), warehouse.release() as release:
                 self.apply(release, batch, data_dir)
                 release.notes[note] = {"query": query, "batch": number}
 
