@@ -13,7 +13,6 @@ windows also start equally far before their anchors, so the transform can keep p
 from collections.abc import Sequence
 from dataclasses import dataclass
 from math import ceil
-from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
@@ -218,5 +217,5 @@ def _mounted_scratch(spark: SparkSession) -> str | None:
     HDFS and object stores cannot rewrite a file thousands of times a second. With those, a
     collection's segments, about 600 bytes per piece in all, stay in the task's memory.
     """
-    address = urlsplit(Folder(spark, scratch_folder(spark)).uri())
-    return address.path if address.scheme == "file" else None
+    scheme, _, path = Folder(spark, scratch_folder(spark)).uri().partition(":")
+    return path if scheme == "file" else None
