@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lumbung.llm.arrays import merge_spans, or_empty, span
 from lumbung.llm.corpus import ID_ONLY, Keep, carried, row_key, spread, text_bytes
+from lumbung.llm.sieve import MAX_WORDS, sieve_words, sparse_lookup
 from lumbung.llm.tasks import chain, digests, map_rows, sliding
 from lumbung.operators.joins import lookup
 from lumbung.sources.scratch import materialize
@@ -25,9 +26,6 @@ _FOLD = bytes(b if b > 0x7F or chr(b).isalnum() else 0x20 for b in range(256)).l
 _FINGERPRINTS = """n_words bigint, prints array<struct<
     hash: bigint, at: int, before: array<binary>, onward: array<binary>>>"""
 
-# Bounds the broadcast sieve at 16 MB. A fuller sieve only lets more fingerprints reach the join.
-_MAX_SIEVE_WORDS = 1 << 21
-
 
 @dataclass(frozen=True)
 class Winnowing:
@@ -125,15 +123,13 @@ def drop_contaminated(
     found = find_contamination(documents, benchmark, method, keep=[row_key()])
     tainted = materialize(found.where(F.size("spans") > 0).select("row").distinct())
     keyed = documents.select(row_key(), F.struct("*").alias("document"))
-    return lookup(keyed, tainted, "row", "left_anti").select("document.*")
+    return sparse_lookup(keyed, tainted, "row", "left_anti").select("document.*")
 
 
 def _sieve(tests: DataFrame, count: int) -> np.ndarray:
     """Set one bit per benchmark fingerprint, so that tasks can hold back those that cannot hit."""
-    sieve = np.zeros(min(64 * count + 1, _MAX_SIEVE_WORDS), np.int64)
-    word = F.pmod(F.shiftright("hash", 6), F.lit(len(sieve))).alias("word")
-    bits = F.expr("bit_or(shiftleft(1L, int(hash & 63))) AS bits")
-    filled = tests.groupBy(word).agg(bits).toArrow()
+    sieve = np.zeros(min(64 * count + 1, MAX_WORDS), np.int64)
+    filled = sieve_words(tests, len(sieve)).toArrow()
     sieve[filled["word"].to_numpy()] = filled["bits"].to_numpy()
     return sieve
 

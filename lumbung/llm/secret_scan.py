@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from lumbung.functions.lists import bind
 from lumbung.llm.arrays import gaps, merge_spans, or_empty, running_sums
 from lumbung.llm.corpus import ID_ONLY, Keep, carried, whole_text
-from lumbung.operators.joins import fits_broadcast, lookup
+from lumbung.llm.sieve import sparse_lookup
+from lumbung.operators.joins import fits_broadcast
 from lumbung.sources.scratch import freeing_shuffles, materialize, materialize_counted
 from lumbung.sources.warehouse import Warehouse
 
@@ -89,7 +90,7 @@ def scan_secrets(
     with freeing_shuffles(versions.sparkSession):
         ledger = update_ledger(blobs, Warehouse(versions.sparkSession, ledger_dir), rules)
         findings = materialize(_current_findings(ledger, rules))
-    paths = lookup(versions.select(carried(keep), address), findings, "blob", "left")
+    paths = sparse_lookup(versions.select(carried(keep), address), findings, "blob", "left")
     return paths.select("carried.*", "blob", or_empty("findings").alias("findings"))
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from lumbung.llm.corpus import row_key, spread, text_bytes
+from lumbung.llm.sieve import sparse_lookup
 from lumbung.llm.tasks import map_rows
 from lumbung.operators.graphs import connected_components
 from lumbung.operators.joins import lookup
@@ -54,11 +55,21 @@ def drop_near_duplicates(
 
     It is the row with the least id, null ids coming last. A hash of the row breaks ties.
     """
-    first = F.min(F.struct(F.isnull("row.doc_id"), "row"))["row"].alias("row")
-    staying = _grouped(documents, shingle_words, max_distance).groupBy("group").agg(first)
-    one_copy = F.min_by("document", F.xxhash64(F.to_json("document"))).alias("document")
-    distinct = documents.select(row_key(), F.struct("*").alias("document")).groupBy("row")
-    return distinct.agg(one_copy).join(staying, "row", "left_semi").select("document.*")
+    members = _grouped(documents, shingle_words, max_distance).groupBy("group", "row").count()
+    first = F.min(F.struct(F.isnull("row.doc_id"), "row"))["row"].alias("first")
+    shared = members.groupBy("group").agg(first, F.sum("count").alias("size")).where("size > 1")
+    verdicts = lookup(members, materialize(shared), "group").where("row != first OR count > 1")
+    surplus, any_repeated = materialize_counted(
+        verdicts.selectExpr("row", "row = first AS one_stays"), "one_stays"
+    )
+
+    keyed = documents.select(row_key(), F.struct("*").alias("document"))
+    kept = sparse_lookup(keyed, surplus, "row", "left_anti")
+    if any_repeated:
+        repeated = sparse_lookup(keyed, surplus.where("one_stays"), "row", "left_semi")
+        one_copy = F.min_by("document", F.xxhash64(F.to_json("document")))
+        kept = kept.union(repeated.groupBy("row").agg(one_copy))
+    return kept.select("document.*")
 
 
 def fingerprint(text: bytes, shingle_words: int = 3) -> int:
