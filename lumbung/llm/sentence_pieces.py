@@ -10,6 +10,7 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Collection, Hashable, Sequence
+from functools import partial
 from itertools import groupby, pairwise
 from math import inf
 
@@ -23,7 +24,7 @@ from lumbung.llm.arrays import or_empty
 from lumbung.llm.corpus import ID_ONLY, Keep, carried, spread, text_bytes
 from lumbung.llm.tasks import map_rows, share, to_text
 
-# The mark that stands for a space.
+# In a model, and therefore in any text it is given, this mark stands for a space.
 _MARK = "▁"
 
 # Made-up text on which any normalisation, or other handling of spaces, shows.
@@ -67,30 +68,6 @@ def decode_documents(encoded: DataFrame, model_path: str, *, keep: Keep = ID_ONL
     return texts.select("carried.*", "text")
 
 
-def _word_pattern(pieces: Collection[str]) -> re.Pattern | None:
-    """Find a way to cut texts that cuts no piece: also between letters and other characters if
-    the pieces allow it, which leaves fewer distinct words, and otherwise only before spaces."""
-    letters = "".join(sorted({c for piece in pieces for c in piece if c.isalpha()} | {"a"}))
-    words = (f"[{letters}]+|[^{letters}{_MARK}]+", f"[^{_MARK}]+")
-    patterns = (re.compile(f"{_MARK}*(?:{word})|{_MARK}+") for word in words)
-    return next((pattern for pattern in patterns if all(map(pattern.fullmatch, pieces))), None)
-
-
-class _Memo(dict):
-    """Results of a function by argument, forgotten when the arguments' lengths fill ``room``."""
-
-    def __init__(self, function: Callable, room: int):
-        self.function, self.room, self.used = function, room, 0
-
-    def __missing__(self, key: Hashable):
-        if self.used > self.room:
-            self.clear()
-            self.used = 0
-        self.used += len(key)
-        result = self[key] = self.function(key)
-        return result
-
-
 class PieceModel:
     """A merge-type model with byte fallback that keeps text as it is, but for a leading space.
 
@@ -99,61 +76,78 @@ class PieceModel:
 
     def __init__(self, path: str):
         library = SentencePieceProcessor(model_file=os.fspath(path))
-        self.start_id, self.end_id = library.bos_id(), library.eos_id()
-        self.ids, self.scores, self.byte_ids, self.surfaces = {}, {}, {}, {}
-        self.control_ids = set(filter(library.is_control, range(len(library))))
+        self._start_id, self._end_id = library.bos_id(), library.eos_id()
+        self._control_ids = set(filter(library.is_control, range(len(library))))
+        self._surfaces, ids, byte_ids = {}, {}, {}
         for number, piece in enumerate(library.id_to_piece(list(range(len(library))))):
             if library.is_byte(number):
-                self.surfaces[number] = bytes.fromhex(piece[3:5])
-                self.byte_ids[self.surfaces[number][0]] = number
+                self._surfaces[number] = bytes.fromhex(piece[3:5])
+                byte_ids[self._surfaces[number][0]] = number
             elif library.is_unknown(number):
-                self.surfaces[number] = library.decode([number]).encode()
-            elif number not in self.control_ids:
-                self.surfaces[number] = piece.replace(_MARK, " ").encode()
-                self.ids[piece], self.scores[piece] = number, library.get_score(number)
-        self.marked_ids = {number for piece, number in self.ids.items() if piece[0] == _MARK}
-
-        self.automaton, self.shorter = ahocorasick.Automaton(), {}
-        for piece in self.ids:
-            self.automaton.add_word(piece, piece)
-            prefixes = (piece[:length] for length in range(len(piece) - 1, 0, -1))
-            self.shorter[piece] = next(filter(self.ids.__contains__, prefixes), "")
-        self.automaton.make_automaton()
-        self.word_ids = _Memo(self._encode_word, room=10_000_000)
-        self.compatible = _Memo(self._stay_apart, room=1_000_000)
-
-        self.words = _word_pattern(self.ids)
-        plain = self.words and self.byte_ids and self.ids.keys() >= set("".join(self.ids))
+                self._surfaces[number] = library.decode([number]).encode()
+            elif number not in self._control_ids:
+                spelled = piece.replace(_MARK, " ")
+                self._surfaces[number], ids[spelled] = spelled.encode(), number
+        self._spaced_ids = {number for piece, number in ids.items() if piece[0] == " "}
+
+        scores = {piece: library.get_score(number) for piece, number in ids.items()}
+        self._word_ids = _Memo(_Backtracker(ids, byte_ids, scores).encode, room=6_000_000)
+        self._words = _word_pattern(ids)
+        plain = self._words and byte_ids and ids.keys() >= set("".join(ids))
         if not plain or self.encode(_PROBE).tolist() != library.encode(_PROBE):
             raise ValueError(f"{path} is not a plain merge-type model with byte fallback")
 
     def encode(self, text: str, add_start: bool = False, add_end: bool = False) -> np.ndarray:
-        """Give a text's ids. No piece spans two words, so each distinct word is encoded once."""
-        words = self.words.findall(_MARK + text.replace(" ", _MARK)) if text else []
-        start = array("i", [self.start_id] if add_start else [])
-        end = array("i", [self.end_id] if add_end else [])
-        packed = b"".join([start, *map(self.word_ids.__getitem__, words), end])
+        """Give a text's ids. No piece spans two words, so a word's ids can be remembered."""
+        words = self._words.findall(" " + text.replace(_MARK, " ")) if text else []
+        start = array("i", [self._start_id] if add_start else [])
+        end = array("i", [self._end_id] if add_end else [])
+        packed = b"".join([start, *map(self._word_ids.__getitem__, words), end])
         return np.frombuffer(packed, np.int32)
 
     def decode(self, ids: Sequence[int]) -> str:
         """Give the text of some ids, without the space that encoding puts in front."""
-        is_control = self.control_ids.__contains__
+        is_control = self._control_ids.__contains__
         text = "".join(
-            to_text(b"".join(map(self.surfaces.__getitem__, run)))
+            to_text(b"".join(map(self._surfaces.__getitem__, run)))
             for control, run in groupby(ids, is_control)
             if not control
         )
         first = next((number for number in ids if not is_control(number)), None)
-        return text[1:] if first in self.marked_ids else text
+        return text[1:] if first in self._spaced_ids else text
+
+
+class _Backtracker:
+    """Finds a word's pieces without replaying its merges."""
+
+    def __init__(self, ids: dict[str, int], byte_ids: dict[int, int], scores: dict[str, float]):
+        self._ids, self._byte_ids = ids, byte_ids
+        self._compatible = _Memo(partial(_stay_apart, scores), room=600_000)
+        self._automaton, self._shorter = ahocorasick.Automaton(), {}
+        for piece in ids:
+            self._automaton.add_word(piece, piece)
+            prefixes = (piece[:length] for length in range(len(piece) - 1, 0, -1))
+            self._shorter[piece] = next(filter(ids.__contains__, prefixes), "")
+        self._automaton.make_automaton()
+
+    def encode(self, word: str) -> bytes:
+        """Give a word's ids as packed 32-bit integers."""
+        ids = array("i")
+        for piece in self._split(word):
+            if piece in self._ids:
+                ids.append(self._ids[piece])
+            else:
+                ids.extend(self._byte_ids[byte] for byte in piece.encode())
+        return ids.tobytes()
 
-    def split(self, word: str) -> list[str]:
+    def _split(self, word: str) -> list[str]:
         """Cut a word into pieces; a character that the model lacks is a piece of its own.
 
         A prefix has only one valid encoding, so a position from which the search has once had
         to retreat is marked in a bit field and never tried again.
         """
         longest = list(word)
-        for last, piece in self.automaton.iter(word):
+        for last, piece in self._automaton.iter(word):
             longest[last + 1 - len(piece)] = piece
 
         failed = bytearray(len(word) // 8 + 1)
@@ -164,31 +158,50 @@ class PieceModel:
                 failed[position >> 3] |= 1 << (position & 7)
                 candidate = pieces.pop()
                 position -= len(candidate)
-            elif failed[end >> 3] >> (end & 7) & 1 or not self.compatible[pieces[-1], candidate]:
-                candidate = self.shorter.get(candidate, "")
+            elif failed[end >> 3] >> (end & 7) & 1 or not self._compatible[pieces[-1], candidate]:
+                candidate = self._shorter.get(candidate, "")
             elif end < len(word):
                 pieces.append(candidate)
                 position, candidate = end, longest[end]
             else:
                 return [*pieces[1:], candidate]
 
-    def _stay_apart(self, pair: tuple[str, str]) -> bool:
-        """Merge two pieces' characters afresh, best score first and then leftmost, and tell if
-        the same pieces come out. The first is empty at the start of a word."""
-        parts = list(pair[0] + pair[1])
-        while len(parts) > 1:
-            scores = [self.scores.get(left + right, -inf) for left, right in pairwise(parts)]
-            if (best := max(scores)) == -inf:
-                break
-            at = scores.index(best)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == [piece for piece in pair if piece]
-
-    def _encode_word(self, word: str) -> bytes:
-        ids = array("i")
-        for piece in self.split(word):
-            if piece in self.ids:
-                ids.append(self.ids[piece])
-            else:
-                ids.extend(self.byte_ids[byte] for byte in piece.encode())
-        return ids.tobytes()
+
+def _stay_apart(scores: dict[str, float], pair: tuple[str, str]) -> bool:
+    """Merge two pieces' characters afresh, best score first and then leftmost, and tell if the
+    same pieces come out. The first is empty at the start of a word."""
+    parts = list(pair[0] + pair[1])
+    while len(parts) > 1:
+        merges = [scores.get(left + right, -inf) for left, right in pairwise(parts)]
+        if (best := max(merges)) == -inf:
+            break
+        at = merges.index(best)
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return parts == [piece for piece in pair if piece]
+
+
+def _word_pattern(pieces: Collection[str]) -> re.Pattern | None:
+    """Find a way to cut texts that cuts no piece: also between letters and other characters if
+    the pieces allow it, which leaves fewer distinct words, and otherwise only before spaces."""
+    letters = "".join(sorted({c for piece in pieces for c in piece if c.isalpha()} | {"a"}))
+    words = (f"[{letters}]+|[^ {letters}]+", "[^ ]+")
+    patterns = (re.compile(f" *(?:{word})| +") for word in words)
+    return next((pattern for pattern in patterns if all(map(pattern.fullmatch, pieces))), None)
+
+
+class _Memo(dict):
+    """Results of a function by argument, for as long as the arguments' lengths fit in ``room``.
+
+    When they no longer do, the newer half is forgotten, as frequent arguments tend to come early.
+    """
+
+    def __init__(self, function: Callable, room: int):
+        self.function, self.room, self.used = function, room, 0
+
+    def __missing__(self, key: Hashable):
+        if self.used > self.room:
+            while 2 * self.used > self.room:
+                self.used -= len(self.popitem()[0])
+        self.used += len(key)
+        result = self[key] = self.function(key)
+        return result
