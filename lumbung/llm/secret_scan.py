@@ -80,7 +80,8 @@ def scan_secrets(
 
     Returns ``keep``, the ``blob`` address and ``findings``: structs of ``kind``, ``start`` and
     exclusive ``end`` in code points, ordered by start and then as the rules are listed. Matches
-    are leftmost and do not overlap within a kind. Without ``ledger_dir`` a new ledger is begun.
+    are leftmost and do not overlap within a kind. Without ``ledger_dir`` a new ledger is begun
+    under ``spark.checkpoint.dir``.
 
     A null text is the empty blob, which has no findings. Every row gets a result, whether it is
     repeated or its id is null. An empty input gives no rows.
