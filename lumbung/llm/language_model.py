@@ -23,7 +23,7 @@ from pyspark.sql.types import StructField, StructType
 
 from lumbung.llm.corpus import ID_ONLY, Keep, carried, spread, text_bytes, whole_text
 from lumbung.llm.ngram_counts import FIT, SCORE_ONLY, TUNE, Block, count_ngrams, pack_blocks
-from lumbung.sources.scratch import freeing_shuffles, materialize
+from lumbung.sources.scratch import freeing_shuffles, materialize, temporary_tables
 
 _BUCKETS = 64
 _SCORES = "n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
@@ -111,7 +111,8 @@ def score_documents(
             lambda block, counts: _tuning_events(block, counts, model.order, fitted),
             ", ".join(f"bucket{n} int, estimate{n} double" for n in range(model.order)),
         )
-        weights = learn_weights(materialize(events), 1 / slots, model)
+        with temporary_tables(documents.sparkSession):
+            weights = learn_weights(materialize(events), 1 / slots, model)
 
     members = StructField("carried", blocks.schema["carried"].dataType.elementType)
     scores = _per_block(
