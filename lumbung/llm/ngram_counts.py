@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from lumbung.llm.packing import pack, pack_counts, unpack, unpack_counts
 from lumbung.llm.tasks import chain, digests
 from lumbung.sources.scratch import materialize
 
@@ -28,9 +29,9 @@ from lumbung.sources.scratch import materialize
 FIT, TUNE, SCORE_ONLY = range(3)
 
 _BLOCKS = "role int, n_tokens bigint, lengths array<int>, vocabulary binary, tokens binary"
-_REQUESTS = "order int, shard int, block bigint, role int, keys array<bigint>, counts array<int>"
+_REQUESTS = "order int, shard int, block bigint, role int, keys binary, counts binary"
 _ANSWERS = """order int, shard int, block bigint, role int,
-    counts array<bigint>, fit_counts array<bigint>, n_distinct bigint"""
+    counts binary, fit_counts binary, n_distinct bigint"""
 
 
 def pack_blocks(documents: DataFrame, block_bytes: int) -> DataFrame:
@@ -39,7 +40,7 @@ def pack_blocks(documents: DataFrame, block_bytes: int) -> DataFrame:
     Tokens are a text's words, with A to Z lower-cased, and then an end token.
     """
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, roles = pc.binary_length(batch["text"]).to_numpy(), batch["role"].to_numpy()
             for role in np.unique(roles):
@@ -49,7 +50,7 @@ def pack_blocks(documents: DataFrame, block_bytes: int) -> DataFrame:
                     yield _block(batch.take(members), role)
 
     members = ArrayType(documents.schema["carried"].dataType)
-    blocks = documents.mapInArrow(pack, StructType.fromDDL(_BLOCKS).add("carried", members))
+    blocks = documents.mapInArrow(to_blocks, StructType.fromDDL(_BLOCKS).add("carried", members))
     return materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
 
 
@@ -101,7 +102,7 @@ class Block:
         """For n from 1 to ``order``, spread the shards' answers over the block's tokens."""
         for n, keys in self.ngrams(order):
             parts = answers.filter(pc.field("order") == n).sort_by("shard")
-            totals = pc.list_flatten(parts[column]).to_numpy()
+            totals = unpack_counts(parts[column])
             yield totals[np.unique(keys, return_inverse=True)[1]]
 
 
@@ -138,35 +139,31 @@ def _requests(
                 due = keys[(homes >= served.start) & (homes < served.stop)]
                 keys, counts = np.unique(due, return_counts=True)
                 homes, sizes = np.unique(shard_of(keys), return_counts=True)
-                offsets = pa.array(np.cumsum([0, *sizes]), pa.int32())
                 yield pa.record_batch(
                     {
                         "order": np.full(len(homes), n, np.int32),
                         "shard": homes.astype(np.int32),
                         "block": pa.repeat(batch["block"][row], len(homes)),
                         "role": pa.repeat(batch["role"][row], len(homes)),
-                        "keys": pa.ListArray.from_arrays(offsets, keys.view(np.int64)),
-                        "counts": pa.ListArray.from_arrays(offsets, counts.astype(np.int32)),
+                        "keys": pack(keys, sizes),
+                        "counts": pack_counts(counts, sizes),
                     }
                 )
 
 
 def _answers(requests: pa.Table) -> pa.Table:
-    sizes, roles = pc.list_value_length(requests["keys"]).to_numpy(), requests["role"].to_numpy()
-    ngrams = np.unique(pc.list_flatten(requests["keys"]).to_numpy(), return_inverse=True)[1]
-    counts, asked_as = pc.list_flatten(requests["counts"]).to_numpy(), np.repeat(roles, sizes)
+    sizes, roles = pc.binary_length(requests["keys"]).to_numpy() // 8, requests["role"].to_numpy()
+    ngrams = np.unique(unpack(requests["keys"], np.uint64), return_inverse=True)[1]
+    counts, asked_as = unpack_counts(requests["counts"]), np.repeat(roles, sizes)
     learned = np.bincount(ngrams, counts * (asked_as != SCORE_ONLY)).astype(np.int64)
     fitted = np.bincount(ngrams, counts * (asked_as == FIT)).astype(np.int64)
 
-    def lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
-        return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
-
-    for_tuning = lists(fitted[ngrams[asked_as == TUNE]], sizes * (roles == TUNE))
+    for_tuning = pack_counts(fitted[ngrams[asked_as == TUNE]], sizes * (roles == TUNE))
     n_distinct = np.zeros(len(requests), np.int64)
     n_distinct[0] = np.count_nonzero(learned)
     return (
         requests.select(["order", "shard", "block", "role"])
-        .append_column("counts", lists(learned[ngrams], sizes))
+        .append_column("counts", pack_counts(learned[ngrams], sizes))
         .append_column("fit_counts", for_tuning)
         .append_column("n_distinct", pa.array(n_distinct))
     )
