@@ -21,13 +21,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from lumbung.llm.packing import pack, pack_counts, unpack, unpack_counts
-from lumbung.llm.tasks import chain, digests
+from lumbung.llm.tasks import chain
+from lumbung.llm.word_hashes import hash_words, number_hashes
 from lumbung.sources.scratch import materialize
 
 # What a document is used for. All are scored; the first two are also counted. While mixture
 # weights are learned, the TUNE documents are deleted from the counts.
 FIT, TUNE, SCORE_ONLY = range(3)
 
+# Stands among the hashes of words for the end of a text.
+_END = np.uint64(0x9E3779B97F4A7C15)
+
 _BLOCKS = "role int, n_tokens bigint, lengths array<int>, vocabulary binary, tokens binary"
 _REQUESTS = "order int, shard int, block bigint, role int, keys binary, counts binary"
 _ANSWERS = """order int, shard int, block bigint, role int,
@@ -55,18 +59,17 @@ def pack_blocks(documents: DataFrame, block_bytes: int) -> DataFrame:
 
 
 def _block(documents: pa.RecordBatch, role: int) -> pa.RecordBatch:
-    # No word is empty, so the empty string serves as the end token.
-    texts = [digests([*text.lower().split(), b""]) for text in documents["text"].to_pylist()]
-    encoded = pa.array(np.concatenate(texts)).dictionary_encode()
-    byte_planes = encoded.indices.to_numpy().view(np.uint8).reshape(-1, 4).T
+    words, n_words = hash_words(documents["text"].to_pylist())
+    vocabulary, places = number_hashes(np.insert(words, np.cumsum(n_words), _END))
+    byte_planes = np.ascontiguousarray(places.view(np.uint8).reshape(-1, 4).T)
     return pa.record_batch(
         {
             "role": pa.array([role], pa.int32()),
-            "n_tokens": [len(encoded)],
-            "lengths": pa.array([list(map(len, texts))], pa.list_(pa.int32())),
-            "vocabulary": [encoded.dictionary.to_numpy().tobytes()],
+            "n_tokens": [len(places)],
+            "lengths": pa.array([(n_words + 1).tolist()], pa.list_(pa.int32())),
+            "vocabulary": [vocabulary.tobytes()],
             "tokens": [zstandard.compress(byte_planes.tobytes(), 1)],
-            "carried": pa.ListArray.from_arrays([0, len(texts)], documents["carried"]),
+            "carried": pa.ListArray.from_arrays([0, len(documents)], documents["carried"]),
         }
     )
 
@@ -78,8 +81,8 @@ class Block:
         self.lengths = blocks["lengths"][row].values.to_numpy()
         self.starts = np.cumsum(self.lengths) - self.lengths
         planes = np.frombuffer(zstandard.decompress(blocks["tokens"][row].as_py()), np.uint8)
-        indices = np.stack(np.split(planes, 4), axis=1).view(np.int32).ravel()
-        self.tokens = np.frombuffer(blocks["vocabulary"][row].as_py(), np.uint64).take(indices)
+        self.places = np.stack(np.split(planes, 4), axis=1).view(np.int32).ravel()
+        self.tokens = np.frombuffer(blocks["vocabulary"][row].as_py(), np.uint64).take(self.places)
 
     def previous(self, values: np.ndarray, at_start: int) -> np.ndarray:
         """Give each token the value of the one before it, and a document's first ``at_start``."""
@@ -103,7 +106,7 @@ class Block:
         for n, keys in self.ngrams(order):
             parts = answers.filter(pc.field("order") == n).sort_by("shard")
             totals = unpack_counts(parts[column])
-            yield totals[np.unique(keys, return_inverse=True)[1]]
+            yield totals.take(self.places if n == 1 else number_hashes(keys)[1])
 
 
 def count_ngrams(
@@ -129,16 +132,15 @@ def count_ngrams(
 def _requests(
     batches: Iterator[pa.RecordBatch], order: int, shards: int, served: range
 ) -> Iterator[pa.RecordBatch]:
-    def shard_of(keys: np.ndarray) -> np.ndarray:
-        return (keys >> 32) * shards >> 32
-
+    firsts = np.array([(shard << 64) // shards for shard in served], np.uint64)
+    last = np.uint64((served.stop << 64) // shards - 1)
     for batch in batches:
         for row in range(batch.num_rows):
             for n, keys in Block(batch, row).ngrams(order):
-                homes = shard_of(keys)
-                due = keys[(homes >= served.start) & (homes < served.stop)]
+                due = keys.compress((keys >= firsts[0]) & (keys <= last))
                 keys, counts = np.unique(due, return_counts=True)
-                homes, sizes = np.unique(shard_of(keys), return_counts=True)
+                sizes = np.diff(keys.searchsorted(firsts), append=len(keys))
+                homes, sizes = served.start + np.flatnonzero(sizes), sizes[sizes > 0]
                 yield pa.record_batch(
                     {
                         "order": np.full(len(homes), n, np.int32),
@@ -153,7 +155,7 @@ def _requests(
 
 def _answers(requests: pa.Table) -> pa.Table:
     sizes, roles = pc.binary_length(requests["keys"]).to_numpy() // 8, requests["role"].to_numpy()
-    ngrams = np.unique(unpack(requests["keys"], np.uint64), return_inverse=True)[1]
+    ngrams = number_hashes(unpack(requests["keys"], np.uint64))[1].astype(np.intp)
     counts, asked_as = unpack_counts(requests["counts"]), np.repeat(roles, sizes)
     learned = np.bincount(ngrams, counts * (asked_as != SCORE_ONLY)).astype(np.int64)
     fitted = np.bincount(ngrams, counts * (asked_as == FIT)).astype(np.int64)
@@ -163,7 +165,7 @@ def _answers(requests: pa.Table) -> pa.Table:
     n_distinct[0] = np.count_nonzero(learned)
     return (
         requests.select(["order", "shard", "block", "role"])
-        .append_column("counts", pack_counts(learned[ngrams], sizes))
+        .append_column("counts", pack_counts(learned.take(ngrams), sizes))
         .append_column("fit_counts", for_tuning)
         .append_column("n_distinct", pa.array(n_distinct))
     )
