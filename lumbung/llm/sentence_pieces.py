@@ -11,11 +11,12 @@ import re
 from array import array
 from collections.abc import Callable, Collection, Hashable, Sequence
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import pairwise
 from math import inf
 
 import ahocorasick
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -50,7 +51,7 @@ def encode_documents(
 
     def encode(text: bytes) -> list:
         ids = model.value.encode(to_text(text), add_start, add_end)
-        return [ids, model.value.decode(ids.tolist())] if decode else [ids]
+        return [ids, model.value.decode(ids)] if decode else [ids]
 
     texts = spread(documents).select(carried(keep), text_bytes().alias("text"))
     encoded = map_rows(texts, encode, "ids array<int>" + (", decoded string" if decode else ""))
@@ -77,17 +78,18 @@ class PieceModel:
     def __init__(self, path: str):
         library = SentencePieceProcessor(model_file=os.fspath(path))
         self._start_id, self._end_id = library.bos_id(), library.eos_id()
-        self._control_ids = set(filter(library.is_control, range(len(library))))
-        self._surfaces, ids, byte_ids = {}, {}, {}
+        self._is_control = np.array([library.is_control(n) for n in range(len(library))])
+        surfaces, ids, byte_ids = [b""] * len(library), {}, {}
         for number, piece in enumerate(library.id_to_piece(list(range(len(library))))):
             if library.is_byte(number):
-                self._surfaces[number] = bytes.fromhex(piece[3:5])
-                byte_ids[self._surfaces[number][0]] = number
+                surfaces[number] = bytes.fromhex(piece[3:5])
+                byte_ids[surfaces[number][0]] = number
             elif library.is_unknown(number):
-                self._surfaces[number] = library.decode([number]).encode()
-            elif number not in self._control_ids:
+                surfaces[number] = library.decode([number]).encode()
+            elif not library.is_control(number):
                 spelled = piece.replace(_MARK, " ")
-                self._surfaces[number], ids[spelled] = spelled.encode(), number
+                surfaces[number], ids[spelled] = spelled.encode(), number
+        self._surfaces = pa.array(surfaces, pa.large_binary())
         self._spaced_ids = {number for piece, number in ids.items() if piece[0] == " "}
 
         scores = {piece: library.get_score(number) for piece, number in ids.items()}
@@ -107,21 +109,24 @@ class PieceModel:
 
     def decode(self, ids: Sequence[int]) -> str:
         """Give the text of some ids, without the space that encoding puts in front."""
-        is_control = self._control_ids.__contains__
-        text = "".join(
-            to_text(b"".join(map(self._surfaces.__getitem__, run)))
-            for control, run in groupby(ids, is_control)
-            if not control
-        )
-        first = next((number for number in ids if not is_control(number)), None)
-        return text[1:] if first in self._spaced_ids else text
+        ids = np.asarray(ids, np.int64)
+        try:
+            _, offsets, spelled = self._surfaces.take(ids).buffers()
+        except IndexError as error:
+            raise KeyError(f"the model lacks an id: {error}") from None
+
+        # Control ids spell nothing, but bytes do not join into a character across them.
+        is_control, starts = self._is_control.take(ids), np.frombuffer(offsets, np.int64)
+        data, cuts = spelled.to_pybytes(), starts[: len(ids)][is_control].tolist()
+        text = "".join(to_text(data[a:b]) for a, b in pairwise([0, *cuts, starts[len(ids)]]))
+        return text[1:] if text and ids[is_control.argmin()] in self._spaced_ids else text
 
 
 class _Backtracker:
     """Finds a word's pieces without replaying its merges."""
 
     def __init__(self, ids: dict[str, int], byte_ids: dict[int, int], scores: dict[str, float]):
-        self._ids, self._byte_ids = ids, byte_ids
+        self._packed = _Memo(partial(_packed_ids, ids, byte_ids), room=300_000)
         self._compatible = _Memo(partial(_stay_apart, scores), room=600_000)
         self._automaton, self._shorter = ahocorasick.Automaton(), {}
         for piece in ids:
@@ -132,13 +137,7 @@ class _Backtracker:
 
     def encode(self, word: str) -> bytes:
         """Give a word's ids as packed 32-bit integers."""
-        ids = array("i")
-        for piece in self._split(word):
-            if piece in self._ids:
-                ids.append(self._ids[piece])
-            else:
-                ids.extend(self._byte_ids[byte] for byte in piece.encode())
-        return ids.tobytes()
+        return b"".join(map(self._packed.__getitem__, self._split(word)))
 
     def _split(self, word: str) -> list[str]:
         """Cut a word into pieces; a character that the model lacks is a piece of its own.
@@ -167,6 +166,12 @@ class _Backtracker:
                 return [*pieces[1:], candidate]
 
 
+def _packed_ids(ids: dict[str, int], byte_ids: dict[int, int], piece: str) -> bytes:
+    """Pack a piece's id or, for a character that the model lacks, the ids of its bytes."""
+    numbers = [ids[piece]] if piece in ids else [byte_ids[byte] for byte in piece.encode()]
+    return array("i", numbers).tobytes()
+
+
 def _stay_apart(scores: dict[str, float], pair: tuple[str, str]) -> bool:
     """Merge two pieces' characters afresh, best score first and then leftmost, and tell if the
     same pieces come out. The first is empty at the start of a word."""
