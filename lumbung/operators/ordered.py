@@ -4,20 +4,26 @@ Rows are range-partitioned into slices of the order. Each slice is counted or su
 then shifted by what the slices before it hold.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from decimal import Context, Decimal
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lumbung.functions.numeric import zero_if_null
 from lumbung.operators.joins import lookup
-from lumbung.sources.scratch import materialize
+from lumbung.sources.buckets import MAX_BUCKETS, Buckets
+from lumbung.sources.scratch import materialize, scratch_path
 
 Order = Sequence[Column | str]
 
 # monotonically_increasing_id holds the partition above, and the row's index in, its low 33 bits.
 _INDEX_BITS = 33
-_PLACE, _SLICE = "_place", "_slice"
+_PLACE, _BUCKET = "_place", "_bucket"
+
+# Adds the widest of Spark's decimals without rounding.
+_EXACT = Context(prec=76)
 
 # Pages that end within this many rows are cut from each partition's own first rows.
 _SHALLOW_PAGE_END = 10_000
@@ -29,23 +35,44 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> Dat
     The numbered rows are stored, so every table derived from the result sees the same numbers.
     With a unique order they are also the same on every run.
     """
-    sliced = _slices(rows, order)
-    (before,) = _totals_before(sliced, [F.count("*")])
-    index = F.col(_PLACE).bitwiseAND(2**_INDEX_BITS - 1)
-    return sliced.withColumn(name, _of_slice(before) + index + start).drop(_PLACE, _SLICE)
+    return number_in_place(_sliced(rows, order), name, start)
+
+
+def number_in_place(rows: DataFrame, name: str, start: int = 1) -> DataFrame:
+    """Store rows and number them without gaps in the order they lie in, which takes no shuffle."""
+    placed = materialize(rows.withColumn(_PLACE, F.monotonically_increasing_id()))
+    sizes = dict(placed.groupBy(_slice_number()).count().collect())
+    before = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=start)
+    return placed.withColumn(name, _of_slice(before, "bigint") + _index_in_slice()).drop(_PLACE)
+
 
+def running_totals(
+    rows: DataFrame, order: Order, steps: Mapping[str, Column], by: Sequence[str] = ()
+) -> DataFrame:
+    """Add, for each named integer or decimal step, its sum up to and including this row.
 
-def running_totals(rows: DataFrame, order: Order, steps: Mapping[str, Column]) -> DataFrame:
-    """Add, for each named integer step, its sum over all rows up to and including this one."""
-    sliced = _slices(rows, order)
-    befores = _totals_before(sliced, [F.sum(step) for step in steps.values()])
-    so_far = Window.partitionBy(_SLICE).orderBy(_PLACE).rowsBetween(Window.unboundedPreceding, 0)
+    The sums start again for each group ``by``, in which nulls are a value; a null step is zero.
+    A group of any size is spread over many tasks, and rows are shuffled just once: the slices are
+    stored as buckets, so the window that sums them finds each one in a single task already.
+    """
+    spark, path = rows.sparkSession, scratch_path(rows.sparkSession)
+    slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = Buckets(_BUCKET, min(slices, MAX_BUCKETS))
+    keys = _listed(buckets.one_key_each(spark), "bigint")
+    placed = _sliced(rows, [*by, *order]).withColumn(_PLACE, F.monotonically_increasing_id())
+    placed = placed.withColumn(_BUCKET, keys[_slice_number() % buckets.count])
+    buckets.write(placed, path)
+    placed = buckets.read(spark, path, placed.schema)
+
+    in_order = Window.partitionBy(_BUCKET, _slice_number(), *by).orderBy(_PLACE)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    opens_slice = F.row_number().over(in_order) == _index_in_slice() + 1 if by else F.lit(True)
+    carries = _carried_into_slices(placed, list(steps.values()), by)
     totals = {
-        name: _of_slice(before) + F.coalesce(F.sum(step).over(so_far), F.lit(0))
-        for (name, step), before in zip(steps.items(), befores)
+        name: zero_if_null(F.when(opens_slice, carry)) + zero_if_null(F.sum(step).over(so_far))
+        for (name, step), carry in zip(steps.items(), carries)
     }
-    one_per_task = sliced.repartitionById(len(befores[0]), _SLICE)
-    return one_per_task.withColumns(totals).drop(_PLACE, _SLICE)
+    return placed.withColumns(totals).drop(_PLACE, _BUCKET)
 
 
 def restart_numbers(numbered: DataFrame, by: Sequence[str], number: str, name: str) -> DataFrame:
@@ -74,24 +101,49 @@ def page(rows: DataFrame, order: Order, offset: int, size: int, name: str) -> Da
     return shown.withColumn(name, place).orderBy(name)
 
 
-def _slices(rows: DataFrame, order: Order) -> DataFrame:
-    # Range bounds come from a random sample, so they must be drawn once and then kept.
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = materialize(ordered.withColumn(_PLACE, F.monotonically_increasing_id()))
-    return placed.withColumn(_SLICE, F.shiftright(_PLACE, _INDEX_BITS).cast("int"))
+def _sliced(rows: DataFrame, order: Order) -> DataFrame:
+    """Cut the order into slices. Their bounds come from a random sample, so store the result."""
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def _slice_number() -> Column:
+    return F.shiftright(_PLACE, _INDEX_BITS).cast("int")
+
+
+def _index_in_slice() -> Column:
+    return F.col(_PLACE).bitwiseAND(2**_INDEX_BITS - 1)
+
+
+def _carried_into_slices(placed: DataFrame, steps: list[Column], by: Sequence[str]) -> list[Column]:
+    """Give, for each step, what a slice's first group has summed up in the slices before it.
+
+    Only one row per slice is fetched: its first group, and its last with that one's sums.
+    """
+    sums = F.struct(*(zero_if_null(F.sum(step)).alias(f"sum{n}") for n, step in enumerate(steps)))
+    group = F.struct(F.lit(0), *by).alias("group")
+    ends = (
+        placed.groupBy(_BUCKET, _slice_number(), *by)
+        .agg(F.min(_PLACE).alias(_PLACE), sums.alias("_sums"))
+        .groupBy(_BUCKET, _slice_number())
+        .agg(F.min_by(group, _PLACE), F.max_by(group, _PLACE), F.max_by("_sums", _PLACE))
+        .drop(_BUCKET)
+    )
+    described = {number: rest for number, *rest in ends.collect()}
+    nothing = [0] * len(steps)
+    carries = [nothing] * (max(described, default=0) + 1)
+    open_group, open_sums = None, nothing
+    for number, (first, last, last_sums) in sorted(described.items()):
+        carries[number] = open_sums if first == open_group else nothing
+        earlier = carries[number] if first == last else nothing
+        open_group, open_sums = last, list(map(_EXACT.add, earlier, last_sums))
+    kinds = (field.dataType.simpleString() for field in ends.schema[-1].dataType)
+    return [_of_slice(offsets, kind) for offsets, kind in zip(zip(*carries), kinds)]
 
 
-def _totals_before(sliced: DataFrame, totals: Sequence[Column]) -> list[list[int]]:
-    """List, for each aggregate, its sum before each slice. Only one row per slice is fetched."""
-    own = dict(sliced.groupBy(_SLICE).agg(F.array(*totals)).collect())
-    slices = [own.get(index, [0] * len(totals)) for index in range(max(own, default=0))]
-    return [
-        list(accumulate((sums[which] or 0 for sums in slices), initial=0))
-        for which in range(len(totals))
-    ]
+def _of_slice(offsets: Iterable[int | Decimal], kind: str) -> Column:
+    return _listed(offsets, kind)[_slice_number()]
 
 
-def _of_slice(offsets: list[int]) -> Column:
+def _listed(numbers: Iterable[int | Decimal], kind: str) -> Column:
     # One text literal keeps the plan small however many slices there are; Spark folds it once.
-    listed = F.split(F.lit(",".join(map(str, offsets))), ",").cast("array<bigint>")
-    return listed[F.col(_SLICE)]
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast(f"array<{kind}>")

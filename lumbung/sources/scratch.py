@@ -78,18 +78,23 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
             Folder(spark, scratch_folder(spark)).remove(name)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def scratch_path(spark: SparkSession) -> str:
+    """Name the folder of a new scratch table."""
+    name = uuid4().hex
+    _made_in_block.get([]).append(name)
+    return f"{scratch_folder(spark)}/{name}"
+
+
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute a frame once into a scratch table and return that table.
 
     The result has no lineage, survives the loss of any executor and has a known size. Unlike a
     checkpoint it is columnar, so each later reader pays only for the columns it uses. Scratch
     tables last until the application, or the ``temporary_tables`` block around them, ends.
     """
-    spark, name = rows.sparkSession, uuid4().hex
-    path = f"{scratch_folder(spark)}/{name}"
-    _made_in_block.get([]).append(name)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    path = scratch_path(rows.sparkSession)
+    rows.write.parquet(path, compression=compression)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize_counted(rows: DataFrame, where: str = "true") -> tuple[DataFrame, int]:

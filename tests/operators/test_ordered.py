@@ -1,4 +1,6 @@
 import random
+from collections import Counter
+from decimal import Decimal
 from itertools import accumulate
 
 import pytest
@@ -29,6 +31,25 @@ def test_running_totals_carry_across_slices(frame, size):
     assert [row[2] for row in rows_of(totals)] == list(accumulate(step or 0 for step in steps))
 
 
+def test_running_totals_restart_per_group_and_shuffle_once(frame, capsys):
+    chance, large = random.Random(4), 10**31 + 1
+    groups = chance.choices([None, "a", "hot", "y", "z"], [2, 1, 12, 1, 3], k=500)
+    rows = [(n, group, chance.choice([large, -7, 0])) for n, group in enumerate(groups)]
+    given = [(n, group, Decimal(f"{cents}e-2")) for n, group, cents in rows]
+    given = frame("id int, group string, amount decimal(34,2)", given)
+    totals = running_totals(given, ["id"], {"line": F.lit(1), "sum": F.col("amount")}, ["group"])
+
+    lines, sums, expected = Counter(), Counter(), []
+    for _, group, cents in rows:
+        lines[group] += 1
+        sums[group] += cents
+        expected.append((lines[group], Decimal(f"{sums[group]}e-2")))
+    assert [row[3:] for row in rows_of(totals)] == expected
+    totals.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert max(row[1] for row in totals.groupBy(F.spark_partition_id()).count().collect()) < 200
+
+
 @pytest.mark.parametrize("offset", [0, 9_990, 9_995, 11_995, 12_000])
 def test_shallow_and_deep_pages(scattered, offset):
     shown = page(scattered.range(12_000), [F.desc("id")], offset, 10, "position").collect()
