@@ -1,11 +1,12 @@
 """Each corpus operator applied, with its default settings, to the tables of a data folder.
 
-Results have one row per input row. Bulky outputs are reduced to SHA-256 digests, which makes two
-runs cheap to compare; call the operators themselves for the texts, spans and ids.
+Results on texts have one row per input row. Bulky outputs are reduced to SHA-256 digests, which
+makes two runs cheap to compare; call the operators themselves for the texts, spans and ids.
 """
 
 import os
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,32 +17,45 @@ from lumbung.llm.decontamination import find_contamination
 from lumbung.llm.language_model import score_documents
 from lumbung.llm.licenses import scan_licenses
 from lumbung.llm.main_text import extract_main_text
+from lumbung.llm.neighbours import build_index, search_index
 from lumbung.llm.quality import assess_quality
 from lumbung.llm.secret_scan import scan_secrets
 from lumbung.llm.sentence_pieces import encode_documents
 from lumbung.llm.simhash import group_near_duplicates
 from lumbung.llm.suffix_dedup import remove_repeats
+from lumbung.llm.token_alignment import align_tokens
+from lumbung.llm.token_streams import ByteLevelTokenizer, PieceTokenizer
+from lumbung.llm.vectors import is_finite
+from lumbung.llm.whitening import Moments, fit_whitening, measure_moments, whiten
 
 __all__ = [
     "benchmark_overlap",
     "chunk_dedup",
+    "embedding_whitening",
     "html_extraction",
     "license_scan",
     "lm_scores",
+    "nearest_neighbours",
     "piece_encoding",
     "quality_rules",
     "secret_scan",
     "simhash_groups",
     "suffix_dedup",
+    "token_alignment",
 ]
 
 _BASE_SECRETS = ("assign", "access", "hex")
 _BASE_RULES = ["too_short", "repeated_words"]
 
 
+def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
+    """Locate a tokenizer's file, by default in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
 def piece_model_path(tokenizer_dir: str | None = None) -> str:
-    """Locate the model of 32,000 pieces, by default in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    """Locate the model of 32,000 pieces."""
+    return tokenizer_path("piece_bpe_32k.model", tokenizer_dir)
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,5 +169,68 @@ def piece_encoding(
     )
 
 
+def token_alignment(
+    spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Align each document's byte-level tokens with its pieces; count groups and links."""
+    a = ByteLevelTokenizer(tokenizer_path("byte_bpe_50k.json", tokenizer_dir))
+    b = PieceTokenizer(piece_model_path(tokenizer_dir))
+    return align_tokens(read_corpus(spark, data_dir), a, b).documents.select(
+        "doc_id",
+        _count("a_ids").alias("n_a"),
+        _count("b_ids").alias("n_b"),
+        _count("a_cuts").alias("n_groups"),
+        "n_links",
+        "n_best",
+        "count_sum",
+        F.when(F.size("a_cuts") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"),
+    )
+
+
+def embedding_whitening(spark: SparkSession, data_dir: str, *, components: int = 8) -> DataFrame:
+    """Whiten the embeddings in fixed point; list each one's leading coordinates, one per row."""
+    fixed = F.transform("embedding", lambda c: F.floor(c.cast("double") * 1024) + 100_000.0)
+    embeddings = read_corpus(spark, data_dir, "embeddings").where(is_finite("embedding"))
+    embeddings = embeddings.select("vec_id", fixed.alias("embedding"))
+    whitening = fit_whitening(embeddings, components)
+    deviation = _scaled_deviation("embedding", whitening.moments).alias("deviation")
+    whitened = whiten(embeddings, whitening, keep=["vec_id", deviation])
+    achieved = measure_moments(whitened, "whitened").covariance
+    error = np.abs(achieved - np.eye(len(achieved))).max(initial=0)
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(whitening.moments.count).cast("bigint").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.lit(whitening.explained)[F.col("pos")].alias("explained"),
+        F.lit(float(error)).alias("identity_error"),
+    )
+
+
+def nearest_neighbours(
+    spark: SparkSession, data_dir: str, *, count: int = 5, every: int = 50
+) -> DataFrame:
+    """Find, among all embeddings, the five nearest to each whose id is a multiple of fifty."""
+    embeddings = read_corpus(spark, data_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % every == 0)
+    return search_index(build_index(embeddings), queries, count)
+
+
+def _scaled_deviation(vector: str, moments: Moments) -> Column:
+    """Give a vector of whole numbers' squared distance from the mean, times the count squared.
+
+    It is exact, or null where it does not fit in 64 bits.
+    """
+
+    def squared(entry: Column, total: Column) -> Column:
+        scaled = F.try_multiply(entry.try_cast("bigint"), F.lit(moments.count))
+        offset = F.try_subtract(scaled, total.try_cast("bigint"))
+        return F.try_multiply(offset, offset)
+
+    squares = F.zip_with(vector, F.lit(moments.sums), squared)
+    return F.aggregate(squares, F.lit(0).cast("bigint"), lambda total, n: F.try_add(total, n))
+
+
 def _count(array: Column | str) -> Column:
     return F.size(array).cast("bigint")

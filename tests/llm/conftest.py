@@ -14,14 +14,15 @@ def documents(frame):
 
 @pytest.fixture
 def corpus_folder(spark, tmp_path):
-    """Write documents, and optionally benchmark items and pages, as a data folder."""
+    """Write documents, and optionally benchmark items, pages and embeddings, as a data folder."""
 
-    def write(rows=(), benchmark=(), pages=()):
+    def write(rows=(), benchmark=(), pages=(), embeddings=()):
         extras = "".join(f", `{name}` string" for name in CLASHING)
         tables = {
             "documents": as_arrow(SCHEMA + extras, rows),
             "benchmark": as_arrow("item_id bigint, text string" + extras, benchmark),
             "pages": as_arrow("page_id bigint, url string, html string" + extras, pages),
+            "embeddings": as_arrow("vec_id bigint, embedding array<float>" + extras, embeddings),
         }
         for name, table in tables.items():
             pq.write_table(table, tmp_path / f"{name}.parquet")

@@ -5,7 +5,10 @@ import random
 SCHEMA = "doc_id bigint, text string, source string"
 
 # Names that the operators use inside, offered as extra columns to tempt them.
-CLASHING = "row carried document data blob spans fingerprint host kept ids role block a.b".split()
+CLASHING = (
+    "row carried document data blob spans fingerprint host kept ids role block a.b number pair "
+    "groups a_ids vector matrix whitened pos score rank"
+).split()
 
 
 def prose(seed: int, words: int = 120, vocabulary: int = 5_000) -> str:
