@@ -1,17 +1,20 @@
 """Hierarchies, reachability and networks of any depth.
 
-Each algorithm needs a number of passes that grows with the logarithm of the longest chain. Every
-pass ends in a scratch table, so plans stay short and a lost executor costs one pass at most.
+A long chain takes a number of passes that grows with the logarithm of its length. Every pass ends
+in a scratch table, so plans stay short and a lost executor costs one pass at most.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lumbung.operators.joins import fits_broadcast, lookup
 from lumbung.sources.scratch import materialize, materialize_counted
 
+# A search goes level by level this far. Beyond, each node also keeps so many shortcuts.
+_PLAIN_LEVELS, _SHORTCUTS = 12, 3
+
 
 def follow_chains(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     """Follow each uniquely identified node's parents to the end.
@@ -80,6 +83,66 @@ def shortest_paths(links: DataFrame, source: str, target: str) -> DataFrame:
     return reduce(DataFrame.union, found).toDF(source, target, "distance")
 
 
+def steps_to(links: DataFrame, goals: DataFrame) -> DataFrame:
+    """Give each ``node`` from which ``links`` lead to one of the ``goals`` the fewest ``steps``.
+
+    ``links`` has two columns, from and to, with few links from any one node but any number to it.
+    The search runs backwards from the goals, and each level meets only the links into the last.
+    If it has not ended after a dozen levels, it goes on by ever longer shortcuts.
+    """
+    links = links.toDF("node", "next").where("node != next")
+    links = materialize(links.withColumn("length", F.lit(1).cast("bigint")))
+    start = goals.toDF("node").distinct().withColumn("steps", F.lit(0).cast("bigint"))
+    level, size = materialize_counted(start)
+    levels = [level]
+    while size and len(levels) <= _PLAIN_LEVELS:
+        offers = _one_link_further(links, level).distinct()
+        known = reduce(DataFrame.union, levels)
+        level, size = materialize_counted(offers.join(known, "node", "left_anti"))
+        levels.append(level)
+    known = reduce(DataFrame.union, levels)
+    if not size:
+        return known
+    unsettled = materialize(links.join(known, "node", "left_anti"))
+    return reduce(DataFrame.union, levels[:-1], _steps_by_shortcuts(unsettled, level))
+
+
+def _one_link_further(links: DataFrame, reached: DataFrame) -> DataFrame:
+    onward = lookup(links, reached.selectExpr("node AS next", "steps"), "next")
+    return onward.selectExpr("node", "length + steps AS steps")
+
+
+def _steps_by_shortcuts(links: DataFrame, reached: DataFrame) -> DataFrame:
+    """Shorten known distances until none changes, as Bellman and Ford do, along doubling paths.
+
+    Each node keeps only its longest shortcuts, so their number does not grow. They only save
+    passes: every pass tries the links themselves too, which makes the result exact.
+    """
+    routes, improved = links, True
+    longest_first = Window.partitionBy("node").orderBy(F.desc("length"), "next")
+    while improved:
+        onward = routes.toDF("via", "next", "rest")
+        doubled = lookup(routes.toDF("node", "via", "length"), onward, "via")
+        shortcuts = (
+            doubled.selectExpr("node", "next", "length + rest AS length")
+            .where("node != next")
+            .union(routes)
+            .groupBy("node", "next")
+            .agg(F.min("length").alias("length"))
+            .where(F.col("length").between(2, 2**60))
+            .withColumn("rank", F.row_number().over(longest_first))
+        )
+        routes = links.union(materialize(shortcuts.where(F.col("rank") <= _SHORTCUTS).drop("rank")))
+        distances = (
+            reached.selectExpr("node", "steps", "steps AS before")
+            .unionByName(_one_link_further(routes, reached), allowMissingColumns=True)
+            .groupBy("node")
+            .agg(F.min("steps").alias("steps"), F.min("before").alias("before"))
+        )
+        reached, improved = materialize_counted(distances, "NOT steps <=> before")
+    return reached.drop("before")
+
+
 def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     """Give each linked ``node`` the least node of its ``component``, the component's ``size``
     and its own number of distinct ``neighbours``. Direction, repeats and self-links are ignored.

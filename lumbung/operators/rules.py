@@ -33,23 +33,29 @@ class Unique:
     """No two rows may agree in all of ``columns``. A key with a null in it never collides."""
 
     columns: tuple[str, ...]
+    reason: str | None = None
 
     @property
     def name(self) -> str:
-        return f"duplicate_{'_'.join(self.columns)}"
+        return self.reason or f"duplicate_{'_'.join(self.columns)}"
 
 
 @dataclass(frozen=True)
 class ForeignKey:
-    """A non-null ``column`` must be a ``parent_key`` of the table ``parent``."""
+    """A non-null ``column`` must be a ``parent_key`` of the table ``parent``.
+
+    With ``cascade``, deleting the parent deletes the row; otherwise the row forbids that delete.
+    """
 
     column: str
     parent: str
     parent_key: str
+    cascade: bool = False
+    reason: str | None = None
 
     @property
     def name(self) -> str:
-        return f"unknown_{self.column}"
+        return self.reason or f"unknown_{self.column}"
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -69,6 +75,11 @@ def not_null(*columns: str) -> list[Check]:
     return [Check(f"missing_{column}", f"{column} IS NOT NULL", column) for column in columns]
 
 
+def require_values(*columns: str) -> Check:
+    """Demand a value in all the columns, with ``missing_value`` as the one reason."""
+    return Check("missing_value", " AND ".join(f"{column} IS NOT NULL" for column in columns))
+
+
 def max_length(column: str, limit: int) -> Check:
     """Limit text to ``limit`` code points."""
     return Check(f"long_{column}", f"length({column}) <= {limit}", column)
@@ -89,14 +100,21 @@ def bounded(column: str, bound: str) -> Check:
     return Check(f"bad_{column}", f"{column} {bound}", column)
 
 
-def unique(*columns: str) -> Unique:
-    """Declare a single or composite key."""
-    return Unique(columns)
+def unique(*columns: str, reason: str | None = None) -> Unique:
+    """Declare a single or composite key, and optionally the ``reason`` that its rejects get."""
+    return Unique(columns, reason)
 
 
-def refers_to(column: str, parent: str, parent_key: str | None = None) -> ForeignKey:
+def refers_to(
+    column: str,
+    parent: str,
+    parent_key: str | None = None,
+    *,
+    cascade: bool = False,
+    reason: str | None = None,
+) -> ForeignKey:
     """Declare a foreign key; the parent's key has the same name unless one is given."""
-    return ForeignKey(column, parent, parent_key or column)
+    return ForeignKey(column, parent, parent_key or column, cascade, reason)
 
 
 def accepted(checked: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -36,9 +37,12 @@ def in_parallel(
 ) -> list[Result]:
     """Call ``work`` on each item from its own thread, so that short actions share the cluster.
 
-    The threads inherit the caller's job group, tags and scheduler pool. If a call fails, its
-    error is raised after the others have finished.
+    The threads inherit the caller's job group, tags, scheduler pool and context variables. If a
+    call fails, its error is raised after the others have finished.
     """
     with ThreadPoolExecutor(threads) as pool:
-        calls = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        calls = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)
+            for item in items
+        ]
     return [call.result() for call in calls]

@@ -67,7 +67,7 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
-    """Remove, at the end of the block, the scratch tables that this thread makes within it."""
+    """Remove, at the end of the block, the scratch tables that are made within it."""
     names: list[str] = []
     outer = _made_in_block.set(names)
     try:

@@ -29,7 +29,8 @@ from lumbung.sources.inline import inline_table
 from lumbung.sources.layout import PLAIN, Layout
 from lumbung.sources.scratch import output_folder
 
-REJECT_REASON = "reject_reason"
+# Columns that only a quarantine has.
+REJECT_REASON, REJECT_DEPTH = "reject_reason", "reject_depth"
 _LOAD, _QUARANTINE = "load", "_rejects"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -196,7 +197,7 @@ class Release:
         outcome = F.when(F.col(REJECT_REASON).isNull(), load).otherwise(quarantine(load))
         writer = layout.writer(rows.withColumn(_LOAD, outcome), _LOAD)
         writer.mode("append").parquet(f"{self.root}/{base}")
-        loaded = {column: kind for column, kind in columns.items() if column != REJECT_REASON}
+        loaded = {c: kind for c, kind in columns.items() if c not in (REJECT_REASON, REJECT_DEPTH)}
         return {table: stored(load, loaded), quarantine(table): stored(quarantine(load), columns)}
 
 

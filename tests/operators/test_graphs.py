@@ -2,9 +2,11 @@ import random
 
 import pytest
 
+from lumbung.operators import graphs
 from lumbung.operators.graphs import connected_components, follow_chains, shortest_paths
 from tests.support import brute_force
 from tests.support.comparison import rows_of
+from tests.support.tables import as_arrow
 
 
 def ring(nodes):
@@ -38,6 +40,17 @@ def test_components_of_a_long_path_a_hub_and_scattered_links(frame):
     assert rows_of(found) == sorted(brute_force.components(links))
 
 
+def test_steps_along_a_long_chain_with_side_links_take_few_passes(spark, monkeypatch):
+    links = path(range(600)) + ring(range(700, 705)) + [(n, 700 + n % 5) for n in range(600)]
+    links += ring(range(800, 840)) + [(820, 30), (100, 350), (101, 0), (9, 9), (1, None), (1, 2)]
+    passes, counted = [], graphs.materialize_counted
+    monkeypatch.setattr(graphs, "materialize_counted", lambda *a: passes.append(a) or counted(*a))
+    given = spark.createDataFrame(as_arrow("a int, b int", links))
+    found = graphs.steps_to(given, spark.sql("VALUES 599, 599, 900"))
+    assert rows_of(found) == sorted(brute_force.steps_to(links, [599, 900]).items())
+    assert len(passes) < 26
+
+
 @pytest.mark.parametrize("algorithm", [follow_chains, shortest_paths, connected_components])
 def test_an_empty_graph(frame, algorithm):
     assert algorithm(frame("x long, y long", []), "x", "y").count() == 0

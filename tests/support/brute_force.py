@@ -52,3 +52,15 @@ def components(links: Iterable[tuple]) -> set[tuple]:
         found |= {(node, least, len(members), len(near[node])) for node in members}
         left -= members
     return found
+
+
+def steps_to(links: Iterable[tuple], goals: Iterable) -> dict:
+    """Give each node that leads to a goal its fewest steps, by a search backwards from them."""
+    backward = defaultdict(set)
+    for start, end in links:
+        backward[end].add(start)
+    found, level, steps = {}, set(goals), 0
+    while level:
+        found |= dict.fromkeys(level, steps)
+        level, steps = set().union(*(backward[end] for end in level)) - set(found), steps + 1
+    return found

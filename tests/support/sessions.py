@@ -4,6 +4,11 @@ from pyspark.sql import SparkSession
 
 from lumbung.session import build_session
 
+_QUICK_JVM = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+    "-XX:+UseParallelGC -XX:+UseTransparentHugePages"
+)
+
 
 def local_session() -> SparkSession:
     """Start a small, quiet session on this machine."""
@@ -11,6 +16,7 @@ def local_session() -> SparkSession:
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         # On tiny tables, compiling and describing plans takes longer than running them.
+        "spark.driver.extraJavaOptions": _QUICK_JVM,
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.ui.explainMode": "simple",
     }
