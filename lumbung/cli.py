@@ -15,6 +15,7 @@ from lumbung.jobs import JOBS, Job
 from lumbung.plans.database_import import DATABASES, import_database
 from lumbung.session import build_session
 from lumbung.sources.exports import export_names, export_path, read_export, write_csv
+from lumbung.sources.keyed import compact_keyed, layout_of, read_keyed
 from lumbung.sources.raw import register_views
 from lumbung.sources.warehouse import Warehouse
 from lumbung.streaming import STREAMS
@@ -91,7 +92,7 @@ def _parser() -> ArgumentParser:
     run = command("run", _run)
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("settings", nargs="*", metavar="NAME=VALUE", help="the job's parameters")
-    run.add_argument("--data", required=True, help=_DATA_HELP)
+    run.add_argument("--data", required=True, help=f"{_DATA_HELP}, or the store that a job takes")
     run.add_argument("--out", help=f"{_WAREHOUSE_HELP} for the job's tables, or for its result")
 
     sql = command("sql", _query)
@@ -121,6 +122,7 @@ def _parser() -> ArgumentParser:
     compact = command("compact", _compact)
     compact.add_argument("warehouse", help=_WAREHOUSE_HELP)
     compact.add_argument("tables", nargs="+", metavar="TABLE")
+    compact.add_argument("--buckets", type=int, help="new number of buckets for keyed tables")
     return parser
 
 
@@ -157,7 +159,7 @@ def _query(args: Namespace) -> None:
     else:
         release = Warehouse(spark, args.warehouse).current()
         for table in release.tables:
-            release.read(table).createOrReplaceTempView(table)
+            read_keyed(release, table).createOrReplaceTempView(table)
         for name in export_names(release):
             read_export(release, name).createOrReplaceTempView(name)
         for name, stream in STREAMS.items():
@@ -200,4 +202,7 @@ def _compact(args: Namespace) -> None:
         for table in args.tables:
             if table not in release.tables:
                 raise ValueError(f"{args.warehouse} has no table {table}")
-            release.compact(table)
+            if layout_of(release, table):
+                compact_keyed(release, table, args.buckets)
+            else:
+                release.compact(table)
