@@ -1,6 +1,7 @@
 """Jobs of a retail bank: posting, lending, performance reports and fraud review."""
 
 from lumbung.bank.alerts import alert_cases
+from lumbung.bank.closure import account_purge, delete_accounts
 from lumbung.bank.credit_scoring import loan_default_scores
 from lumbung.bank.lending import best_loan_product_untouched, loan_origination
 from lumbung.bank.loans import instalment_schedule
@@ -18,14 +19,18 @@ from lumbung.bank.posting import (
     ledger_posting,
     transfer_posting,
 )
+from lumbung.bank.repayments import loan_repayments
 from lumbung.bank.risk import (
     amount_anomalies,
     customer_risk_rank,
     devices_before_transaction,
     transfer_networks,
 )
+from lumbung.bank.statements import account_statements, fetch_statement
 
 __all__ = [
+    "account_purge",
+    "account_statements",
     "alert_cases",
     "amount_anomalies",
     "amount_percentiles_approx",
@@ -36,11 +41,14 @@ __all__ = [
     "card_posting",
     "counter_resolution",
     "customer_risk_rank",
+    "delete_accounts",
     "devices_before_transaction",
+    "fetch_statement",
     "instalment_schedule",
     "ledger_posting",
     "loan_default_scores",
     "loan_origination",
+    "loan_repayments",
     "merchants_above_percentile",
     "top_accounts_per_branch",
     "transfer_networks",
