@@ -7,6 +7,7 @@ from lumbung.library.circulation import (
     report_export,
 )
 from lumbung.library.copies import copy_numbering, first_copy_lookup
+from lumbung.library.deliveries import checked_append
 from lumbung.library.fees import late_fees
 from lumbung.library.model import load
 from lumbung.library.purge import branch_month_purge
@@ -18,13 +19,16 @@ from lumbung.library.rankings import (
     top_books,
     top_fine_book,
 )
+from lumbung.library.reconciliation import borrower_reconciliation
 
 __all__ = [
     "best_book_unavailable",
     "best_book_untouched",
     "books_above_percentile",
+    "borrower_reconciliation",
     "branch_month_calendar",
     "branch_month_purge",
+    "checked_append",
     "copy_numbering",
     "first_copy_lookup",
     "late_fees",
