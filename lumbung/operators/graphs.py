@@ -13,7 +13,7 @@ from lumbung.operators.joins import fits_broadcast, lookup
 from lumbung.sources.scratch import materialize, materialize_counted
 
 # A search goes level by level this far. Beyond, each node also keeps so many shortcuts.
-_PLAIN_LEVELS, _SHORTCUTS = 12, 3
+_PLAIN_LEVELS, _SHORTCUTS = 16, 3
 
 
 def follow_chains(nodes: DataFrame, node: str, parent: str) -> DataFrame:
@@ -88,7 +88,7 @@ def steps_to(links: DataFrame, goals: DataFrame) -> DataFrame:
 
     ``links`` has two columns, from and to, with few links from any one node but any number to it.
     The search runs backwards from the goals, and each level meets only the links into the last.
-    If it has not ended after a dozen levels, it goes on by ever longer shortcuts.
+    If it has not ended after sixteen levels, it goes on by ever longer shortcuts.
     """
     links = links.toDF("node", "next").where("node != next")
     links = materialize(links.withColumn("length", F.lit(1).cast("bigint")))
@@ -115,10 +115,11 @@ def _one_link_further(links: DataFrame, reached: DataFrame) -> DataFrame:
 def _steps_by_shortcuts(links: DataFrame, reached: DataFrame) -> DataFrame:
     """Shorten known distances until none changes, as Bellman and Ford do, along doubling paths.
 
-    Each node keeps only its longest shortcuts, so their number does not grow. They only save
-    passes: every pass tries the links themselves too, which makes the result exact.
+    Each node keeps only its longest shortcuts, so their number does not grow, and when those stop
+    speeding things up the doubling starts afresh. They only save passes: every pass tries the
+    links themselves too, which makes the result exact.
     """
-    routes, improved = links, True
+    routes, improved, to_beat = links, 1, 0
     longest_first = Window.partitionBy("node").orderBy(F.desc("length"), "next")
     while improved:
         onward = routes.toDF("via", "next", "rest")
@@ -140,6 +141,7 @@ def _steps_by_shortcuts(links: DataFrame, reached: DataFrame) -> DataFrame:
             .agg(F.min("steps").alias("steps"), F.min("before").alias("before"))
         )
         reached, improved = materialize_counted(distances, "NOT steps <=> before")
+        routes, to_beat = (routes, improved) if improved > to_beat else (links, 0)
     return reached.drop("before")
 
 

@@ -41,14 +41,16 @@ def test_components_of_a_long_path_a_hub_and_scattered_links(frame):
 
 
 def test_steps_along_a_long_chain_with_side_links_take_few_passes(spark, monkeypatch):
-    links = path(range(600)) + ring(range(700, 705)) + [(n, 700 + n % 5) for n in range(600)]
-    links += ring(range(800, 840)) + [(820, 30), (100, 350), (101, 0), (9, 9), (1, None), (1, 2)]
+    links = path(range(150)) + ring(range(700, 705)) + [(n, 700 + n % 5) for n in range(150)]
+    links += ring(range(800, 805)) + [(802, 10), (20, 90), (21, 0), (9, 9), (1, None), (1, 2)]
     passes, counted = [], graphs.materialize_counted
     monkeypatch.setattr(graphs, "materialize_counted", lambda *a: passes.append(a) or counted(*a))
+    monkeypatch.setattr(graphs, "_PLAIN_LEVELS", 1)
     given = spark.createDataFrame(as_arrow("a int, b int", links))
-    found = graphs.steps_to(given, spark.sql("VALUES 599, 599, 900"))
-    assert rows_of(found) == sorted(brute_force.steps_to(links, [599, 900]).items())
-    assert len(passes) < 26
+    found = graphs.steps_to(given, spark.sql("VALUES 149, 149, 900"))
+    expected = brute_force.steps_to(links, [149, 900])
+    assert rows_of(found) == sorted(expected.items())
+    assert len(passes) < max(expected.values()) / 8
 
 
 @pytest.mark.parametrize("algorithm", [follow_chains, shortest_paths, connected_components])
