@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumbung.sources.raw import read_once, read_table
+from lumbung.functions.temporal import Period
+from lumbung.sources.raw import Data, read_once, read_table
 
 # Transaction types (kode_jenis).
 DEPOSIT, WITHDRAWAL, CARD_PAYMENT, TRANSFER_OUT = 1, 2, 3, 4
@@ -33,13 +34,17 @@ def has_type(kind: int) -> Column:
 
 
 def read_requests(
-    spark: SparkSession, data_dir: str, *columns: Column | str, where: Column | None = None
+    spark: SparkSession,
+    data_dir: Data,
+    *columns: Column | str,
+    where: Column | None = None,
+    during: Period | None = None,
 ) -> DataFrame:
     """Read the id and ``columns`` of each posting request once."""
-    return read_once(spark, data_dir, "transaksi", *columns, where=where)
+    return read_once(spark, data_dir, "transaksi", *columns, where=where, during=during)
 
 
-def read_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_accounts(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Read the accounts, with their lists of cards and loans."""
     return read_table(spark, data_dir, "rekening")
 

@@ -7,7 +7,7 @@ is the one with the lowest ``baris_id``, the first to arrive.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumbung.sources.raw import read_table
+from lumbung.sources.raw import Data, read_table
 
 # The status of an approved enrolment and of tuition that was paid.
 APPROVED, PAID = "DISETUJUI", "BERHASIL"
@@ -17,7 +17,7 @@ ENROLMENT = ["mahasiswa_id", "kelas_id"]
 STUDENT_TERM = ["mahasiswa_id", "periode"]
 
 
-def read_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_rows(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Read the stored enrolments and the enrolment requests."""
     return read_table(spark, data_dir, "krs")
 

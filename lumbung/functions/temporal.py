@@ -1,6 +1,7 @@
 """Calendar expressions over zoneless timestamps; none depends on the session's time zone."""
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,15 +33,42 @@ def later(time: Column | str, *, days: int = 0, hours: int = 0, minutes: int = 0
     return time + F.make_dt_interval(F.lit(days), F.lit(hours), F.lit(minutes))
 
 
+class Period(NamedTuple):
+    """The days from ``first`` on, up to but without ``end`` if there is one."""
+
+    first: Column
+    end: Column | None = None
+
+    def holds(self, time: str) -> Column:
+        """Test for a time within the period."""
+        has_begun = F.col(time) >= midnight(self.first)
+        return has_begun if self.end is None else has_begun & (F.col(time) < midnight(self.end))
+
+    def meets(self, month: str) -> Column:
+        """Test for a month, given by its first day, that has a day within the period."""
+        has_begun = F.col(month) >= month_start(self.first)
+        return has_begun if self.end is None else has_begun & (F.col(month) < self.end)
+
+
+def trailing_period(as_of: Column | date, months: int) -> Period:
+    """Give the period that begins ``months`` months before a day and has no end."""
+    return Period(F.add_months(F.lit(as_of), -months))
+
+
+def calendar_period(as_of: Column | date, months: int) -> Period:
+    """Give the ``months`` whole calendar months that end with a day's month."""
+    end = F.add_months(month_start(F.lit(as_of)), 1)
+    return Period(F.add_months(end, -months), end)
+
+
 def since_months_before(time: str, as_of: Column | date, months: int) -> Column:
     """Test for a time at or after midnight ``months`` months before a day, with no upper bound."""
-    return F.col(time) >= midnight(F.add_months(F.lit(as_of), -months))
+    return trailing_period(as_of, months).holds(time)
 
 
 def in_last_months(time: str, as_of: Column | date, months: int) -> Column:
     """Test for a time in the ``months`` whole calendar months that end with a day's month."""
-    end = F.add_months(month_start(F.lit(as_of)), 1)
-    return (F.col(time) >= midnight(F.add_months(end, -months))) & (F.col(time) < midnight(end))
+    return calendar_period(as_of, months).holds(time)
 
 
 def last_months(as_of: Column | date, months: int) -> Column:

@@ -7,24 +7,29 @@ so a bestseller cannot unbalance it.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lumbung.functions.temporal import Period
 from lumbung.operators.joins import lookup
-from lumbung.sources.raw import read_once, read_table
+from lumbung.sources.raw import Data, read_once, read_table
 from lumbung.sources.scratch import materialize
 
 
 def read_loans(
-    spark: SparkSession, data_dir: str, *columns: Column | str, where: Column | None = None
+    spark: SparkSession,
+    data_dir: Data,
+    *columns: Column | str,
+    where: Column | None = None,
+    during: Period | None = None,
 ) -> DataFrame:
     """Read the id and ``columns`` of each loan once."""
-    return read_once(spark, data_dir, "peminjaman", *columns, where=where)
+    return read_once(spark, data_dir, "peminjaman", *columns, where=where, during=during)
 
 
-def read_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_copies(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Read the book copies."""
     return read_table(spark, data_dir, "eksemplar")
 
 
-def read_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_members(spark: SparkSession, data_dir: Data) -> DataFrame:
     """Read the members."""
     return read_table(spark, data_dir, "anggota")
 

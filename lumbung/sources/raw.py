@@ -1,10 +1,32 @@
 """Readers for a data folder, which holds one ``<table>.parquet`` file or folder per table."""
 
+from collections.abc import Mapping
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lumbung.functions.temporal import Period
 from lumbung.sources.files import Folder
-from lumbung.sources.schemas import RAW_SCHEMAS, REDELIVERED_IDS
+from lumbung.sources.schemas import EVENT_TIMES, RAW_SCHEMAS, REDELIVERED_IDS
+
+MONTH = "bulan"
+
+
+@dataclass(frozen=True)
+class Views:
+    """Frames that stand in for the tables of a data folder, and hold no redelivered rows.
+
+    A frame whose files are partitioned by the month of its event time has that column as well.
+    ``version`` changes whenever the rows do.
+    """
+
+    tables: Mapping[str, DataFrame]
+    version: str
+
+
+# What a report reads: the path of a data folder, or views in its place.
+Data = str | Views
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -12,29 +34,40 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a raw table with its declared schema, repeated rows included."""
-    return spark.read.schema(RAW_SCHEMAS[table]).parquet(table_path(data_dir, table))
+def read_table(
+    spark: SparkSession, data_dir: Data, table: str, during: Period | None = None
+) -> DataFrame:
+    """Read a table with its declared schema, repeated rows included, or the facts of a period."""
+    if isinstance(data_dir, Views):
+        rows = data_dir.tables[table]
+    else:
+        rows = spark.read.schema(RAW_SCHEMAS[table]).parquet(table_path(data_dir, table))
+    if during is not None:
+        rows = rows.where(during.holds(EVENT_TIMES[table]))
+    if isinstance(data_dir, Views) and MONTH in rows.columns:
+        return (rows if during is None else rows.where(during.meets(MONTH))).drop(MONTH)
+    return rows
 
 
 def read_once(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Data,
     table: str,
     *columns: Column | str,
     where: Column | None = None,
+    during: Period | None = None,
 ) -> DataFrame:
     """Read the id and ``columns`` (default: all) of a redelivered table, each row once.
 
     Rows that share an id are identical, so filtering and projecting first is safe. Only the
     wanted values are shuffled, and a flood of copies collapses before it leaves its task.
     """
-    rows = read_table(spark, data_dir, table)
+    rows = read_table(spark, data_dir, table, during)
     if where is not None:
         rows = rows.where(where)
     if columns:
         rows = rows.select(REDELIVERED_IDS[table], *columns)
-    return rows.distinct()
+    return rows if isinstance(data_dir, Views) else rows.distinct()
 
 
 def available_tables(spark: SparkSession, data_dir: str) -> list[str]:
@@ -49,8 +82,10 @@ def register_views(spark: SparkSession, data_dir: str) -> None:
         read_table(spark, data_dir, table).createOrReplaceTempView(table)
 
 
-def fingerprint(spark: SparkSession, data_dir: str, tables: tuple[str, ...]) -> str:
+def fingerprint(spark: SparkSession, data_dir: Data, tables: tuple[str, ...]) -> str:
     """Digest the names, sizes and times of some raw tables' files, without opening them."""
+    if isinstance(data_dir, Views):
+        return data_dir.version
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     files = files.load([table_path(data_dir, table) for table in tables])
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))

@@ -107,3 +107,11 @@ REDELIVERED_IDS = {
     "transaksi": "transaksi_id",
     "aktivitas_login": "aktivitas_id",
 }
+
+# The time by which reports date the rows of a fact table.
+EVENT_TIMES = {
+    "peminjaman": "tanggal_pinjam",
+    "transaksi": "tanggal_transaksi",
+    "aktivitas_login": "waktu_login",
+    "produksi": "tanggal_selesai",
+}

@@ -69,6 +69,8 @@ POOLS = {
     "pinjaman.status": ["AKTIF", "LUNAS", "LUNAS", "MACET", "DIBATALKAN"],
     "pengajuan_pinjaman.status": ["DISETUJUI"] * 6 + ["DITOLAK", "disetujui"],
     "nama_dokumen": ["KTP", "KTP", "ktp", "NPWP"],
+    "status_verifikasi": ["VALID", "VALID", "MENUNGGU", "valid"],
+    "jaminan.status": ["AKTIF", "AKTIF", "DILEPAS", "?"],
     "transaksi.status": _OUTCOMES,
     "ukt_status": _OUTCOMES,
     "status_login": ["BERHASIL"] * 4 + ["GAGAL", "DITOLAK", "gagal"],
