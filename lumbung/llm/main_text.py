@@ -1,20 +1,34 @@
 """Extracting a web page's article by the distribution of text over its lines.
 
-With the markup stripped, the lengths of every few consecutive lines are added up. Along the page
-that sum *surges* where running text begins and *dives* to zero where blank lines or links follow.
-The text between the surge and the dive is the article.
+With the markup stripped, the lengths of every few consecutive lines are added up; links and
+furniture count as blank lines. Along the page that sum *surges* where running text begins and
+*dives* to zero where it breaks off. The article is the text from the first surge to the last dive
+of its container, without the troughs in between.
 """
 
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
+from lumbung.llm.containers import Container, Layout
 from lumbung.llm.corpus import Keep, carried, spread, text_bytes
-from lumbung.llm.page_lines import Line, page_lines
+from lumbung.llm.furniture import Furniture, find_furniture
+from lumbung.llm.page_lines import Line, Page
 from lumbung.llm.tasks import map_rows, to_text
 
 
+class Rise(NamedTuple):
+    """The lines from where the sums leave zero to where they dive, and whether they surge."""
+
+    start: int
+    end: int
+    surges: bool
+
+
 @dataclass(frozen=True)
 class LineBlocks:
     """How surges and dives are located.
@@ -34,40 +48,65 @@ class LineBlocks:
 
     def main_text(self, html: str) -> str:
         """Give the article's blocks in page order, one per line."""
-        lines = page_lines(html.removeprefix("\ufeff"), self.window)
-        surge, dive = self.locate(lines)
-        return "\n".join(line.text for line in lines[surge:dive] if line.text)
+        page = Page(html.removeprefix("\ufeff"))
+        lines, furniture = page.lines, find_furniture(page)
+        certain = _cover((part for part in furniture if not part.may_wrap), len(lines))
+        lengths = [0 if is_cut else line.length for line, is_cut in zip(lines, certain)]
+        rises = self.locate(lengths, self._heights(lines, lengths, certain))
+        layout = Layout(page, lengths, rises, brief=self.window * self.surge)
+        if not (container := layout.article(_cover(furniture, len(lines)))):
+            return ""
+        beside = (part for part in furniture if not part.first <= container.longest < part.end)
+        within = slice(container.first, container.end)
+        lines, cut = lines[within], _cover(beside, len(lines))[within]
+        rises = self._article_rises(lines, cut, container)
+        return "\n".join(line.text for rise in rises for line in lines[rise.start : rise.end])
+
+    def locate(self, lengths: Sequence[int], heights: Sequence[int] | int = 1) -> list[Rise]:
+        """Slide the window over lines, each as high as so many, and list the rises of its sum."""
+        if not any(lengths):
+            return []
+        lines = np.repeat(np.arange(len(lengths)), heights)
+        sums = np.convolve(np.take(lengths, lines), np.ones(self.window, np.int64))
+        turns = np.flatnonzero(np.diff(sums > 0, prepend=False, append=False))
+        starts, lasts = turns[::2], turns[1::2] - self.window
+        surges = np.maximum.reduceat(sums, starts) >= min(self.surge, sums.max())
+        return list(map(Rise, lines[starts].tolist(), (lines[lasts] + 1).tolist(), surges.tolist()))
 
-    def locate(self, lines: list[Line]) -> tuple[int, int]:
-        """Find the line at which the article surges and the one at which it dives.
+    def _heights(self, lines: list[Line], lengths: list[int], cut: list[int]) -> list[int]:
+        """Give furniture a window of blank lines, and a line of links one blank line for each."""
+        return [
+            1 if length else self.window if is_cut else max(line.links, 1)
+            for line, length, is_cut in zip(lines, lengths, cut)
+        ]
 
-        A *rise* is a stretch of windows whose sums are above zero. Of the rises that surge, the
-        article is the greatest that has a headline and text under it, or else the greatest of
-        all. A title block right before a far greater rise is joined to it.
+    def _article_rises(self, lines: list[Line], cut: list[int], container: Container) -> list[Rise]:
+        """Keep the rises from the first surge on. Where only the page's end bounds the container,
+        stop at the dive after the last surge.
+
+        A title surges however short it is, and links in the same box as running text do not dive.
         """
-        lengths = np.array([line.length for line in lines], np.int64)
-        if not lengths.any():
-            return 0, 0
-        sums = np.convolve(lengths, np.ones(self.window, np.int64))
-        turns = np.flatnonzero(np.diff(sums > 0, prepend=False, append=False))
-        starts, ends = turns[::2], turns[1::2] - self.window + 1
-        sizes, volumes = ends - starts, np.add.reduceat(lengths, starts)
-        surges = np.maximum.reduceat(sums, starts) >= min(self.surge, sums.max())
+        with_text = {line.box for line, is_cut in zip(lines, cut) if line.length and not is_cut}
+
+        def length(at: int, line: Line) -> int:
+            if line.level or at == 0 and container.marked:
+                return max(line.length, self.surge)
+            is_in_text = container.bounded and (line.box in with_text or line.box.tag == "td")
+            return max(line.length, is_in_text)
+
+        lengths = [0 if cut[at] else length(at, line) for at, line in enumerate(lines)]
+        rises = self.locate(lengths, self._heights(lines, lengths, cut))
+        surges = [n for n, rise in enumerate(rises) if rise.surges]
+        return rises[surges[0] : None if container.bounded else surges[-1] + 1] if surges else []
 
-        headlines = np.array([line.level == 1 for line in lines])
-        headed = np.logical_or.reduceat(headlines, starts)
-        greatest = (volumes * surges).argmax()
-        more_than_a_motto = volumes >= min(self.window * self.surge, volumes[greatest] / 4)
-        titled = surges & headed & (sizes > 1) & more_than_a_motto
-        first = last = (volumes * titled).argmax() if titled.any() else greatest
 
-        title = greatest - 1
-        if title >= 0 and headed[title] and not headed[greatest]:
-            adjoins = starts[greatest] - ends[title] == self.window
-            is_brief = sizes[title] <= min(self.window, sizes[greatest])
-            if adjoins and is_brief and 2 * volumes[title] < volumes[greatest]:
-                first, last = title, greatest
-        return starts[first] + headlines[starts[first] : ends[first]].argmax(), ends[last]
+def _cover(parts: Iterable[Furniture], lines: int) -> list[int]:
+    """Count for each line how many of the parts hold it."""
+    steps = [0] * (lines + 1)
+    for part in parts:
+        steps[part.first] += 1
+        steps[part.end] -= 1
+    return list(accumulate(steps[:-1]))
 
 
 def extract_main_text(
@@ -79,9 +118,10 @@ def extract_main_text(
     comments are left out. Character references are decoded, and white space within a block
     becomes one space.
 
-    A page that is null, empty or all furniture gives the empty text. Of equal rises the first
-    counts as the greatest. Every row gets a result, whether it is repeated or its id is null. An
-    empty input gives no rows.
+    A page that is null, empty or all furniture gives the empty text, and a very long one is read
+    whole, in one task. Of containers with equal claims the first is the article. Every row gets a
+    result, whether it is repeated or its id is null. Other columns are ignored, whatever their
+    names. An empty input gives no rows.
     """
     sources = spread(pages).select(carried(keep), text_bytes("html").alias("html"))
     texts = map_rows(sources, lambda html: [method.main_text(to_text(html))], "text string")

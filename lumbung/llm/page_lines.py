@@ -1,5 +1,4 @@
-"""Stripping a web page's markup, which leaves one line per block of text and blank lines between
-the parts of its layout.
+"""Stripping a web page's markup, which leaves one line per block of text and the page's outline.
 
 Source line breaks say little, as many pages are served on one line, so lines follow the tags. The
 reader is forgiving: end tags may be missing or stray, and the page may break off anywhere.
@@ -8,9 +7,8 @@ reader is forgiving: end tags may be missing or stray, and the page may break of
 import re
 from collections import Counter
 from collections.abc import Iterable
-from dataclasses import dataclass
 from html import unescape
-from itertools import accumulate, groupby
+from itertools import accumulate
 from typing import NamedTuple
 
 # Comments, elements whose content is not page text, declarations, and tags.
@@ -36,168 +34,82 @@ _BLOCK_TAGS = _LAYOUT_TAGS | frozenset(
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
-# Elements whose class, id or role is taken to say what they are.
-_NAMED_TAGS = _BLOCK_TAGS - set("body main h1 h2 h3 h4 h5 h6".split()) | {"ins"}
-
-# Elements that end where the next of their kind begins.
+# Elements that end where the next of their kind begins, and controls and media, which hold no text.
 _SELF_ENDING_TAGS = frozenset("a dd dt li option p td th tr".split())
+_MUTE_TAGS = frozenset("audio button canvas object select svg template video".split())
 
-# Tags, and words in a class, id or role, that mark the furniture around an article.
-_FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form menu nav object select svg template video".split()
-)
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert adverts advertisement advertising alert alertdialog banner "
-    "breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
-    "copyright dialog discussion disqus foot footer gdpr login masthead menu menubar modal nav "
-    "navbar navigation newsletter notice pager pagination popup promo recommended related replies "
-    "reply respond search share sharing side sidebar signup social sponsor sponsored subscribe "
-    "toolbar topbar widget".split()
-)
-
-# Words in a class, id or role that mark a container as one piece of content.
-_CONTENT_WORDS = frozenset("article entry post story".split())
-
-# Class names that begin so describe an element's state or topic, not what it is.
-_QUALIFIERS = frozenset("category has is no tag with without".split())
+# Elements whose names say nothing about what they are.
+_UNNAMED_TAGS = frozenset("body html main h1 h2 h3 h4 h5 h6".split())
 
-# Headings that open the readers' comments, in English, German, French and Spanish.
-_COMMENTS_HEADING = re.compile(
-    r"(\d+ )?((reader|user)s?'? )?(comments?|replies|responses|kommentare|commentaires|comentarios)"
-    r"( ?\(\d+\))?:?|leave a (comment|reply)",
-    re.IGNORECASE,
+# Words of a class, id or role that mark an advert or a piece of content, words that may go with the
+# latter, and words by which a name tells of a state or topic instead.
+ADVERT_WORDS = frozenset(
+    "ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored".split()
 )
+CONTENT_WORDS = frozenset("article entry post story".split())
+_CONTENT_NAME_WORDS = CONTENT_WORDS.union("blog body content main text".split())
+_QUALIFIERS = frozenset("category closed disabled enabled has is no open tag with without".split())
 
 
-class Line(NamedTuple):
-    """A block's text, how many of its characters are not links, and its level as a heading."""
-
-    text: str
-    length: int
-    level: int = 0
-
-
-BLANK = Line("", 0)
+class Element:
+    """An element, its range of lines, and the layout element or ``box`` around it.
 
-
-@dataclass(eq=False)
-class _Element:
-    """An element, the layout element around it, and the range of text fragments that it holds.
-
-    ``piece`` is the outermost element around or at it that claims to be one piece of content.
-    The three counts are the page's running totals while it is open, and its own once it ends.
+    ``names`` pairs an attribute with the words of each class, id and role. ``piece`` is the nearest
+    box at or around it that claims to be content, and ``landmarks`` are those of the tags
+    ``article`` and ``main`` that it is or holds.
     """
 
-    tag: str
-    furniture: bool
-    part: "_Element | None"
-    piece: "_Element | None"
-    first: int
-    lines: int
-    characters: int
-    landmarks: int
-    end: int = 0
+    def __init__(self, tag: str, source: str, box: "Element | None", first: int):
+        self.tag, self.box, self.first, self.end = tag, box, first, first
+        self.is_box, self.is_body = tag in _LAYOUT_TAGS, tag in ("", "body")
+        self.landmarks = {tag} & {"article", "main"}
+        given = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
+        self.is_hidden = "hidden" in given or bool(_INVISIBLE.search(given.get("style", "")))
+        self.classes = given.get("class")
+        self.names = _names(given) if given and tag not in _UNNAMED_TAGS else []
+        self.words = frozenset(word for _, words in self.names for word in words)
+        is_named = any(w & CONTENT_WORDS and w <= _CONTENT_NAME_WORDS for _, w in self.names)
+        around = box and box.piece
+        is_first_claim = is_named and self.is_box and (not around or around.tag == "main")
+        self.piece = self if self.landmarks or is_first_claim else around
 
 
-class _Fragment(NamedTuple):
+class Line(NamedTuple):
+    """A block's text, its ``length`` outside its ``links``, its level as a heading and its box."""
+
     text: str
-    line: int
-    linked: bool
+    length: int
+    links: int
     level: int
-    part: _Element
+    box: Element
 
 
-def page_lines(html: str, gap: int) -> list[Line]:
-    """Give a page's lines, with ``gap`` blank ones wherever the text moves to another part of
-    the layout. An inset, after which the text goes on where it was, causes no gap.
-    """
-    page, lines, homes = _Outline(html), [], []
-    for _, block in groupby(page.shown(), lambda fragment: fragment.line):
-        fragments = list(block)
-        if (line := _line(fragments)).text:
-            lines.append(line)
-            homes.append(_home(fragments[0].part, page.lines))
-
-    # Links that share a part with running text belong to it, and must not make it dive.
-    running = {home for home, line in zip(homes, lines) if line.length and home[1] == "part"}
-    for i, home in enumerate(homes):
-        if home in running and not lines[i].length:
-            lines[i] = lines[i]._replace(length=1)
-    _set_comments_apart(lines, homes)
-
-    spaced = []
-    for line, is_continued in zip(lines, _continuations(lines, homes)):
-        spaced += [line] if is_continued else [BLANK] * gap + [line]
-    return spaced
-
-
-def _line(fragments: list[_Fragment]) -> Line:
-    text = " ".join("".join(fragment.text for fragment in fragments).split())
-    level = fragments[0].level
-    if level == 1 or not any(fragment.linked for fragment in fragments):
-        return Line(text, len(text), level)
-    unlinked = "".join(fragment.text for fragment in fragments if not fragment.linked)
-    return Line(text, sum(map(str.isalnum, unlinked)), level)
-
-
-def _home(part: _Element, page_lines: int) -> tuple:
-    """Name the run of text that a layout element's lines belong to.
-
-    An element of a single line is a paragraph of the part around it. If that part is the whole
-    page, such boxed lines are kept apart from the loose ones.
-    """
-    if part.piece:
-        return part.piece, "part"
-    own = part
-    while part.lines == 1 and part.part:
-        part = part.part
-    return part, "part" if part.lines < page_lines else "loose" if part is own else "boxed"
+class Totals:
+    """Sums of one number per line, over any range of lines."""
+
+    def __init__(self, values: Iterable[int]):
+        self._before = [0, *accumulate(values)]
 
+    def __call__(self, first: int, end: int) -> int:
+        return self._before[end] - self._before[first]
 
-def _set_comments_apart(lines: list[Line], homes: list[tuple]) -> None:
-    """Blank a heading that announces comments, and what follows it in the same run of text."""
-    closed = set()
-    for i, (line, home) in enumerate(zip(lines, homes)):
-        if line.level > 1 and _COMMENTS_HEADING.fullmatch(line.text):
-            closed.add(home)
-        if home in closed:
-            lines[i] = BLANK
+    def of(self, element: Element) -> int:
+        """Sum over an element's lines."""
+        return self(element.first, element.end)
 
 
-def _continuations(lines: list[Line], homes: list[tuple]) -> list[bool]:
-    """Tell for each line whether it goes on from the one before it.
+class Page:
+    """A page's ``lines``, and its block ``elements`` in order, after one for the page itself.
 
-    A run of text bridges whatever lies between its first and last line, if that is less text
-    than its own and has no headline.
+    Controls, and adverts or hidden text within a line, are stripped with the markup.
     """
-    lengths = [0, *accumulate(line.length for line in lines)]
-    headlines = [0, *accumulate(line.level == 1 for line in lines)]
-    members: dict[tuple, list[int]] = {}
-    for i, home in enumerate(homes):
-        members.setdefault(home, []).append(i)
-
-    bridges = [0] * (len(lines) + 1)
-    for own in members.values():
-        first, end = own[0], own[-1] + 1
-        is_most = 2 * sum(lines[i].length for i in own) >= lengths[end] - lengths[first]
-        if is_most and headlines[end] - headlines[first] == sum(lines[i].level == 1 for i in own):
-            bridges[first + 1] += 1
-            bridges[end] -= 1
-    neighbours = zip(accumulate(bridges), homes, [None, *homes])
-    return [bridged > 0 or home == before for bridged, home, before in neighbours]
-
-
-class _Outline:
-    """A page's text fragments and elements."""
 
     def __init__(self, html: str):
-        self._fragments: list[_Fragment] = []
-        self._closed: list[_Element] = []
-        self._open = [_Element("", False, None, None, 0, 0, 0, 0)]
-        self._parts = self._open[:]
-        self._depth = Counter([""])
-        self.lines = self._characters = self._landmarks = self._level = 0
-        self._line_begun = False
+        self.lines: list[Line] = []
+        self.elements = [Element("", "", None, 0)]
+        self._open, self._boxes, self._depth = self.elements[:], self.elements[:], Counter([""])
+        self._fragments: list[tuple[str, bool]] = []
+        self._level, self._muted_by = 0, None
 
         position = 0
         for markup in _MARKUP.finditer(html):
@@ -207,98 +119,75 @@ class _Outline:
             if not name:
                 continue
             if (tag := name.lower()) in _BLOCK_TAGS:
-                self._line_begun = False
+                self._end_line()
                 self._level = int(tag[1]) if tag[1:].isdigit() and not slash else 0
             if slash:
                 self._end(tag)
             elif tag not in _VOID_TAGS and (tag == "a" or not attributes.endswith("/")):
                 self._begin(tag, attributes)
         self._add_text(html[position:])
+        self._end_line()
         self._end("")
 
-    def shown(self) -> list[_Fragment]:
-        """List the fragments outside furniture; if the page marks its articles, only theirs.
-
-        An element that holds the headline or the main part, and most of the text as well, is a
-        wrapper and no furniture, whatever its name.
-        """
-
-        def is_wrapper(element: _Element) -> bool:
-            return element.landmarks > 0 and 2 * element.characters > self._characters
-
-        stripped = self._within(e for e in self._closed if e.furniture and not is_wrapper(e))
-        inside = self._within(e for e in self._closed if e.tag == "article")
-        places = [i for i in range(len(self._fragments)) if not stripped[i]]
-        shown = [self._fragments[i] for i in places]
-        marked = [self._fragments[i] for i in places if inside[i]]
-        prose, marked_prose = (sum(len(f.text) for f in s if not f.linked) for s in (shown, marked))
-        is_titled = any(fragment.level == 1 for fragment in marked)
-        return marked if is_titled or 2 * marked_prose > prose else shown
-
-    def _within(self, elements: Iterable[_Element]) -> list[int]:
-        """Count for each fragment how many of the elements hold it."""
-        steps = [0] * (len(self._fragments) + 1)
-        for element in elements:
-            steps[element.first] += 1
-            steps[element.end] -= 1
-        return list(accumulate(steps))
+    def is_whole(self, element: Element) -> bool:
+        """Test for an element that holds the whole page."""
+        return element.is_body or element.end - element.first == len(self.lines)
 
     def _add_text(self, raw: str) -> None:
-        if not raw or not self._line_begun and raw.isspace():
+        if raw and not self._muted_by and (self._fragments or not raw.isspace()):
+            self._fragments.append((_decoded(raw), self._depth["a"] > 0))
+
+    def _end_line(self) -> None:
+        fragments, self._fragments = self._fragments, []
+        if not (text := fragments and " ".join("".join(part for part, _ in fragments).split())):
             return
-        self.lines += not self._line_begun
-        self._line_begun = True
-        self._characters += len(raw.strip())
-        place = self.lines, self._depth["a"] > 0, self._level, self._parts[-1]
-        self._fragments.append(_Fragment(_decoded(raw), *place))
+        length, links = len(text), sum(is_linked for _, is_linked in fragments)
+        if links and self._level != 1:
+            unlinked = "".join(part for part, is_linked in fragments if not is_linked)
+            length = max(sum(map(str.isalnum, unlinked)), self._level > 0)
+        self.lines.append(Line(text, length, links, self._level, self._boxes[-1]))
 
     def _begin(self, tag: str, source: str) -> None:
         if tag in _BLOCK_TAGS:
             self._end("p")
         if tag in _SELF_ENDING_TAGS and self._open[-1].tag == tag:
             self._end(tag)
-        attributes = {name.lower(): v.strip("\"'") for name, v in _ATTRIBUTE.findall(source)}
-        words = _naming_words(attributes) if source and tag in _NAMED_TAGS else set()
-        is_content = tag == "article" or not words.isdisjoint(_CONTENT_WORDS)
-        in_content = is_content or self._parts[-1].piece or self._depth["main"]
-        furniture = (
-            tag in _FURNITURE_TAGS
-            or ("header" in (tag, *words) and not in_content)
-            or not words.isdisjoint(_FURNITURE_WORDS)
-            or "hidden" in attributes
-            or bool(_INVISIBLE.search(attributes.get("style", "")))
-        )
-        part, totals = self._parts[-1], (self.lines, self._characters, self._landmarks)
-        element = _Element(tag, furniture, part, part.piece, len(self._fragments), *totals)
+        element = Element(tag, source, self._boxes[-1], len(self.lines))
         self._open.append(element)
         self._depth[tag] += 1
-        self._landmarks += tag in ("h1", "main")
-        # The sections of the main part are chapters of one text, not parts of the layout.
-        if tag in _LAYOUT_TAGS and (tag, part.tag) != ("section", "main"):
-            self._parts.append(element)
-            if is_content:
-                element.piece = part.piece or element
+        if element.is_box:
+            self._boxes.append(element)
+        if tag in _BLOCK_TAGS:
+            self.elements.append(element)
+        elif tag != "html" and not self._muted_by:
+            is_mute = tag in _MUTE_TAGS or element.is_hidden or element.words & ADVERT_WORDS
+            self._muted_by = element if is_mute else None
 
     def _end(self, tag: str) -> None:
         """End the innermost open element of a kind, and all that are open within it."""
         remaining = self._depth[tag] - 1
         while self._depth[tag] > remaining >= 0:
             element = self._open.pop()
-            if element is self._parts[-1]:
-                self._parts.pop()
+            if element.tag in _BLOCK_TAGS:
+                self._end_line()
+            if element.is_box:
+                self._boxes.pop()
+            if element is self._muted_by:
+                self._muted_by = None
             self._depth[element.tag] -= 1
-            element.end = len(self._fragments)
-            element.lines = self.lines - element.lines
-            element.characters = self._characters - element.characters
-            element.landmarks = self._landmarks - element.landmarks
-            self._closed.append(element)
-
-
-def _naming_words(attributes: dict[str, str]) -> set[str]:
-    """Split an element's classes, id and role into the words that say what it is."""
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
-    split = ([word.lower() for word in _NAME_PARTS.findall(name)] for name in names)
-    return {word for words in split for word in words if words[0] not in _QUALIFIERS}
+            element.end = len(self.lines)
+            if self._open:
+                self._open[-1].landmarks |= element.landmarks
+
+
+def _names(attributes: dict[str, str]) -> list[tuple[str, frozenset[str]]]:
+    """Split each class, id and role into words, leaving out those that tell of a state."""
+    split = (
+        (attribute, frozenset(map(str.lower, _NAME_PARTS.findall(name))))
+        for attribute in ("class", "id", "role")
+        for name in attributes.get(attribute, "").split()
+    )
+    return [(attribute, words) for attribute, words in split if words.isdisjoint(_QUALIFIERS)]
 
 
 def _decoded(raw: str) -> str:
