@@ -45,6 +45,21 @@ class SecretRule:
         return f"{self.kind}@{sha256(repr(astuple(self)).encode()).hexdigest()[:12]}"
 
 
+# A key runs to its END line, however it is indented, quoted or escaped, if encoded data lies in
+# between. No step looks past the next five dashes, so many BEGIN lines cost no more than one.
+_KEY_LABEL = r"[A-Z0-9 ]{0,30}PRIVATE KEY(?: BLOCK)?-----"
+_LONE_DASH, _BASE64 = r"-(?!----)", r"A-Za-z0-9+/="
+_DATUM = rf"(?:[{_BASE64}]|\\/)"
+_TO_DATA = rf"(?:{_DATUM}{{1,15}}+(?!{_DATUM})|[^{_BASE64}-]|{_LONE_DASH})*+{_DATUM}"
+_WHOLE_KEY = rf"{_TO_DATA}(?:[^-]++|{_LONE_DASH})*+-----END {_KEY_LABEL}"
+
+# Without an END line it has its headers, all full lines of data, and a last short one.
+_LINE_JOINT = r"""(?:[\s"',;#>*]|\\++[nrt]?+|\+(?=\s)|//(?=\s)|<br ?/?>)*+"""
+_HEADER = r"(?:Proc-Type|DEK-Info|Version|Comment): [^\r\n\\]{0,200}+"
+_SHORT_LINE = rf"(?=[\r\n\\]){_LINE_JOINT}{_DATUM}++(?![^\r\n\"'\\])"
+_CUT_KEY = rf"(?:{_LINE_JOINT}{_HEADER})*+(?:{_LINE_JOINT}{_DATUM}{{16,}}+)++(?:{_SHORT_LINE})?"
+_PRIVATE_KEY = rf"-----BEGIN {_KEY_LABEL}(?:{_WHOLE_KEY}|{_CUT_KEY})"
+
 # Assignments to telling names, long hex strings, and the published formats of common credentials.
 RULES = (
     SecretRule(
@@ -56,11 +71,7 @@ RULES = (
     ),
     SecretRule("access", r"AKIA[A-Z0-9]{16,}"),
     SecretRule("hex", r"[0-9a-f]{24,}"),
-    SecretRule(
-        "private_key",
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*+[A-Za-z0-9+/=\r\n]{16,}+"
-        r"(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
-    ),
+    SecretRule("private_key", _PRIVATE_KEY),
     SecretRule("github_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     SecretRule("slack_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("google_api_key", r"AIza[A-Za-z0-9_-]{35}"),
@@ -83,8 +94,9 @@ def scan_secrets(
     are leftmost and do not overlap within a kind. Without ``ledger_dir`` a new ledger is begun
     under ``spark.checkpoint.dir``.
 
-    A null text is the empty blob, which has no findings. Every row gets a result, whether it is
-    repeated or its id is null. An empty input gives no rows.
+    A null text is the empty blob, which has no findings. A very long text is scanned whole, in
+    linear time. Every row gets a result, whether it is repeated or its id is null. Other columns
+    are ignored, whatever their names. An empty input gives no rows.
     """
     address = F.sha2(whole_text(), 256).alias("blob")
     blobs = versions.select(address, whole_text().alias("text"))
@@ -105,7 +117,9 @@ def redact_secrets(
     """Return all rows and columns, with ``placeholder`` in place of each secret.
 
     Findings that overlap or touch share one placeholder, and ``n_chars``, if there is such a
-    column, follows the new text. Rows without findings, null texts among them, are unchanged.
+    column, follows the new text. Rows without findings, null and empty texts among them, are
+    unchanged. Very long texts are redacted whole, repeated rows all stay, and so do other columns,
+    whatever their names. An empty input gives no rows.
     """
     whole_row = [F.struct("*").alias("document")]
     scanned = scan_secrets(documents, ledger_dir, rules=rules, keep=whole_row)

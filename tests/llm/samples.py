@@ -36,3 +36,17 @@ def odd_rows(long_words: int = 30_000) -> list[tuple]:
         (909, prose(910), "b"),
         (911, prose(911, long_words), "b"),
     ]
+
+
+def private_keys() -> list[str]:
+    """One made-up key, written as files, settings and source code do, with and without its end."""
+    lines = ["-----BEGIN RSA PRIVATE KEY-----", *["bWFkZSB1cA+/" * 5] * 3, "bWFk=="]
+    headers = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0123456789ABCDEF", ""]
+    joints = ["\n", "\r\n", "\n    ", "\n# ", "\\n", "\\\\n", '\\n" +\n  "']
+    keys = [
+        joint.join([lines[0], *extra, *lines[1:], *end])
+        for joint in joints
+        for extra in ([], headers)
+        for end in ([], ["-----END RSA PRIVATE KEY-----"])
+    ]
+    return [*keys, *(key.replace("/", "\\/") for key in keys[:2]), keys[1].replace("\n", " ")]

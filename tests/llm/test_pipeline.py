@@ -1,6 +1,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
@@ -9,7 +10,7 @@ from lumbung.llm import queries
 from lumbung.llm.__main__ import main
 from lumbung.llm.corpus import read_corpus
 from lumbung.sources.scratch import materialize
-from tests.llm.samples import odd_rows, prose
+from tests.llm.samples import odd_rows, private_keys, prose
 from tests.support.comparison import assert_matches_sql
 
 NATIVE = [queries.license_scan, queries.quality_rules, queries.secret_scan]
@@ -36,6 +37,15 @@ def test_each_stage_acts_on_what_the_last_one_kept(scattered, corpus_folder):
     assert library.decode(redacted.ids) == f"{prose(4)} [REDACTED]" and redacted.lossless
 
 
+def test_no_line_of_a_private_key_is_encoded(spark, corpus_folder):
+    folder = corpus_folder(enumerate(f"key: {key}\n\nand so on" for key in private_keys()))
+    docs = read_corpus(spark, folder)
+    for _, stage in corpus_pipeline.STAGES[-2:]:
+        docs = materialize(stage(spark, docs, folder))
+    library = SentencePieceProcessor(model_file=queries.piece_model_path())
+    assert {library.decode(row.ids) for row in docs.collect()} == {"key: [REDACTED]\n\nand so on"}
+
+
 def test_later_stages_cope_with_rows_that_the_first_would_drop(scattered, corpus_folder):
     folder = corpus_folder(odd_rows(), benchmark=[(1, prose(3, 12))])
     stages = (stage for _, stage in corpus_pipeline.STAGES[1:])
@@ -62,9 +72,16 @@ def test_query_matches_its_definition(spark, sample_data, query):
 
 
 @pytest.mark.parametrize("query", NATIVE)
-def test_rule_based_scans_start_no_python_worker(spark, corpus_folder, capsys, query):
-    query(spark, corpus_folder(odd_rows(100))).explain()
-    assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
+def test_rule_based_scans_start_no_python_worker(spark, corpus_folder, capsys, monkeypatch, query):
+    def explain_and_write(writer, *arguments, **options):
+        writer._df.explain("formatted")
+        write(writer, *arguments, **options)
+
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    query(spark, corpus_folder(odd_rows(100))).explain("formatted")
+    plans = capsys.readouterr().out
+    assert "split(" in plans and not re.search("Python|Arrow|Pandas|RDD", plans)
 
 
 def test_the_command_line_writes_a_result(spark, corpus_folder, out_dir):
