@@ -2,15 +2,17 @@
 
 Of every ``window - gram + 1`` consecutive hashes of ``gram`` words, the least is kept as a
 fingerprint (Schleimer, Wilkerson and Aiken, 2003). Two texts that share ``window`` words therefore
-share a fingerprint inside them. Fingerprints of both sides are joined, and each hit is extended
-left and right on the words themselves, so hashes never decide a result.
+share a fingerprint inside them. The documents' fingerprints are joined to the benchmark's distinct
+ones. Each hit is extended to the few windows that chose it, and those are joined to the benchmark's
+by their words, so hashes never decide a result. Items are attached last, to true hits only: a
+phrase that thousands of items and documents share never pairs them with each other.
 """
 
 from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumbung.llm.arrays import merge_spans, or_empty, span
@@ -24,7 +26,7 @@ from lumbung.sources.scratch import materialize
 _FOLD = bytes(b if b > 0x7F or chr(b).isalnum() else 0x20 for b in range(256)).lower()
 
 _FINGERPRINTS = """n_words bigint, prints array<struct<
-    hash: bigint, at: int, before: array<binary>, onward: array<binary>>>"""
+    hash: bigint, start: int, length: int, words: array<binary>>>"""
 
 
 @dataclass(frozen=True)
@@ -43,30 +45,32 @@ class Winnowing:
     ) -> list[tuple]:
         """Select the fingerprints that reveal any shared passage of one of the ``lengths``.
 
-        Each comes with its position and the words needed to extend it to such a passage. A
+        Each comes with the start, length and words of the consecutive passages that chose it. A
         passage shorter than a window is a whole item, and is hashed in one piece.
         """
         hashed, selected = digests(words), []
         for length in (length for length in lengths if 0 < length <= len(words)):
             gram = self.gram if length == self.window else length
             hashes = sliding(hashed, gram, chain)
-            places = winnow(hashes, length - gram + 1)
+            places, firsts = winnow(hashes, length - gram + 1)
             values = hashes[places].view(np.int64)
+            chosen = np.stack([values, firsts[:-1], firsts[1:] + (length - 1)], axis=1)
             if sieve is not None:
-                passes = sieve[(values >> 6) % len(sieve)] >> (values & 63) & 1 == 1
-                places, values = places[passes], values[passes]
-            selected += [
-                (value, at, words[max(0, at - length + gram) : at][::-1], words[at : at + length])
-                for value, at in zip(values.tolist(), places.tolist())
-            ]
+                chosen = chosen[sieve[(values >> 6) % len(sieve)] >> (values & 63) & 1 == 1]
+            selected += [(value, at, length, words[at:end]) for value, at, end in chosen.tolist()]
         return selected
 
 
-def winnow(hashes: np.ndarray, width: int) -> np.ndarray:
-    """List the positions that hold the leftmost minimum of some ``width`` consecutive hashes."""
+def winnow(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """List the positions that hold the leftmost minimum of some ``width`` consecutive hashes.
+
+    Also lists the first window that chose each of them, and at the end the number of windows.
+    """
     windows = np.lib.stride_tricks.sliding_window_view(hashes, width)
     least = windows.argmin(axis=1) + np.arange(len(windows))
-    return least[np.diff(least, prepend=-1) > 0]
+    changes = np.flatnonzero(least[1:] != least[:-1]) + 1
+    firsts = np.concatenate([[0], changes, [len(least)]])
+    return least[firsts[:-1]], firsts
 
 
 def split_words(text: bytes) -> list[bytes]:
@@ -87,9 +91,10 @@ def find_contamination(
     Returns ``keep``, ``n_words``, the merged ``spans`` of word positions that are hit, and the
     sorted ``item_ids`` that hit them.
 
-    Null and empty texts have no words, so they neither hit nor are hit. Every document row gets a
-    result, whether it is repeated or its id is null. Items that share an id are listed once; one
-    with a null id hits but is not listed. Either table may be empty.
+    Null and empty texts have no words, so they neither hit nor are hit. A very long text is read
+    whole, in one task. Every document row gets a result, whether it is repeated or its id is null.
+    Items that share an id are listed once; one with a null id hits but is not listed. Other columns
+    are ignored, whatever their names. Either table may be empty.
     """
 
     def of_item(text: bytes) -> tuple:
@@ -98,9 +103,8 @@ def find_contamination(
 
     items = benchmark.select("item_id", text_bytes().alias("text"))
     items = map_rows(items, of_item, _FINGERPRINTS)
-    needed = F.least("n_words", F.lit(method.window)).alias("needed")
-    tests = materialize(items.select("item_id", needed, F.inline("prints")).drop("at"))
-    count, lengths = tests.agg(F.count("*"), F.collect_set("needed")).first()
+    tests = materialize(items.select("item_id", F.inline("prints")))
+    count, lengths = tests.agg(F.count("*"), F.collect_set("length")).first()
     sieve = documents.sparkSession.sparkContext.broadcast(_sieve(tests, count))
 
     def of_document(text: bytes) -> tuple:
@@ -119,7 +123,12 @@ def find_contamination(
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, method: Winnowing = Winnowing()
 ) -> DataFrame:
-    """Return, with all their columns, the rows in which ``find_contamination`` finds nothing."""
+    """Return, with all their columns, the rows in which ``find_contamination`` finds nothing.
+
+    Null and empty texts stay. One passage anywhere in a very long text drops it. Repeated rows go
+    or stay together, and rows that only share an id are judged apart. Columns may have any names.
+    An empty input gives no rows, and an empty benchmark drops none.
+    """
     found = find_contamination(documents, benchmark, method, keep=[row_key()])
     tainted = materialize(found.where(F.size("spans") > 0).select("row").distinct())
     keyed = documents.select(row_key(), F.struct("*").alias("document"))
@@ -134,22 +143,30 @@ def _sieve(tests: DataFrame, count: int) -> np.ndarray:
     return sieve
 
 
-def _extended_hits(training: DataFrame, tests: DataFrame) -> DataFrame:
-    """Join the fingerprints, extend each hit, and gather the long enough ones per document."""
+def _extended(prints: DataFrame, owner: str) -> DataFrame:
+    """Extend fingerprints to the passages that chose them: each one's words and its ``place``."""
+    words, length, offset = F.col("words").cast("array<string>"), F.col("length"), F.col("offset")
+    offsets = F.explode(F.sequence(F.lit(0), F.size("words") - length))
+    return prints.withColumn("offset", offsets).select(
+        owner,
+        F.array_join(F.slice(words, offset + 1, length), " ").cast("binary").alias("passage"),
+        span(F.col("start") + offset, F.col("start") + offset + length).alias("place"),
+    )
+
 
-    def agreeing(side: str) -> Column:
-        same = F.zip_with(side, f"item_{side}", lambda ours, theirs: ours.eqNullSafe(theirs))
-        return F.array_position(F.array_append(same, False), False) - 1
+def _extended_hits(training: DataFrame, tests: DataFrame) -> DataFrame:
+    """Join the fingerprints, extend each hit, and gather those that hold up per document.
 
-    tests = tests.withColumnsRenamed({"before": "item_before", "onward": "item_onward"})
-    shared = span(F.col("at") - agreeing("before"), F.col("at") + agreeing("onward"))
+    The right side of every join has each key once, so none gives more rows than it gets.
+    """
+    hits = lookup(training, materialize(tests.select("hash").distinct()), "hash", "left_semi")
+    candidates = materialize(_extended(hits, "number"))
+    wanted = candidates.select("passage").distinct()
+    found = lookup(_extended(tests, "item_id"), wanted, "passage", "left_semi")
+    owners = materialize(found.groupBy("passage").agg(F.collect_set("item_id").alias("item_ids")))
+    item_ids = F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids"))))
     return (
-        lookup(training, tests, "hash")
-        .withColumn("shared", shared)
-        .where("shared.end - shared.start >= needed")
+        lookup(candidates, owners, "passage")
         .groupBy("number")
-        .agg(
-            merge_spans(F.collect_set("shared")).alias("spans"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        )
+        .agg(merge_spans(F.collect_set("place")).alias("spans"), item_ids.alias("item_ids"))
     )
