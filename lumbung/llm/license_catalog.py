@@ -8,6 +8,7 @@ CATEGORIES = (
     "no_derivatives",
     "copyleft",
     "weak_copyleft",
+    "unknown",
     "permissive",
     "public_domain",
     "reserved",
@@ -18,7 +19,8 @@ class LicenseRule(NamedTuple):
     """A licence, by SPDX name where it has one, and the sentences that state it.
 
     ``sentences`` lists identifiers in order, separated by spaces. One that ends in ``?`` may be
-    missing. A ``fallback`` rule is applied only if no earlier rule has matched.
+    missing, and ``...`` stands for the body of a licence, whose mentions of other licences grant
+    nothing. A ``fallback`` rule is applied only if no earlier rule has matched.
     """
 
     license: str
@@ -37,6 +39,8 @@ EQUIVALENT_PHRASES = {
     r"\b(?:gnu )?affero general public license\b": "agpl",
     r"\b(?:gnu )?(?:lesser|library) general public license\b": "lgpl",
     r"\b(?:gnu )?general public license\b": "gpl",
+    r"\b(?:gnu )?free documentation license\b": "gfdl",
+    r"\bmozilla public license\b": "mpl",
     r"\bcreative commons attribution\b": "cc by",
     r"\bnon ?commercial\b": "nc",
     r"\bshare ?alike\b": "sa",
@@ -55,8 +59,54 @@ _CC_TERMS = {
     "BY": "permissive",
 }
 
-# How a sentence applies a licence, as opposed to mentioning it.
-_UNDER = r"(?:(?<!not licensed )under|spdx license identifier|^license) (?:the |an? )?(?:gnu )?"
+# How each operand of a ``License:`` field begins once it is a normalised sentence of its own.
+FIELD = "spdx license identifier"
+
+# The identifiers of an operand and of a legal sentence that are not in this catalogue.
+UNKNOWN_OPERAND, UNKNOWN = "UnknownOperand", "Unknown"
+
+# How a sentence applies a licence, or a further one, as opposed to mentioning it.
+_UNDER = (
+    rf"(?:under|{FIELD}|^license|(?:and|or)(?<=\bunder .{{1,200}}))"
+    r" (?:either |both )?(?:the |an? )?(?:gnu )?"
+)
+
+# The first words of licences' names, before which a comma is read as "and".
+NAME_STARTS = r"(?:the )?(?:gnu|[al]?gpl|apache|bsd|cc|creative|isc|mit|mozilla|mpl)(?:\b|v?\d)"
+
+# What, in the words just before it, denies a grant. Its identifier then begins with ``Not``.
+_TURNS = "but|except|however|instead|now|otherwise|than|unless"
+DENIAL = (
+    r"\b(?:(?:not(?! only| limited)|[a-z]{1,6}n t|cannot|never|no longer|formerly|previously)"
+    rf"(?: (?!(?:{_TURNS}|is|are)\b)\S+){{0,12}}"
+    rf"|(?:neither|nor|no part|nothing)(?: (?!(?:{_TURNS})\b)\S+){{0,12}}) $"
+)
+
+# Further licences that only a field names: their SPDX names and categories.
+_FIELD_NAMES = {
+    **dict.fromkeys(("0BSD", "Artistic-2.0", "BSD-4-Clause", "MIT-0", "Zlib"), "permissive"),
+    **dict.fromkeys(("CDDL-1.0", "EPL-1.0", "MPL-1.1"), "weak_copyleft"),
+    **dict.fromkeys(("EUPL-1.2", "SSPL-1.0"), "copyleft"),
+    "Unlicense": "public_domain",
+}
+
+# Full texts: their categories, their titles, and a phrase after their last mention of a licence.
+_DISCLAIMER, _HOW_TO = "hereby disclaims all copyright interest", "how to apply and follow the gnu"
+_EXAMPLES = "to permit their use in free software"
+_FULL_TEXTS = {
+    "AGPL-3.0": ("copyleft", "agpl version 3 19 november 2007", _HOW_TO),
+    "GFDL-1.2": ("copyleft", r"gfdl version 1\.2 november 2002", _EXAMPLES),
+    "GFDL-1.3": ("copyleft", r"gfdl version 1\.3 3 november 2008", _EXAMPLES),
+    "GPL-1.0": ("copyleft", "gpl version 1 february 1989", _DISCLAIMER),
+    "GPL-2.0": ("copyleft", "gpl version 2 june 1991", _DISCLAIMER),
+    "GPL-3.0": ("copyleft", "gpl version 3 29 june 2007", _HOW_TO),
+    "LGPL-2.0": ("weak_copyleft", "lgpl version 2 june 1991", _DISCLAIMER),
+    "LGPL-2.1": ("weak_copyleft", r"lgpl version 2\.1 february 1999", _DISCLAIMER),
+    "LGPL-3.0": ("weak_copyleft", "lgpl version 3 29 june 2007", "that version for the library"),
+    "MPL-1.1": ("weak_copyleft", r"mpl version 1\.1$", "your version of this file under either"),
+    "MPL-2.0": ("weak_copyleft", r"mpl version 2\.0$", "secondary licenses as defined by"),
+}
+_CLOSINGS = {closing: f"{name}Closing" for name, (*_, closing) in reversed(_FULL_TEXTS.items())}
 
 
 def _version(number: str) -> str:
@@ -71,10 +121,10 @@ def _version(number: str) -> str:
 SENTENCES = {
     "Copyright": r"copyright (?:c )?\d{4}",
     "AllRightsReserved": r"all rights reserved",
-    "MitNamed": _UNDER + r"(?:mit|expat)(?: license|$|(?<=identifier mit))",
+    "MitNamed": _UNDER + r"(?:mit|expat)(?: licenses?| and| or|$|(?<=identifier mit)(?! 0))",
     "MitGrant": r"permission is hereby granted free of charge to any person obtaining a copy",
     "MitNotice": r"above copyright notice and this permission notice shall be included",
-    "IscNamed": _UNDER + r"isc(?: license|$|(?<=identifier isc))",
+    "IscNamed": _UNDER + r"isc(?: licenses?| and| or|$|(?<=identifier isc))",
     "IscGrant": r"permission to use copy modify and (?:or )?distribute this software for any",
     "AsIs": r"software is provided (?:by [a-z ]{1,80} )?as is",
     "NoLiability": r"in no event shall [a-z ]{1,80} be liable",
@@ -86,11 +136,14 @@ SENTENCES = {
     "BsdAdvertising": r"all advertising materials mentioning features or use of this software",
     "BsdEndorsement": r"be used to endorse or promote products derived from this software",
     "Apache2Named": _UNDER + r"apache (?:software )?(?:license )?" + _version("2.0"),
-    "Mpl2Named": rf"(?:{_UNDER}|subject to the terms of the )(?:mozilla public license|mpl) "
-    + _version("2.0"),
+    "Apache2Title": r"^apache license version 2\.0 january 2004",
+    "Mpl2Named": rf"(?:{_UNDER}|subject to the terms of the )mpl " + _version("2.0"),
+    "Mpl1Named": r"(?:under|subject to) the mpl " + _version("1.1"),
+    "GfdlNamed": _UNDER + "gfdl",
     "Epl2Named": _UNDER + r"(?:eclipse public license|epl) " + _version("2.0"),
     "BoostNamed": _UNDER + r"(?:boost software license|bsl 1\.0)",
     "Cc0Named": _UNDER + r"(?:creative commons )?(?:cc0|cc zero)",
+    "Cc0Title": r"^cc0 1\.0 universal",
     "UnlicenseGrant": r"free and unencumbered software released into the public domain",
     "PublicDomain": r"(?:dedicated to|placed in|(?:work|file|software) is in) the public domain",
     **{f"{family}Named": _UNDER + family.lower() for family in _GNU_VERSIONS},
@@ -107,12 +160,24 @@ SENTENCES = {
         f"Cc{number}": r"(?<=cc by )(?:(?:nc|nd|sa|license) ){0,3}" + _version(number)
         for number in _CC_VERSIONS
     },
+    **{f"{name}Named": f"{FIELD} {name.lower().replace('-', ' ')}" for name in _FIELD_NAMES},
+    "Exception": rf"{FIELD} with .{{0,40}}(?:exception|note)",
+    **{f"{name}Title": f"^(?:the )?{title}" for name, (_, title, _) in _FULL_TEXTS.items()},
+    **{name: closing for closing, name in _CLOSINGS.items()},
 }
 
+# The sentences that a denial turns into their opposite.
+DENIABLE = [name for name in SENTENCES if name.endswith("Named") or name == "PublicDomain"]
+
 _BSD = "BsdGrant BsdSource BsdBinary"
 
 # Rules are tried in this order and use up the sentences they match, so the specific come first.
 RULES = (
+    *(
+        LicenseRule(name, category, f"{name}Title ... {_CLOSINGS[closing]}")
+        for name, (category, _, closing) in _FULL_TEXTS.items()
+    ),
+    *(LicenseRule(name, text[0], f"{name}Title") for name, text in _FULL_TEXTS.items()),
     LicenseRule("BSD-4-Clause", "permissive", f"{_BSD} BsdAdvertising BsdEndorsement"),
     LicenseRule("BSD-3-Clause", "permissive", f"{_BSD} BsdEndorsement"),
     LicenseRule("BSD-2-Clause", "permissive", _BSD),
@@ -124,8 +189,11 @@ RULES = (
     LicenseRule("ISC", "permissive", "IscGrant AsIs NoLiability?"),
     LicenseRule("ISC", "permissive", "IscNamed"),
     LicenseRule("Apache-2.0", "permissive", "Apache2Named"),
+    LicenseRule("Apache-2.0", "permissive", "Apache2Title"),
     LicenseRule("BSL-1.0", "permissive", "BoostNamed"),
     LicenseRule("MPL-2.0", "weak_copyleft", "Mpl2Named"),
+    LicenseRule("MPL-1.1", "weak_copyleft", "Mpl1Named"),
+    LicenseRule("GFDL", "copyleft", "GfdlNamed"),
     LicenseRule("EPL-2.0", "weak_copyleft", "Epl2Named"),
     *(
         LicenseRule(f"{name}-{number}-{reach}", category, f"{name}Named Gnu{number}{more}")
@@ -141,8 +209,11 @@ RULES = (
     ),
     *(LicenseRule(f"CC-{terms}", kind, f"CC-{terms}Named") for terms, kind in _CC_TERMS.items()),
     LicenseRule("CC0-1.0", "public_domain", "Cc0Named"),
+    LicenseRule("CC0-1.0", "public_domain", "Cc0Title"),
     LicenseRule("Unlicense", "public_domain", "UnlicenseGrant"),
     LicenseRule("Public-Domain", "public_domain", "PublicDomain"),
+    *(LicenseRule(name, category, f"{name}Named") for name, category in _FIELD_NAMES.items()),
+    LicenseRule("NOASSERTION", "unknown", UNKNOWN_OPERAND),
     LicenseRule("All-Rights-Reserved", "reserved", "AllRightsReserved", fallback=True),
 )
 
@@ -157,6 +228,7 @@ LEGAL_STEMS = (
     "domain",
     "gpl",
     "bsd",
+    "cc0",
     "under",
 )
 

@@ -18,14 +18,23 @@ from lumbung.functions.lists import bind
 from lumbung.llm import license_catalog as catalog
 from lumbung.llm.arrays import or_empty
 from lumbung.llm.corpus import ID_ONLY, Keep, carried, spread, whole_text
-from lumbung.llm.license_catalog import LicenseRule
-
-UNKNOWN = "Unknown"
+from lumbung.llm.license_catalog import UNKNOWN, UNKNOWN_OPERAND, LicenseRule
 
 # Sentences end at closing punctuation, but not after ``v.`` or ``ver.``, and at empty lines. A
 # single line break does not end one, because notices are usually wrapped.
 _SENTENCE_END = r"[.!?](?<!\b[vV]\.|\b[vV]er\.)\s|\n[ \t\r#*/;-]*+\n"
 
+# A field runs to the end of its line. With any key but the SPDX tag, its value is a few words.
+_TAG = "SPDX-License-Identifier:"
+_FIELD = (
+    rf"(?im)(?:{_TAG}|^[^\w\n]{{0,20}}licen[cs]e[\"']?[ \t]*+[:=]"
+    r"(?=(?:[ \t]*+\S++){1,10}[ \t\r]*+$))([^\w\n]*+\w[^\n]*)"
+)
+_OPERATOR = r"(?i)\s(?:and|or)\s(?!later|any later|\(at your option)|\s(?=with\s)|(?<=\w)/(?=\w)"
+
+# What a rule's ``...`` matches: up to so many characters of identifiers, but no other full text.
+_BODY = r"(?:(?!Title>).){0,20000}?"
+
 
 def scan_licenses(
     documents: DataFrame, rules: Sequence[LicenseRule] = catalog.RULES, *, keep: Keep = ID_ONLY
@@ -35,10 +44,13 @@ def scan_licenses(
     Returns ``keep``, the sorted ``licenses``, the most restrictive ``category`` among them, the
     ``sentence_ids`` in text order and ``n_unknown``, the number of legal sentences that the
     catalogue lacks. Without a licence the category is ``unknown`` if there are legal sentences
-    at all, and otherwise ``none``.
+    at all, and otherwise ``none``. Every operand of a licence expression counts, also where there
+    is a choice. One that the catalogue lacks is ``NOASSERTION``, and keeps the text from being
+    called permissive. A sentence that denies a licence grants nothing.
 
-    A null or empty text states nothing. A licence stated twice is listed once. Every row gets a
-    result, whether it is repeated or its id is null. An empty input gives no rows.
+    A null or empty text states nothing, and a very long one is read whole. A licence stated twice
+    is listed once. Every row gets a result, whether it is repeated or its id is null. Other columns
+    are ignored, whatever their names. An empty input gives no rows.
     """
 
     def verdict(ids: Column) -> Column:
@@ -61,7 +73,8 @@ def scan_licenses(
 
 def normalise(sentence: Column) -> Column:
     """Reduce a sentence to lower-case words and version numbers in their usual spelling."""
-    words = F.regexp_replace(F.lower(sentence), r"[^\p{L}\d.]+|(?<!\d)\.|\.(?!\d)", " ")
+    words = F.regexp_replace(F.lower(sentence), r"\+(?<=\d\+)", " or later")
+    words = F.regexp_replace(words, r"[^\p{L}\d.]+|(?<!\d)\.|\.(?!\d)", " ")
     words = F.trim(F.regexp_replace(words, " +", " "))
     for phrase, usual in catalog.EQUIVALENT_PHRASES.items():
         words = F.regexp_replace(words, phrase, usual)
@@ -79,29 +92,50 @@ def identify_sentences(text: Column) -> Column:
             at = F.regexp_instr(sentence, F.lit(rf"\b(?:{pattern})\b"))
             return F.struct(at.alias("at"), F.lit(name).alias("id"))
 
+        def meant(found: Column) -> Column:
+            name, before = found["id"], F.left(sentence, found["at"] - 1)
+            is_denied = name.isin(catalog.DENIABLE) & before.rlike(catalog.DENIAL)
+            return F.when(is_denied, F.concat(F.lit("Not"), name)).otherwise(name)
+
         places = F.array(*(place(*entry) for entry in catalog.SENTENCES.items()))
-        known = F.sort_array(F.filter(places, lambda found: found["at"] > 0))["id"]
-        unknown = or_empty(F.when(sentence.rlike(catalog.LEGAL_TERMS), F.lit([UNKNOWN])))
+        known = F.transform(F.sort_array(F.filter(places, lambda found: found["at"] > 0)), meant)
+        unknown = F.when(sentence.startswith(catalog.FIELD), F.lit([UNKNOWN_OPERAND]))
+        unknown = or_empty(unknown.when(sentence.rlike(catalog.LEGAL_TERMS), F.lit([UNKNOWN])))
         return bind(known, lambda ids: F.when(F.size(ids) > 0, ids).otherwise(unknown))
 
     initials = "".join(sorted({stem[0] for stem in catalog.LEGAL_STEMS}))
     legal = f"(?i)(?=[{initials}])(?:{'|'.join(catalog.LEGAL_STEMS)})"
     sentences = F.filter(F.split(text, _SENTENCE_END), lambda sentence: sentence.rlike(legal))
+    sentences = F.flatten(F.transform(sentences, _split_at_fields))
     return F.flatten(F.transform(F.transform(sentences, normalise), identifiers))
 
 
+def _split_at_fields(sentence: Column) -> Column:
+    """Cut out lines such as ``License: MIT OR GPL-2.0+``, and make a sentence of each operand."""
+
+    def parts(line: Column) -> Column:
+        value = F.regexp_replace(line, rf"^{_TAG}|https?://\S+", " ")
+        operands = F.filter(F.split(value, _OPERATOR), lambda operand: operand.rlike(r"\w"))
+        fields = F.transform(operands, lambda operand: F.concat(F.lit(_TAG), operand))
+        return F.when(line.startswith(_TAG), fields).otherwise(F.array(line))
+
+    listed = F.regexp_replace(sentence, rf"(?i),(?=\s+{catalog.NAME_STARTS})", " and")
+    apart = F.regexp_replace(listed, _FIELD, f"\n\n{_TAG}$1\n\n")
+    return F.flatten(F.transform(F.split(apart, "\n\n+"), parts))
+
+
 def match_rules(ids: Column, rules: Sequence[LicenseRule]) -> Column:
     """Apply the rules in order to a list of identifiers, and list the rules that match.
 
     A rule's sentences must follow each other directly, and no later rule can use them again.
     """
 
+    def step(name: str) -> str:
+        own = f"(?:<{re.escape(name.removesuffix('?'))}>)" + "?" * name.endswith("?")
+        return _BODY if name == "..." else own
+
     def described(rule: LicenseRule) -> Column:
-        steps = (
-            f"(?:<{re.escape(name.removesuffix('?'))}>)" + "?" * name.endswith("?")
-            for name in rule.sentences.split()
-        )
-        values = rule._replace(sentences="".join(steps))._asdict()
+        values = rule._replace(sentences="".join(map(step, rule.sentences.split())))._asdict()
         return F.struct(*(F.lit(value).alias(field) for field, value in values.items()))
 
     def state(sequence: Column, matched: Column) -> Column:

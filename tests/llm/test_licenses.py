@@ -1,5 +1,12 @@
 """The notices here quote standard licence wording; their holders are made up."""
 
+import random
+from itertools import product
+from pathlib import Path
+
+import pytest
+
+from lumbung.llm.license_catalog import RULES
 from lumbung.llm.licenses import scan_licenses
 from lumbung.llm.queries import license_scan
 from tests.llm.comparison import assert_rows
@@ -25,6 +32,12 @@ GPL = """# This program is free software: you can redistribute it and/or modify
 # it under the terms of the GNU General Public License as published by
 # the Free Software Foundation, either version 3 of the License, or
 # (at your option) any later version."""
+LGPL_TEXT = """GNU LESSER GENERAL PUBLIC LICENSE
+Version 3, 29 June 2007
+
+You may convey a copy of the modified version under the GNU GPL. Under this License, that
+statement is permanent authorization for you to choose that version for the Library."""
+SPDX = "SPDX-License-Identifier:"
 
 CASES = {
     "\n * ".join(BSD): (["BSD-3-Clause"], "permissive"),
@@ -54,6 +67,24 @@ CASES = {
     "The MIT License is shorter than the Apache License, Version 2.0.": ([], "unknown"),
     "This file is not licensed under the GPL.": ([], "unknown"),
     "Turn right under the bridge.": ([], "none"),
+    f"{SPDX} Apache-2.0 AND GPL-2.0-only": (["Apache-2.0", "GPL-2.0-only"], "copyleft"),
+    f"/* {SPDX} GPL-2.0+ */": (["GPL-2.0-or-later"], "copyleft"),
+    f"{SPDX} ((GPL-2.0 WITH Linux-syscall-note) OR Zlib)": (["GPL-2.0-only", "Zlib"], "copyleft"),
+    f"{SPDX} MIT AND LicenseRef-Private": (["MIT", "NOASSERTION"], "unknown"),
+    f"{SPDX} MIT-0": (["MIT-0"], "permissive"),
+    "Name: demo\nLicense: MIT\nAuthor: Nobody": (["MIT"], "permissive"),
+    'name = "demo"\nlicense = "MIT/Apache-2.0"\nx = 1': (["Apache-2.0", "MIT"], "permissive"),
+    " * Name: demo\n * License: GPLv2 or later\n * Tags: x": (["GPL-2.0-or-later"], "copyleft"),
+    "Dual licensed under the MIT and GPL licenses.": (["GPL", "MIT"], "copyleft"),
+    "Available under MIT, GPLv3 or ISC": (["GPL-3.0-only", "ISC", "MIT"], "copyleft"),
+    "This code may not be distributed under the MIT License.": ([], "unknown"),
+    "It isn't licensed under the MIT License or the ISC License.": ([], "unknown"),
+    "It is no longer released under the MIT License.": ([], "unknown"),
+    "This work is not dedicated to the public domain.": ([], "unknown"),
+    "It is not under the MIT License, but under the GPL.": (["GPL"], "copyleft"),
+    "Files not listed here are licensed under the GPL.": (["GPL"], "copyleft"),
+    LGPL_TEXT.replace("Under", "See the licence. " * 3_000): (["GPL", "LGPL-3.0"], "copyleft"),
+    f"{LGPL_TEXT}\n\n{MIT}": (["LGPL-3.0", "MIT"], "weak_copyleft"),
 }
 
 
@@ -64,6 +95,63 @@ def test_notices(documents):
     )
 
 
+def test_full_texts_name_only_themselves(documents):
+    files = {f"{n}-{v}": f"{n}-{v}.0" for n, v in product(("GPL", "LGPL"), (2, 3))}
+    files |= {name: name for name in "LGPL-2.1 GFDL-1.3 MPL-1.1 MPL-2.0 Apache-2.0 CC0-1.0".split()}
+    paths = {Path("/usr/share/common-licenses", file): name for file, name in files.items()}
+    if not (texts := [(0, p.read_text(), name) for p, name in paths.items() if p.exists()]):
+        pytest.skip("this system has no copies of the common licences")
+    found = scan_licenses(documents(texts), keep=["source"]).collect()
+    assert {row.source: row.licenses for row in found} == {name: [name] for *_, name in texts}
+
+
+def end_of_match(steps, ids, at):
+    if not steps:
+        return at
+    step, rest, ends = steps[0], steps[1:], []
+    if step == "...":
+        stop = next((i for i in range(at, len(ids)) if ids[i].endswith("Title")), len(ids))
+        ends = range(at, stop + 1)
+    elif ids[at : at + 1] == [step.removesuffix("?")]:
+        ends = [at + 1]
+    tries = (end_of_match(rest, ids, end) for end in [*ends, *[at] * step.endswith("?")])
+    return next((end for end in tries if end is not None), None)
+
+
+def licences_by_plain_matching(ids):
+    ids, found = list(ids), set()
+    for rule in (rule for rule in RULES if not (rule.fallback and found)):
+        for at in range(len(ids)):
+            if (end := end_of_match(rule.sentences.split(), ids, at)) is not None:
+                ids[at:end] = [""] * (end - at)
+                found.add(rule.license)
+    return sorted(found)
+
+
+def test_rules_equal_a_plain_matcher_on_random_sequences(documents):
+    names = "BsdGrant BsdSource BsdBinary BsdEndorsement MitGrant MitNotice AsIs".split()
+    known = [(text, [name]) for text, name in zip([*BSD, *MIT.split("\n\n")[1:]], names)]
+    known += [
+        ("In no event shall the authors be liable.", ["NoLiability"]),
+        (LGPL_TEXT.split("\n\n")[0], ["LGPL-3.0Title", "Gnu3.0"]),
+        (GPL, ["GPLNamed", "Gnu3.0", "OrLater"]),
+        ("The licensee may choose that version for the Library.", ["LGPL-3.0Closing"]),
+        ("All rights reserved.", ["AllRightsReserved"]),
+        ("It is not licensed under the MIT License.", ["NotMitNamed"]),
+        ("Ask us for a licence.", ["Unknown"]),
+        ("Lunch is at noon.", []),
+    ]
+    chance, rows, expected = random.Random(1), [], {}
+    for n in range(300):
+        starts = chance.choices(range(len(known)), k=4)
+        chosen = [entry for at in starts for entry in known[at : at + chance.randint(1, 4)]]
+        ids = [name for _, own in chosen for name in own]
+        rows.append((n, "\n\n".join(text for text, _ in chosen)))
+        expected[n] = licences_by_plain_matching(ids), ids
+    found = scan_licenses(documents(rows)).collect()
+    assert {row.doc_id: (row.licenses, row.sentence_ids) for row in found} == expected
+
+
 def test_sentences_are_listed_in_order(documents):
     row = scan_licenses(documents([(1, f"{MIT} Ask us for a licence.")])).first()
     assert row.sentence_ids == "Copyright AllRightsReserved MitGrant MitNotice AsIs Unknown".split()
