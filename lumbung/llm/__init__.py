@@ -1,7 +1,7 @@
 """Operators that prepare a text corpus for training language models.
 
-They take a DataFrame with a ``doc_id`` and a ``text`` column and ignore all others, whatever
-their names. ``queries`` applies each of them to the tables of a data folder.
+Each takes a DataFrame, and its docstring names the columns that it reads and what becomes of odd
+rows. ``queries`` applies each of them to the tables of a data folder.
 """
 
 import sys

@@ -89,8 +89,9 @@ def remove_repeated_chunks(
     ``n_removed``, the byte ``spans`` removed and the remaining ``text``.
 
     A null text is empty. Every row gets a result. Null ids come last, and rows that share an id
-    tie: none of them comes before another, so repeated rows do not erase each other. An empty
-    input gives no rows.
+    tie: none of them comes before another, so repeated rows do not erase each other. A very long
+    text is cut whole, in one task. Other columns are ignored, whatever their names. An empty input
+    gives no rows.
     """
 
     def long_runs(where: Column) -> Column:

@@ -68,7 +68,8 @@ def assess_quality(
 
     A null or empty text has no words and is too short. A row without a host is judged by the
     rules alone. Repeated rows each get a result, but a host's copies of one text count once, as
-    they are no new evidence. A value exactly on a limit passes. An empty input gives no rows.
+    they are no new evidence. A value exactly on a limit passes. A very long text is measured whole,
+    in one task. Other columns are ignored, whatever their names. An empty input gives no rows.
     """
     measured = spread(documents).select(
         carried(keep),
@@ -97,7 +98,11 @@ def assess_quality(
 def drop_low_quality(
     documents: DataFrame, rules: QualityRules = QualityRules(), *, host: str = "source"
 ) -> DataFrame:
-    """Return, with all their columns, the rows that ``assess_quality`` keeps."""
+    """Return, with all their columns, the rows that ``assess_quality`` keeps.
+
+    Null and empty texts go, and a very long one is judged whole. Repeated rows go or stay together.
+    Columns may have any names. An empty input gives no rows.
+    """
     verdicts = assess_quality(documents, rules, host=host, keep=[F.struct("*").alias("document")])
     return verdicts.where("kept").select("document.*")
 

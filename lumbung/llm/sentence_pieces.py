@@ -44,8 +44,10 @@ def encode_documents(
     """Give ``keep`` and the piece ``ids`` of each row; with ``decode``, also ``decoded``, the
     text that those ids give back.
 
-    A null or empty text has only the start and end ids asked for. Every row gets a result,
-    whether it is repeated or its id is null. An empty input gives no rows.
+    A null or empty text has only the start and end ids asked for, and a very long one is encoded
+    whole, in one task. Of merges with equal scores the leftmost comes first. Every row gets a
+    result, whether it is repeated or its id is null. Other columns are ignored, whatever their
+    names. An empty input gives no rows.
     """
     model = share(documents.sparkSession, PieceModel(model_path))
 
@@ -61,7 +63,9 @@ def encode_documents(
 def decode_documents(encoded: DataFrame, model_path: str, *, keep: Keep = ID_ONLY) -> DataFrame:
     """Give ``keep`` and the ``text`` of each row's ``ids``.
 
-    Null lists and null ids stand for nothing. An id that the model lacks is an error.
+    Null or empty lists and null ids stand for nothing, and a very long list is decoded whole. An id
+    that the model lacks is an error. Repeated rows each get a result. Other columns are ignored,
+    whatever their names. An empty input gives no rows.
     """
     model = share(encoded.sparkSession, PieceModel(model_path))
     ids = encoded.select(carried(keep), F.array_compact(or_empty("ids")).alias("ids"))

@@ -4,9 +4,10 @@ Fingerprints are compared exactly, a tile against a tile, by exclusive-or and bi
 cut from fingerprints sorted by population count, and two tiles whose counts differ by more than
 the radius are skipped, as no pair of theirs can be close.
 
-So that the work grows with the corpus and not with its square, tiles only meet within a *cell*.
-Fingerprints at most r bits apart agree on one of r + 1 bands of their bits, so dealing them to
-cells once by each band loses no pair.
+To spare most comparisons, tiles only meet within a *cell*. Fingerprints at most r bits apart agree
+on one of r + 1 bands of their bits, so dealing them to cells once by each band loses no pair. The
+work is linear while cells stay small: with bands of 21 bits, up to some eight billion distinct
+fingerprints. Beyond that, and within a swollen cell, it is quadratic, though shared among tasks.
 """
 
 from collections.abc import Iterator
@@ -39,8 +40,8 @@ def group_near_duplicates(
     the least ``doc_id`` that a chain of links reaches.
 
     Null and empty texts have the fingerprint zero, which links like any other. Repeated rows each
-    get a result. A null id never names a group, unless the group has no other. An empty input
-    gives no rows.
+    get a result. A null id never names a group, unless the group has no other. A very long text is
+    read whole. Other columns are ignored, whatever their names. An empty input gives no rows.
     """
     grouped = _grouped(documents, shingle_words, max_distance)
     rows = grouped.select("row.doc_id", "fingerprint", "group")
@@ -53,7 +54,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row, with all its columns, of each group of ``group_near_duplicates``.
 
-    It is the row with the least id, null ids coming last. A hash of the row breaks ties.
+    It is the row with the least id, null ids coming last. A hash of the row breaks ties, and one of
+    several repeated rows stays. Null and empty texts form one group, and a very long text is read
+    whole. Columns may have any names. An empty input gives no rows.
     """
     members = _grouped(documents, shingle_words, max_distance).groupBy("group", "row").count()
     first = F.min(F.struct(F.isnull("row.doc_id"), "row"))["row"].alias("first")

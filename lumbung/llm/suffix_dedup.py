@@ -59,7 +59,8 @@ def remove_repeats(
     which may end or begin inside a character next to a span.
 
     A null text is empty. Every row is a document and gets a result, also with a null id; so
-    repeated rows are repeats of each other. An empty input gives no rows.
+    repeated rows are repeats of each other. A very long text is searched whole, piece by piece.
+    Other columns are ignored, whatever their names. An empty input gives no rows.
 
     Args:
         collection_pieces: About how many pieces are sorted together. Results do not depend on it.

@@ -8,9 +8,25 @@ from tests.llm.comparison import assert_rows
 from tests.llm.samples import odd_rows, prose
 
 
+def edges_byte_by_byte(data):
+    edges, rolling, proposed, whole = [0], 0, 0, 0
+    for at, byte in enumerate(data):
+        if begins_character := byte & 0xC0 != 0x80:
+            whole = at
+        if at and begins_character and rolling <= 0xFFFF // 12:
+            edges += [at] * (at - proposed >= 12)
+            proposed = at
+        if at - edges[-1] == 96:
+            edges.append(whole)
+        rolling = (2 * rolling + int(GEAR[byte])) & 0xFFFF
+    return edges + [len(data)] * bool(data)
+
+
 def chunks_of(text):
     data = (text or "").encode()
-    return [data[start:end] for start, end in pairwise(Chunker().edges(data))]
+    edges = edges_byte_by_byte(data)
+    assert Chunker().edges(data) == edges
+    return [data[start:end] for start, end in pairwise(edges)]
 
 
 def deduplicated(rows):

@@ -94,7 +94,8 @@ def test_odd_rows(scattered, corpus_folder):
     vectors = directions(200, 6).tolist()
     rows = [(n, vectors[0] if n % 3 == 0 else vector) for n, vector in enumerate(vectors)]
     broken = [None, [], [0.0] * 6, *([bad] + vectors[0][1:] for bad in (None, nan, inf))]
-    rows += [*zip(range(200, 500, 50), broken), (None, vectors[50]), *rows[49:52], (-50, vectors[7])]
+    rows += [*zip(range(200, 500, 50), broken), (None, vectors[50]), *rows[49:52]]
+    rows.append((-50, vectors[7]))
     result = nearest_neighbours(scattered, corpus_folder(embeddings=[*rows, (550, [1.0])]))
     assert_exact(result, brute_force(rows))
 

@@ -1,5 +1,7 @@
+import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from statistics import mean, variance
 
 import pytest
 
@@ -64,6 +66,34 @@ def test_rates_shrink_towards_the_fitted_prior(frame):
     assert {row.host: row.host_failure_rate for row in rates} == pytest.approx(expected)
 
 
+def breaks_a_rule(text):
+    _, words, characters, symbols, duplicates, _, failed = measured(0, text)
+    lines, capitals = len(list(filter(WORD.search, text.split("\n")))), sum(map(str.isupper, text))
+    return failed or 4 * symbols > words or 2 * duplicates > lines or 2 * capitals > characters
+
+
+def test_verdicts_equal_plain_arithmetic(documents):
+    chance, rows, outcomes = random.Random(2), [], defaultdict(dict)
+    flaws = [str.upper, lambda t: t[:40], lambda t: t + "#" * 30, lambda t: t + "\nx" * 5]
+    for n in range(600):
+        host = int(chance.triangular(0, 25, 0))
+        text = prose(n % 500, 60)
+        text = chance.choice(flaws)(text) if chance.random() < host % 5 / 4.5 else text
+        rows.append((n, text, f"host{host}.example"))
+        outcomes[rows[-1][2]][text] = breaks_a_rule(text)
+
+    shares = [mean(own.values()) for own in outcomes.values()]
+    usual, noise = mean(shares), mean(1 / len(own) for own in outcomes.values())
+    weight = max(2, (1 - noise) / (variance(shares) / (usual * (1 - usual)) - noise) - 1)
+    rates = {
+        host: (sum(own.values()) + usual * weight) / (len(own) + weight)
+        for host, own in outcomes.items()
+    }
+    assert any(rates[host] > 0.6 and not breaks_a_rule(text) for _, text, host in rows)
+    expected = ((n, rates[host] <= 0.6 and not breaks_a_rule(text)) for n, text, host in rows)
+    assert_rows(assess_quality(documents(rows)).select("doc_id", "kept"), expected)
+
+
 def test_a_bad_host_goes_whole_but_a_small_or_copied_one_does_not(documents):
     hosts = {f"good{n}.example": (18, 2) for n in range(12)}
     hosts |= {"https://WWW.spam.example:80/a?b": (2, 38), "tiny.example": (1, 2)}

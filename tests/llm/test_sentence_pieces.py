@@ -1,3 +1,5 @@
+from functools import cache
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -9,28 +11,36 @@ from lumbung.llm.sentence_pieces import PieceModel, decode_documents, encode_doc
 from tests.llm.comparison import assert_rows, digest
 from tests.llm.samples import odd_rows, prose
 
-LIBRARY = SentencePieceProcessor(model_file=piece_model_path())
-MODEL = PieceModel(piece_model_path())
 thorough = settings(max_examples=1_000, deadline=None, database=None, derandomize=True)
-pieces = st.integers(259, 31_999).map(LIBRARY.id_to_piece)
+pieces = st.integers(259, 31_999).map(lambda number: library().id_to_piece(number))
 runs = st.builds(str.__mul__, st.sampled_from(" -=.a▁\n"), st.integers(1, 70))
 
 
+@cache
+def library():
+    return SentencePieceProcessor(model_file=piece_model_path())
+
+
+@cache
+def model():
+    return PieceModel(piece_model_path())
+
+
 def encoded(doc_id, text, *_):
-    ids = LIBRARY.encode(text or "", add_eos=True)
-    return doc_id, len(ids), digest(" ".join(map(str, ids))), digest(LIBRARY.decode(ids))
+    ids = library().encode(text or "", add_eos=True)
+    return doc_id, len(ids), digest(" ".join(map(str, ids))), digest(library().decode(ids))
 
 
 @thorough
 @given(st.lists(pieces | runs | st.text(max_size=3)).map("".join))
 def test_encoding_equals_the_library(text):
-    assert MODEL.encode(text).tolist() == LIBRARY.encode(text)
+    assert model().encode(text).tolist() == library().encode(text)
 
 
 @thorough
 @given(st.lists(st.integers(0, 300) | st.integers(0, 31_999)))
 def test_decoding_any_ids_equals_the_library(ids):
-    assert MODEL.decode(ids) == LIBRARY.decode(ids)
+    assert model().decode(ids) == library().decode(ids)
 
 
 def test_odd_rows(scattered, corpus_folder):
@@ -48,17 +58,18 @@ def test_round_trip(documents):
     ids = encode_documents(documents(rows), piece_model_path(), add_start=True)
     assert {(row.ids[0], row.ids[-1]) for row in ids.collect()} == {(1, 2)}
     assert_rows(decode_documents(ids, piece_model_path()), rows)
+    assert decode_documents(ids.limit(0), piece_model_path()).collect() == []
 
 
 def test_bytes_that_are_not_text_and_ids_that_are_null(frame):
     broken = b"a\xe2\x82 \xff"
     texts = frame("doc_id int", [(1,)]).withColumn("text", F.lit(broken).cast("string"))
     ids = encode_documents(texts, piece_model_path(), add_end=False).first().ids
-    assert ids == LIBRARY.encode(broken)
+    assert ids == library().encode(broken)
     holes = frame("doc_id int, ids array<int>", [(1, None), (2, [None, ids[0]])])
     assert_rows(decode_documents(holes, piece_model_path()), [(1, ""), (2, "a")])
 
 
 def test_an_id_outside_the_model_is_an_error():
     with pytest.raises(KeyError):
-        MODEL.decode([32_000])
+        model().decode([32_000])

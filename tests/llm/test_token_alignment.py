@@ -96,7 +96,7 @@ def test_cuts_and_links_equal_those_of_all_pairs(a, b):
 
 def test_a_long_cutless_stretch_is_one_group():
     a, b = (np.append(np.arange(first, 2_000_000, 2), 2_000_000) for first in (1, 2))
-    assert [list(np.flatnonzero(side)) for side in shared_cuts(a, b)] == [[len(a) - 1], [len(b) - 1]]
+    assert [list(np.flatnonzero(own)) for own in shared_cuts(a, b)] == [[len(a) - 1], [len(b) - 1]]
 
 
 def test_encoding_by_words_equals_encoding_whole(tokenizers, encode_whole, monkeypatch):
@@ -131,7 +131,8 @@ def test_joined_counts_equal_broadcast_ones(documents, tokenizers, encode_whole)
     joined = align_tokens(documents(rows), *tokenizers, broadcast_pairs=0)
     sent = align_tokens(documents(rows), *tokenizers)
     assert joined.documents.dtypes == sent.documents.dtypes
-    assert sorted(map(str, joined.documents.collect())) == sorted(map(str, sent.documents.collect()))
+    by_join, by_broadcast = (sorted(map(str, way.documents.collect())) for way in (joined, sent))
+    assert by_join == by_broadcast
     assert_rows(joined.pairs, brute_force(rows, encode_whole)[1])
 
 
@@ -149,7 +150,8 @@ def test_both_sides_of_a_group_spell_the_same_bytes(documents, tokenizers):
 def test_texts_that_cannot_be_spelled_have_no_tokens(documents, tokenizers):
     # The last text is broken UTF-8, made up for the test.
     broken = F.when(F.col("doc_id") == 3, F.unhex(F.lit("61FF")).cast("string"))
-    rows = documents([(1, None), (2, "a▁b"), (3, "")]).withColumn("text", F.coalesce(broken, "text"))
+    rows = documents([(1, None), (2, "a▁b"), (3, "")])
+    rows = rows.withColumn("text", F.coalesce(broken, "text"))
     aligned = align_tokens(rows, *tokenizers)
     assert {row[5:] for row in aligned.documents.collect()} == {("", 0, 0, 0)}
     assert aligned.pairs.count() == 0

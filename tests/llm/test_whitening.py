@@ -23,7 +23,7 @@ def assert_equals_brute_force(result, rows):
     left, singular, _ = np.linalg.svd(np.array(x) - np.array(sums) / n, full_matrices=False)
     order = sorted(range(n), key=lambda i: (rows[i][0] or 0, deviations[i]))
 
-    found = sorted(result.collect(), key=lambda row: (row.component, row.vec_id or 0, row.deviation))
+    found = sorted(result.collect(), key=lambda r: (r.component, r.vec_id or 0, r.deviation))
     assert len(found) == n * min(8, len(sums))
     for k in range(len(found) // n):
         own = found[k * n : (k + 1) * n]
@@ -36,7 +36,7 @@ def assert_equals_brute_force(result, rows):
 
 def test_sample(spark, sample_data, sample_rows):
     result = embedding_whitening(spark, sample_data())
-    assert [kind for _, kind in result.dtypes] == "bigint int bigint bigint".split() + ["double"] * 3
+    assert [t for _, t in result.dtypes] == "bigint int bigint bigint".split() + ["double"] * 3
     assert_equals_brute_force(result, sample_rows("embeddings", ("vec_id", "embedding")))
 
 
