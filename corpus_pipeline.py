@@ -1,8 +1,7 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate, redact and encode.
 
 Every stage takes the session, the documents that the stage before it kept, and the data folder.
-All but the last return the columns they were given. How each treats null, empty and repeated rows
-is stated on the operator it calls.
+All but the last return the columns they were given.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,29 +16,53 @@ from lumbung.llm.sentence_pieces import encode_documents
 from lumbung.llm.simhash import drop_near_duplicates
 from lumbung.sources.scratch import materialize_only
 
+# Session setting: a folder in which the secret scan remembers what earlier runs have scanned.
+SECRET_LEDGER = "spark.lumbung.secretLedger"
+
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a rule, null and empty ones among them, and bad hosts."""
+    """Drop the documents that break a rule, null and empty ones among them, and bad hosts.
+
+    A row without a source is judged by the rules alone, a very long text is judged whole, and a
+    value on a limit passes. Repeated rows go or stay together. Extra columns of any name are
+    kept, and an empty table stays empty.
+    """
     return drop_low_quality(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near-duplicates: the one with the least id."""
+    """Keep one row of each group of near-duplicates: the one with the least id, nulls last.
+
+    One of several tied or repeated rows stays. Null and empty texts form one group, and a very long
+    text is read whole. Extra columns of any name are kept, and an empty table stays empty.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the data folder's benchmark."""
+    """Drop the documents that hold a passage of the data folder's benchmark, however long they are.
+
+    Null and empty texts stay. Repeated rows go or stay together; those that only share an id, or
+    have none, are judged apart. Extra columns of any name are kept, and an empty table stays empty.
+    """
     return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep all documents, with a placeholder in place of each secret."""
-    return redact_secrets(docs)
+    """Keep all documents, with a placeholder in place of each secret; ``n_chars`` follows suit.
+
+    Null and empty texts are unchanged, very long ones are redacted whole, and repeated rows all
+    stay. Extra columns of any name are kept, and an empty table stays empty.
+    """
+    return redact_secrets(docs, spark.conf.get(SECRET_LEDGER, None))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document's piece ``ids``, and whether they decode to exactly its text."""
+    """Give each document's piece ``ids``, and whether they decode to exactly its text.
+
+    A null or empty text has only the end id, and a very long one is encoded whole. Every row gets
+    a result, repeated or without an id. Extra columns are left out; an empty table stays empty.
+    """
     keep = ["doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("original")]
     return encode_documents(docs, piece_model_path(), decode=True, keep=keep).select(
         "doc_id",
