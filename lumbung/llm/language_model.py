@@ -13,6 +13,7 @@ the counts meanwhile. Scoring then uses the counts of all training documents.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -22,10 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from lumbung.llm.corpus import ID_ONLY, Keep, carried, spread, text_bytes, whole_text
+from lumbung.llm.count_exchange import by_node
 from lumbung.llm.ngram_counts import FIT, SCORE_ONLY, TUNE, Block, count_ngrams, pack_blocks
 from lumbung.sources.scratch import freeing_shuffles, materialize, temporary_tables
 
 _BUCKETS = 64
+# Counts are passed on in parts that stand for at least about this many tokens.
+_MESSAGE_TOKENS = 1024
 _SCORES = "n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
 
 
@@ -55,6 +59,11 @@ class Interpolation:
         if min(self.order, self.block_bytes, self.shard_tokens, self.passes) < 1:
             raise ValueError("order, block_bytes, shard_tokens and passes must be positive")
 
+    @property
+    def fan(self) -> int:
+        """Give the most parts that a block or shard receives or sends, at any size of corpus."""
+        return max(4, min(self.block_bytes // 8, self.shard_tokens) // _MESSAGE_TOKENS)
+
 
 class _Totals(NamedTuple):
     """The size of some counted documents: the counts of the empty context and of a start."""
@@ -83,10 +92,11 @@ def score_documents(
     (the size of the training corpus), ``base_score`` (log10 probability under add-one unigrams)
     and ``score`` (log10 probability under the model).
 
-    A null or empty text is a lone end token. Every row counts and gets a result, whether it is
-    repeated or its id is null; a null condition is false. Copies of a text are deleted together,
-    lest they vouch for each other. With nothing to tune on, all weights are one half. With nothing
-    to learn from, all scores are zero. An empty input gives no rows.
+    A null or empty text is a lone end token, and a very long one is read whole. Every row
+    counts and gets a result, whether it is repeated or its id is null; a null condition is false.
+    Copies of a text are deleted together, lest they vouch for each other. With nothing to tune on,
+    all weights are one half. With nothing to learn from, all scores are zero. Other columns are
+    ignored, whatever their names. An empty input gives no rows.
     """
     trains = F.lit(True) if learn_from is None else learn_from
     deleted = F.pmod(F.xxhash64(whole_text()), F.lit(100)) < model.tuning_pct
@@ -101,13 +111,13 @@ def score_documents(
             sizes[used_as] = size
         fitted, learned = _Totals(*sizes[FIT]), _Totals(*sizes[FIT] + sizes[TUNE])
 
-        answers = count_ngrams(
-            blocks, int(sizes[:, 0].sum()), model.order, model.shard_tokens, model.passes
-        )
+        n_blocks, shards = blocks.count(), ceil(sizes[:, 0].sum() / model.shard_tokens)
+        answers = count_ngrams(blocks, n_blocks, shards, model.order, model.fan, model.passes)
         slots = 1 + (answers.where("order = 1").agg(F.sum("n_distinct")).first()[0] or 0)
         events = _per_block(
             blocks.where(F.col("role") == TUNE),
-            answers.where(F.col("role") == TUNE).drop("counts"),
+            answers.where(F.length("fit_counts") > 0).drop("counts"),
+            n_blocks,
             lambda block, counts: _tuning_events(block, counts, model.order, fitted),
             ", ".join(f"bucket{n} int, estimate{n} double" for n in range(model.order)),
         )
@@ -118,6 +128,7 @@ def score_documents(
     scores = _per_block(
         blocks,
         answers.drop("fit_counts"),
+        n_blocks,
         lambda block, counts: _scores(block, counts, weights, learned, slots),
         StructType([members, *StructType.fromDDL(_SCORES)]),
     )
@@ -172,9 +183,9 @@ def _expectations(events: DataFrame, weights: np.ndarray, floor: float) -> DataF
 
 
 def _per_block(
-    blocks: DataFrame, answers: DataFrame, work: Callable, schema: StructType | str
+    blocks: DataFrame, answers: DataFrame, n_blocks: int, work: Callable, schema: StructType | str
 ) -> DataFrame:
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(work, schema)
+    return by_node(blocks, n_blocks).cogroup(by_node(answers, n_blocks)).applyInArrow(work, schema)
 
 
 def _estimates(

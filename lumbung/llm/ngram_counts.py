@@ -1,15 +1,14 @@
 """Telling every token of a corpus how often the n-grams that end in it occur in the whole corpus.
 
 One Spark row per n-gram would cost far more than the counting itself, so rows hold arrays.
-Documents are packed into *blocks* of a few megabytes. Each block counts its own n-grams and sends
-every *shard*, a range of hashes, the part that falls in it. A shard adds up what it gets and
-answers each block with the totals. However frequent an n-gram is, it takes one entry per block.
+Documents are packed into *blocks* of a few megabytes. Each block counts its own n-grams, and
+``count_exchange`` adds those up across the blocks and answers each with the totals.
 
 Words and n-grams are known by 64-bit hashes.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from math import ceil
 
 import numpy as np
@@ -20,10 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from lumbung.llm.packing import pack, pack_counts, unpack, unpack_counts
+from lumbung.llm.count_exchange import MESSAGES, Level, exchange, plan_levels
+from lumbung.llm.packing import unpack_counts
 from lumbung.llm.tasks import chain
 from lumbung.llm.word_hashes import hash_words, number_hashes
-from lumbung.sources.scratch import materialize
+from lumbung.operators.ordered import number_in_place
+from lumbung.sources.scratch import materialize_only
 
 # What a document is used for. All are scored; the first two are also counted. While mixture
 # weights are learned, the TUNE documents are deleted from the counts.
@@ -33,15 +34,14 @@ FIT, TUNE, SCORE_ONLY = range(3)
 _END = np.uint64(0x9E3779B97F4A7C15)
 
 _BLOCKS = "role int, n_tokens bigint, lengths array<int>, vocabulary binary, tokens binary"
-_REQUESTS = "order int, shard int, block bigint, role int, keys binary, counts binary"
-_ANSWERS = """order int, shard int, block bigint, role int,
-    counts binary, fit_counts binary, n_distinct bigint"""
+_KEY_ORDER = [("part", "ascending"), ("sender", "ascending")]
 
 
 def pack_blocks(documents: DataFrame, block_bytes: int) -> DataFrame:
-    """Pack rows of ``carried``, ``role`` and binary ``text`` into numbered blocks of one role.
+    """Pack rows of ``carried``, ``role`` and binary ``text`` into blocks of one role.
 
-    Tokens are a text's words, with A to Z lower-cased, and then an end token.
+    ``node`` numbers the blocks from zero without gaps. Tokens are a text's words, with A to Z
+    lower-cased, and then an end token.
     """
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,7 +55,7 @@ def pack_blocks(documents: DataFrame, block_bytes: int) -> DataFrame:
 
     members = ArrayType(documents.schema["carried"].dataType)
     blocks = documents.mapInArrow(to_blocks, StructType.fromDDL(_BLOCKS).add("carried", members))
-    return materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
+    return number_in_place(blocks, "node", start=0).withColumn("node", F.col("node").cast("int"))
 
 
 def _block(documents: pa.RecordBatch, role: int) -> pa.RecordBatch:
@@ -102,70 +102,41 @@ class Block:
             yield n, keys
 
     def counts(self, answers: pa.Table, column: str, order: int) -> Iterator[np.ndarray]:
-        """For n from 1 to ``order``, spread the shards' answers over the block's tokens."""
+        """For n from 1 to ``order``, spread the answers over the block's tokens."""
         for n, keys in self.ngrams(order):
-            parts = answers.filter(pc.field("order") == n).sort_by("shard")
+            parts = answers.filter(pc.field("order") == n).sort_by(_KEY_ORDER)
             totals = unpack_counts(parts[column])
             yield totals.take(self.places if n == 1 else number_hashes(keys)[1])
 
 
 def count_ngrams(
-    blocks: DataFrame, n_tokens: int, order: int, shard_tokens: int, passes: int
+    blocks: DataFrame, n_blocks: int, shards: int, order: int, fan: int, passes: int
 ) -> DataFrame:
     """Answer each block with the corpus counts of its n-grams, in the order of their hashes.
 
     ``counts`` cover FIT and TUNE documents. TUNE blocks also get ``fit_counts``, without the
-    latter. ``n_distinct`` adds up to the number of different n-grams counted. Shards are served
-    in so many ``passes``, which divides the disk that the shuffle needs.
+    latter. ``n_distinct`` adds up to the number of different n-grams counted. The hashes are cut
+    into ``shards`` and served in so many ``passes``, which divides the disk that shuffles need.
     """
-    per_pass = max(1, ceil(n_tokens / shard_tokens / passes))
-    answers = None
-    for first in range(0, passes * per_pass, per_pass):
-        served = range(first, first + per_pass)
-        ask = partial(_requests, order=order, shards=passes * per_pass, served=served)
-        requests = blocks.drop("carried").mapInArrow(ask, _REQUESTS)
-        part = materialize(requests.groupBy("order", "shard").applyInArrow(_answers, _ANSWERS))
-        answers = part if answers is None else answers.union(part)
-    return answers
-
-
-def _requests(
-    batches: Iterator[pa.RecordBatch], order: int, shards: int, served: range
+
+    def answers(part: int) -> DataFrame:
+        levels = plan_levels(n_blocks, ceil(shards / passes), fan, part, passes)
+        ask = partial(_messages, order=order, level=levels[0])
+        messages = blocks.drop("carried").mapInArrow(ask, MESSAGES)
+        return exchange(messages, levels).withColumn("part", F.lit(part))
+
+    served = (materialize_only(blocks.sparkSession, partial(answers, n)) for n in range(passes))
+    return reduce(DataFrame.union, served)
+
+
+def _messages(
+    batches: Iterator[pa.RecordBatch], order: int, level: Level
 ) -> Iterator[pa.RecordBatch]:
-    firsts = np.array([(shard << 64) // shards for shard in served], np.uint64)
-    last = np.uint64((served.stop << 64) // shards - 1)
+    first, last = np.uint64(level.first_key(0)), np.uint64(level.first_key(level.ranges) - 1)
     for batch in batches:
-        for row in range(batch.num_rows):
+        for row, (node, role) in enumerate(zip(*(batch[c].to_pylist() for c in ("node", "role")))):
             for n, keys in Block(batch, row).ngrams(order):
-                due = keys.compress((keys >= firsts[0]) & (keys <= last))
+                due = keys.compress((keys >= first) & (keys <= last))
                 keys, counts = np.unique(due, return_counts=True)
-                sizes = np.diff(keys.searchsorted(firsts), append=len(keys))
-                homes, sizes = served.start + np.flatnonzero(sizes), sizes[sizes > 0]
-                yield pa.record_batch(
-                    {
-                        "order": np.full(len(homes), n, np.int32),
-                        "shard": homes.astype(np.int32),
-                        "block": pa.repeat(batch["block"][row], len(homes)),
-                        "role": pa.repeat(batch["role"][row], len(homes)),
-                        "keys": pack(keys, sizes),
-                        "counts": pack_counts(counts, sizes),
-                    }
-                )
-
-
-def _answers(requests: pa.Table) -> pa.Table:
-    sizes, roles = pc.binary_length(requests["keys"]).to_numpy() // 8, requests["role"].to_numpy()
-    ngrams = number_hashes(unpack(requests["keys"], np.uint64))[1].astype(np.intp)
-    counts, asked_as = unpack_counts(requests["counts"]), np.repeat(roles, sizes)
-    learned = np.bincount(ngrams, counts * (asked_as != SCORE_ONLY)).astype(np.int64)
-    fitted = np.bincount(ngrams, counts * (asked_as == FIT)).astype(np.int64)
-
-    for_tuning = pack_counts(fitted[ngrams[asked_as == TUNE]], sizes * (roles == TUNE))
-    n_distinct = np.zeros(len(requests), np.int64)
-    n_distinct[0] = np.count_nonzero(learned)
-    return (
-        requests.select(["order", "shard", "block", "role"])
-        .append_column("counts", pack_counts(learned.take(ngrams), sizes))
-        .append_column("fit_counts", for_tuning)
-        .append_column("n_distinct", pa.array(n_distinct))
-    )
+                sent = None if role == SCORE_ONLY else counts, counts if role == TUNE else None
+                yield level.messages(n, node, (node, 0), keys, *sent)
