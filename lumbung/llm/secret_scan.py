@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from lumbung.functions.lists import bind
 from lumbung.llm.arrays import gaps, merge_spans, or_empty, running_sums
-from lumbung.llm.corpus import ID_ONLY, Keep, carried, whole_text
+from lumbung.llm.corpus import ID_ONLY, Keep, carried, spread, whole_text
 from lumbung.llm.sieve import sparse_lookup
-from lumbung.operators.joins import fits_broadcast
 from lumbung.sources.scratch import freeing_shuffles, materialize, materialize_counted
 from lumbung.sources.warehouse import Warehouse
 
@@ -99,7 +98,7 @@ def scan_secrets(
     are ignored, whatever their names. An empty input gives no rows.
     """
     address = F.sha2(whole_text(), 256).alias("blob")
-    blobs = versions.select(address, whole_text().alias("text"))
+    blobs = spread(versions).select(address, whole_text().alias("text"))
     with freeing_shuffles(versions.sparkSession):
         ledger = update_ledger(blobs, Warehouse(versions.sparkSession, ledger_dir), rules)
         findings = materialize(_current_findings(ledger, rules))
@@ -157,11 +156,10 @@ def update_ledger(blobs: DataFrame, store: Warehouse, rules: Sequence[SecretRule
         )
         if not any_due:
             return current.read(LEDGER)
-        if fits_broadcast(due):
-            blobs = blobs.join(F.broadcast(due), "blob", "left_semi")
-        unseen = blobs.dropDuplicates(["blob"]).join(due, "blob")
+        unseen = sparse_lookup(blobs, due, "blob", "left_semi").dropDuplicates(["blob"])
+        unseen = unseen.join(due, "blob")
     else:
-        unseen = blobs.dropDuplicates(["blob"]).withColumn("rule_versions", wanted)
+        unseen = _each_once(blobs).withColumn("rule_versions", wanted)
 
     def if_due(rule: SecretRule) -> Column:
         is_due = F.array_contains("rule_versions", rule.version)
@@ -173,6 +171,13 @@ def update_ledger(blobs: DataFrame, store: Warehouse, rules: Sequence[SecretRule
     return release.read(LEDGER)
 
 
+def _each_once(blobs: DataFrame) -> DataFrame:
+    """Drop a blob's further copies. Only texts that have any are shuffled."""
+    repeated = materialize(blobs.groupBy("blob").count().where("count > 1").select("blob"))
+    first_copies = sparse_lookup(blobs, repeated, "blob", "left_semi").dropDuplicates(["blob"])
+    return sparse_lookup(blobs, repeated, "blob", "left_anti").union(first_copies)
+
+
 def _matches(text: Column, rule: SecretRule) -> Column:
     """Locate a rule's matches, or give null if there are none.
 
