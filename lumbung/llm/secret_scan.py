@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lumbung.functions.lists import bind
 from lumbung.llm.arrays import gaps, merge_spans, or_empty, running_sums
 from lumbung.llm.corpus import ID_ONLY, Keep, carried, spread, whole_text
-from lumbung.llm.sieve import sparse_lookup
+from lumbung.llm.sieve import sift, sparse_lookup
 from lumbung.sources.scratch import freeing_shuffles, materialize, materialize_counted
 from lumbung.sources.warehouse import Warehouse
 
@@ -172,10 +172,10 @@ def update_ledger(blobs: DataFrame, store: Warehouse, rules: Sequence[SecretRule
 
 
 def _each_once(blobs: DataFrame) -> DataFrame:
-    """Drop a blob's further copies. Only texts that have any are shuffled."""
+    """Drop a blob's further copies. Only texts that may have any are shuffled."""
     repeated = materialize(blobs.groupBy("blob").count().where("count > 1").select("blob"))
-    first_copies = sparse_lookup(blobs, repeated, "blob", "left_semi").dropDuplicates(["blob"])
-    return sparse_lookup(blobs, repeated, "blob", "left_anti").union(first_copies)
+    suspects, single = sift(blobs, repeated, "blob")
+    return single.union(suspects.dropDuplicates(["blob"]))
 
 
 def _matches(text: Column, rule: SecretRule) -> Column:

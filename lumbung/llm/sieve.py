@@ -19,6 +19,15 @@ def sieve_words(hashes: DataFrame, words: int) -> DataFrame:
     return hashes.groupBy(_word_of(F.col("hash"), words).alias("word")).agg(bits)
 
 
+def sift(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Split rows, without a shuffle, into those whose key may be in a stored table and the rest."""
+    words, hashed = min(table.count() + 1, MAX_WORDS), F.xxhash64(key)
+    sieve = materialize(sieve_words(table.select(hashed.alias("hash")), words))
+    tested = rows.join(F.broadcast(sieve), _word_of(hashed, words) == sieve["word"], "left")
+    may_match = F.getbit(sieve["bits"], hashed.bitwiseAND(63).cast("int")).eqNullSafe(1)
+    return tuple(tested.where(side).select(rows.columns) for side in (may_match, ~may_match))
+
+
 def sparse_lookup(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
     """Do what ``lookup`` does, for wide rows of which few have their key in a stored ``table``.
 
@@ -26,14 +35,10 @@ def sparse_lookup(rows: DataFrame, table: DataFrame, key: str, how: str) -> Data
     """
     if fits_broadcast(table):
         return lookup(rows, table, key, how)
-    words, hashed = min(table.count() + 1, MAX_WORDS), F.xxhash64(key)
-    sieve = materialize(sieve_words(table.select(hashed.alias("hash")), words))
-    tested = rows.join(F.broadcast(sieve), _word_of(hashed, words) == sieve["word"], "left")
-    may_match = F.getbit(sieve["bits"], hashed.bitwiseAND(63).cast("int")).eqNullSafe(1)
-    joined = lookup(tested.where(may_match).select(rows.columns), table, key, how)
+    candidates, unmatched = sift(rows, table, key)
+    joined = lookup(candidates, table, key, how)
     if how in ("inner", "left_semi"):
         return joined
-    unmatched = tested.where(~may_match).select(rows.columns)
     return joined.unionByName(unmatched, allowMissingColumns=True)
 
 
