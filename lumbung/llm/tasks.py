@@ -15,13 +15,26 @@ from xxhash import xxh3_64_intdigest
 # Rows that are Python objects at one time.
 _SLICE_ROWS = 256
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
 # Python's stand-ins for bytes that are not UTF-8, each mapped to the replacement character.
 _UNDECODABLE = dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd")
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark send Python about 8 MB at a time, unless the session has a limit of its own.
+
+    A task holds several copies of a batch outside the heap, and texts fill Spark's usual 64 MB.
+    Spark reads the setting when a plan runs, so it stays set for the session.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def map_rows(rows: DataFrame, function: Callable[[Any], Sequence], schema: str) -> DataFrame:
     """Replace a frame's last column by the columns of ``schema``, which ``function`` derives
     from its value. The other columns pass through as Arrow data."""
+    bound_batches(rows.sparkSession)
     added = StructType.fromDDL(schema)
     result = StructType(rows.schema.fields[:-1] + added.fields)
     names, types = result.names, to_arrow_schema(added).types

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from lumbung.llm.corpus import ID_ONLY, Keep, carried, spread, text_bytes
 from lumbung.llm.packing import pack, unpack
 from lumbung.llm.shared_cuts import overlaps, shared_cuts
-from lumbung.llm.tasks import share
+from lumbung.llm.tasks import bound_batches, share
 from lumbung.llm.token_streams import AnyTokenizer, TokenizerPair
 from lumbung.operators.joins import lookup
 from lumbung.sources.scratch import materialize, materialize_counted
@@ -63,6 +63,7 @@ def align_tokens(
     long text is aligned whole, in one task. Other columns are ignored, whatever their names. An
     empty input gives no rows.
     """
+    bound_batches(documents.sparkSession)
     tokenizers = TokenizerPair(a, b)
     lengths, shared = tokenizers.lengths, share(documents.sparkSession, tokenizers)
     texts = spread(documents).select(carried(keep), text_bytes().alias("text"))
