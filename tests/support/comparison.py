@@ -61,7 +61,7 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> int:
 
 
 def _sort_key(row: tuple) -> list:
-    return [(value is not None, value) for value in row]
+    return [(v is not None, _sort_key(v) if isinstance(v, list | tuple) else v) for v in row]
 
 
 def _close(got: object, wanted: object) -> bool:
