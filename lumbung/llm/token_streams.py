@@ -34,6 +34,10 @@ class ByteLevelTokenizer:
     def __init__(self, path: str):
         self._definition = Path(path).read_text(encoding="utf-8")
 
+    def __getstate__(self) -> dict:
+        # A pickled library would forget to treat special tokens as text, so copies load their own.
+        return {"_definition": self._definition}
+
     @cached_property
     def _library(self) -> Tokenizer:
         # Spark gives a task one core.

@@ -17,4 +17,5 @@ def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
     wanted = Counter(expected)
     width = max(map(len, wanted), default=0)
     actual = Counter(tuple(row)[:width] for row in result.collect())
-    assert (list(actual - wanted)[:3], list(wanted - actual)[:3]) == ([], [])
+    surplus, missing = list(actual - wanted)[:3], list(wanted - actual)[:3]
+    assert not surplus and not missing, f"surplus: {surplus!s:.500}, missing: {missing!s:.500}"

@@ -1,3 +1,4 @@
+import pickle
 import random
 from collections import Counter
 from itertools import accumulate, pairwise
@@ -109,6 +110,11 @@ def test_encoding_by_words_equals_encoding_whole(tokenizers, encode_whole, monke
             assert ids == [[token[0] for token in side] for side in encode_whole(text)], text
 
 
+def test_a_used_tokenizer_still_takes_special_tokens_as_text_in_a_task(tokenizers):
+    as_text = tokenizers[0].encode([" <|endoftext|>"])
+    assert pickle.loads(pickle.dumps(tokenizers[0])).encode([" <|endoftext|>"]) == as_text
+
+
 def test_tokens_across_words_are_refused(tokenizers, monkeypatch):
     monkeypatch.setattr(PieceTokenizer, "token_bytes", lambda self: [b" of the"])
     with pytest.raises(ValueError, match="several words"):
