@@ -1,13 +1,13 @@
 """Many-to-one joins that stay balanced when a few keys hold most of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lumbung.sources.scratch import materialize_counted
+from lumbung.sources.scratch import materialize, materialize_counted
 
 # Session setting: a key is spread over one task for every so many of its rows.
 HOT_KEY_ROWS = "spark.lumbung.hotKeyRows"
@@ -73,6 +73,29 @@ def lookup(
     return _join(salted, replicated, [*keys, _SALT], how, match_nulls).drop(_SALT)
 
 
+def with_group_aggregates(
+    rows: DataFrame, by: str | Sequence[str], aggregates: Mapping[str, Column]
+) -> DataFrame:
+    """Add to each row some named ``aggregates`` of its group, shuffling the rows at most once.
+
+    Grouping and joining back would shuffle them twice, and a window alone would put a hot key in
+    one task. So only ordinary keys go through a window. The hot ones, which are of bounded number,
+    are aggregated where they lie and get their results by broadcast. Null keys form a group.
+
+    The rows are read several times, so pass a stored table. Aggregates cannot be ``DISTINCT``.
+    """
+    keys = [by] if isinstance(by, str) else list(by)
+    windowed = {name: each.over(Window.partitionBy(*keys)) for name, each in aggregates.items()}
+    hot, any_hot = materialize_counted(_hot_keys(rows, keys))
+    if not any_hot:
+        return rows.withColumns(windowed)
+
+    crowds = _join(rows, F.broadcast(hot), keys, "left_semi", True).groupBy(*keys)
+    totals = materialize(crowds.agg(*(each.alias(name) for name, each in aggregates.items())))
+    ordinary = _join(rows, F.broadcast(hot), keys, "left_anti", True).withColumns(windowed)
+    return ordinary.unionByName(_join(rows, F.broadcast(totals), keys, "inner", True))
+
+
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """List the keys too large for one task, each with the number of salts it needs."""
     settings = rows.sparkSession.conf

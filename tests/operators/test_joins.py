@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from lumbung.operators.joins import HOT_KEY_ROWS, fits_broadcast, lookup
+from lumbung.operators.joins import HOT_KEY_ROWS, fits_broadcast, lookup, with_group_aggregates
 from tests.support.comparison import rows_of
 
 KEYS = [1] * 700 + [None] * 500 + [99] * 400 + list(range(50))
@@ -53,3 +53,25 @@ def test_even_keys_cost_no_salt_and_no_full_count(scattered, capsys):
     lookup(rows, scattered.range(9).toDF("key"), "key").explain()
     plan = capsys.readouterr().out
     assert "_salt" not in plan and "Aggregate" not in plan
+
+
+@pytest.mark.parametrize("keys", [KEYS, [None, 1, None, 1, 2], []], ids=["hot", "even", "empty"])
+def test_each_row_gets_the_aggregates_of_its_whole_group(frame, keys):
+    rows = frame("id int, key int", enumerate(keys))
+    result = with_group_aggregates(rows, "key", {"size": F.count("*"), "least": F.min("id")})
+    assert rows_of(result) == [(n, k, keys.count(k), keys.index(k)) for n, k in enumerate(keys)]
+
+
+def test_group_aggregates_take_one_shuffle_that_a_hot_key_stays_out_of(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "30")
+    session.conf.set(HOT_KEY_ROWS, "1000")
+    rows = session.range(90_000, numPartitions=10).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    counted = with_group_aggregates(rows, "key", {"size": F.count("*")})
+    counted.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    tasks = counted.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("size")).collect()
+    assert sum(count for _, count, _ in tasks) == 90_000
+    assert max(count for _, count, _ in tasks) <= 3_000
+    assert {size for *_, size in tasks} == {1, 30_000}
