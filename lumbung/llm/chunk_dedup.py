@@ -12,10 +12,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lumbung.llm.arrays import covered, cut_out, merge_spans, or_empty, span
+from lumbung.llm.arrays import covered, cut_out, merge_spans, or_empty
 from lumbung.llm.corpus import ID_ONLY, Keep, carried, row_key, spread, text_bytes
+from lumbung.llm.sieve import sparse_lookup
 from lumbung.llm.tasks import digests, map_rows
-from lumbung.operators.joins import lookup
+from lumbung.operators.joins import with_group_aggregates
 from lumbung.sources.scratch import freeing_shuffles, materialize
 
 # One pseudo-random 16-bit number per byte value.
@@ -94,29 +95,26 @@ def remove_repeated_chunks(
     gives no rows.
     """
 
-    def long_runs(where: Column) -> Column:
-        runs = merge_spans(F.collect_set(F.when(where, span(F.col("start"), F.col("end")))))
-        return F.filter(runs, lambda run: run["end"] - run["start"] >= min_run_bytes)
+    def long_runs(places: Column) -> Column:
+        return F.filter(merge_spans(places), lambda run: run["end"] - run["start"] >= min_run_bytes)
 
     data = text_bytes().alias("data")
     with freeing_shuffles(documents.sparkSession):
         cuts = map_rows(spread(documents).select(row_key(), data), chunker.chunks, _CHUNKS)
         chunks = materialize(cuts).select("row", F.inline(F.arrays_zip(*cuts.columns[1:])))
-        owners = materialize(
-            chunks.groupBy("digest")
-            .agg(F.count("*").alias("copies"), F.min("row.doc_id").alias("owner"))
-            .where("copies > 1")
-            .drop("copies")
-        )
+        per_digest = {"copies": F.count("*"), "owner": F.min("row.doc_id")}
         later = F.col("again") | ~F.col("row.doc_id").eqNullSafe(F.col("owner"))
+        shared = F.collect_set(F.struct("start", "end", later.alias("later")))
+        removed = long_runs(F.filter(shared, lambda chunk: chunk["later"]))
         repeats = materialize(
-            lookup(chunks, owners, "digest")
+            with_group_aggregates(chunks, "digest", per_digest)
+            .where("copies > 1")
             .groupBy("row")
-            .agg(covered(long_runs(F.lit(True))).alias("n_shared"), long_runs(later).alias("spans"))
+            .agg(covered(long_runs(shared)).alias("n_shared"), removed.alias("spans"))
             .where("n_shared > 0")
         )
 
-    marked = lookup(documents.select(carried(keep), row_key(), data), repeats, "row", "left")
+    marked = sparse_lookup(documents.select(carried(keep), row_key(), data), repeats, "row", "left")
     return marked.withColumn("spans", or_empty("spans")).select(
         "carried.*",
         F.coalesce("n_shared", F.lit(0)).alias("n_shared"),
