@@ -26,10 +26,7 @@ def sparse_lookup(rows: DataFrame, table: DataFrame, key: str, how: str) -> Data
     """
     if fits_broadcast(table):
         return lookup(rows, table, key, how)
-    words, hashed = min(table.count() + 1, MAX_WORDS), F.xxhash64(key)
-    sieve = materialize(sieve_words(table.select(hashed.alias("hash")), words))
-    tested = rows.join(F.broadcast(sieve), _word_of(hashed, words) == sieve["word"], "left")
-    may_match = F.getbit(sieve["bits"], hashed.bitwiseAND(63).cast("int")).eqNullSafe(1)
+    tested, may_match = _tested(rows, table, key)
     joined = lookup(tested.where(may_match).select(rows.columns), table, key, how)
     if how in ("inner", "left_semi"):
         return joined
@@ -37,5 +34,19 @@ def sparse_lookup(rows: DataFrame, table: DataFrame, key: str, how: str) -> Data
     return joined.unionByName(unmatched, allowMissingColumns=True)
 
 
+def sift(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Keep, without a shuffle, all rows whose key is in a stored ``table``, and a few others."""
+    tested, may_match = _tested(rows, table, key)
+    return tested.where(may_match).select(rows.columns)
+
+
+def _tested(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, Column]:
+    """Join rows to the table's sieve; also give the test of whether a row's bit is set."""
+    words, hashed = min(table.count() + 1, MAX_WORDS), F.xxhash64(key)
+    sieve = materialize(sieve_words(table.select(hashed.alias("hash")), words))
+    tested = rows.join(F.broadcast(sieve), _word_of(hashed, words) == sieve["word"], "left")
+    return tested, F.getbit(sieve["bits"], hashed.bitwiseAND(63).cast("int")).eqNullSafe(1)
+
+
 def _word_of(hashed: Column, words: int) -> Column:
     return F.pmod(F.shiftright(hashed, 6), F.lit(words))

@@ -23,8 +23,9 @@ from lumbung.functions.lists import bind
 from lumbung.llm.arrays import covered, cut_out, merge_spans, or_empty, span
 from lumbung.llm.bwt import build_transform, prefix_classes
 from lumbung.llm.corpus import ID_ONLY, Keep, carried, row_key, spread, text_bytes
+from lumbung.llm.sieve import sift, sparse_lookup
 from lumbung.llm.tasks import chain, digests, map_rows, sliding
-from lumbung.operators.joins import lookup
+from lumbung.operators.joins import lookup, with_group_aggregates
 from lumbung.sources.files import Folder
 from lumbung.sources.scratch import (
     freeing_shuffles,
@@ -77,7 +78,8 @@ def remove_repeats(
         spans = merge_spans(F.collect_set(span(F.col("start"), F.col("end"))))
         removals = materialize(repeats.agg(spans.alias("spans")))
 
-    marked = lookup(documents.select(carried(keep), row_key(), data), removals, "row", "left")
+    originals = documents.select(carried(keep), row_key(), data)
+    marked = sparse_lookup(originals, removals, "row", "left")
     return marked.withColumn("spans", or_empty("spans")).select(
         "carried.*",
         F.length("data").cast("bigint").alias("n_bytes"),
@@ -131,12 +133,12 @@ class _Search:
         distinct = materialize(distinct.select(*_PIECE, "copies", "sample.*"))
 
         is_crowded = f"variants > {self.collection_pieces // 2}" if longer else "false"
-        variants = distinct.groupBy("anchor").agg(F.count("*").alias("variants"))
-        varied, any_crowded = materialize_counted(variants.where("variants > 1"), is_crowded)
-        pieces = _with_data(lookup(distinct, varied, "anchor"), texts)
+        counted = with_group_aggregates(distinct, "anchor", {"variants": F.count("*")})
+        counted, any_crowded = materialize_counted(counted, is_crowded)
+        pieces = _with_data(counted.where("variants > 1"), texts)
         pieces, count = materialize_counted(pieces, f"NOT {is_crowded}")
 
-        alone = lookup(distinct.where("copies > 1"), varied, "anchor", "left_anti")
+        alone = counted.where("variants = 1 AND copies > 1")
         found = self._sorted_repeats(pieces.where(f"NOT {is_crowded}"), count)
         found = found.union(alone.select(*_PIECE, F.lit(0), "length"))
         if any_crowded:
@@ -152,9 +154,8 @@ class _Search:
         cuts = map_rows(texts, lambda data: cut_pieces(data, window, anchor_length), _CUTS)
         each = F.inline(F.arrays_zip(*_PIECE, *_PLACE))
         pieces = materialize(cuts).select("row", "copies", each)
-        counts = pieces.groupBy("anchor").agg(F.sum("copies").alias("total"))
-        shared = materialize(counts.where("total > 1").select("anchor"))
-        return materialize(lookup(pieces, shared, "anchor", "left_semi"))
+        counted = with_group_aggregates(pieces, "anchor", {"total": F.sum("copies")})
+        return materialize(counted.where("total > 1").drop("total"))
 
     def _sorted_repeats(self, pieces: DataFrame, count: int) -> DataFrame:
         """Deal pieces to collections by anchor and find the repeats within each collection."""
@@ -172,7 +173,10 @@ class _Search:
 
 
 def _with_data(pieces: DataFrame, texts: DataFrame) -> DataFrame:
-    """Fetch each piece's bytes from its ``row``, which is read once for all its pieces."""
+    """Fetch each stored piece's bytes from its ``row``, which is read once for all its pieces.
+
+    Texts from which no piece is wanted are sifted out before the shuffle.
+    """
 
     def cut(whole: Column) -> Column:
         def filled(piece: Column) -> Column:
@@ -181,7 +185,7 @@ def _with_data(pieces: DataFrame, texts: DataFrame) -> DataFrame:
         return F.transform("wanted", filled)
 
     wanted = F.collect_list(F.struct(*pieces.drop("row").columns)).alias("wanted")
-    sources = texts.select("row", "data").dropDuplicates(["row"])
+    sources = sift(texts.select("row", "data"), pieces, "row").dropDuplicates(["row"])
     joined = sources.join(pieces.groupBy("row").agg(wanted), "row")
     return joined.select(F.inline(bind(F.col("data"), cut))).drop("at", "length")
 

@@ -1,6 +1,6 @@
 import pytest
 
-from lumbung.llm.sieve import sparse_lookup
+from lumbung.llm.sieve import sift, sparse_lookup
 from tests.support.comparison import rows_of
 
 
@@ -11,3 +11,10 @@ def test_the_sieve_changes_no_result(frame, monkeypatch, how, words):
     rows = frame("key int, id int", [(n % 700 or None, n) for n in range(1_000)])
     table = frame("key int, verdict int", [(None, 0), *((n, -n) for n in range(0, 900, 9))])
     assert rows_of(sparse_lookup(rows, table, "key", how)) == rows_of(rows.join(table, "key", how))
+
+
+def test_sifting_keeps_every_match_and_few_other_rows(frame):
+    rows = frame("key int", [(n,) for n in range(5_000)])
+    wanted = range(0, 5_000, 50)
+    kept = [r.key for r in sift(rows, frame("key int", [(n,) for n in wanted]), "key").collect()]
+    assert set(wanted) <= set(kept) and len(set(kept)) == len(kept) < 300
