@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lumbung.functions.temporal import Period
 from lumbung.sources.files import Folder
-from lumbung.sources.schemas import EVENT_TIMES, RAW_SCHEMAS, REDELIVERED_IDS
+from lumbung.sources.schemas import DETAIL_TABLES, EVENT_TIMES, RAW_SCHEMAS, REDELIVERED_IDS
 
 MONTH = "bulan"
 
@@ -37,12 +37,16 @@ def table_path(data_dir: str, table: str) -> str:
 def read_table(
     spark: SparkSession, data_dir: Data, table: str, during: Period | None = None
 ) -> DataFrame:
-    """Read a table with its declared schema, repeated rows included, or the facts of a period."""
+    """Read a table with its declared schema, repeated rows included, or the facts of a period.
+
+    A detail table has no time of its own. A period skips those of its months that are stored apart,
+    and leaves the rest to the join with its facts.
+    """
     if isinstance(data_dir, Views):
         rows = data_dir.tables[table]
     else:
         rows = spark.read.schema(RAW_SCHEMAS[table]).parquet(table_path(data_dir, table))
-    if during is not None:
+    if during is not None and table not in DETAIL_TABLES:
         rows = rows.where(during.holds(EVENT_TIMES[table]))
     if isinstance(data_dir, Views) and MONTH in rows.columns:
         return (rows if during is None else rows.where(during.meets(MONTH))).drop(MONTH)

@@ -114,4 +114,9 @@ EVENT_TIMES = {
     "transaksi": "tanggal_transaksi",
     "aktivitas_login": "waktu_login",
     "produksi": "tanggal_selesai",
+    "orders": "o_orderdate",
+    "catatan_kunjungan": "tanggal_kunjungan",
 }
+
+# Tables whose rows are dated by the fact that they belong to.
+DETAIL_TABLES = ("lineitem",)
