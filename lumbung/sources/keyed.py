@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lumbung.sources.buckets import MAX_BUCKETS, Buckets
-from lumbung.sources.warehouse import Release, StoredTable
+from lumbung.sources.layout import Layout
+from lumbung.sources.warehouse import Release, StoredTable, Transform
 
 _BUCKETED_LOAD = "load=b"
 _FEWEST_BUCKETS, _BUCKET_BYTES = 8, 256 << 20
@@ -77,6 +78,19 @@ def append_keyed(release: Release, table: str, rows: DataFrame, first_layout: Ke
         release.tables[table] = old.at(old.paths + release.tables[table].paths)
 
 
+def rewrite_keyed(
+    release: Release, table: str, affected: Transform, change: Transform, otherwise: Layout
+) -> None:
+    """Rewrite files as ``Release.rewrite`` does, but keep a table's buckets and Bloom filters.
+
+    A table that has none is written in the layout ``otherwise``.
+    """
+    if layout := layout_of(release, table):
+        append_keyed(release, table, change(release.take_out(table, affected)), layout)
+    else:
+        release.rewrite(table, affected, change, otherwise)
+
+
 def compact_keyed(release: Release, table: str, buckets: int | None = None) -> None:
     """Rewrite a keyed table in one piece and, if it has outgrown them, into more ``buckets``."""
     layout = layout_of(release, table)
@@ -90,9 +104,10 @@ def read_keyed(release: Release, table: str) -> DataFrame:
     if layout is None:
         return release.read(table)
     schema = StructType.fromDDL(", ".join(f"`{c}` {kind}" for c, kind in stored.columns.items()))
-    if len(stored.paths) == 1:
+    if len(stored.paths) == 1 and "/" not in stored.paths[0]:
         return layout.read(release.spark, release.location(table), schema)
     # Buckets need a single folder. Its files from stopped or replaced loads are never opened.
     load = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2))
+    file = F.substring_index("_metadata.file_path", "/", -2)
     rows = layout.read(release.spark, f"{release.root}/{stored.base}", schema)
-    return rows.where(load.isin(stored.paths))
+    return rows.where(load.isin(stored.paths) | file.isin(stored.paths))

@@ -139,6 +139,10 @@ class Release:
         ``affected`` filters the table down to the rows in question. ``change`` gets all rows of
         their files and returns the rows that take their place.
         """
+        self.append(table, change(self.take_out(table, affected)), layout)
+
+    def take_out(self, table: str, affected: Transform) -> DataFrame:
+        """Strike the files that hold an ``affected`` row from a table; return all their rows."""
         stored = self.tables[table]
         stale = self._files_holding(stored, affected)
         opened, kept = {path.rpartition("/")[0] for path in stale}, []
@@ -149,7 +153,7 @@ class Release:
             else:
                 kept.append(path)
         self.tables[table] = stored.at([path for path in kept if path not in stale])
-        self.append(table, change(self._read(stored.at(sorted(stale)))), layout)
+        return self._read(stored.at(sorted(stale)))
 
     def compact(self, table: str) -> None:
         """Rewrite a table that has grown by many small appends into few, well-sized files."""
