@@ -7,7 +7,7 @@ from lumbung.library.circulation import (
     report_export,
 )
 from lumbung.library.copies import copy_numbering, first_copy_lookup
-from lumbung.library.deliveries import checked_append
+from lumbung.library.deliveries import checked_append, erase_members, member_purge, retry_waiting
 from lumbung.library.fees import late_fees
 from lumbung.library.model import load
 from lumbung.library.purge import branch_month_purge
@@ -30,12 +30,15 @@ __all__ = [
     "branch_month_purge",
     "checked_append",
     "copy_numbering",
+    "erase_members",
     "first_copy_lookup",
     "late_fees",
     "load",
+    "member_purge",
     "member_retention",
     "most_active_branch",
     "report_export",
+    "retry_waiting",
     "top_book_outside_top_branches",
     "top_books",
     "top_fine_book",

@@ -1,13 +1,14 @@
 """Members and loans that arrive in deliveries, held to their keys from one run to the next."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lumbung.library.members import MEMBER_DEFAULTS
 from lumbung.operators.rules import refers_to, require_values, unique
-from lumbung.plans.deliveries import append_checked, delivery_outcomes
+from lumbung.plans.deliveries import append_checked, delivery_outcomes, erase_rows, retry_rejects
 from lumbung.plans.schema import Table
+from lumbung.sources.inline import inline_table
 from lumbung.sources.layout import Layout
 from lumbung.sources.raw import available_tables, fingerprint, read_table
 from lumbung.sources.schemas import RAW_SCHEMAS
@@ -30,11 +31,12 @@ LOANS = Table(
     key=["peminjaman_id"],
     rules=[
         require_values("tanggal_pinjam", "anggota_id", "eksemplar_id"),
-        refers_to("anggota_id", MEMBERS.name, reason="unknown_member"),
+        refers_to("anggota_id", MEMBERS.name, cascade=True, reason="unknown_member"),
         refers_to("eksemplar_id", COPIES, reason="unknown_copy"),
     ],
     layout=Layout(order=("tanggal_pinjam", "peminjaman_id")),
 )
+TABLES = [MEMBERS, LOANS]
 
 
 def append_run(
@@ -46,9 +48,8 @@ def append_run(
     """
     if (COPIES if LOANS.name in delivery else MEMBERS.name) not in delivery:
         raise ValueError(f"a delivery holds {MEMBERS.name}, or {LOANS.name} and {COPIES}, or all")
-    tables = [MEMBERS, LOANS]
-    stored = append_checked(warehouse, tables, delivery, run, MEMBER_DEFAULTS, source)
-    return delivery_outcomes(stored, tables)
+    stored = append_checked(warehouse, TABLES, delivery, run, MEMBER_DEFAULTS, source)
+    return delivery_outcomes(stored, TABLES)
 
 
 def checked_append(
@@ -66,3 +67,40 @@ def checked_append(
     delivery = {table: read_table(spark, data_dir, table) for table in present}
     source = fingerprint(spark, data_dir, present) if present else ""
     return append_run(Warehouse(spark, out_dir), delivery, run, source)
+
+
+def erase_members(spark: SparkSession, data_dir: str, *, members: Sequence[int] = ()) -> DataFrame:
+    """Delete members, stored or quarantined, and their stored loans from a store of deliveries.
+
+    The data folder is the store. Later deliveries may reuse these members' card numbers and emails,
+    and their loans are quarantined. Returns each table's count of remaining and rejected rows.
+    """
+    chosen = inline_table(spark, [(member,) for member in members], "anggota_id bigint")
+    left = erase_rows(Warehouse(spark, data_dir), TABLES, MEMBERS, chosen)
+    return left.row_counts([t.name for t in TABLES if t.name in left.tables]).orderBy("objek")
+
+
+def retry_waiting(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, run: int = 2
+) -> DataFrame:
+    """Store the quarantined members and loans that nothing stands in the way of any more.
+
+    The data folder gives the current list of copies, and the retry needs a ``run`` number of its
+    own. Returns what has become of every row, as ``checked_append`` does.
+    """
+    copies = {COPIES: read_table(spark, data_dir, COPIES)}
+    return delivery_outcomes(retry_rejects(Warehouse(spark, out_dir), TABLES, run, copies), TABLES)
+
+
+def member_purge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Erase the inactive members with their loans, and admit those who waited for their keys.
+
+    Members and loans are stored as run 1. After the erasure, run 2 retries the members whose card
+    number or email was taken, and their loans. A member whose state is unknown stays. Returns, for
+    every remaining row, the run that stored it and the reason of its first rejection.
+    """
+    store = Warehouse(spark, out_dir)
+    checked_append(spark, data_dir, store.root, run=1)
+    inactive = store.current().read_with_rejects(MEMBERS.name).where("NOT aktif")
+    erase_rows(store, TABLES, MEMBERS, inactive)
+    return retry_waiting(spark, data_dir, store.root, run=2)

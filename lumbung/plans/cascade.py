@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from lumbung.operators.joins import lookup
 from lumbung.operators.rules import ForeignKey, refers_to
+from lumbung.plans.key_tables import forget_keys, has_key_tables
 from lumbung.plans.schema import Table, in_key_order
 from lumbung.session import in_parallel
+from lumbung.sources.keyed import rewrite_keyed
 from lumbung.sources.scratch import materialize, materialize_counted, temporary_tables
 from lumbung.sources.warehouse import Release
 
@@ -32,11 +34,13 @@ def delete_cascading(
     Keys that are not stored delete nothing, and null or unknown references stay. If a remaining
     row refers to a deleted one, which a key that does not cascade can cause,
     ``StillReferencedError`` is raised, so that the release is never published.
+
+    Bucketed tables stay bucketed, and tables that take deliveries forget the deleted rows' keys.
     """
     root = next((declared for declared in tables if declared.name == table), None)
     if root is None or len(root.key) != 1:
         raise ValueError(f"{table} must be a declared table with a primary key of one column")
-    cascading = [replace(t, rules=[key for key in t.foreign_keys if key.cascade]) for t in tables]
+    cascading = [_without_forbidding_keys(declared) for declared in tables]
     referenced = {t.name: _referenced_columns(t, tables, t is root) for t in tables}
 
     with temporary_tables(release.spark):
@@ -49,12 +53,19 @@ def delete_cascading(
             if keys := [key for key in (*own, *child.foreign_keys) if key.parent in doomed]:
                 affected = partial(_referring, keys=keys, doomed=doomed)
                 remaining = partial(affected, wanted=False)
-                release.rewrite(child.name, affected, remaining, child.layout)
+                if has_key_tables(release, child):
+                    forget_keys(release, child, affected(release.read(child.name)))
+                rewrite_keyed(release, child.name, affected, remaining, child.layout)
 
         in_parallel(release.spark, rewrite, cascading)
         _check_no_new_orphans(release, tables, doomed)
 
 
+def _without_forbidding_keys(table: Table) -> Table:
+    forbidding = [key for key in table.foreign_keys if not key.cascade]
+    return replace(table, rules=[rule for rule in table.rules if rule not in forbidding])
+
+
 def _referenced_columns(parent: Table, tables: Sequence[Table], is_root: bool) -> list[str]:
     """Name the columns by which a table's deleted rows must be known; a leaf table needs none."""
     named = [key.parent_key for t in tables for key in t.foreign_keys if key.parent == parent.name]

@@ -1,39 +1,47 @@
 """Appending deliveries to stored tables, with every declared key enforced across runs.
 
-Beside each table lies a narrow *key table* for its primary key and for each unique key, bucketed
-by the key's hash. A delivery's values are sent to those buckets and matched there. So the stored
-rows are never read, and the stored keys are never shuffled.
+A delivery is held to the store's key tables, so the stored rows are never read. Rows that came
+before their parents, or while their unique value was taken, wait in the quarantine for a retry.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lumbung.operators.joins import fits_broadcast, lookup
+from lumbung.operators.joins import lookup
 from lumbung.operators.maintenance import conform
 from lumbung.operators.rules import Check, ForeignKey, Rule, Unique, enforce, require
+from lumbung.plans.cascade import delete_cascading
 from lumbung.plans.clock import LAST_UPDATE, run_time
-from lumbung.plans.schema import Table, in_key_order
+from lumbung.plans.key_tables import (
+    forget_rejects,
+    has_key_tables,
+    key_table,
+    key_values,
+    record_keys,
+    stored_matches,
+)
+from lumbung.plans.schema import REJECTED_PARENT, Table, TableGroup, in_key_order
 from lumbung.session import in_parallel
 from lumbung.sources.inline import inline_table
-from lumbung.sources.keyed import KeyedLayout, append_keyed, buckets_for, read_keyed
 from lumbung.sources.scratch import materialize, temporary_tables
-from lumbung.sources.warehouse import REJECT_REASON, Release, Warehouse
+from lumbung.sources.warehouse import REJECT_REASON, Release, Warehouse, quarantine
 
 RUN = "run"
 
+# The source of a run that delivers nothing new.
+_RETRY = "the quarantine"
 
-def key_table(table: str, columns: Sequence[str]) -> str:
-    """Name the table that holds the stored values of one key."""
-    return f"{table}_keys_{'_'.join(columns)}"
+_Frames = Mapping[str, DataFrame]
 
 
 def append_checked(
     warehouse: Warehouse,
     tables: Sequence[Table],
-    delivery: Mapping[str, DataFrame],
+    delivery: _Frames,
     run: int,
     defaults: Mapping[str, object] | None = None,
     source: str = "",
@@ -42,31 +50,54 @@ def append_checked(
 
     Identical rows count once, and rows whose primary key is stored already are skipped. The others
     are judged as in a load, against the stored rows as well, and parents before their children.
+    Where tables refer to themselves or each other, a reference may lead to a stored row or to a
+    delivered one, and rejects spread among the delivered ones to any depth.
+
     Delivered tables that are not declared only serve as parents. Stored and quarantined rows
     carry their ``run`` and its ``last_update``, the time at which the run was first started.
 
     Repeating a finished run changes nothing. ``source`` identifies the delivery, so that a run's
     number cannot be used for another one by mistake.
     """
-    groups = in_key_order([table for table in tables if table.name in delivery])
-    if circular := [group.names[0] for group in groups if group.inner_keys]:
-        raise ValueError(f"{circular[0]} has circular references, which only a full load follows")
-    note, latest = f"run {run}", warehouse.current()
-    if note in latest.notes:
-        if latest.notes[note] != source:
-            raise ValueError(f"run {run} has stored another delivery; give this one a new number")
-        return latest
+    if not _is_finished(warehouse, run, source):
+        with _numbered_run(warehouse, run, source) as (release, stamp):
+            _append_groups(release, tables, delivery, stamp, defaults)
+    return warehouse.current()
 
-    started = F.lit(run_time(warehouse, note)).cast("timestamp_ntz")
-    outside = {name: delivery[name] for name in set(delivery) - {table.name for table in tables}}
-    with warehouse.release() as release:
-        for (table,) in (group.tables for group in groups):
-            with temporary_tables(release.spark):
-                rows = materialize(conform(delivery[table.name], table.schema, defaults).distinct())
-                new = _judge_new_rows(release, table, rows, outside)
-                new = new.withColumns({RUN: F.lit(run), LAST_UPDATE: started})
-                _record_keys(release, table, release.append(table.name, new, table.layout))
-        release.notes[note] = source
+
+def retry_rejects(
+    warehouse: Warehouse, tables: Sequence[Table], run: int, parents: _Frames | None = None
+) -> Release:
+    """Judge again, as one numbered run, the rows that were rejected because of other rows.
+
+    A row is stored if its parents have arrived since, or if the holder of its unique value has
+    been deleted. All waiting rows are judged together, so a ring whose rows came in different
+    deliveries is stored too. Only a key's latest version is tried. The quarantine, which is the
+    record of what was rejected on delivery, gains and loses no row.
+
+    ``parents`` are the tables that the declared ones refer to but the warehouse does not hold.
+    """
+    if not _is_finished(warehouse, run, _RETRY):
+        with _numbered_run(warehouse, run, _RETRY) as (release, stamp):
+            waiting = {t.name: _waiting(release, t) for t in tables if has_key_tables(release, t)}
+            _append_groups(release, tables, {**(parents or {}), **waiting}, stamp, rejects=False)
+    return warehouse.current()
+
+
+def erase_rows(
+    warehouse: Warehouse, tables: Sequence[Table], table: Table, chosen: DataFrame
+) -> Release:
+    """Delete the ``chosen`` primary keys of a table, stored or quarantined, in one release.
+
+    Stored rows take their dependents with them, as ``delete_cascading`` describes. Later
+    deliveries may reuse the unique values of all these rows, and may no longer refer to them.
+    """
+    with warehouse.release() as release, temporary_tables(warehouse.spark):
+        if not has_key_tables(release, table):
+            raise ValueError(f"{warehouse.root} has taken no delivery of {table.name}")
+        ids = materialize(chosen.select(*table.key).distinct())
+        delete_cascading(release, [t for t in tables if t.name in release.tables], table.name, ids)
+        forget_rejects(release, table, ids)
     return release
 
 
@@ -93,64 +124,104 @@ def delivery_outcomes(release: Release, tables: Sequence[Table]) -> DataFrame:
     )
 
 
-def stored_matches(release: Release, table: str, values: DataFrame) -> DataFrame:
-    """Find which of some values, a frame of one column ``key``, a key table holds.
+def _is_finished(warehouse: Warehouse, run: int, source: str) -> bool:
+    stored = warehouse.current().notes.get(f"run {run}")
+    if stored not in (None, source):
+        raise ValueError(f"run {run} has stored another delivery; give this one a new number")
+    return stored is not None
+
+
+@contextmanager
+def _numbered_run(
+    warehouse: Warehouse, run: int, source: str
+) -> Iterator[tuple[Release, dict[str, Column]]]:
+    """Open a run's release, and give the columns with which it stamps its rows."""
+    note = f"run {run}"
+    started = F.lit(run_time(warehouse, note)).cast("timestamp_ntz")
+    with warehouse.release() as release:
+        yield release, {RUN: F.lit(run), LAST_UPDATE: started}
+        release.notes[note] = source
+
+
+def _waiting(release: Release, table: Table) -> DataFrame:
+    """List each rejected key's latest version, unless that has a fault of its own."""
+    rejects = release.read(quarantine(table.name))
+    reasons = [REJECTED_PARENT, *(r.name for r in table.rules if not isinstance(r, Check))]
+    latest = rejects.groupBy(*table.key).agg(F.max(RUN).alias(RUN))
+    return rejects.where(F.col(REJECT_REASON).isin(reasons)).join(latest, latest.columns, "semi")
+
+
+def _append_groups(
+    release: Release,
+    tables: Sequence[Table],
+    delivery: _Frames,
+    stamp: Mapping[str, Column],
+    defaults: Mapping[str, object] | None = None,
+    rejects: bool = True,
+) -> None:
+    """Judge and store the delivered tables in key order, those of a circular group together.
 
-    The stored keys stream past a hash table of the values, bucket by bucket. If the values are
-    numbers, as rising ids are, files outside their range are skipped.
+    ``rejects`` says whether the rows that fail go to the quarantine.
     """
-    stored, wanted = read_keyed(release, table), values.distinct()
-    if dict(values.dtypes)["key"] in ("int", "bigint"):
-        seen = Observation()
-        wanted = materialize(wanted.observe(seen, F.min("key"), F.max("key")))
-        stored = stored.where(F.col("key").between(seen.get["min(key)"], seen.get["max(key)"]))
-    else:
-        wanted = materialize(wanted)
-    strategy = "broadcast" if fits_broadcast(wanted) else "shuffle_hash"
-    return stored.join(wanted.hint(strategy), "key", "left_semi")
-
-
-def _judge_new_rows(
-    release: Release, table: Table, rows: DataFrame, outside: Mapping[str, DataFrame]
-) -> DataFrame:
-    """Mark what the store knows of each row's keys, which turns those rules into plain checks."""
+    spark = release.spark
+    outside = {name: delivery[name] for name in set(delivery) - {table.name for table in tables}}
+
+    def typed(table: Table) -> DataFrame:
+        return materialize(conform(delivery[table.name], table.schema, defaults).distinct())
+
+    def append(group: TableGroup, is_circular: bool) -> None:
+        rows = dict(zip(group.names, in_parallel(spark, typed, group.tables)))
+        verdicts = in_parallel(spark, lambda t: _judge(release, t, rows, outside), group.tables)
+        judged = dict(zip(group.names, verdicts))
+        judged = group.spread_rejects(judged) if is_circular else judged
+
+        def store(table: Table) -> None:
+            new = judged[table.name].where(F.col(REJECT_REASON).isNull() | F.lit(rejects))
+            added = release.append(table.name, new.withColumns(stamp), table.layout)
+            record_keys(release, table, added)
+
+        in_parallel(spark, store, group.tables)
+
+    for declared in in_key_order(tables):
+        if delivered := [table for table in declared.tables if table.name in delivery]:
+            with temporary_tables(spark):
+                append(TableGroup(delivered), is_circular=bool(declared.inner_keys))
+
+
+def _judge(release: Release, table: Table, group: _Frames, outside: _Frames) -> DataFrame:
+    """Judge a table's delivered rows, which lie in ``group``, and keep those not yet stored.
+
+    Each row is marked with what is known of its keys, which turns those rules into plain checks.
+    """
+    rows = group[table.name]
     probes = {"_is_stored": (key_table(table.name, table.key), table.key)}
+    delivered: dict[str, DataFrame] = {}
     rules: list[Rule] = []
     for position, rule in enumerate(table.rules):
-        mark = f"_stored_{position}"
+        mark = f"_known_{position}"
         if isinstance(rule, Unique):
             probes[mark] = key_table(table.name, rule.columns), rule.columns
             rules += [Check(rule.name, f"{mark} IS NULL"), rule]
         elif isinstance(rule, ForeignKey) and rule.parent not in outside:
             probes[mark] = key_table(rule.parent, [rule.parent_key]), rule.columns
             rules.append(require(rule.name, f"{rule.column} IS NULL OR {mark}"))
+            if rule.parent in group:
+                delivered[mark] = key_values(group[rule.parent], [rule.parent_key])
         else:
             rules.append(rule)
 
     def probe(mark: str) -> DataFrame:
         keys, columns = probes[mark]
-        found = materialize(stored_matches(release, keys, _key_values(rows, columns)))
+        wanted = key_values(rows, columns)
+        known = stored_matches(release, keys, wanted) if keys in release.tables else wanted.limit(0)
+        if mark in delivered:
+            known = known.union(delivered[mark]).distinct()
         values = "key" if len(columns) == 1 else "key.*"
-        return found.select(values, F.lit(True)).toDF(*columns, mark)
+        return materialize(known).select(values, F.lit(True)).toDF(*columns, mark)
 
-    due = [mark for mark, (keys, _) in probes.items() if keys in release.tables]
+    due = [m for m, (keys, _) in probes.items() if keys in release.tables or m in delivered]
     marked = rows.selectExpr("*", *(f"boolean(NULL) AS {m}" for m in probes if m not in due))
     for found in in_parallel(release.spark, probe, due):
         marked = lookup(marked, found, found.columns[:-1], "left", skew_of=rows)
     judged = enforce(materialize(marked) if due else marked, table.key, rules, outside.__getitem__)
     return judged.where("_is_stored IS NULL").drop(*probes)
-
-
-def _record_keys(release: Release, table: Table, added: DataFrame) -> None:
-    layout = KeyedLayout("key", buckets_for(added))
-
-    def record(columns: Sequence[str]) -> None:
-        append_keyed(release, key_table(table.name, columns), _key_values(added, columns), layout)
-
-    in_parallel(release.spark, record, table.unique_keys)
-
-
-def _key_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """List the values of a key as one column. Those with a null in them never match anything."""
-    key = F.col(columns[0]) if len(columns) == 1 else F.struct(*columns)
-    return rows.dropna(subset=list(columns)).select(key.alias("key"))

@@ -36,11 +36,16 @@ PEOPLE = Table(
 )
 
 
-def _sites_and_people(spark: SparkSession, data_dir: str, loaded: Release) -> dict[str, DataFrame]:
-    sites, people = (read_table(spark, data_dir, table.name) for table in (SITES, PEOPLE))
+def with_managers(sites: DataFrame, people: DataFrame) -> DataFrame:
+    """Give each site its first driver among some people as ``manager_id``, if it has one."""
     staff = people.where(F.col("peran") == DRIVER).groupBy("zona_id")
     managers = staff.agg(F.min("person_id").alias("manager_id"))
-    return {SITES.name: sites.join(managers, "zona_id", "left"), PEOPLE.name: people}
+    return sites.join(managers, "zona_id", "left")
+
+
+def _sites_and_people(spark: SparkSession, data_dir: str, loaded: Release) -> dict[str, DataFrame]:
+    sites, people = (read_table(spark, data_dir, table.name) for table in (SITES, PEOPLE))
+    return {SITES.name: with_managers(sites, people), PEOPLE.name: people}
 
 
 STAFF = Domain("staff", (SITES.name, PEOPLE.name), [Step(_sites_and_people, [SITES, PEOPLE])])

@@ -6,8 +6,9 @@ import pytest
 
 from lumbung import library
 from lumbung.cli import main
-from lumbung.operators.rules import refers_to, unique
-from lumbung.plans.deliveries import append_checked, delivery_outcomes, key_table, stored_matches
+from lumbung.operators.rules import unique
+from lumbung.plans.deliveries import append_checked, delivery_outcomes
+from lumbung.plans.key_tables import key_table, stored_matches
 from lumbung.plans.schema import Table
 from lumbung.sources.keyed import layout_of
 from lumbung.sources.warehouse import Release, Warehouse
@@ -76,9 +77,3 @@ def test_composite_keys_are_matched_in_their_buckets(scattered, frame, out_dir,
     main(["compact", out_dir, keys, "--buckets", "3"])
     assert layout_of(store.current(), keys).count == 3
     assert stored_matches(store.current(), keys, wanted).count() == 2
-
-
-def test_circular_references_are_refused(spark, out_dir):
-    people = Table("people", "id bigint", ["id"], [refers_to("id", "people")])
-    with pytest.raises(ValueError, match="circular"):
-        append_checked(Warehouse(spark, out_dir), [people], {"people": spark.range(1)}, 1)
