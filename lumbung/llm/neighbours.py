@@ -56,21 +56,21 @@ def search_index(
     queries: DataFrame,
     count: int = 5,
     *,
-    beam: int = 96,
+    beam: int | None = 96,
     wave_bytes: int = 32 << 20,
 ) -> DataFrame:
     """Find for each query, a row of ``vec_id`` and ``embedding``, its ``count`` nearest rows.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the cosine of the original
-    vectors in double precision. A wider ``beam`` misses fewer neighbours and takes longer. At
-    most ``wave_bytes`` of queries are broadcast at a time.
+    vectors in double precision. A wider ``beam`` misses fewer neighbours and takes longer; with
+    None, every row is compared. At most ``wave_bytes`` of queries are broadcast at a time.
 
     Rows with the query's own id are passed over, ties go to the smaller id, and if there are too
     few candidates all are listed. Repeated rows count once, on either side; different queries
     under one id share one list. A query that the index would not take gets no rows. Either table
     may be empty, and other columns are ignored, whatever their names.
     """
-    if min(count, beam) < 1:
+    if count < 1 or (beam is not None and beam < 1):
         raise ValueError("count and beam must be positive")
     spark, (least, length) = index.sparkSession, index.agg(F.min("length"), F.max("length")).first()
     if least != length:
@@ -122,10 +122,11 @@ def _shard(rows: pa.RecordBatch, method: RobustPruning) -> pa.RecordBatch:
 
 
 def _search(
-    shards: Iterator[pa.RecordBatch], wave: Broadcast, count: int, beam: int
+    shards: Iterator[pa.RecordBatch], wave: Broadcast, count: int, beam: int | None
 ) -> Iterator[pa.RecordBatch]:
     query_ids, queries = wave.value
-    directions = _directions(queries)
+    # The graph measures in single precision, so more nodes than needed are scored.
+    directions, shortlist = _directions(queries), 2 * count + 2
     for shard in in_blocks(shards, 1):
         vectors, ids, id_bounds, edges, starts = (
             shard[name].flatten().to_numpy()
@@ -136,12 +137,20 @@ def _search(
         vectors = _rescaled(vectors)
         for at in range(0, len(queries), _SCORED_AT_ONCE):
             due = slice(at, at + _SCORED_AT_ONCE)
-            # The graph measures in single precision, so more nodes than needed are scored.
-            nodes = graph.nearest(directions[due], 2 * count + 2, beam)
+            if beam is None:
+                nodes = _nearest_of_all(_rescaled(queries[due]), vectors, shortlist)
+            else:
+                nodes = graph.nearest(directions[due], shortlist, beam)
             scores = _cosines(_rescaled(queries[due])[:, None], vectors[nodes])
             yield _best_rows(query_ids[due], nodes, scores, ids, id_bounds, count)
 
 
+def _nearest_of_all(queries: np.ndarray, vectors: np.ndarray, count: int) -> np.ndarray:
+    """List, in no order, a shard's ``count`` nearest nodes for each of a block of queries."""
+    distances = queries @ (vectors.T / -np.linalg.norm(vectors, axis=1))
+    return distances.argpartition(min(count, len(vectors)) - 1, axis=1)[:, :count]
+
+
 def _best_rows(
     query_ids: np.ndarray,
     nodes: np.ndarray,
