@@ -72,14 +72,18 @@ def retry_rejects(
 
     A row is stored if its parents have arrived since, or if the holder of its unique value has
     been deleted. All waiting rows are judged together, so a ring whose rows came in different
-    deliveries is stored too. Only a key's latest version is tried. The quarantine, which is the
-    record of what was rejected on delivery, gains and loses no row.
+    deliveries is stored too, and of those that share a unique value only the least key can get it.
+    Only a key's latest version is tried. The quarantine, which is the record of what was rejected
+    on delivery, gains and loses no row.
 
     ``parents`` are the tables that the declared ones refer to but the warehouse does not hold.
     """
+    latest = warehouse.current()
+    if not (delivered := [table for table in tables if has_key_tables(latest, table)]):
+        raise ValueError(f"{warehouse.root} has taken no delivery that could be retried")
     if not _is_finished(warehouse, run, _RETRY):
         with _numbered_run(warehouse, run, _RETRY) as (release, stamp):
-            waiting = {t.name: _waiting(release, t) for t in tables if has_key_tables(release, t)}
+            waiting = {table.name: _waiting(release, table) for table in delivered}
             _append_groups(release, tables, {**(parents or {}), **waiting}, stamp, rejects=False)
     return warehouse.current()
 

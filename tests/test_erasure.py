@@ -61,6 +61,9 @@ def test_a_delete_keeps_the_buckets_and_most_files(scattered, out_dir, capsys):
     assert read_keyed(emptied, "entries").isEmpty()
 
 
-def test_a_folder_without_members_is_refused(spark, out_dir):
+def test_a_folder_without_members_is_refused(spark, data_folder, out_dir):
     with pytest.raises(ValueError, match="no delivery of anggota"):
         library.erase_members(spark, out_dir, members=[1])
+    with pytest.raises(ValueError, match="no delivery that could be retried"):
+        library.retry_waiting(spark, data_folder(), out_dir)
+    assert not Warehouse(spark, out_dir).current().notes
