@@ -1,6 +1,5 @@
 """Keeping a fitted whitening, so that later vectors and queries land in the same space."""
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
