@@ -55,3 +55,7 @@ def test_no_python_and_no_cross_join(plan, job):
 
 def test_a_branch_is_trimmed_before_it_is_shuffled(plan):
     assert re.search(r"row_number\(\), 80, Partial", plan(bank.counter_resolution))
+
+
+def test_totals_are_not_worked_out_again_to_find_the_best(plan):
+    assert "krs.parquet" not in plan(campus.best_course_untouched)
