@@ -72,3 +72,17 @@ def test_primary_keys_are_enforced_and_parents_multiply_nothing(frame):
     judged = rules.enforce(rows, ["id"], [rules.refers_to("parent", "p", "id")], parents)
     reasons = [reason for *_, reason in rows_of(judged)]
     assert reasons == ["missing_id", None, "duplicate_key", "duplicate_key"]
+
+
+def test_rows_are_judged_without_being_shuffled(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    rows = session.range(20_000).selectExpr("id", "id + 1 AS parent", "greatest(id, 1) AS code")
+    book = [rules.refers_to("parent", "p", "id"), rules.unique("code")]
+    judged = rules.enforce(rows, ["id"], book, {"p": session.range(20_000)}.get)
+    judged.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert sorted(map(tuple, rules.rejected(judged).collect())) == [
+        (1, 2, 1, "duplicate_code"),
+        (19_999, 20_000, 19_999, "unknown_parent"),
+    ]
