@@ -6,7 +6,13 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from lumbung.operators.ordered import number_rows, page, restart_numbers, running_totals
+from lumbung.operators.ordered import (
+    number_groups,
+    number_rows,
+    page,
+    restart_numbers,
+    running_totals,
+)
 from tests.support.comparison import rows_of
 
 
@@ -55,3 +61,18 @@ def test_shallow_and_deep_pages(scattered, offset):
     shown = page(scattered.range(12_000), [F.desc("id")], offset, 10, "position").collect()
     places = range(offset + 1, min(offset + 10, 12_000) + 1)
     assert list(map(tuple, shown)) == [(12_000 - place, place) for place in places]
+
+
+@pytest.mark.parametrize("size", [0, 1, 500])
+def test_groups_are_numbered_and_summed_across_slices(frame, size):
+    chosen = random.Random(5).choices([None, 1, 2, 3, 4], [8, 1, 14, 1, 1], k=size)
+    rows = sorted(enumerate(chosen), key=lambda row: (row[1] or 0, row[0]))
+    given, total = frame("id int, group int", rows[::-1]), F.sum("id").alias("total")
+    groups, members = number_groups(given, ["group"], ["id"], [total], "group_no", "row_no")
+
+    numbers = {group: n for n, group in enumerate(dict.fromkeys(row[1] for row in rows), 1)}
+    assert rows_of(groups) == [
+        (n, group, sum(row[0] for row in rows if row[1] == group)) for group, n in numbers.items()
+    ]
+    assert rows_of(members) == sorted((*row, numbers[row[1]], n) for n, row in enumerate(rows, 1))
+    assert all(row[1] < 200 for row in members.groupBy(F.spark_partition_id()).count().collect())
