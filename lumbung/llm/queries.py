@@ -93,7 +93,7 @@ def secret_scan(spark: SparkSession, data_dir: str, ledger_dir: str | None = Non
         each = F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"]))
         return F.array_join(each, ",")
 
-    return scan_secrets(read_corpus(spark, data_dir), ledger_dir).select(
+    return scan_secrets(read_corpus(spark, data_dir), ledger_dir, store_keep=True).select(
         "doc_id",
         *(_count(of_kinds(kind)).alias(f"n_{kind}") for kind in _BASE_SECRETS),
         F.sha2(listed(of_kinds(*_BASE_SECRETS)), 256).alias("base_sha256"),

@@ -19,6 +19,7 @@ from lumbung.functions.lists import bind
 from lumbung.llm.arrays import gaps, merge_spans, or_empty, running_sums
 from lumbung.llm.corpus import ID_ONLY, Keep, carried, spread, whole_text
 from lumbung.llm.sieve import sparse_lookup
+from lumbung.operators.joins import fits_broadcast
 from lumbung.sources.scratch import freeing_shuffles, materialize, materialize_counted
 from lumbung.sources.warehouse import Warehouse
 
@@ -85,13 +86,15 @@ def scan_secrets(
     *,
     rules: Sequence[SecretRule] = RULES,
     keep: Keep = ID_ONLY,
+    store_keep: bool = False,
 ) -> DataFrame:
     """Find the secrets in each row's ``text``; ``keep`` names the row, say by path and commit.
 
     Returns ``keep``, the ``blob`` address and ``findings``: structs of ``kind``, ``start`` and
     exclusive ``end`` in code points, ordered by start and then as the rules are listed. Matches
     are leftmost and do not overlap within a kind. Without ``ledger_dir`` a new ledger is begun
-    under ``spark.checkpoint.dir``.
+    under ``spark.checkpoint.dir``. Set ``store_keep`` if ``keep`` is small beside the text.
+    Findings too many to broadcast then meet a stored copy of it, which saves two passes over texts.
 
     A null text is the empty blob, which has no findings. A very long text is scanned whole, in
     linear time. Every row gets a result, whether it is repeated or its id is null. Other columns
@@ -102,7 +105,10 @@ def scan_secrets(
     with freeing_shuffles(versions.sparkSession):
         ledger = update_ledger(blobs, Warehouse(versions.sparkSession, ledger_dir), rules)
         findings = materialize(_current_findings(ledger, rules))
-    paths = sparse_lookup(versions.select(carried(keep), address), findings, "blob", "left")
+    paths = versions.select(carried(keep), address)
+    if store_keep and not fits_broadcast(findings):
+        paths = materialize(paths, "zstd")
+    paths = sparse_lookup(paths, findings, "blob", "left", skew_of=paths)
     return paths.select("carried.*", "blob", or_empty("findings").alias("findings"))
 
 
@@ -156,8 +162,7 @@ def update_ledger(blobs: DataFrame, store: Warehouse, rules: Sequence[SecretRule
         )
         if not any_due:
             return current.read(LEDGER)
-        unseen = sparse_lookup(blobs, due, "blob", "left_semi").dropDuplicates(["blob"])
-        unseen = unseen.join(due, "blob")
+        unseen = sparse_lookup(blobs, due, "blob", "inner", drop_copies=True)
     else:
         unseen = _each_once(blobs).withColumn("rule_versions", wanted)
 
@@ -172,10 +177,9 @@ def update_ledger(blobs: DataFrame, store: Warehouse, rules: Sequence[SecretRule
 
 
 def _each_once(blobs: DataFrame) -> DataFrame:
-    """Drop a blob's further copies. Only texts that have any are shuffled."""
+    """Drop a blob's further copies. Texts that have any are shuffled once, and few others."""
     repeated = materialize(blobs.groupBy("blob").count().where("count > 1").select("blob"))
-    first_copies = sparse_lookup(blobs, repeated, "blob", "left_semi").dropDuplicates(["blob"])
-    return sparse_lookup(blobs, repeated, "blob", "left_anti").union(first_copies)
+    return sparse_lookup(blobs, repeated, "blob", "left", drop_copies=True)
 
 
 def _matches(text: Column, rule: SecretRule) -> Column:

@@ -19,15 +19,28 @@ def sieve_words(hashes: DataFrame, words: int) -> DataFrame:
     return hashes.groupBy(_word_of(F.col("hash"), words).alias("word")).agg(bits)
 
 
-def sparse_lookup(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
+def sparse_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str,
+    *,
+    drop_copies: bool = False,
+    skew_of: DataFrame | None = None,
+) -> DataFrame:
     """Do what ``lookup`` does, for wide rows of which few have their key in a stored ``table``.
 
-    Rows whose bit is not set in the table's sieve cannot match, and go round the join.
+    Rows whose bit is not set in the table's sieve cannot match, and go round the join. With
+    ``drop_copies``, just one row per key is kept of the others, whether it then matches or not.
+    Each task drops its own copies before the shuffle, so the rows bring no hot key to the join.
     """
-    if fits_broadcast(table):
+    if fits_broadcast(table) and not drop_copies:
         return lookup(rows, table, key, how)
     tested, may_match = _tested(rows, table, key)
-    joined = lookup(tested.where(may_match).select(rows.columns), table, key, how)
+    sifted = tested.where(may_match).select(rows.columns)
+    if drop_copies:
+        sifted, skew_of = sifted.dropDuplicates([key]), table
+    joined = lookup(sifted, table, key, how, skew_of=skew_of)
     if how in ("inner", "left_semi"):
         return joined
     unmatched = tested.where(~may_match).select(rows.columns)

@@ -13,6 +13,20 @@ def test_the_sieve_changes_no_result(frame, monkeypatch, how, words):
     assert rows_of(sparse_lookup(rows, table, "key", how)) == rows_of(rows.join(table, "key", how))
 
 
+@pytest.mark.parametrize("words", [1, 1_000], ids=["full", "roomy"])
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_copies_are_dropped_in_the_shuffle_of_the_join(frame, monkeypatch, capsys, how, words):
+    monkeypatch.setattr("lumbung.llm.sieve.MAX_WORDS", words)
+    keys = [None, *range(300), *range(0, 300, 3), *[6] * 500]
+    rows = frame("key int, text string", [(key, str(key)) for key in keys])
+    table = frame("key int, verdict int", [(n, -n) for n in range(0, 400, 3)])
+    joined = sparse_lookup(rows, table, "key", how, drop_copies=True)
+    joined.explain()
+    # One for the rows and one for the table.
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+    assert rows_of(joined) == rows_of(rows.distinct().join(table, "key", how))
+
+
 def test_sifting_keeps_every_match_and_few_other_rows(frame):
     rows = frame("key int", [(n,) for n in range(5_000)])
     wanted = range(0, 5_000, 50)
