html_extraction: skip work that a tag or line does not need

Symptom: Extracting articles took 449 CPU seconds a GB, 422 of them in Python.
Evidence: A profile put 62% in reading the markup, where every tag had its attributes parsed and every line was split into words, and 17% in the window sums, a third of that in one padding call.
Fix: Parse and weigh only tags that can be named, hidden or furniture, end only lines and elements that are open, split only untidy text, and pad the window sums directly.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 175 -> 148 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 920 -> 582 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.75 GB, longest task 65 -> 41 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 129 -> 126 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -97,9 +97,10 @@ class Layout:
             homes[box] = homes[box.box] if self._continues(box) else own
         members: dict[tuple, list[int]] = {}
         for at, line in enumerate(self._page.lines):
+            if not self._lengths[at]:
+                continue
             is_lone_name = at in self._site_names and not self._levels[at]
-            is_in_text = self._is_bounded(line.box) and self._count.of(line.box) > 1
-            if self._lengths[at] and (is_in_text or not is_lone_name):
+            if not is_lone_name or self._is_bounded(line.box) and self._count.of(line.box) > 1:
                 members.setdefault((*homes[line.box], doubts[at]), []).append(at)
         return [
             _Run(box, lines, sum(self._lengths[at] for at in lines), doubt > 0)

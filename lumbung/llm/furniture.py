@@ -13,6 +13,9 @@ from lumbung.llm.page_lines import ADVERT_WORDS, CONTENT_WORDS, Element, Page, T
 
 _FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 
+# Any other element is furniture only by its names or by being hidden.
+_SUSPECT_TAGS = _FURNITURE_TAGS.union(["article", "form", "header"])
+
 # Words of a class, id or role: those for comments, those that seldom name anything but furniture,
 # those that are everyday words as well, and those that add nothing to the others.
 _REMARK_WORDS = frozenset("comment commentlist comments disqus".split())
@@ -55,7 +58,8 @@ def find_furniture(page: Page) -> list[Furniture]:
     titles = Totals(n.level == 1 and not _COMMENTS_HEADING.fullmatch(n.text) for n in page.lines)
 
     found = list(_announced_comments(page))
-    for element in (e for e in page.elements[1:] if e.first < e.end):
+    suspects = (e for e in page.elements[1:] if e.names or e.is_hidden or e.tag in _SUSPECT_TAGS)
+    for element in (e for e in suspects if e.first < e.end):
         place, around = (element.first, element.end), element.box.piece
         is_titled = titles.of(element) > 0 or "main" in element.landmarks
         evidence = _evidence_of_names(element, page) if element.names else 0

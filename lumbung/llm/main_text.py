@@ -66,9 +66,10 @@ class LineBlocks:
         """Slide the window over lines, each as high as so many, and list the rises of its sum."""
         if not any(lengths):
             return []
-        lines = np.repeat(np.arange(len(lengths)), heights)
-        sums = np.convolve(np.take(lengths, lines), np.ones(self.window, np.int64))
-        turns = np.flatnonzero(np.diff(sums > 0, prepend=False, append=False))
+        lines = np.arange(len(lengths)).repeat(heights)
+        sums = np.convolve(np.array(lengths)[lines], np.ones(self.window, np.int64))
+        is_risen = np.concatenate(([False], sums > 0, [False]))
+        (turns,) = (is_risen[1:] != is_risen[:-1]).nonzero()
         starts, lasts = turns[::2], turns[1::2] - self.window
         surges = np.maximum.reduceat(sums, starts) >= min(self.surge, sums.max())
         return list(map(Rise, lines[starts].tolist(), (lines[lasts] + 1).tolist(), surges.tolist()))

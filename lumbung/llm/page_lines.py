@@ -5,7 +5,7 @@ reader is forgiving: end tags may be missing or stray, and the page may break of
 """
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterable
 from html import unescape
 from itertools import accumulate
@@ -20,6 +20,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_TELLING_ATTRIBUTE = re.compile("class|hidden|id|role|style")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -34,6 +35,9 @@ _BLOCK_TAGS = _LAYOUT_TAGS | frozenset(
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
+_LANDMARK_TAGS = frozenset(["article", "main"])
+_HEADING_LEVELS = {f"h{level}": level for level in range(1, 7)}
+
 # Elements that end where the next of their kind begins, and controls and media, which hold no text.
 _SELF_ENDING_TAGS = frozenset("a dd dt li option p td th tr".split())
 _MUTE_TAGS = frozenset("audio button canvas object select svg template video".split())
@@ -50,6 +54,8 @@ CONTENT_WORDS = frozenset("article entry post story".split())
 _CONTENT_NAME_WORDS = CONTENT_WORDS.union("blog body content main text".split())
 _QUALIFIERS = frozenset("category closed disabled enabled has is no open tag with without".split())
 
+_NOTHING: frozenset[str] = frozenset()
+
 
 class Element:
     """An element, its range of lines, and the layout element or ``box`` around it.
@@ -60,18 +66,33 @@ class Element:
     """
 
     def __init__(self, tag: str, source: str, box: "Element | None", first: int):
-        self.tag, self.box, self.first, self.end = tag, box, first, first
-        self.is_box, self.is_body = tag in _LAYOUT_TAGS, tag in ("", "body")
-        self.landmarks = {tag} & {"article", "main"}
+        self.tag, self.box, self.is_box = tag, box, tag in _LAYOUT_TAGS
+        self.first = self.end = first
+        self.is_hidden, self.classes, self.names = False, None, ()
+        self.words = self.landmarks = _NOTHING
+        self.piece = box and box.piece
+        # Most tags have no attributes, or only an address, and are not worth taking apart.
+        if source and _TELLING_ATTRIBUTE.search(source.lower()):
+            self._read_attributes(source)
+        if tag in _LANDMARK_TAGS:
+            self.landmarks, self.piece = frozenset([tag]), self
+
+    @property
+    def is_body(self) -> bool:
+        """Test for the body or the page itself."""
+        return self.tag in ("", "body")
+
+    def _read_attributes(self, source: str) -> None:
         given = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
         self.is_hidden = "hidden" in given or bool(_INVISIBLE.search(given.get("style", "")))
         self.classes = given.get("class")
-        self.names = _names(given) if given and tag not in _UNNAMED_TAGS else []
-        self.words = frozenset(word for _, words in self.names for word in words)
-        is_named = any(w & CONTENT_WORDS and w <= _CONTENT_NAME_WORDS for _, w in self.names)
-        around = box and box.piece
-        is_first_claim = is_named and self.is_box and (not around or around.tag == "main")
-        self.piece = self if self.landmarks or is_first_claim else around
+        if self.tag in _UNNAMED_TAGS:
+            return
+        self.names = _names(given)
+        may_claim = self.is_box and (not self.piece or self.piece.tag == "main")
+        self.words = _NOTHING.union(*[words for _, words in self.names])
+        if may_claim and any(w & CONTENT_WORDS and w <= _CONTENT_NAME_WORDS for _, w in self.names):
+            self.piece = self
 
 
 class Line(NamedTuple):
@@ -107,22 +128,28 @@ class Page:
     def __init__(self, html: str):
         self.lines: list[Line] = []
         self.elements = [Element("", "", None, 0)]
-        self._open, self._boxes, self._depth = self.elements[:], self.elements[:], Counter([""])
-        self._fragments: list[tuple[str, bool]] = []
+        self._open, self._boxes = self.elements[:], self.elements[:]
+        self._depth = defaultdict(int, {"": 1})
+        self._fragments: list[str] = []
+        self._unlinked: list[str] = []
         self._level, self._muted_by = 0, None
 
         position = 0
         for markup in _MARKUP.finditer(html):
-            self._add_text(html[position : markup.start()])
-            position = markup.end()
+            start, end = markup.span()
+            if position < start:
+                self._add_text(html[position:start])
+            position = end
             _, slash, name, attributes = markup.groups()
             if not name:
                 continue
             if (tag := name.lower()) in _BLOCK_TAGS:
-                self._end_line()
-                self._level = int(tag[1]) if tag[1:].isdigit() and not slash else 0
+                if self._fragments:
+                    self._end_line()
+                self._level = 0 if slash else _HEADING_LEVELS.get(tag, 0)
             if slash:
-                self._end(tag)
+                if self._depth[tag]:
+                    self._end(tag)
             elif tag not in _VOID_TAGS and (tag == "a" or not attributes.endswith("/")):
                 self._begin(tag, attributes)
         self._add_text(html[position:])
@@ -135,40 +162,47 @@ class Page:
 
     def _add_text(self, raw: str) -> None:
         if raw and not self._muted_by and (self._fragments or not raw.isspace()):
-            self._fragments.append((_decoded(raw), self._depth["a"] > 0))
+            text = _decoded(raw)
+            self._fragments.append(text)
+            if not self._depth["a"]:
+                self._unlinked.append(text)
 
     def _end_line(self) -> None:
-        fragments, self._fragments = self._fragments, []
-        if not (text := fragments and " ".join("".join(part for part, _ in fragments).split())):
+        fragments, unlinked = self._fragments, self._unlinked
+        self._fragments, self._unlinked = [], []
+        if not (text := "".join(fragments).strip()):
             return
-        length, links = len(text), sum(is_linked for _, is_linked in fragments)
+        # The space is the only printable white space, so tidy text need not be split into words.
+        if "  " in text or not text.isprintable():
+            text = " ".join(text.split())
+        length, links = len(text), len(fragments) - len(unlinked)
         if links and self._level != 1:
-            unlinked = "".join(part for part, is_linked in fragments if not is_linked)
-            length = max(sum(map(str.isalnum, unlinked)), self._level > 0)
+            length = sum(map(str.isalnum, "".join(unlinked))) if unlinked else 0
+            length = length or int(self._level > 0)
         self.lines.append(Line(text, length, links, self._level, self._boxes[-1]))
 
     def _begin(self, tag: str, source: str) -> None:
-        if tag in _BLOCK_TAGS:
+        is_block = tag in _BLOCK_TAGS
+        if is_block and self._depth["p"]:
             self._end("p")
-        if tag in _SELF_ENDING_TAGS and self._open[-1].tag == tag:
+        if self._open[-1].tag == tag and tag in _SELF_ENDING_TAGS:
             self._end(tag)
         element = Element(tag, source, self._boxes[-1], len(self.lines))
         self._open.append(element)
         self._depth[tag] += 1
         if element.is_box:
             self._boxes.append(element)
-        if tag in _BLOCK_TAGS:
+        if is_block:
             self.elements.append(element)
         elif tag != "html" and not self._muted_by:
             is_mute = tag in _MUTE_TAGS or element.is_hidden or element.words & ADVERT_WORDS
             self._muted_by = element if is_mute else None
 
     def _end(self, tag: str) -> None:
-        """End the innermost open element of a kind, and all that are open within it."""
-        remaining = self._depth[tag] - 1
-        while self._depth[tag] > remaining >= 0:
+        """End the innermost element of a kind that is open, and all that are open within it."""
+        while True:
             element = self._open.pop()
-            if element.tag in _BLOCK_TAGS:
+            if self._fragments and element.tag in _BLOCK_TAGS:
                 self._end_line()
             if element.is_box:
                 self._boxes.pop()
@@ -176,18 +210,21 @@ class Page:
                 self._muted_by = None
             self._depth[element.tag] -= 1
             element.end = len(self.lines)
-            if self._open:
+            if element.landmarks and self._open:
                 self._open[-1].landmarks |= element.landmarks
+            if element.tag == tag:
+                return
 
 
 def _names(attributes: dict[str, str]) -> list[tuple[str, frozenset[str]]]:
     """Split each class, id and role into words, leaving out those that tell of a state."""
-    split = (
-        (attribute, frozenset(map(str.lower, _NAME_PARTS.findall(name))))
-        for attribute in ("class", "id", "role")
-        for name in attributes.get(attribute, "").split()
-    )
-    return [(attribute, words) for attribute, words in split if words.isdisjoint(_QUALIFIERS)]
+    names = []
+    for attribute in ("class", "id", "role"):
+        for name in attributes.get(attribute, "").split():
+            words = frozenset(map(str.lower, _NAME_PARTS.findall(name)))
+            if words.isdisjoint(_QUALIFIERS):
+                names.append((attribute, words))
+    return names
 
 
 def _decoded(raw: str) -> str:
